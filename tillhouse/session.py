@@ -13,6 +13,8 @@ T = TypeVar("T")
 REQUIRED_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Judge a table by its size in memory, not by its compressed files, before broadcasting it.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # A JSON object that repeats a key is still well-formed; its last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -22,6 +24,13 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Keep all cores busy on inputs of a few megabytes; larger ones are split by the usual limits.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Join by hashing instead of sorting where every measured partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
