@@ -1,5 +1,6 @@
 -- The cleaned source tables in DuckDB's SQL, on which the expected result of each job is stated.
--- DuckDB divides decimals as doubles, so the queries cast a quotient back to a decimal before rounding it.
+-- DuckDB divides decimals as doubles. So the queries divide money as whole numbers, one digit past the
+-- cents, and cast a rate back to a decimal, before they round either.
 WITH latest_customers AS (
     SELECT * FROM raw_customers
     QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY export_no DESC) = 1

@@ -1,7 +1,8 @@
 WITH categories AS (
     SELECT category, count(*) AS total_orders, count(*) FILTER (is_cancelled) AS cancelled_orders,
-           round(avg(line_total)::DECIMAL(38, 9), 2)::DOUBLE AS avg_amount,
-           (SELECT round(avg(line_total)::DECIMAL(38, 9), 2)::DOUBLE FROM category_lines) AS overall
+           round((1000 * sum(line_total))::BIGINT // count(line_total) * 0.001, 2)::DOUBLE AS avg_amount,
+           (SELECT round((1000 * sum(line_total))::BIGINT // count(line_total) * 0.001, 2)::DOUBLE
+            FROM category_lines) AS overall
     FROM category_lines GROUP BY category
 )
 SELECT * EXCLUDE (overall),

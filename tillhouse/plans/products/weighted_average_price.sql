@@ -6,7 +6,7 @@ WITH priced AS (
     QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY start_date DESC, price DESC) = 1
 )
 SELECT product_id, coalesce(sum(quantity), 0)::BIGINT AS units,
-       coalesce(round((sum(price::DECIMAL(20, 2) * quantity) / sum(quantity))::DECIMAL(38, 9), 2), 0)::DOUBLE
+       coalesce(round((1000 * sum(price::DECIMAL(20, 2) * quantity))::BIGINT // units * 0.001, 2), 0)::DOUBLE
            AS average_price
 FROM (SELECT DISTINCT product_id FROM price_periods) LEFT JOIN priced USING (product_id)
 GROUP BY product_id
