@@ -18,7 +18,7 @@ LOGGED_REPORT_ROWS = 30
 
 
 class Load:
-    """Writes to ``warehouse``, or to a scratch warehouse if there is none.
+    """Writes to ``warehouse``, by default the session's.
 
     Pass the ``batch_id`` of an interrupted run to resume it under the same lineage.
     """
@@ -27,7 +27,7 @@ class Load:
         self, spark: SparkSession, warehouse: Warehouse | None = None, batch_id: str | None = None
     ) -> None:
         self.spark = spark
-        self.warehouse = warehouse or Warehouse.scratch(spark)
+        self.warehouse = warehouse or Warehouse.of(spark)
         self.batch_id = batch_id or str(uuid.uuid4())
         self.started_at = datetime.now(UTC)
 

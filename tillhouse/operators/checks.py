@@ -1,12 +1,15 @@
 """Data-quality rules that count their violations, so that one failing rule never hides another.
 
-Rules run on several layers at once. Every table has one weight column per layer, which says how
-often the row occurs there. A raw layer and its deduplicated layer thus share one pass over the
-data; for a single stored layer the weight is simply 1.
+Each rule counts twice in one pass: among ``all_rows`` of a table, and among the ``kept_rows`` that
+remain of it without copies and outdated versions. Violations are found first and told from their
+copies afterwards, so sound rows are never deduplicated.
 """
 
-from collections.abc import Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -14,42 +17,65 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.joins import lookup
+
+COUNTS = ("all_rows", "kept_rows")
+
+
+@dataclass(frozen=True)
+class Table:
+    """Rows to check. Those equal in ``key`` and ``version`` are copies, and the greatest version is kept."""
+
+    rows: DataFrame
+    key: Sequence[str]
+    version: str | None = None
+
+    def tally(self, some_rows: DataFrame, *columns: str) -> DataFrame:
+        """Merge the copies among some of the rows, and count each among ``all_rows`` and ``kept_rows``."""
+        identity = [*self.key, self.version] if self.version else self.key
+        merged = some_rows.groupBy(*dict.fromkeys([*identity, *columns])).agg(F.count("*").alias("all_rows"))
+        if not self.version:
+            return merged.withColumn("kept_rows", F.lit(1))
+        latest = self.rows.groupBy(*self.key).agg(F.max(self.version).alias("_latest"))
+        is_latest = F.col(self.version).eqNullSafe(F.col("_latest"))
+        return lookup(merged, latest, self.key, "left").withColumn("kept_rows", is_latest.cast("int"))
 
 
 @dataclass(frozen=True)
-class Rule:
+class Rule(ABC):
     table: str
     column: str
     check_type: ClassVar[str]
 
-    def findings(self, violations: Mapping[str, Column]) -> list[Column]:
-        """Aggregates: one report entry per layer, from each input row's number of violations in it."""
-        return [
-            F.struct(
-                F.lit(layer).alias("layer"),
-                F.lit(self.check_type).alias("check_type"),
-                F.lit(f"{self.table}.{self.column}").alias("target"),
-                or_zero(F.sum(count)).alias("violations"),
-            )
-            for layer, count in violations.items()
-        ]
+    def finding(self, violations: Callable[[Column], Column]) -> Column:
+        """Aggregate: the rule's report entry. ``violations`` says how many of a row's count break the rule."""
+        return F.struct(
+            F.lit(self.check_type).alias("check_type"),
+            F.lit(f"{self.table}.{self.column}").alias("target"),
+            *[or_zero(F.sum(violations(F.col(count)))).alias(count) for count in COUNTS],
+        )
 
 
 class RowRule(Rule):
-    """A rule that each row meets or breaks by itself. All such rules of a table share one aggregation."""
+    """A rule that each row meets or breaks by itself. All such rules of a table share one scan."""
 
-    def is_broken(self) -> Column:
-        raise NotImplementedError
+    @abstractmethod
+    def is_broken(self) -> Column: ...
+
+    def violations(self, count: Column) -> Column:
+        return F.when(self.is_broken(), count)
 
 
 class KeyRule(Rule):
-    """A rule on a column's distinct values. Rows are counted per value first, so hot keys cost nothing."""
+    """A rule that compares a row with others."""
 
-    def check(self, tables: Mapping[str, DataFrame], layers: Sequence[str]) -> DataFrame:
-        raise NotImplementedError
+    @abstractmethod
+    def check(self, tables: Mapping[str, Table]) -> DataFrame: ...
 
 
 class NotNull(RowRule):
+    """Values must be present; empty text is."""
+
     check_type = "not_null"
 
     def is_broken(self) -> Column:
@@ -79,49 +105,46 @@ class Unique(KeyRule):
 
     check_type = "unique"
 
-    def check(self, tables: Mapping[str, DataFrame], layers: Sequence[str]) -> DataFrame:
-        allowed = F.col("key").isNotNull().cast("int")
-        surplus = {layer: F.greatest(F.col(layer) - allowed, F.lit(0)) for layer in layers}
-        return _report(_rows_per_key(tables[self.table], self.column, layers), self.findings(surplus))
+    def check(self, tables: Mapping[str, Table]) -> DataFrame:
+        table = tables[self.table]
+        per_value = table.tally(table.rows, self.column).groupBy(self.column)
+        counts = per_value.agg(*[F.sum(count).alias(count) for count in COUNTS])
+        allowed = F.col(self.column).isNotNull().cast("int")
+        return _report(counts, self.finding(lambda count: F.greatest(count - allowed, F.lit(0))))
 
 
 @dataclass(frozen=True)
 class HasParent(KeyRule):
-    """Counts the rows whose value, null included, is not in the same column of the ``parent`` table."""
+    """Counts the rows whose value, null included, is no key of the ``parent`` table."""
 
     parent: str
     check_type = "reference"
 
-    def check(self, tables: Mapping[str, DataFrame], layers: Sequence[str]) -> DataFrame:
-        children = _rows_per_key(tables[self.table], self.column, layers)
-        parents = _rows_per_key(tables[self.parent], self.column, layers)
-        matched = children.join(parents.select("key", F.struct(*layers).alias("parent")), "key", "left")
-        orphans = {layer: F.when(or_zero(F.col("parent")[layer]) == 0, F.col(layer)) for layer in layers}
-        return _report(matched, self.findings(orphans))
+    def check(self, tables: Mapping[str, Table]) -> DataFrame:
+        table, parent = tables[self.table], tables[self.parent]
+        known = parent.rows.select(*parent.key).distinct().toDF(self.column)
+        orphans = table.tally(lookup(table.rows, known, self.column, "left_anti"))
+        return _report(orphans, self.finding(lambda count: count))
 
 
-def _rows_per_key(rows: DataFrame, column: str, layers: Sequence[str]) -> DataFrame:
-    return rows.groupBy(F.col(column).alias("key")).agg(*[F.sum(layer).alias(layer) for layer in layers])
+def _report(rows: DataFrame, *findings: Column) -> DataFrame:
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def _report(rows: DataFrame, findings: Sequence[Column]) -> DataFrame:
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+def _check_rows(table: Table, rules: Sequence[RowRule]) -> DataFrame:
+    broken = table.rows.where(reduce(or_, [rule.is_broken() for rule in rules]))
+    counted = table.tally(broken, *[rule.column for rule in rules])
+    return _report(counted, *[rule.finding(rule.violations) for rule in rules])
 
 
 def verdict(violations: Column) -> Column:
     return F.when(violations == 0, "PASS").otherwise("FAIL")
 
 
-def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule], layers: Sequence[str]) -> DataFrame:
-    """One row per layer and rule: ``layer``, ``check_type``, ``target``, ``violations`` and ``status``."""
-    reports = [rule.check(tables, layers) for rule in rules if isinstance(rule, KeyRule)]
-    for name, rows in tables.items():
-        findings = [
-            finding
-            for rule in rules
-            if isinstance(rule, RowRule) and rule.table == name
-            for finding in rule.findings({layer: F.when(rule.is_broken(), F.col(layer)) for layer in layers})
-        ]
-        if findings:
-            reports.append(_report(rows, findings))
-    return union_all(reports).withColumn("status", verdict(F.col("violations")))
+def run_checks(tables: Mapping[str, Table], rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule: ``check_type``, ``target``, and its violations among ``all_rows`` and ``kept_rows``."""
+    reports = [rule.check(tables) for rule in rules if isinstance(rule, KeyRule)]
+    row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
+    for name in dict.fromkeys(rule.table for rule in row_rules):
+        reports.append(_check_rows(tables[name], [rule for rule in row_rules if rule.table == name]))
+    return union_all(reports)

@@ -9,7 +9,8 @@ along its sort order:
    what it carries over from its neighbours.
 3. An ordinary window runs inside each slice and is merged with that carry.
 
-Where the probe finds no large group, only the ordinary window remains.
+Where the probe finds no large group, only the ordinary window remains. Where a few large groups lie
+among very many small ones, ``by_group_size`` keeps the small ones out of all this.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
+from tillhouse.storage import materialize
 
 # Session setting for the least average number of rows between two cuts.
 SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
@@ -29,6 +31,8 @@ MAX_CUTS = 32_768
 # A small group can be probed once or twice by chance.
 MIN_PROBES_TO_CUT = 3
 
+Direction = Callable[[str], Column]
+
 
 @dataclass(frozen=True)
 class Figure:
@@ -124,13 +128,17 @@ def in_sequence(
     order: Sequence[str],
     by: Sequence[str] = (),
     row_id: Sequence[str] | None = None,
+    all_small: bool = False,
 ) -> DataFrame:
     """Add figures along ascending ``order``, nulls first, which must be unique within each group.
 
     ``row_id`` names columns that tell rows apart, by default the order. The probe filters on them,
-    so naming the key of an earlier deduplication lets Spark run the probe at the scan.
+    so naming the key of an earlier deduplication lets Spark run the probe at the scan. If the groups
+    are known to be ``all_small``, there is no probe.
     """
-    return _add_figures(rows, figures, by, order, row_id or order, F.asc_nulls_first)
+    if all_small:
+        return _over_whole_groups(rows, figures, by, order, F.asc_nulls_first)
+    return _over_slices(rows, figures, by, order, F.asc_nulls_first, row_id or order)
 
 
 def highest_first(
@@ -140,20 +148,55 @@ def highest_first(
     score: str,
     row_id: Sequence[str],
     by: Sequence[str] = (),
+    all_small: bool = False,
 ) -> DataFrame:
     """Add ``rank`` or ``dense_rank`` figures by falling ``score``; null is lowest, and any number may tie."""
-    return _add_figures(rows, figures, by, [score], row_id, F.desc_nulls_last)
+    if all_small:
+        return _over_whole_groups(rows, figures, by, [score], F.desc_nulls_last)
+    return _over_slices(rows, figures, by, [score], F.desc_nulls_last, row_id)
+
+
+def by_group_size(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Unite ``compute(rows, all_small)`` for the small groups with the same for the large ones.
+
+    The small groups are shuffled once, which serves every window and deduplication within them. A
+    group is large if it would more than fill a shuffle partition, so the broadcast list of large
+    groups is never longer than the number of partitions.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group = F.struct(*by)
+    probes = rows.select(group.alias("_group")).sample(1 / _rows_per_probe(rows), seed=0).groupBy("_group").count()
+    fair_share = probes.agg(F.sum("count") / partitions).scalar()
+    large = probes.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_PROBES_TO_CUT))).drop("count")
+    fixed = large.toArrow()
+    if not fixed.num_rows:
+        return compute(rows.repartition(*by), True)
+
+    large = F.broadcast(spark.createDataFrame(fixed, large.schema))
+    in_small, in_large = (rows.join(large, group == F.col("_group"), how) for how in ("left_anti", "left_semi"))
+    return compute(in_small.repartition(*by), True).unionByName(compute(materialize(in_large), False))
+
+
+def _rows_per_probe(rows: DataFrame) -> int:
+    return max(1, int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+
+
+def _over_whole_groups(
+    rows: DataFrame, figures: Mapping[str, Figure], by: Sequence[str], order: Sequence[str], direction: Direction
+) -> DataFrame:
+    whole = Window.partitionBy(*by).orderBy(*map(direction, order))
+    return rows.withColumns({name: figure.merge(figure.within(whole), F.lit(None)) for name, figure in figures.items()})
 
 
-def _add_figures(
+def _over_slices(
     rows: DataFrame,
     figures: Mapping[str, Figure],
     by: Sequence[str],
     order: Sequence[str],
+    direction: Direction,
     row_id: Sequence[str],
-    direction: Callable[[str], Column],
 ) -> DataFrame:
-    ordering = [direction(name) for name in order]
     # As a struct, a group with nulls in its key still equals itself in a join.
     group = ["_group"] if by else []
     keyed = rows.withColumns(
@@ -161,10 +204,7 @@ def _add_figures(
     )
     cuts, most_cuts = _place_cuts(keyed, group)
     if not most_cuts:
-        whole = Window.partitionBy(*by).orderBy(*ordering)
-        return rows.withColumns(
-            {name: figure.merge(figure.within(whole), F.lit(None)) for name, figure in figures.items()}
-        )
+        return _over_whole_groups(rows, figures, by, order, direction)
 
     sliced = _assign_slices(keyed, group, cuts, most_cuts)
     summaries = (
@@ -178,7 +218,7 @@ def _add_figures(
         "_slice",
         *[figure.carry(F.col(name), across).alias(f"_carry_{name}") for name, figure in figures.items()],
     )
-    inside = Window.partitionBy(*by, "_slice", "_salt").orderBy(*ordering)
+    inside = Window.partitionBy(*by, "_slice", "_salt").orderBy(*map(direction, order))
     merged = [
         figure.merge(figure.within(inside), F.col(f"_carry_{name}")).alias(name)
         for name, figure in figures.items()
@@ -192,8 +232,8 @@ def _place_cuts(keyed: DataFrame, group: Sequence[str]) -> tuple[DataFrame, int]
     The lists are fixed as a local table, so every pass and every retried task sees the same cuts.
     """
     spark = keyed.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    probe = keyed.where(F.col("_draw").between(0, (2**63 - 1) // max(1, slice_rows // 2)))
+    lowest_draw = -(2**63)
+    probe = keyed.where(F.col("_draw") <= lowest_draw + (2**64 - 1) // _rows_per_probe(keyed))
     cuts = (
         probe.select(*group, "_key", "_draw")
         .orderBy("_draw")

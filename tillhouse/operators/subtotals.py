@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 TOTAL_LABEL = "ALL"
 
 
-def subtotals(
-    rows: DataFrame, levels: Mapping[str, Sequence[str]], *measures: Column, within: Sequence[str] = ()
-) -> DataFrame:
+def subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], *measures: Column) -> DataFrame:
     """Aggregate at several levels in one pass; ``levels`` maps each ``grouping_level`` to its dimensions.
 
     A text dimension that is totalled over shows ``ALL``, while a real null stays a group of its own.
-    The columns ``within`` are never totalled over. Every input row is copied once per level, so sum
-    to the finest level first where the measures allow.
+    Every input row is copied once per level, so sum to the finest level first where the measures allow.
     """
     dimensions = list(dict.fromkeys(name for kept in levels.values() for name in kept))
-    grouped = rows.groupingSets([[*within, *kept] for kept in levels.values()], *within, *dimensions).agg(
+    grouped = rows.groupingSets([list(kept) for kept in levels.values()], *dimensions).agg(
         F.array(*[F.grouping(name) == 1 for name in dimensions]).alias("_totalled"), *measures
     )
     totalled = F.col("_totalled")

@@ -1,6 +1,7 @@
 """The retail jobs, grouped by subject.
 
 A job is a function of a session and the folder of the source tables, and returns a DataFrame.
-Jobs that store something also take a ``warehouse``; without one they make a trial run in scratch
-space. A ``.sql`` file named after a job states the same result in DuckDB's SQL, for the tests.
+Jobs that store something also take a ``warehouse``. Without one they use that of the session, and
+if the session names none either, they make a trial run in scratch space. A ``.sql`` file named
+after a job states the same result in DuckDB's SQL, for the tests.
 """

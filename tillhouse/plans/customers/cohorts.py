@@ -14,7 +14,8 @@ from tillhouse.views import View
 SKETCH_BITS = 14
 
 ACQUISITION = View(
-    "v_acquisition_cohort",
+    "gold.v_acquisition_cohort",
+    ["silver.customers"],
     """
     SELECT date_format(month, 'yyyy-MM') AS signup_month, signups AS new_customers,
            sum(signups) OVER (ORDER BY month) AS cumulative_customers

@@ -1,6 +1,7 @@
 """What each customer is worth, and how that came about."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from tillhouse.functions.dates import days_before, in_year
 from tillhouse.functions.numbers import ratio
 from tillhouse.load import Load
 from tillhouse.operators import ordered
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.dedup import drop_copies
 from tillhouse.plans.shop import AS_OF, Shop, filled, uncancelled
+from tillhouse.storage import materialize
 from tillhouse.warehouse import Warehouse
 
 # A buyer is new for this many days after the first order, and frequent from this many orders.
@@ -25,10 +27,8 @@ def rank_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     totals = orders.groupBy("customer_id").agg(
         F.sum("total_amount").alias("total_revenue"), F.count("*").alias("order_count")
     )
-    named = customers.select("customer_id", "full_name", "state").join(totals, "customer_id")
-    return ordered.highest_first(
-        named, {"revenue_rank": ordered.rank()}, score="total_revenue", row_id=["customer_id"]
-    )
+    named = materialize(customers.select("customer_id", "full_name", "state").join(totals, "customer_id"))
+    return ordered.highest_first(named, {"revenue_rank": ordered.rank()}, score="total_revenue", row_id=["customer_id"])
 
 
 def top_customers(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -77,27 +77,28 @@ def customer_order_counts(spark: SparkSession, source_dir: str, year: int = 2024
 
 def customer_running_spend(spark: SparkSession, source_dir: str, limit: int = 10_000) -> DataFrame:
     """Each customer's running total, maximum and mean order by order, marking the first to pass ``limit``."""
-    orders = Shop(spark, source_dir).orders(filled("customer_id", "order_date", "total_amount"))
-    running = ordered.in_sequence(
-        orders.select("order_id", "customer_id", "order_date", "total_amount"),
-        {
-            "order_no": ordered.position(),
-            "running_total": ordered.total("total_amount"),
-            "running_max": ordered.maximum("total_amount"),
-        },
-        by=["customer_id"],
-        order=["order_date", "order_id"],
-        row_id=["order_id"],
-    )
     total, order_no = F.col("running_total"), F.col("order_no")
-    crossings = running.where(total > limit).groupBy("customer_id").agg(F.min(order_no).alias("crossing_no"))
-    marked = lookup(running, crossings, "customer_id", "left").select(
+    figures = {
+        "order_no": ordered.position(),
+        "running_total": ordered.total("total_amount"),
+        "running_max": ordered.maximum("total_amount"),
+    }
+
+    def follow(orders: DataFrame, all_small: bool) -> DataFrame:
+        in_turn = partial(
+            ordered.in_sequence, by=["customer_id"], order=["order_date", "order_id"], all_small=all_small
+        )
+        running = in_turn(drop_copies(orders, "customer_id", "order_date", "order_id"), figures)
+        marked = running.withColumn("above", (total > limit).cast("int"))
+        return in_turn(marked, {"times_above": ordered.total("above")})
+
+    needed = ("customer_id", "order_date", "total_amount")
+    orders = Shop(spark, source_dir).order_rows(filled(*needed)).select("order_id", *needed)
+    spend = ordered.by_group_size(orders, ["customer_id"], follow).select(
         "order_id",
         "customer_id",
-        order_no,
-        total,
-        "running_max",
+        *figures,
         (total.cast("double") / order_no).alias("running_avg"),
-        order_no.eqNullSafe(F.col("crossing_no")).alias("crossed_limit"),
+        ((total > limit) & (F.col("times_above") == 1)).alias("crossed_limit"),
     )
-    return present(marked)
+    return present(spend)

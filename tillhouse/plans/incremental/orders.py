@@ -56,7 +56,7 @@ def _append_missing(load: Load, changes: DataFrame) -> DataFrame:
     """Append those of the changes that bronze doesn't hold yet, and return bronze."""
     bronze = load.warehouse.read(BRONZE_TABLE)
     missing = changes.select("change_id", *ORDER_COLUMNS).join(bronze, "change_id", "left_anti")
-    return load.warehouse.append(BRONZE_TABLE, load.with_lineage(missing, BATCH_SOURCE).to(bronze.schema))
+    return load.warehouse.append(BRONZE_TABLE, load.with_lineage(missing, BATCH_SOURCE))
 
 
 def append_past_watermark(load: Load, changes: DataFrame) -> DataFrame:

@@ -7,26 +7,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.views import View
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Warehouse, short_name
 
 
 def audit_layer(
-    warehouse: Warehouse,
-    layer: str,
-    tables: Iterable[str],
-    views: Iterable[View],
-    control_columns: Sequence[str] = (),
+    warehouse: Warehouse, tables: Iterable[str], views: Iterable[View], control_columns: Sequence[str] = ()
 ) -> DataFrame:
     """Each stored object's rows, and as ``control_total`` the sum of the first control column that it has."""
+    kinds = dict.fromkeys(tables, "table") | {view.name: "view" for view in views}
 
-    def audit(name: str, kind: str) -> DataFrame:
-        stored = warehouse.read(f"{layer}.{name}")
+    def audit(name: str) -> DataFrame:
+        stored = warehouse.read(name)
         control = next((F.col(column) for column in control_columns if column in stored.columns), F.lit(None))
         return stored.agg(
-            F.lit(name).alias("object_name"),
-            F.lit(kind).alias("object_type"),
+            F.lit(short_name(name)).alias("object_name"),
+            F.lit(kinds[name]).alias("object_type"),
             F.count("*").alias("row_count"),
             F.sum(control).cast("double").alias("control_total"),
         )
 
-    return union_all([*(audit(name, "table") for name in tables), *(audit(view.name, "view") for view in views)])
+    return union_all(map(audit, kinds))

@@ -14,11 +14,13 @@ from tillhouse.plans.products.categories import summarise_categories
 from tillhouse.plans.products.revenue import summarise_product_months, summarise_products
 from tillhouse.plans.sales.periods import MONTHLY_GROWTH, summarise_days, summarise_months_by_state
 from tillhouse.plans.shop import AS_OF, Shop, uncancelled
-from tillhouse.plans.silver.conform import with_place_in_order
+from tillhouse.plans.silver.conform import placed_order_items
 from tillhouse.plans.silver.order_table import store_orders
 from tillhouse.session import concurrently
 from tillhouse.warehouse import Warehouse
 
+VIEWS = (MONTHLY_GROWTH, ACQUISITION)
+
 # The names under which the gold tables and views hold their revenue.
 REVENUE_COLUMNS = ("total_revenue", "monetary", "monthly_revenue", "revenue")
 
@@ -43,9 +45,9 @@ def build_gold(load: Load, as_of: date = AS_OF) -> DataFrame:
         load.gold(name, tables[name]())
 
     concurrently(load.spark, *[partial(rebuild, name) for name in tables])
-    MONTHLY_GROWTH.store(warehouse, "gold", daily_sales="gold.daily_sales")
-    ACQUISITION.store(warehouse, "gold", customers="silver.customers")
-    return audit_layer(warehouse, "gold", tables, (MONTHLY_GROWTH, ACQUISITION), REVENUE_COLUMNS)
+    for view in VIEWS:
+        view.store(warehouse)
+    return audit_layer(warehouse, [f"gold.{name}" for name in tables], VIEWS, REVENUE_COLUMNS)
 
 
 def gold_build(
@@ -57,7 +59,7 @@ def gold_build(
         spark,
         lambda: load.silver("customers", shop.customers()),
         lambda: store_orders(load, shop.orders()),
-        lambda: load.silver("order_items", with_place_in_order(shop.order_items())),
+        lambda: load.silver("order_items", placed_order_items(shop.raw("raw_order_items"))),
         lambda: load.silver("products", shop.products()),
     )
     return build_gold(load, as_of)

@@ -30,7 +30,7 @@ def build_silver(load: Load, as_of: date = conform.AS_OF) -> DataFrame:
     warehouse = load.warehouse
     rules = {
         "customers": conform.customers,
-        "order_items": lambda raw: conform.with_place_in_order(conform.order_items(raw)),
+        "order_items": conform.placed_order_items,
         "products": conform.products,
         "inventory": partial(conform.inventory, as_of=as_of),
         "store_locations": conform.store_locations,
@@ -47,8 +47,8 @@ def build_silver(load: Load, as_of: date = conform.AS_OF) -> DataFrame:
     warehouse.drop_layer("silver")
     concurrently(load.spark, partial(rebuild_orders, load), *[partial(rebuild, name) for name in rules])
     for view in VIEWS:
-        view.store(warehouse, "silver", **{name: f"silver.{name}" for name in bronze})
-    return audit_layer(warehouse, "silver", bronze, VIEWS).drop("control_total")
+        view.store(warehouse)
+    return audit_layer(warehouse, [f"silver.{name}" for name in bronze], VIEWS).drop("control_total")
 
 
 def silver_build(

@@ -55,15 +55,19 @@ def flagged_categories(
     Every order line is one sale.
     """
     shop = Shop(spark, source_dir)
+    measures = {
+        "total_orders": F.count("*"),
+        "cancelled_orders": F.count_if("is_cancelled"),
+        "revenue": F.sum("line_total"),
+        "priced": F.count("line_total"),
+    }
     categories = (
-        with_category(shop.sold_lines(), shop.products())
+        shop.sold_lines()
+        .groupBy("product_id")
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .join(shop.products(), "product_id")
         .groupBy("category")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.count_if("is_cancelled").alias("cancelled_orders"),
-            F.sum("line_total").alias("revenue"),
-            F.count("line_total").alias("priced"),
-        )
+        .agg(*[F.sum(name).alias(name) for name in measures])
         .withColumn("avg_amount", ratio("revenue", "priced", 2))
     )
     all_categories = Window.partitionBy()

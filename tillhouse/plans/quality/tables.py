@@ -1,19 +1,17 @@
 """Checks on whole tables: their profile, their rules, their outliers and how well they match up."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import present
 from tillhouse.functions.numbers import precise_mean
 from tillhouse.load import Load
-from tillhouse.operators.checks import HasParent, NotNegative, NotNull, Positive, Unique, run_checks, verdict
+from tillhouse.operators.checks import HasParent, NotNegative, NotNull, Positive, Table, Unique, run_checks, verdict
 from tillhouse.operators.dedup import drop_copies
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.profile import profile_columns
 from tillhouse.plans.shop import Shop, filled, uncancelled
-from tillhouse.plans.silver.conform import line_total
+from tillhouse.plans.silver.conform import full_name, line_total
 from tillhouse.sources.tables import read_source
 from tillhouse.warehouse import Warehouse
 
@@ -43,42 +41,31 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_columns({name: read_source(spark, source_dir, name) for name in EXPORTED_SOURCES})
 
 
-def record_checks(load: Load, tables: Mapping[str, DataFrame], layers: Sequence[str]) -> DataFrame:
-    """Run all rules, add the results to the history in ``gold.dq_results``, and return this run's."""
-    results = run_checks(tables, RULES, layers).withColumns(
-        {"_batch_id": F.lit(load.batch_id), "_checked_at": F.lit(load.started_at)}
+def quality_report(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Count the violations of every rule, both among all raw rows and among those that silver keeps.
+
+    Each run's results are added to the history in ``gold.dq_results`` under its batch id.
+    """
+    raw, load = Shop(spark, source_dir).raw, Load(spark, warehouse)
+    tables = {
+        "customers": Table(raw("raw_customers").withColumn("full_name", full_name()), ["customer_id"], "export_no"),
+        "orders": Table(raw("raw_orders"), ["order_id"]),
+        "order_items": Table(raw("raw_order_items").withColumn("line_total", line_total()), ["item_id"]),
+        "products": Table(raw("raw_products"), ["product_id"]),
+        "inventory": Table(raw("raw_inventory"), ["product_id", "warehouse_id"], "last_updated"),
+    }
+    results = (
+        run_checks(tables, RULES)
+        .withColumnsRenamed({"all_rows": "bronze", "kept_rows": "silver"})
+        .unpivot(["check_type", "target"], ["bronze", "silver"], "layer", "violations")
+        .select("layer", "check_type", "target", "violations", verdict(F.col("violations")).alias("status"))
+        .withColumns({"_batch_id": F.lit(load.batch_id), "_checked_at": F.lit(load.started_at)})
     )
-    history = load.warehouse.append(RESULTS_TABLE, results.coalesce(1))
+    history = load.warehouse.append(RESULTS_TABLE, results.repartition(1))
     recorded = history.where(F.col("_batch_id") == load.batch_id)
     passed = F.col("status") == "PASS"
     load.report("dq_summary", recorded.agg(F.count_if(passed).alias("passed"), F.count_if(~passed).alias("failed")))
-    return recorded
-
-
-def _weighed(raw: DataFrame) -> DataFrame:
-    """The distinct rows, with how often each occurs in ``bronze`` and in ``silver``."""
-    return raw.groupBy(*raw.columns).agg(F.count("*").alias("bronze"), F.lit(1).alias("silver"))
-
-
-def _weighed_versions(raw: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Like ``_weighed``, for a table of which silver keeps only each key's latest version."""
-    latest = raw.groupBy(*key).agg(F.max(version).alias("latest"))
-    return lookup(_weighed(raw), latest, key).withColumn("silver", (F.col(version) == F.col("latest")).cast("int"))
-
-
-def quality_report(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Count the violations of every rule, both among all raw rows and among those that silver keeps."""
-    raw = Shop(spark, source_dir).raw
-    full_name = F.concat_ws(" ", "first_name", "last_name").alias("full_name")
-    customers = raw("raw_customers").select("customer_id", "export_no", "email", full_name)
-    tables = {
-        "customers": _weighed_versions(customers, ["customer_id"], "export_no"),
-        "orders": _weighed(raw("raw_orders").select("order_id", "customer_id", "order_date", "total_amount")),
-        "order_items": _weighed(raw("raw_order_items")).withColumn("line_total", line_total()),
-        "products": _weighed(raw("raw_products").select("product_id")),
-        "inventory": _weighed_versions(raw("raw_inventory"), ["product_id", "warehouse_id"], "last_updated"),
-    }
-    return present(record_checks(Load(spark, warehouse), tables, ["bronze", "silver"]))
+    return present(recorded)
 
 
 def order_amount_outliers(

@@ -1,6 +1,6 @@
 """Revenue along several dimensions at once: subtotals, margins, a pivot and amount tiers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import present
@@ -16,9 +16,9 @@ FIRM_STATUSES = ("delivered", "confirmed")
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and lines by customer state and category, with state subtotals and a grand total."""
     shop = Shop(spark, source_dir)
-    lines = with_category(shop.sold_lines(), shop.products())
+    located = lookup(shop.orders(), shop.customers().select("customer_id", "state"), "customer_id", "left")
     cells = (
-        lookup(lines, shop.customers().select("customer_id", "state"), "customer_id", "left")
+        shop.category_lines(located)
         .groupBy("state", "category")
         .agg(F.sum("line_total").alias("revenue"), F.count("*").alias("lines"))
     )
@@ -31,21 +31,25 @@ def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and distinct orders by shipping city and category, by each alone, and in total."""
     shop = Shop(spark, source_dir)
-    lines = with_category(shop.sold_lines(), shop.products()).withColumnRenamed("shipping_city", "city")
-    # An order has one city but several categories. Once it has a row per category and one for all of
-    # them, its rows can simply be counted, and no level needs a distinct count of its own.
-    sales = lines.groupingSets(
-        [["order_id", "city", "category"], ["order_id", "city"]], "order_id", "city", "category"
-    ).agg((F.grouping("category") == 1).alias("is_whole_order"), F.sum("line_total").alias("amount"))
-    cells = sales.groupBy("city", "category", "is_whole_order").agg(
-        F.sum("amount").alias("revenue"), F.count("*").alias("orders")
+    # An order has one city but several categories. Where those are totalled over, it counts only in
+    # its first, so no level needs a distinct count of its own.
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    cells = (
+        shop.category_lines(shop.orders())
+        .groupBy("order_id", F.col("shipping_city").alias("city"), "category")
+        .agg(F.sum("line_total").alias("amount"))
+        .withColumn("is_first", is_first)
+        .groupBy("city", "category")
+        .agg(F.sum("amount").alias("revenue"), F.count("*").alias("orders"), F.count_if("is_first").alias("firsts"))
     )
-    measures = [F.sum("revenue").alias("total_revenue"), F.sum("orders").alias("order_count")]
-    by_category = {"city+category": ["city", "category"], "category only": ["category"]}
-    levels = {**by_category, "city only": ["city"], "grand total": []}
-    cube = subtotals(cells, levels, *measures, within=["is_whole_order"])
-    fitting = cube.where(F.col("is_whole_order") != F.col("grouping_level").isin(*by_category))
-    return present(fitting.drop("is_whole_order"))
+    levels = {
+        "city+category": ["city", "category"],
+        "city only": ["city"],
+        "category only": ["category"],
+        "grand total": [],
+    }
+    order_count = F.when(F.grouping("category") == 1, F.sum("firsts")).otherwise(F.sum("orders"))
+    return present(subtotals(cells, levels, F.sum("revenue").alias("total_revenue"), order_count.alias("order_count")))
 
 
 def order_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def category_amount_tiers(spark: SparkSession, source_dir: str, tier_width: int
     shop = Shop(spark, source_dir)
     amount = F.col("amount")
     tiers = (
-        with_category(shop.sold_lines(F.col("status").isin(*FIRM_STATUSES)), shop.products())
+        shop.category_lines(shop.orders(F.col("status").isin(*FIRM_STATUSES)))
         .groupBy("order_id", "category")
         .agg(F.sum("line_total").alias("amount"))
         .where(amount > tier_width)

@@ -19,7 +19,8 @@ GRAINS = ("week", "month", "quarter", "year")
 
 # DIV cuts the percentage off after two places, so that rounding it to one is exact.
 MONTHLY_GROWTH = View(
-    "v_mom_growth",
+    "gold.v_mom_growth",
+    ["gold.daily_sales"],
     """
     WITH months AS (
         SELECT trunc(order_day, 'month') AS month, sum(total_revenue) AS revenue

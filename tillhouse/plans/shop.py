@@ -60,13 +60,21 @@ class Shop:
         return conform.order_items(self.raw("raw_order_items"))
 
     def sold_lines(self, *conditions: Column) -> DataFrame:
-        """The lines of the orders that meet all conditions, with ``line_total`` and the order's columns.
+        """The lines of the orders that meet all conditions, with ``line_total`` and the order's columns."""
+        return lines_of(self.orders(*conditions), self.raw("raw_order_items"))
 
-        Copies of a line meet in the join anyway, so dropping them afterwards shuffles the largest
-        table once instead of twice.
-        """
-        lines = lookup(self.raw("raw_order_items"), self.orders(*conditions), "order_id")
-        return conform.with_line_totals(drop_copies(lines, "order_id", "item_id"))
+    def category_lines(self, orders: DataFrame) -> DataFrame:
+        """The given orders' lines of catalogued products, with ``category``, still partitioned by order."""
+        return lines_of(orders, with_category(self.raw("raw_order_items"), self.products()))
+
+
+def lines_of(orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Each line of the orders once, with its ``line_total`` and its order's columns.
+
+    Copies of a line meet in the join anyway, so dropping them afterwards shuffles the largest
+    table once instead of twice.
+    """
+    return conform.with_line_totals(drop_copies(lookup(raw_lines, orders, "order_id"), "order_id", "item_id"))
 
 
 def uncancelled() -> Column:

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.frames import without_lineage
 from tillhouse.functions import is_true
 from tillhouse.functions.contacts import email_domain
 from tillhouse.functions.dates import access_log_time, days_before, iso_date
@@ -44,12 +45,17 @@ def latest_customers(raw: DataFrame) -> DataFrame:
     return latest_row(raw, ["customer_id"], ["export_no"])
 
 
+def full_name() -> Column:
+    """Whichever of the two names is there; empty, not null, without either."""
+    return F.concat_ws(" ", F.trim("first_name"), F.trim("last_name"))
+
+
 def customers(raw: DataFrame) -> DataFrame:
     return latest_customers(raw).select(
         "customer_id",
         F.trim("first_name").alias("first_name"),
         F.trim("last_name").alias("last_name"),
-        F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")).alias("full_name"),
+        full_name().alias("full_name"),
         trim_lower("email").alias("email"),
         email_domain(trim_lower("email")).alias("email_domain"),
         "phone",
@@ -94,24 +100,29 @@ def order_items(raw: DataFrame) -> DataFrame:
     return with_line_totals(drop_copies(raw, "item_id"))
 
 
-def with_place_in_order(items: DataFrame) -> DataFrame:
-    """Add each line's ranks by total, and its running total and neighbours in ``item_id`` order.
+def placed_order_items(raw: DataFrame) -> DataFrame:
+    """The order lines with their ranks by total, and their running total and neighbours in ``item_id`` order.
 
     Lines without an order form one order, which may be very large.
     """
+    return ordered.by_group_size(without_lineage(raw), ["order_id"], _place_in_order)
+
+
+def _place_in_order(raw: DataFrame, all_small: bool) -> DataFrame:
+    ranks = {"rank_in_order": ordered.rank(), "dense_rank_in_order": ordered.dense_rank()}
     sequence = {
         "running_order_total": ordered.total("line_total"),
         "prev_item_total": ordered.previous("line_total"),
         "next_item_total": ordered.following("line_total"),
     }
-    ranks = {"rank_in_order": ordered.rank(), "dense_rank_in_order": ordered.dense_rank()}
-    placed = ordered.highest_first(items, ranks, by=["order_id"], score="line_total", row_id=["item_id"])
-    placed = ordered.in_sequence(placed, sequence, by=["order_id"], order=["item_id"])
-    return placed.withColumns(
-        {
-            **{name: F.col(name).cast("int") for name in ranks},
-            "diff_from_prev": F.col("line_total") - F.col("prev_item_total"),
-        }
+    per_order = {"by": ["order_id"], "row_id": ["item_id"], "all_small": all_small}
+    items = with_line_totals(drop_copies(raw, "order_id", "item_id"))
+    placed = ordered.in_sequence(items, sequence, order=["item_id"], **per_order)
+    return ordered.highest_first(placed, ranks, score="line_total", **per_order).select(
+        *items.columns,
+        *[F.col(name).cast("int") for name in ranks],
+        *sequence,
+        (F.col("line_total") - F.col("prev_item_total")).alias("diff_from_prev"),
     )
 
 

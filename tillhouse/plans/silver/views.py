@@ -10,7 +10,8 @@ from tillhouse.plans.shop import AS_OF, Shop
 from tillhouse.views import View
 
 ORDER_SUMMARY = View(
-    "v_order_summary",
+    "silver.v_order_summary",
+    ["silver.orders", "silver.order_items", "silver.customers"],
     """
     SELECT o.order_id, o.order_date, o.status, o.total_amount, o.order_value_tier, o.is_cancelled,
            c.full_name AS customer_name, c.city AS customer_city, c.state AS customer_state,
@@ -23,7 +24,8 @@ ORDER_SUMMARY = View(
 )
 
 PRODUCT_STOCK = View(
-    "v_product_stock",
+    "silver.v_product_stock",
+    ["silver.products", "silver.inventory"],
     """
     SELECT product_id, warehouse_id, product_name, category, brand, unit_price,
            stock_qty, reorder_level, is_low_stock, days_since_update
@@ -32,7 +34,8 @@ PRODUCT_STOCK = View(
 )
 
 DAILY_ORDERS = View(
-    "v_daily_orders",
+    "silver.v_daily_orders",
+    ["silver.orders"],
     """
     SELECT order_date AS order_day,
            count(*) AS order_count,
@@ -45,7 +48,8 @@ DAILY_ORDERS = View(
 )
 
 TOP_ENDPOINTS = View(
-    "v_top_endpoints",
+    "silver.v_top_endpoints",
+    ["silver.web_logs"],
     """
     SELECT endpoint,
            count(*) AS total_hits,

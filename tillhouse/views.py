@@ -1,25 +1,28 @@
 """Named SQL queries that can be defined over stored tables or over DataFrames."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.warehouse import Warehouse
+from tillhouse.warehouse import Warehouse, short_name
 
 
 @dataclass(frozen=True)
 class View:
-    """A Spark SQL ``query`` that names its inputs in braces, like ``{orders}``."""
+    """A Spark SQL ``query`` that names each of its ``tables`` in braces: ``silver.orders`` is ``{orders}``."""
 
     name: str
+    tables: Sequence[str]
     query: str
 
-    def store(self, warehouse: Warehouse, layer: str, **tables: str) -> DataFrame:
-        """Define the view in a layer's namespace, over the warehouse tables given for its inputs."""
-        names = {placeholder: warehouse.sql_name(table) for placeholder, table in tables.items()}
-        return warehouse.define_view(f"{layer}.{self.name}", self.query.format(**names))
+    def store(self, warehouse: Warehouse) -> DataFrame:
+        """Define the view in the warehouse, over its stored tables, and return its rows."""
+        names = {short_name(table): warehouse.sql_name(table) for table in self.tables}
+        return warehouse.define_view(self.name, self.query.format(**names))
 
     def register(self, spark: SparkSession, **inputs: DataFrame) -> DataFrame:
-        """Define the view for this session only, and return its rows."""
-        spark.sql(self.query, **inputs).createOrReplaceTempView(self.name)
-        return spark.sql(f"SELECT * FROM {self.name}")
+        """Define the view over DataFrames, for this session only and without its layer; return its rows."""
+        name = short_name(self.name)
+        spark.sql(self.query, **inputs).createOrReplaceTempView(name)
+        return spark.sql(f"SELECT * FROM {name}")

@@ -1,6 +1,7 @@
 """The stored layers: Parquet tables under one root folder, registered in the session's catalog."""
 
 import re
+import secrets
 import threading
 import uuid
 from collections.abc import Iterable, Sequence
@@ -15,6 +16,14 @@ from tillhouse.storage import SharedPath, scratch_folder
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 
+# Session setting for the root folder of the warehouse that jobs use unless they are given one.
+ROOT_SETTING = "spark.tillhouse.warehouse"
+
+
+def short_name(table: str) -> str:
+    """A table's or view's name without its layer."""
+    return table.partition(".")[2]
+
 
 def _plain(name: str) -> str:
     """Refuse names that could lead out of the root folder or need quoting in SQL."""
@@ -38,6 +47,12 @@ class Warehouse:
         self._open_layers: set[str] = set()
         self._opening = threading.Lock()
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Warehouse":
+        """The warehouse that the session names in ``spark.tillhouse.warehouse``, or else a scratch one."""
+        root = spark.conf.get(ROOT_SETTING, None)
+        return cls(spark, root) if root else cls.scratch(spark)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse for a trial run, which lasts as long as the application."""
@@ -79,6 +94,9 @@ class Warehouse:
         """The folder of a table, an export or a stream's progress."""
         return f"{self.root}/{_plain(area)}/{_plain(name)}"
 
+    def _table_folder(self, table: str) -> str:
+        return self.folder(*table.split(".", 1))
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.sql_name(table))
 
@@ -87,18 +105,25 @@ class Warehouse:
 
     def write(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write in mode ``error``, ``append``, ``ignore`` or ``overwrite``; return the stored table."""
-        name = self.sql_name(table)
-        writer = rows.write.option("path", self.folder(*table.split(".")))
-        writer.saveAsTable(name, format="parquet", mode=mode, partitionBy=list(partition_by) or None)
-        if rows.sparkSession is not self.spark:
-            # A stream writes through a session of its own, which leaves this one's file list stale.
-            self.spark.catalog.refreshTable(name)
+        name, folder = self.sql_name(table), self._table_folder(table)
+        partitions = list(partition_by) or None
+        if mode == "append" and self.exists(table):
+            # Writers share a work folder unless their attempt numbers differ, and would commit the
+            # files that a crashed one left there along with their own.
+            attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+            rows.to(self.read(table).schema).write.options(**attempt).parquet(folder, mode, partitions)
+        else:
+            writer = rows.write.options(path=folder, partitionOverwriteMode="static")
+            writer.saveAsTable(name, format="parquet", mode=mode, partitionBy=partitions)
+        # Neither an append nor a stream, which has a session of its own, updates this session's file list.
+        self.spark.catalog.refreshTable(name)
         return self.spark.table(name)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         return self.write(table, rows, "overwrite", partition_by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows by column name; columns that they lack are null."""
         return self.write(table, rows, "append")
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
@@ -118,13 +143,13 @@ class Warehouse:
             return
         staged = self.spark.read.schema(self.read(table).schema).parquet(staging)
         writer = staged.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder(*table.split(".")), mode="overwrite", partitionBy=list(partition_by))
+        writer.parquet(self._table_folder(table), mode="overwrite", partitionBy=list(partition_by))
         self.spark.catalog.recoverPartitions(self.sql_name(table))
         applied.touch()
 
     def _staging(self, table: str) -> str:
         # Inside the table's folder, hidden from readers: replacing the table also discards what was staged.
-        return f"{self.folder(*table.split('.'))}/_staging/rows"
+        return f"{self._table_folder(table)}/_staging/rows"
 
     def define_view(self, view: str, query: str) -> DataFrame:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
