@@ -27,6 +27,11 @@ def access_log_time(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_LOG_TIME), F.try_to_timestamp(text, F.lit("'['dd/MMM/yyyy:HH:mm:ss xx']'")))
 
 
+def utc_hour_start(instant: ColumnOrName) -> Column:
+    """The start of the UTC hour; ``date_trunc`` would follow zones that are half an hour off."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3600) * 3600)
+
+
 def year_month(day: ColumnOrName) -> Column:
     return F.date_format(day, "yyyy-MM")
 

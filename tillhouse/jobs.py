@@ -24,6 +24,11 @@ def find_jobs() -> dict[str, Job]:
     return jobs
 
 
+def summary(job: Job) -> str:
+    """What the job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0].replace("``", "")
+
+
 def expected_sql(job: Job) -> str | None:
     """The job's result as one DuckDB query over views named after the source tables, if SQL can state it.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
 from tillhouse.frames import small_table, union_all
-from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.numbers import or_zero, ratio
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,3 +52,23 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         *[F.when(is_text, F.col(name)).alias(name) for name in ("min_length", "max_length")],
         F.when(is_text, or_zero("padded_count")).alias("padded_count"),
     )
+
+
+def partition_loads(rows: DataFrame, key: str, partitions: int) -> DataFrame:
+    """What each non-empty partition would hold after ``repartition(partitions, key)``, and its heaviest key.
+
+    Rows are counted per key first, so the report doesn't suffer from the skew that it shows.
+    """
+    keys = rows.groupBy(F.col(key).alias("key")).count()
+    heaviest = F.max(F.struct("count", "key"))
+    # This is the formula by which Spark assigns rows to hash partitions.
+    loads = keys.groupBy(F.pmod(F.hash("key"), F.lit(partitions)).alias("partition_no")).agg(
+        F.sum("count").alias("row_count"),
+        F.count("*").alias("key_count"),
+        F.min("key").cast("string").alias("min_key"),
+        F.max("key").cast("string").alias("max_key"),
+        heaviest["key"].cast("string").alias("heaviest_key"),
+        heaviest["count"].alias("heaviest_key_rows"),
+    )
+    all_rows = rows.agg(F.count("*")).scalar()
+    return loads.withColumn("times_fair_share", ratio(F.col("row_count") * partitions, all_rows, 2))

@@ -19,3 +19,15 @@ def snapshot_diff(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Each distinct row of either snapshot, with its ``change_type``: new, deleted or retained."""
     change = F.when(~F.col("in_left"), "new").when(~F.col("in_right"), "deleted").otherwise("retained")
     return membership(previous, current).select(*previous.columns, change.alias("change_type"))
+
+
+def set_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row with the number of distinct rows in ``either`` side, ``both``, only one, and ``exactly_one``."""
+    in_left, in_right = F.col("in_left"), F.col("in_right")
+    return membership(left, right).agg(
+        F.count("*").alias("either"),
+        F.count_if(in_left & in_right).alias("both"),
+        F.count_if(~in_right).alias("left_only"),
+        F.count_if(~in_left).alias("right_only"),
+        F.count_if(in_left != in_right).alias("exactly_one"),
+    )

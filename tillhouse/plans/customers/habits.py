@@ -1,4 +1,4 @@
-"""Buying habits: pauses, repeat purchases and untried categories."""
+"""Buying habits: pauses, repeat purchases, untried categories and favourite channels."""
 
 from datetime import date
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_before
 from tillhouse.operators.joins import fill_grid, lookup
+from tillhouse.operators.sets import set_sizes
 from tillhouse.plans.shop import AS_OF, Shop, filled, uncancelled, with_category
 
 
@@ -53,3 +54,11 @@ def customer_category_grid(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("line_count"))
     )
     return fill_grid(bought, shop.customer_ids(), products.select("category").distinct())
+
+
+def sales_channel_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many buyers order on the web, through a seller, both ways or just one way."""
+    orders = Shop(spark, source_dir).order_rows(filled("customer_id"))
+    on_web, with_seller = orders.where(F.isnull("emp_id")), orders.where(filled("emp_id"))
+    sizes = set_sizes(on_web.select("customer_id"), with_seller.select("customer_id"))
+    return sizes.toDF("buyers", "both_channels", "web_only", "seller_only", "one_channel")

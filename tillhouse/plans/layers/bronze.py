@@ -3,11 +3,11 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from tillhouse.frames import union_all
+from tillhouse.frames import require_columns, union_all
 from tillhouse.load import BRONZE_LINEAGE, Load
 from tillhouse.plans.incremental.orders import as_history
 from tillhouse.plans.ingest.api import land_live_weather
@@ -17,6 +17,7 @@ from tillhouse.plans.shop import filled
 from tillhouse.session import concurrently
 from tillhouse.sources.files import CORRUPT_RECORD, read_csv, read_json_arrays
 from tillhouse.sources.tables import SCHEMAS, read_source, read_source_at, source_path
+from tillhouse.warehouse import Warehouse
 
 # The tables that the shop's systems export, and the reader for each one's files.
 EXPORTS = {
@@ -41,23 +42,24 @@ def _land(load: Load, name: str, rows: DataFrame, source: Column) -> None:
 
 
 def land_export_table(load: Load, name: str, path: str) -> None:
-    """Replace an exported table's bronze copy from Parquet."""
-    _land(load, name, read_source_at(load.spark, path, f"raw_{name}"), F.col("_metadata.file_path"))
+    """Replace an exported table's bronze copy from Parquet. An export that lacks a column is refused."""
+    rows = read_source_at(load.spark, path, f"raw_{name}")
+    require_columns(load.spark.read.parquet(path), rows.columns)
+    _land(load, name, rows, F.col("_metadata.file_path"))
 
 
 def land_export_files(load: Load, name: str, path: str) -> None:
     """Replace an exported table's bronze copy from CSV or JSON files, which carry no list columns.
 
-    Records and files that don't fit the schema go to ``audit.rejected_<name>``.
+    Records and files that don't fit the schema go to ``audit.rejected_<name>``. Only if there are
+    any are the files parsed a second time.
     """
     fields = [field for field in StructType.fromDDL(SCHEMAS[f"raw_{name}"]) if isinstance(field.dataType, AtomicType)]
     records = EXPORTS[name](load.spark, path, StructType(fields))
-    is_sound = F.isnull(CORRUPT_RECORD)
-    concurrently(
-        load.spark,
-        lambda: _land(load, name, records.where(is_sound).drop(CORRUPT_RECORD), F.col("_source_file")),
-        lambda: load.report(f"rejected_{name}", records.where(~is_sound)),
-    )
+    is_sound, parsing = F.isnull(CORRUPT_RECORD), Observation()
+    watched = records.observe(parsing, F.count_if(~is_sound).alias("rejects"))
+    _land(load, name, watched.where(is_sound).drop(CORRUPT_RECORD), F.col("_source_file"))
+    load.report(f"rejected_{name}", records.where(~is_sound) if parsing.get["rejects"] else records.limit(0))
 
 
 def _feed_steps(load: Load, source_dir: str) -> list[Callable[[], object]]:
@@ -83,3 +85,13 @@ def load_bronze(load: Load, source_dir: str, export_dir: str | None = None) -> D
         )
         for name in (*EXPORTS, *FEEDS)
     )
+
+
+def bronze_build(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, export_dir: str | None = None
+) -> DataFrame:
+    """Land all nine sources unchanged in bronze with their lineage, and count the stored rows.
+
+    The five exported tables come as CSV and JSON files from ``export_dir``, or else as Parquet.
+    """
+    return load_bronze(Load(spark, warehouse), source_dir, export_dir)

@@ -10,6 +10,7 @@ from tillhouse.load import Load
 from tillhouse.operators import ordered
 from tillhouse.operators.dedup import first_row
 from tillhouse.operators.intervals import with_value_in_force
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.shop import Shop, filled, uncancelled
 from tillhouse.storage import materialize
 from tillhouse.warehouse import Warehouse
@@ -56,6 +57,18 @@ def product_revenue_monthly(
     return present(Load(spark, warehouse).gold("product_revenue_monthly", months))
 
 
+def monthly_name_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and units per month and lower-cased product name, which merges a product listed under several ids."""
+    shop = Shop(spark, source_dir)
+    names = shop.products().select("product_id", F.lower("product_name").alias("product_name"))
+    return (
+        lookup(shop.sold_lines(uncancelled(), filled("order_date")), names, "product_id")
+        .groupBy("product_name", month_start("order_date").alias("order_month"))
+        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units_sold"))
+        .withColumn("order_month", year_month("order_month"))
+    )
+
+
 def first_year_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The units and price range of each product in the first calendar year in which it was ordered."""
     years = (

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import present
-from tillhouse.functions.numbers import precise_mean
+from tillhouse.frames import present, union_all
+from tillhouse.functions.numbers import or_zero, precise_mean
 from tillhouse.load import Load
 from tillhouse.operators.checks import HasParent, NotNegative, NotNull, Positive, Table, Unique, run_checks, verdict
 from tillhouse.operators.dedup import drop_copies
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.profile import profile_columns
+from tillhouse.operators.profile import partition_loads, profile_columns
 from tillhouse.plans.shop import Shop, filled, uncancelled
 from tillhouse.plans.silver.conform import full_name, line_total
 from tillhouse.sources.tables import read_source
 from tillhouse.warehouse import Warehouse
 
 EXPORTED_SOURCES = ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "raw_inventory")
+JOIN_KEYS = (("raw_orders", "customer_id"), ("raw_order_items", "order_id"), ("raw_order_items", "product_id"))
 RESULTS_TABLE = "gold.dq_results"
 
 RULES = (
@@ -41,6 +42,17 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_columns({name: read_source(spark, source_dir, name) for name in EXPORTED_SOURCES})
 
 
+def partition_balance(spark: SparkSession, source_dir: str, partitions: int = 200) -> DataFrame:
+    """How evenly each join key would spread its table over shuffle partitions, and which keys weigh most."""
+    reports = [
+        partition_loads(read_source(spark, source_dir, table), key, partitions).select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "*"
+        )
+        for table, key in JOIN_KEYS
+    ]
+    return present(union_all(reports))
+
+
 def quality_report(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Count the violations of every rule, both among all raw rows and among those that silver keeps.
 
@@ -110,3 +122,29 @@ def customer_order_mismatches(
     )
     load.report("order_matching", counts.withColumn("matched_orders", all_orders - F.col("orphan_orders")))
     return present(stored)
+
+
+def order_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The orders whose total differs from the sum of their lines, and those that lack their lines or header."""
+    shop = Shop(spark, source_dir)
+    headers = shop.orders().select("order_id", "total_amount", F.lit(True).alias("has_header"))
+    lines = (
+        shop.order_items()
+        .groupBy("order_id")
+        .agg(F.count("*").alias("line_count"), F.sum("line_total").alias("lines_total"))
+    )
+    reason = (
+        F.when(F.isnull("has_header"), "No order")
+        .when(F.isnull("line_count"), "No lines")
+        .when(~F.col("total_amount").eqNullSafe(F.col("lines_total")), "Totals differ")
+    )
+    # Both sides have one row per order, so this full join has no hot key.
+    compared = headers.join(lines, "order_id", "full").select(
+        "order_id",
+        "total_amount",
+        or_zero("line_count").alias("line_count"),
+        "lines_total",
+        (F.col("total_amount") - F.col("lines_total")).alias("difference"),
+        reason.alias("reason"),
+    )
+    return present(compared.where(filled("reason")))

@@ -7,10 +7,7 @@ from tillhouse.frames import present
 from tillhouse.functions.dates import MONTHS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.subtotals import subtotals
-from tillhouse.plans.shop import Shop, filled, uncancelled, with_category
-
-# The statuses of orders that count as firm business.
-FIRM_STATUSES = ("delivered", "confirmed")
+from tillhouse.plans.shop import FIRM_STATUSES, Shop, filled, uncancelled, with_category
 
 
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

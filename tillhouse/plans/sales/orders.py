@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import present
 from tillhouse.functions.dates import in_year
-from tillhouse.plans.sales.breakdowns import FIRM_STATUSES
-from tillhouse.plans.shop import Shop, filled
+from tillhouse.plans.shop import FIRM_STATUSES, Shop, filled
 
 
 def discount_eligible_orders(
@@ -21,21 +20,6 @@ def discount_eligible_orders(
     return present(eligible, "order_id", "customer_id", "total_amount", "status", "order_date")
 
 
-def slow_deliveries(spark: SparkSession, source_dir: str, promised_days: int = 7) -> DataFrame:
-    """The orders that took longer to ship than promised; weekdays count from Sunday as 1."""
-    delivery_days = F.datediff("ship_date", "order_date")
-    late = Shop(spark, source_dir).orders(delivery_days > promised_days)
-    return late.select(
-        "order_id",
-        "order_date",
-        "ship_date",
-        delivery_days.alias("delivery_days"),
-        F.date_add("order_date", promised_days).alias("due_date"),
-        F.dayofweek("order_date").alias("order_weekday"),
-        F.date_format("order_date", "MMM yyyy").alias("month_label"),
-    )
-
-
 def largest_orders(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
     """The largest orders of all; equal amounts share a rank, and ties at the cut go to the lowest id."""
     orders = Shop(spark, source_dir).orders(filled("total_amount"))

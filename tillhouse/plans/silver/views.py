@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.frames import present
 from tillhouse.operators.joins import splittable
@@ -64,6 +65,19 @@ TOP_ENDPOINTS = View(
     """,
 )
 
+CANCELLED_ORDERS = View(
+    "silver.v_cancelled_orders",
+    ["silver.orders", "silver.customers"],
+    """
+    SELECT customer_id, full_name, cancelled_orders, lost_revenue, last_cancelled_on
+    FROM (SELECT customer_id, count(*) AS cancelled_orders, sum(total_amount) AS lost_revenue,
+                 max(order_date) AS last_cancelled_on
+          FROM {orders} WHERE is_cancelled GROUP BY customer_id)
+    LEFT JOIN {customers} USING (customer_id)
+    """,
+)
+
+# The views that every rebuild of the layer defines.
 VIEWS = (ORDER_SUMMARY, PRODUCT_STOCK, TOP_ENDPOINTS, DAILY_ORDERS)
 
 
@@ -90,3 +104,10 @@ def daily_orders_view(spark: SparkSession, source_dir: str) -> DataFrame:
 def endpoint_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hits, status counts, error rate and mean response size of every web endpoint."""
     return present(TOP_ENDPOINTS.register(spark, web_logs=Shop(spark, source_dir).web_logs()))
+
+
+def cancelled_orders_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders each customer cancelled, what they were worth, and when the last was placed."""
+    shop = Shop(spark, source_dir)
+    cancelled = shop.orders(F.col("is_cancelled"))
+    return present(CANCELLED_ORDERS.register(spark, orders=cancelled, customers=shop.customers()))

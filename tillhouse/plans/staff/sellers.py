@@ -1,12 +1,18 @@
 """How the sellers do from month to month, over orders of any status."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import present
+from tillhouse.functions import is_true
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.numbers import ratio
 from tillhouse.operators.dedup import first_row, winners
-from tillhouse.plans.shop import Shop, filled
+from tillhouse.plans.shop import AS_OF, FIRM_STATUSES, Shop, filled
+
+RECENT_HIRE_MONTHS = 36
 
 _SALE_COLUMNS = ("emp_id", "order_date", "total_amount")
 
@@ -39,3 +45,25 @@ def best_order_per_employee_month(spark: SparkSession, source_dir: str) -> DataF
         "total_amount",
         "customer_id",
     )
+
+
+def seller_confirmation_rates(spark: SparkSession, source_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The share of each active employee's orders that became firm business; 0 for those who sold nothing.
+
+    Those hired in the last three years are marked, since they are still building up their customers.
+    """
+    shop = Shop(spark, source_dir)
+    firm = F.count_if(F.col("status").isin(*FIRM_STATUSES))
+    sales = (
+        shop.orders(filled("emp_id"))
+        .groupBy("emp_id")
+        .agg(
+            F.count("*").alias("orders"),
+            firm.alias("firm_orders"),
+            ratio(firm, F.count("*"), 2).alias("confirmation_rate"),
+        )
+    )
+    is_recent = is_true(F.col("hire_date") >= F.add_months(F.lit(as_of), -RECENT_HIRE_MONTHS))
+    active = shop.raw("employees").where(F.col("status") == "active")
+    staff = active.select("emp_id", "emp_name", "dept", is_recent.alias("is_recent_hire"))
+    return present(staff.join(sales, "emp_id", "left")).fillna(0)

@@ -17,6 +17,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # A JSON object that repeats a key is still well-formed; its last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Keep a stream's state on disk instead of the heap, and upload only what changed in it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Further settings for the sessions that this library starts itself.
@@ -49,6 +54,11 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that a small write doesn't leave the cluster idle.
 

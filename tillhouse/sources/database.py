@@ -7,8 +7,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameReader
 
+from tillhouse.session import is_local
+
 ROWS_PER_TRIP = 10_000
 
+# Session settings that begin like this are the ``url`` and the other options of the default database.
+SETTINGS_PREFIX = "spark.tillhouse.jdbc."
+
 
 @dataclass(frozen=True)
 class Database:
@@ -18,11 +23,21 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Database":
+        """The database that the session's ``spark.tillhouse.jdbc.*`` settings name, or else one for a trial."""
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(SETTINGS_PREFIX)
+        }
+        return cls(options.pop("url"), options) if "url" in options else cls.in_process(spark)
+
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
-        """A new in-memory database for a trial run. Only the process that opens it can see it."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError("On a cluster, pass a Database that every executor can reach.")
+        """A new in-memory database for a trial run. It opens no port, so only this process can see it."""
+        if not is_local(spark):
+            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that every executor can reach.")
         return cls(f"jdbc:derby:memory:trial{uuid.uuid4().hex};create=true")
 
     def write(self, table: str, rows: DataFrame, mode: str = "error") -> None:

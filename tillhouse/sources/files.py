@@ -62,6 +62,13 @@ def read_log_lines(spark: SparkSession, path: str, name_pattern: str = "*") -> D
     )
 
 
+def read_named_logs(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
+    """Like ``read_log_lines``, with the ``log_name`` that each file's name begins with: app for app.log.1."""
+    lines = read_log_lines(spark, path, name_pattern)
+    log_name = F.substring_index(F.substring_index("log_file", "/", -1), ".", 1)
+    return lines.select("line_id", log_name.alias("log_name"), "log_line")
+
+
 def read_landing_folder(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
     """One row per non-empty file: ``file_path`` as ``folder/name``, ``landed_at`` and ``file_text``."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import prepare
+from tillhouse.sources.files import read_landing_folder, read_log_lines, read_named_logs
+from tillhouse.storage import SharedPath
 
 # The order columns that the history, the change batches and the kiosk files have in common.
 ORDER_COLUMNS = (
@@ -42,6 +44,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string",
 }
 
+# The sources that may also be a folder of the files themselves, and the reader of each.
+FILE_SOURCES = {"access_log": read_log_lines, "service_log": read_named_logs, "landing_files": read_landing_folder}
+
 
 def source_path(source_dir: str, name: str) -> str:
     return f"{str(source_dir).rstrip('/')}/{name}.parquet"
@@ -54,5 +59,12 @@ def read_source_at(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """The source table ``name`` from its usual place, ``<source_dir>/<name>.parquet``."""
-    return read_source_at(spark, source_path(source_dir, name), name)
+    """The source table ``name`` from ``<source_dir>/<name>.parquet``.
+
+    Without that, logs and landed files are read as they are from the folder ``<source_dir>/<name>``.
+    """
+    path = source_path(source_dir, name)
+    if name in FILE_SOURCES and not SharedPath(spark, path).exists():
+        prepare(spark)
+        return FILE_SOURCES[name](spark, path.removesuffix(".parquet"))
+    return read_source_at(spark, path, name)

@@ -1,27 +1,26 @@
 """Keeping counts per hour and per day current.
 
-The calendar bounds both tables, so every batch simply replaces them from the stream's state.
+The calendar bounds both tables, so every batch simply replaces them.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.frames import evaluate_once
-from tillhouse.functions.dates import access_log_time
+from tillhouse.functions.dates import access_log_time, utc_hour_start
 from tillhouse.functions.numbers import or_zero
 from tillhouse.load import Load
 from tillhouse.sources.logs import parse_access_log
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse import Warehouse
 
+DAILY_FIGURES = ("active_users", "buying_users", "event_count")
+
 
 def hourly_traffic(lines: DataFrame) -> DataFrame:
     """Requests, errors and bytes per UTC hour, from a table or a stream of access log lines."""
-    second = F.unix_seconds(access_log_time("zoned_time"))
-    requests = evaluate_once(parse_access_log(lines), "hour_start", F.timestamp_seconds(F.floor(second / 3600) * 3600))
+    requests = evaluate_once(parse_access_log(lines), "hour_start", utc_hour_start(access_log_time("zoned_time")))
     return (
         requests.where(F.isnotnull("hour_start"))
         .groupBy("hour_start")
@@ -33,42 +32,50 @@ def hourly_traffic(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_users(events: DataFrame) -> DataFrame:
-    """The exact distinct users, buyers and events per day, from a table or a stream of events.
-
-    A stream can't count distinct values directly. Each event is split into the ids it adds to the
-    three figures, and each id counts the first time it shows up for its day and figure. That state is
-    keyed by id and so spreads evenly, even if one day has most of the events.
-    """
-    ids = {
-        "active_users": F.col("user_id"),
-        "buying_users": F.when(F.col("event_type") == "purchase", F.col("user_id")),
-        "event_count": F.col("event_id"),
-    }
-    return (
-        events.withColumns({"activity_date": F.to_date("ts"), **ids})
-        .unpivot("activity_date", list(ids), "figure", "id")
-        .dropna()
-        .dropDuplicates()
-        .groupBy("activity_date")
-        .agg(*[F.count_if(F.col("figure") == name).alias(name) for name in ids])
-    )
-
+def follow_hourly_traffic(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+    """Keep ``gold.hourly_traffic`` current as access log lines arrive."""
 
-def _replace_gold(warehouse: Warehouse, name: str, counts: DataFrame) -> None:
-    Load(warehouse.spark, warehouse).gold(name, counts.repartition(1))
+    def store(hours: DataFrame, batch_no: int) -> None:
+        Load(warehouse.spark, warehouse).gold("hourly_traffic", hours.repartition(1))
 
+    hours = hourly_traffic(inbox.read(warehouse.spark, "access_log"))
+    return inbox.start(warehouse, "hourly_traffic", hours, "complete", store)
 
-def _follow(warehouse: Warehouse, inbox: Inbox, name: str, counts: DataFrame) -> StreamingQuery:
-    return inbox.start(warehouse, name, counts, "complete", partial(_replace_gold, warehouse, name))
 
+def _sightings(events: DataFrame) -> DataFrame:
+    """The ids that each batch holds for each day and figure, and whether the id ``is_new`` there.
 
-def follow_hourly_traffic(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep ``gold.hourly_traffic`` current as access log lines arrive."""
-    return _follow(warehouse, inbox, "hourly_traffic", hourly_traffic(inbox.read(warehouse.spark, "access_log")))
+    The state is keyed by id and so spreads evenly, even if one day has most of the events. Unlike
+    ``dropDuplicates``, an aggregation also merges a busy user's events before they are shuffled.
+    """
+    user = F.col("user_id")
+    ids = (user, F.when(F.col("event_type") == "purchase", user), F.col("event_id"))
+    return (
+        events.withColumns({"activity_date": F.to_date("ts"), **dict(zip(DAILY_FIGURES, ids, strict=True))})
+        .unpivot("activity_date", list(DAILY_FIGURES), "figure", "id")
+        .dropna()
+        # In a stream this is the batch's own time, and stays the same if the batch is repeated.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("activity_date", "figure", "id")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    )
 
 
 def follow_daily_active_users(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep ``gold.daily_active_users`` current as events arrive, some of them twice."""
-    counts = daily_active_users(inbox.read(warehouse.spark, "events"))
-    return _follow(warehouse, inbox, "daily_active_users", counts)
+    """Keep the exact distinct users, buyers and events per day in ``gold.daily_active_users``."""
+    spark, totals = warehouse.spark, warehouse.folder("streams", "daily_active_users_totals")
+
+    def store(sightings: DataFrame, batch_no: int) -> None:
+        counts = sightings.groupBy("activity_date").agg(
+            *[F.count_if(F.col("is_new") & (F.col("figure") == name)).alias(name) for name in DAILY_FIGURES]
+        )
+        # Totals go to two folders in turn, so a repeated batch still finds those that it started from.
+        before, after = f"{totals}/{(batch_no - 1) % 2}", f"{totals}/{batch_no % 2}"
+        reader = counts.sparkSession.read.schema(counts.schema)
+        if batch_no:
+            counts = counts.unionByName(reader.parquet(before))
+        summed = counts.groupBy("activity_date").agg(*[F.sum(name).alias(name) for name in DAILY_FIGURES])
+        summed.write.parquet(after, mode="overwrite")
+        Load(spark, warehouse).gold("daily_active_users", reader.parquet(after))
+
+    return inbox.start(warehouse, "daily_active_users", _sightings(inbox.read(spark, "events")), "update", store)

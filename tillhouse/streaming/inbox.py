@@ -29,9 +29,9 @@ class Inbox:
         return reader.parquet(self.path)
 
     def start(
-        self, warehouse: Warehouse, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame], object]
+        self, warehouse: Warehouse, name: str, rows: DataFrame, mode: str, store: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Hand each batch of ``rows`` to ``store``, which must be safe to repeat.
+        """Hand each batch of ``rows`` and its number from 0 to ``store``, which must be safe to repeat.
 
         The stream's progress and state are kept beside the tables that they belong to.
         """
@@ -39,7 +39,7 @@ class Inbox:
         return (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", warehouse.folder("streams", name))
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(store)
             .trigger(**trigger)
             .start()
         )

@@ -16,7 +16,7 @@ def follow_order_changes(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     with changes that come late, twice or out of order.
     """
 
-    def store(changes: DataFrame) -> None:
+    def store(changes: DataFrame, batch_no: int) -> None:
         upsert_orders(Load(warehouse.spark, warehouse), changes)
 
     return inbox.start(warehouse, "order_changes", inbox.read(warehouse.spark, "order_batches"), "append", store)
