@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
-from tests.support import settings, write_sources
+from tests.support import AS_IF_LARGE, settings, write_sources
 from tillhouse import Warehouse, build_session
-from tillhouse.operators.ordered import SLICE_ROWS_SETTING
+
+# Tests run many small queries, which repay neither the optimising compiler nor a large heap.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn700m"
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +21,7 @@ def spark() -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
-            # Tests run many small queries, which never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -63,6 +64,5 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes a few rows take the paths of a large table: sliced windows and shuffled joins."""
-    with settings(spark, {SLICE_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -15,8 +15,12 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.jobs import Job, expected_sql
+from tillhouse.operators.ordered import SLICE_ROWS_SETTING
 from tillhouse.sources.tables import SCHEMAS
 
+# Settings under which a few rows take the paths of a large table: sliced windows and shuffled joins.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def source_table(name: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
     """Rows as tuples or by column name. Missing values are null; dates, times and money may be text."""
@@ -93,6 +97,16 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def expected_rows(job: Job, source_dir: str, *columns: str) -> list[tuple]:
+    return rows(run_sql(source_dir, expected_sql(job)), *columns)
+
+
+def assert_holds_result(stored: DataFrame, job: Job, source_dir: str) -> None:
+    """A stored table or view has the rows that the job's SQL states, whatever further columns it has."""
+    expected = run_sql(source_dir, expected_sql(job))
+    assert_same_rows(rows(stored, *expected.column_names), rows(expected))
+
+
 def assert_matches_sql(job: Job, spark: SparkSession, source_dir: str) -> None:
     """The job gives the column names, types and rows of the SQL that lies beside it."""
     actual, expected = job(spark, source_dir), run_sql(source_dir, expected_sql(job))

@@ -1,22 +1,32 @@
 """Every job that has SQL beside it returns the columns, types and rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 from tillhouse.jobs import expected_sql, find_jobs
 
 JOBS = {name: job for name, job in find_jobs().items() if expected_sql(job)}
 
-pytestmark = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-
 
-def test_on_sample_tables(spark, job, sample_dir):
-    assert_matches_sql(job, spark, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
+    """The selected comparisons, run side by side because each alone would leave most cores idle."""
+    setups = {"sample": (sample_dir, {}), "odd": (odd_dir, AS_IF_LARGE), "empty": (empty_dir, {})}
 
+    def compare(job, tables):
+        session, (folder, values) = spark.newSession(), setups[tables]
+        with settings(session, values):
+            assert_matches_sql(job, session, folder)
 
-def test_on_odd_tables_planned_like_large_ones(spark, job, odd_dir, as_if_large):
-    assert_matches_sql(job, spark, odd_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, job, empty_dir):
-    assert_matches_sql(job, spark, empty_dir)
+@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job_matches_its_sql(request, comparisons, job, tables):
+    comparisons[request.node].result()

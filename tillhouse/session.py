@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # A JSON object that repeats a key is still well-formed; its last value wins.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Change case with the JVM's own tables; building ICU's takes every executor several seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Keep a stream's state on disk instead of the heap, and upload only what changed in it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

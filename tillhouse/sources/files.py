@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.storage import SharedPath
+
 CORRUPT_RECORD = "_corrupt_record"
 
 # CSV as RFC 4180 has it: a quote inside quotes is doubled, and spaces belong to the value.
@@ -70,10 +72,11 @@ def read_named_logs(spark: SparkSession, path: str, name_pattern: str = "*") ->
 
 
 def read_landing_folder(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """One row per non-empty file: ``file_path`` as ``folder/name``, ``landed_at`` and ``file_text``."""
+    """One row per non-empty file: its ``file_path`` below ``path``, ``landed_at`` and ``file_text``."""
+    root = f"{SharedPath(spark, path).uri()}/"
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     return files.select(
-        F.substring_index("path", "/", -2).alias("file_path"),
+        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
         F.col("modificationTime").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )

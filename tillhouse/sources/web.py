@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ATTEMPTS = 4
 TOO_MANY_REQUESTS = 429
+INVALID_URL = "InvalidUrl"
 
 _RESULT = """url string, page_no int, outcome string, attempts int, status_code int, error_type string,
     body string"""
@@ -44,7 +45,9 @@ class Reply:
 
     @property
     def is_transient(self) -> bool:
-        return self.status_code is None or self.status_code == TOO_MANY_REQUESTS or self.status_code >= 500
+        if self.status_code is None:
+            return self.error_type != INVALID_URL
+        return self.status_code == TOO_MANY_REQUESTS or self.status_code >= 500
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class HttpGet:
         try:
             message = urllib.request.Request(request["url"] or "")
             if message.type not in ("http", "https"):
-                return Reply(error_type="InvalidUrl")
+                return Reply(error_type=INVALID_URL)
             for name, value in self.headers:
                 message.add_unredirected_header(name, value)
             with urllib.request.urlopen(message, timeout=self.timeout_seconds) as answer:
@@ -90,7 +93,7 @@ class HttpGet:
             delay = refusal.headers.get("Retry-After", "")
             return Reply(refusal.code, retry_after=float(delay) if delay.isdecimal() else None)
         except ValueError:
-            return Reply(error_type="InvalidUrl")
+            return Reply(error_type=INVALID_URL)
         except (OSError, HTTPException) as failure:
             timed_out = isinstance(getattr(failure, "reason", failure), TimeoutError)
             return Reply(error_type="Timeout" if timed_out else "ConnectionError")
@@ -145,7 +148,7 @@ def _judge(reply: Reply) -> tuple[str, Any]:
     """The outcome of a request's last attempt, and its parsed body if that is 'ok'."""
     if reply.is_transient:
         return "exhausted", None
-    if reply.status_code >= 400:
+    if reply.status_code is None or reply.status_code >= 400:
         return "client_error", None
     try:
         return "ok", json.loads(reply.body or "", parse_constant=_refuse_constant)
