@@ -1,15 +1,18 @@
 """Building source folders for tests, and comparing results."""
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -135,3 +138,23 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution had its say."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
+class Crash(Exception):
+    """Stands for the end of the process in the middle of a run."""
+
+
+@contextmanager
+def crash_in(owner: object, method: str, *, call_no: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be ended by a crash before, or ``after``, one call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def crashing(*args: object, **kwargs: object) -> object:
+        if next(calls) != call_no:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Crash("made to crash")
+
+    with mock.patch.object(owner, method, crashing), pytest.raises(Exception, match="made to crash"):
+        yield

@@ -74,6 +74,7 @@ def _add_session_options(parser: argparse.ArgumentParser, *, needs_warehouse: bo
 def _add_result_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     parser.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing it")
+    parser.add_argument("--strict", action="store_true", help="exit with an error if a row has the status FAIL")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -127,3 +128,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(args.output)
     else:
         result.show(args.show, truncate=False)
+    if args.strict and "status" in result.columns and not result.where("status = 'FAIL'").isEmpty():
+        raise SystemExit("At least one row has the status FAIL.")

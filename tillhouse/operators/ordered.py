@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage import materialize
 
 # Session setting for the least average number of rows between two cuts.
@@ -164,10 +165,9 @@ def by_group_size(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFra
     groups is never longer than the number of partitions.
     """
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = F.struct(*by)
     probes = rows.select(group.alias("_group")).sample(1 / _rows_per_probe(rows), seed=0).groupBy("_group").count()
-    fair_share = probes.agg(F.sum("count") / partitions).scalar()
+    fair_share = probes.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
     large = probes.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_PROBES_TO_CUT))).drop("count")
     fixed = large.toArrow()
     if not fixed.num_rows:

@@ -51,7 +51,7 @@ def monthly_order_export(
 ) -> DataFrame:
     """Export the orders unchanged as one Parquet folder per month, and return each folder's totals.
 
-    A month gets at most ``files_per_month`` files; by default, as few as its size allows.
+    A month is spread over ``files_per_month`` files; by default, over as few as its size allows.
     """
     orders = drop_copies(read_source(spark, source_dir, "raw_orders"), "order_id")
     dated = orders.withColumn("order_month", F.coalesce(year_month("order_date"), F.lit("unknown")))

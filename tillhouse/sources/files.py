@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.storage import SharedPath
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -103,14 +104,17 @@ def write_partitioned(
 ) -> DataFrame:
     """Write one Parquet folder per value of ``by``, and return the rows as read back.
 
-    Each folder gets at most ``files_per_folder`` files. By default the number follows the size: a
-    small folder is one file, and a large one is shared among as many tasks as it needs.
+    Each folder gets ``files_per_folder`` files, or fewer if it has hardly any rows. By default the number
+    follows the size: a small folder is one file, and a large one is shared among as many tasks as it needs.
     """
     if files_per_folder is None:
         arranged = rows.hint("rebalance", by)
     elif files_per_folder < 1:
         raise ValueError("files_per_folder must be at least 1")
     else:
-        arranged = rows.repartition(by, F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_folder)))
+        # A folder's files go to neighbouring tasks, so that no task merges two of them.
+        tasks = max(files_per_folder, shuffle_partitions(rows.sparkSession))
+        file_no = F.pmod(F.xxhash64(*rows.columns), F.lit(files_per_folder))
+        arranged = rows.repartitionById(tasks, F.pmod(F.hash(by) + file_no, F.lit(tasks)).cast("int"))
     arranged.write.option("partitionOverwriteMode", "static").parquet(path, mode=mode, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
