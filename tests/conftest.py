@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, settings, write_sources
+from tests.support import AS_IF_LARGE, write_sources
 from tillhouse import Warehouse, build_session
+from tillhouse.session import overridden
 
 # Tests run many small queries, which repay neither the optimising compiler nor a large heap.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn700m"
@@ -64,5 +65,5 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield

@@ -118,22 +118,6 @@ def assert_matches_sql(job: Job, spark: SparkSession, source_dir: str) -> None:
     assert_same_rows(rows(actual), rows(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution had its say."""
     result.collect()

@@ -4,9 +4,10 @@ import shutil
 
 import pytest
 
-from tests.support import rows, settings
+from tests.support import rows
 from tillhouse import cli
 from tillhouse.jobs import find_jobs
+from tillhouse.session import overridden
 from tillhouse.warehouse import ROOT_SETTING
 
 
@@ -17,7 +18,7 @@ def root(tmp_path_factory):
 
 @pytest.fixture
 def main(spark, root):
-    with settings(spark, {ROOT_SETTING: ""}):
+    with overridden(spark, {ROOT_SETTING: ""}):
         yield lambda *arguments: cli.main([*map(str, arguments), "--warehouse", root])
 
 
@@ -41,6 +42,21 @@ def test_sql_sees_stored_tables_and_their_views(sources, main, capsys):
     assert "|50.0|" in capsys.readouterr().out
 
 
+def test_sql_can_query_the_sources(sources, main, capsys):
+    folder = sources(employees=[(1, "Ann"), (2, "bo"), (3, None)])
+    main("sql", "SELECT emp_name FROM employees WHERE emp_name ILIKE 'B_'", "--source-dir", folder)
+    assert capsys.readouterr().out.count("|      bo|") == 1
+
+
+def test_gold_is_rebuilt_from_silver_as_upserted(spark, sources, main):
+    change = (1, 1, "2025-01-01 00:00:00Z", "N1", "C1", "2025-01-01", None, None, 5)
+    folder = sources(raw_orders=[("O1", "C1", "2024-12-31", None, None, 100)], order_batches=[change])
+    main("run", "silver_build", folder)
+    main("run", "incremental_order_upsert", folder)
+    main("rebuild", "gold")
+    assert rows(spark.table("gold.daily_sales"), "revenue_7day_sum") == [(100,), (105,)]
+
+
 def test_a_failed_stage_fails_the_command(main, empty_dir, tmp_path):
     shutil.copytree(empty_dir, tmp_path / "sources", ignore=shutil.ignore_patterns("raw_inventory*"))
     with pytest.raises(SystemExit, match="FAIL"):

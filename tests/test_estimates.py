@@ -31,6 +31,13 @@ def test_monthly_buyers(spark, source_dir):
     assert dict(rows(approx_monthly_buyers(spark, source_dir))) == pytest.approx(exact, rel=0.05)
 
 
+def test_many_buyers_are_estimated_alike_whatever_the_repeats_and_order(spark, sources):
+    orders = [(f"O{n}", f"C{n}", f"2024-{1 + n % 2:02}-01") for n in range(50_000)]
+    estimates = dict(rows(approx_monthly_buyers(spark, sources(raw_orders=orders))))
+    assert estimates == pytest.approx({"2024-01": 25_000, "2024-02": 25_000, "2024": 50_000, "ALL": 50_000}, rel=0.05)
+    assert dict(rows(approx_monthly_buyers(spark, sources(raw_orders=orders[::-3] + orders)))) == estimates
+
+
 def test_latency_percentiles(spark, source_dir):
     calls = read_records(source_dir, "api_responses")
     result = rows(api_latency_percentiles(spark, source_dir))

@@ -9,9 +9,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, settings
+from tests.support import rows
 from tillhouse.frames import small_table
 from tillhouse.functions import contacts, dates, numbers, text
+from tillhouse.session import overridden
 
 
 def evaluate(spark, expression, inputs, schema):
@@ -67,7 +68,7 @@ def test_log_times_ignore_the_session_zone(spark, zone):
         "[01/dec/2024:10:00:00 +0000]": None,
         "[01/Dec/2024:10:00:00]": None,
     }
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with overridden(spark, {"spark.sql.session.timeZone": zone}):
         assert_maps(spark, lambda s: dates.utc_hour_start(dates.access_log_time(s)), cases)
 
 

@@ -66,7 +66,7 @@ def test_an_upsert_touches_only_the_changed_rows_and_months(spark, sources, shop
     assert after["N1"][0] == after["O2"][0] > before["O2"][0]
 
 
-@pytest.mark.parametrize("call_no", [1, 2], ids=["between append and upsert", "before the staged months are swapped in"])
+@pytest.mark.parametrize("call_no", [1, 2], ids=["between append and upsert", "between staging and swap"])
 def test_an_upsert_is_completed_after_a_crash(spark, shop_dir, warehouse, call_no):
     with crash_in(Warehouse, "finish_replacement", call_no=call_no):
         orders.incremental_order_upsert(spark, shop_dir, warehouse)
@@ -113,6 +113,7 @@ def test_the_gate_loads_only_sound_records_of_passed_batches(spark, sources, war
         for n, amount in enumerate(amounts)
     ]
     verdicts = gated_batch_load(spark, sources(order_batches=changes), warehouse)
-    assert rows(verdicts, "batch_no", "status", "corrupt_pct") == [(1, "PASS", 40), (2, "FAIL", 50), (3, "SKIPPED", None)]
+    expected = [(1, "PASS", 40), (2, "FAIL", 50), (3, "SKIPPED", None)]
+    assert rows(verdicts, "batch_no", "status", "corrupt_pct") == expected
     assert rows(warehouse.read("bronze.gated_orders"), "change_id") == [(12,), (13,), (14,)]
     assert rows(warehouse.read("audit.batch_gate"), "failed_batch", "processed", "skipped") == [(2, 2, 1)]

@@ -4,8 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from tillhouse.jobs import expected_sql, find_jobs
+from tillhouse.session import overridden
 
 JOBS = {name: job for name, job in find_jobs().items() if expected_sql(job)}
 
@@ -17,7 +18,7 @@ def comparisons(request, spark, sample_dir, odd_dir, empty_dir):
 
     def compare(job, tables):
         session, (folder, values) = spark.newSession(), setups[tables]
-        with settings(session, values):
+        with overridden(session, values):
             assert_matches_sql(job, session, folder)
 
     selected = [item for item in request.session.items if item.module is request.module]

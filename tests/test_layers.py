@@ -125,7 +125,10 @@ def test_the_business_report_writes_all_sections(spark, sample_dir, warehouse):
     }
     for section, job in whole.items():
         assert_holds_result(warehouse.read(f"gold.report_{section}"), JOBS[job], sample_dir)
-    leading = [("top_categories", "category_revenue", "revenue", 3), ("top_endpoints", "endpoint_stats", "total_hits", 5)]
+    leading = [
+        ("top_categories", "category_revenue", "revenue", 3),
+        ("top_endpoints", "endpoint_stats", "total_hits", 5),
+    ]
     for section, job, measure, count in leading:
         best = expected_rows(JOBS[job], sample_dir, measure)[-count:]
         assert_same_rows(rows(warehouse.read(f"gold.report_{section}"), measure), best)

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, in_order, rows, settings
+from tests.support import executed_plan, in_order, rows
 from tillhouse.frames import small_table
 from tillhouse.operators import checks
 from tillhouse.operators.dedup import drop_copies, latest_row, winners
@@ -19,6 +19,7 @@ from tillhouse.operators.profile import partition_loads
 from tillhouse.operators.sequences import date_ranges, value_runs, with_days_until_greater
 from tillhouse.operators.sets import set_sizes, snapshot_diff
 from tillhouse.operators.subtotals import subtotals
+from tillhouse.session import overridden
 
 
 def day(number: int) -> date:
@@ -26,7 +27,8 @@ def day(number: int) -> date:
 
 
 def test_latest_row_and_winners(spark):
-    table = small_table(spark, [("a", 1, "x"), ("a", 2, "y"), ("a", 2, "y"), (None, None, "z")], "k string, v int, t string")
+    versions = [("a", 1, "x"), ("a", 2, "y"), ("a", 2, "y"), (None, None, "z")]
+    table = small_table(spark, versions, "k string, v int, t string")
     assert rows(latest_row(table, ["k"], ["v"])) == [(None, None, "z"), ("a", 2, "y")]
     assert rows(winners(table, ["k"], "v")) == [(None, None, "z"), ("a", 2, "y"), ("a", 2, "y")]
 
@@ -47,7 +49,7 @@ def test_lookup_splits_a_hot_key(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
-    with settings(spark, scaled_down):
+    with overridden(spark, scaled_down):
         assert "skew=true" in executed_plan(lookup(facts, dimension, "k", how))
 
 
@@ -67,7 +69,7 @@ def test_value_in_force_among_overlapping_periods(spark):
     draw = Random(3)
     days = [(key, day(n)) for key in "abc" for n in draw.sample(range(200), 60)]
     periods = [
-        (draw.choice("aab"), day(start), draw.choice([None, *[day(start + draw.randint(-3, 70))] * 9]), draw.randint(1, 9))
+        (draw.choice("aab"), day(start), day(start + draw.randint(-3, 70)) if start % 40 else None, draw.randint(1, 9))
         for start in draw.choices(range(20, 180, 4), k=50)
     ]
 
@@ -155,7 +157,7 @@ def test_days_until_greater_across_batches(spark):
         return min(((d - today).days for k, d, v in readings if k == key and d > today and v > level), default=0)
 
     table = small_table(spark, readings, "k string, d date, v int")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         waits = rows(with_days_until_greater(table, "wait", by="k", day="d", value="v"))
     assert waits == in_order((*reading, wait(*reading)) for reading in readings)
 

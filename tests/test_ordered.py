@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, rows, settings
+from tests.support import executed_plan, rows
 from tillhouse.frames import small_table
 from tillhouse.operators import ordered
 from tillhouse.operators.quantiles import with_tiles
+from tillhouse.session import overridden
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,7 @@ def readings(spark):
 
 @pytest.fixture(params=[1, 20, 10**9], ids=["every row a cut", "some cuts", "no cuts"])
 def any_slicing(request, spark):
-    with settings(spark, {ordered.SLICE_ROWS_SETTING: request.param}):
+    with overridden(spark, {ordered.SLICE_ROWS_SETTING: request.param}):
         yield
 
 
@@ -66,7 +67,7 @@ def test_small_and_large_groups_are_computed_apart(spark, readings):
         seen[all_small] = {group for (group,) in rows(part, "grp")}
         return ordered.in_sequence(part, sequence_figures(), by=["grp"], order=["value", "id"], all_small=all_small)
 
-    with settings(spark, {ordered.SLICE_ROWS_SETTING: 2}):
+    with overridden(spark, {ordered.SLICE_ROWS_SETTING: 2}):
         assert rows(ordered.by_group_size(readings, ["grp"], compute)) == rows(plain_sequence(readings, ["grp"]))
     assert seen[False] == {"hot", None}
     assert not seen[True] & seen[False]
@@ -75,7 +76,7 @@ def test_small_and_large_groups_are_computed_apart(spark, readings):
 def test_a_tie_of_half_the_rows_is_spread_over_tasks(spark):
     scores = spark.range(20_000).withColumn("score", F.when(F.col("id") < 10_000, 0).otherwise(F.col("id")))
     spread = {"spark.sql.shuffle.partitions": 16, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, {ordered.SLICE_ROWS_SETTING: 100, **spread}):
+    with overridden(spark, {ordered.SLICE_ROWS_SETTING: 100, **spread}):
         ranked = ordered.highest_first(scores, {"rank": ordered.rank()}, score="score", row_id=["id"])
         tasks = Counter(task for _, task in rows(ranked.select("rank", F.spark_partition_id())))
     assert max(tasks.values()) < 3000

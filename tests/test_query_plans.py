@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import executed_plan, settings
+from tests.support import executed_plan
 from tillhouse.jobs import find_jobs
+from tillhouse.session import overridden
 
 JOBS = find_jobs()
 
@@ -13,7 +14,7 @@ JOBS = find_jobs()
 @pytest.fixture
 def plan_of(spark, sample_dir):
     """A job's plan as a cluster would run it, where no table is small enough to broadcast."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 10_000}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 10_000}):
         yield lambda name: executed_plan(JOBS[name](spark, sample_dir))
 
 
@@ -47,6 +48,8 @@ def test_the_largest_orders_are_found_without_a_global_sort(plan_of):
     assert "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("job", ["app_log_fields", "transaction_log_success", "api_countries_flat", "api_forecast_days"])
+@pytest.mark.parametrize(
+    "job", ["app_log_fields", "transaction_log_success", "api_countries_flat", "api_forecast_days"]
+)
 def test_parsers_need_neither_a_shuffle_nor_python(plan_of, job):
     assert not re.search("Exchange|Python|Arrow", plan_of(job))

@@ -10,12 +10,13 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import in_order, read_records, rows, settings
+from tests.support import in_order, read_records, rows
 from tillhouse.frames import small_table
 from tillhouse.plans.activity.services import log_message_frequency
 from tillhouse.plans.ingest.files import csv_schema_inference, order_csv_ingest
 from tillhouse.plans.ingest.logs import access_log_ingest
 from tillhouse.plans.silver.tables import silver_store_locations
+from tillhouse.session import overridden
 from tillhouse.sources import files
 from tillhouse.sources.database import SETTINGS_PREFIX, Database
 from tillhouse.sources.json_text import is_json, with_document
@@ -93,7 +94,8 @@ def test_store_files_are_read_like_pythons_xml(spark, source_dir, warehouse):
 def test_types_are_inferred_from_all_lines(spark, sources):
     lines = [f"{n},{n}.5,2024-01-{n:02},0{n},TRUE,,{n}" for n in range(1, 20)] + [f"{2**40},n/a,2024-01-20,7,false,,0"]
     text = "\n".join(["id,amount,day,zip,paid,blank,qty", *lines, "short,line"])
-    folder = sources(landing_files=[("a/b.CSV", "2025-01-01 00:00:00Z", text), ("a/c.csv", "2025-01-01 00:00:00Z", "x")])
+    landed_at = "2025-01-01 00:00:00Z"
+    folder = sources(landing_files=[("a/b.CSV", landed_at, text), ("a/c.csv", landed_at, "x")])
     assert rows(csv_schema_inference(spark, folder)) == [
         ("a/b.CSV", 1, "id", "bigint", "int", 20, 0, 1, ["1", "2", "3"]),
         ("a/b.CSV", 2, "amount", "string", "double", 20, 0, 1, ["1.5", "2.5", "3.5"]),
@@ -140,7 +142,7 @@ def test_log_files_keep_their_line_numbers_when_split(spark, tmp_path):
     (tmp_path / "access_log").mkdir()
     for name in ("a.log", "b.log"):
         (tmp_path / "access_log" / name).write_text("\n".join(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
         loaded = rows(access_log_ingest(spark, str(tmp_path)), "line_num", "endpoint")
     assert loaded == in_order([(n, f"/{n}") for n in range(1, 400) if n % 7] * 2)
 
@@ -170,7 +172,7 @@ def test_database_round_trip_in_ranges(spark):
 def test_database_comes_from_settings_and_hides_its_password(spark):
     # The address and the password are made up for the test.
     given = {"url": "jdbc:postgresql://db.invalid/shop", "user": "ann", "password": "not-a-secret"}
-    with settings(spark, {SETTINGS_PREFIX + key: value for key, value in given.items()}):
+    with overridden(spark, {SETTINGS_PREFIX + key: value for key, value in given.items()}):
         database = Database.of(spark)
     assert {"url": database.url, **database.options} == given
     assert "not-a-secret" not in repr(database)

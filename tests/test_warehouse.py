@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import crash_in, rows, settings
+from tests.support import crash_in, rows
 from tillhouse import Load, Warehouse, storage
 from tillhouse.frames import small_table
-from tillhouse.session import concurrently, prepare
+from tillhouse.session import concurrently, overridden, prepare
 
 
 def parts(spark, *records):
@@ -44,7 +44,7 @@ def test_a_new_session_finds_stored_tables_and_appends_to_them(spark, warehouse)
 
 
 def test_replacing_a_table_keeps_none_of_its_partitions(spark, warehouse):
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         warehouse.replace("gold.t", parts(spark, (1, "a")), ["part"])
         assert rows(warehouse.replace("gold.t", parts(spark, (2, "b")), ["part"])) == [(2, "b")]
 
@@ -83,6 +83,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert rows(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_scratch_block_removes_its_own_folder_and_no_other(spark):
+    kept = storage.materialize(spark.range(1))
+    with storage.Scratch(spark) as scratch:
+        assert rows(scratch.store(spark.range(1))) == [(0,)]
+    assert not scratch.exists()
+    assert rows(kept) == [(0,)]
+
+
 def test_the_owners_settings_are_left_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.fileCompressionFactor", "3")

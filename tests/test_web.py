@@ -115,8 +115,9 @@ def test_every_page_is_fetched_once_and_lands_in_one_table(spark, warehouse):
         return Reply(200, "[]" if "page=2" in request["url"] else "[1]")
 
     requests = small_table(spark, [("up", f"{URL}/up"), ("down", f"{URL}/down")], "feed string, url string")
+    load = Load(spark, warehouse)
     outcomes = ingest_from_service(
-        Load(spark, warehouse), "feeds", requests, ["feed"], transport=answer, policy=AT_ONCE, paging=web.numbered_pages()
+        load, "feeds", requests, ["feed"], transport=answer, policy=AT_ONCE, paging=web.numbered_pages()
     )
     assert rows(outcomes, "feed", "page_no", "outcome") == [("down", 1, "exhausted"), ("up", 1, "ok"), ("up", 2, "ok")]
     assert rows(warehouse.read("bronze.feeds"), "page_no", "body") == [(1, "[1]"), (2, "[]")]

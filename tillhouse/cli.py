@@ -13,13 +13,18 @@ from tillhouse.jobs import Job, find_jobs, summary
 from tillhouse.load import Load
 from tillhouse.plans.ingest.api import ingest_from_service
 from tillhouse.plans.layers.catalog import open_catalog
+from tillhouse.plans.layers.gold import build_gold
+from tillhouse.plans.layers.silver import build_silver
+from tillhouse.plans.shop import AS_OF
 from tillhouse.session import build_session
 from tillhouse.sources import web
+from tillhouse.sources.tables import register_sources
 from tillhouse.streaming.counters import follow_daily_active_users, follow_hourly_traffic
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.orders import follow_order_changes
 from tillhouse.warehouse import ROOT_SETTING, Warehouse
 
+LAYER_BUILDS = {"silver": build_silver, "gold": build_gold}
 STREAMS = {
     "order_changes": follow_order_changes,
     "hourly_traffic": follow_hourly_traffic,
@@ -36,6 +41,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return args.job(spark, **{name: value for name, value in vars(args).items() if name in wanted})
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return LAYER_BUILDS[args.layer](Load(spark), args.as_of)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     inbox = Inbox(args.inbox, args.files_per_batch, args.interval)
     STREAMS[args.name](Warehouse.of(spark), inbox).awaitTermination()
@@ -52,10 +61,13 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     open_catalog(Warehouse.of(spark))
+    if args.source_dir:
+        register_sources(spark, args.source_dir)
     return spark.sql(args.query)
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
+    parser.set_defaults(job=job)
     parser.add_argument("source_dir", help="the folder of the source tables")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
@@ -66,53 +78,52 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             parser.add_argument(option, type=_OPTION_TYPES[kind], default=default, help=f"default: {default}")
 
 
-def _add_session_options(parser: argparse.ArgumentParser, *, needs_warehouse: bool) -> None:
-    parser.add_argument("--warehouse", dest="root", required=needs_warehouse, help="the warehouse's root folder")
+def _set_command(parser: argparse.ArgumentParser, command: Callable[..., DataFrame | None]) -> None:
+    """Make ``parser`` stand for the command, with the options for its session and its result."""
+    parser.set_defaults(command=command)
+    parser.add_argument("--warehouse", dest="root", required=command is not _run, help="the warehouse's root folder")
     parser.add_argument("--master", help="the Spark master, unless the cluster's configuration names it")
-
-
-def _add_result_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
-    parser.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing it")
-    parser.add_argument("--strict", action="store_true", help="exit with an error if a row has the status FAIL")
+    if command is not _stream:
+        parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+        parser.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing it")
+        parser.add_argument("--strict", action="store_true", help="exit with an error if a row has the status FAIL")
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    jobs = commands.add_parser("run", help="run a job; 'run --help' lists them all")
-    jobs = jobs.add_subparsers(required=True, metavar="JOB")
+    run = commands.add_parser("run", help="run a job on the source tables; 'run --help' lists them all")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(find_jobs().items()):
-        run = jobs.add_parser(name, help=summary(job), description=inspect.getdoc(job))
-        run.set_defaults(command=_run, job=job)
-        _add_job_options(run, job)
-        _add_session_options(run, needs_warehouse=False)
-        _add_result_options(run)
+        job_parser = jobs.add_parser(name, help=summary(job), description=inspect.getdoc(job))
+        _add_job_options(job_parser, job)
+        _set_command(job_parser, _run)
+
+    rebuild = commands.add_parser("rebuild", help="rebuild a layer from the stored one below it")
+    rebuild.add_argument("layer", choices=LAYER_BUILDS)
+    rebuild.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help=f"default: {AS_OF}")
+    _set_command(rebuild, _rebuild)
 
     stream = commands.add_parser("stream", help="keep a table current from an inbox of Parquet files")
-    stream.set_defaults(command=_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("inbox")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--interval", help="like '5 minutes'; without it, the stream ends once it has caught up")
-    _add_session_options(stream, needs_warehouse=True)
+    _set_command(stream, _stream)
 
     fetch = commands.add_parser("fetch", help="fetch JSON into a bronze table and its dead-letter table")
-    fetch.set_defaults(command=_fetch)
     fetch.add_argument("table")
     fetch.add_argument("urls", help="text files with one URL per line")
     fetch.add_argument("--paging", choices=PAGINGS)
     fetch.add_argument("--connections", type=int, default=web.FetchPolicy.connections)
     fetch.add_argument("--requests-per-second", type=float, default=web.FetchPolicy.requests_per_second)
-    _add_session_options(fetch, needs_warehouse=True)
-    _add_result_options(fetch)
+    _set_command(fetch, _fetch)
 
     query = commands.add_parser("sql", help="query the warehouse's tables and views")
-    query.set_defaults(command=_query)
     query.add_argument("query")
-    _add_session_options(query, needs_warehouse=True)
-    _add_result_options(query)
+    query.add_argument("--source-dir", help="a folder of source tables to query as well, under their names")
+    _set_command(query, _query)
     return parser
 
 

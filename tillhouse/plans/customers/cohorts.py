@@ -10,7 +10,7 @@ from tillhouse.operators.sets import snapshot_diff
 from tillhouse.plans.shop import Shop, filled, uncancelled
 from tillhouse.views import View
 
-# A sketch has 2**14 registers, which gives a standard error below 1%.
+# A sketch keeps the 2**14 smallest hashes of its ids, whatever their order; its standard error is below 1%.
 SKETCH_BITS = 14
 
 ACQUISITION = View(
@@ -89,11 +89,11 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = Shop(spark, source_dir).order_rows(uncancelled(), filled("customer_id", "order_date"))
     # Ids are hashed first because the sketch would ignore an empty one.
     months = orders.groupBy(month_start("order_date").alias("month")).agg(
-        F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("buyers")
+        F.theta_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("buyers")
     )
     periods = F.array(year_month("month"), F.date_format("month", "yyyy"), F.lit("ALL"))
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"))
+        .agg(F.theta_sketch_estimate(F.theta_union_agg("buyers", SKETCH_BITS)).alias("approx_buyers"))
     )

@@ -4,6 +4,8 @@ Changes keep their ``change_id`` in bronze, where the history has none. An inter
 resumed by running it again under the same batch id.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from tillhouse.plans.shop import Shop
 from tillhouse.plans.silver import order_table
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import ORDER_COLUMNS, read_source
-from tillhouse.storage import materialize
+from tillhouse.storage import Scratch
 from tillhouse.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 BRONZE_TABLE = "bronze.orders"
 BATCH_LOG = "audit.order_batches"
 # The ``_source_file`` of appended rows.
@@ -54,6 +58,7 @@ def _loaded_earlier(load: Load) -> DataFrame:
 
 def _append_missing(load: Load, changes: DataFrame) -> DataFrame:
     """Append those of the changes that bronze doesn't hold yet, and return bronze."""
+    log.info("Appending to %s under the batch id %s", BRONZE_TABLE, load.batch_id)
     bronze = load.warehouse.read(BRONZE_TABLE)
     missing = changes.select("change_id", *ORDER_COLUMNS).join(bronze, "change_id", "left_anti")
     return load.warehouse.append(BRONZE_TABLE, load.with_lineage(missing, BATCH_SOURCE))
@@ -71,21 +76,23 @@ def append_new_orders(load: Load, changes: DataFrame) -> DataFrame:
     ids = changes.select("order_id").distinct()
     # The semi-join lets a small batch be broadcast, so that bronze isn't shuffled.
     loaded = earlier.join(ids, "order_id", "left_semi").groupBy("order_id").agg(F.lit(True).alias("is_loaded"))
-    judged = materialize(
+    judged = (
         lookup(changes, loaded, "order_id", "left")
         .withColumn("is_past", _is_past(_watermark(earlier)))
         .withColumn("is_new", F.col("is_past") & F.isnotnull("order_id") & F.isnull("is_loaded"))
     )
-    funnel = judged.agg(
-        F.count("*").alias("batch_rows"),
-        F.count_if("is_past").alias("past_watermark"),
-        F.count_if("is_new").alias("to_append"),
-    )
-    bronze, _ = concurrently(
-        load.spark,
-        lambda: _append_missing(load, judged.where("is_new")),
-        lambda: load.report("new_order_append", funnel),
-    )
+    with Scratch(load.spark) as scratch:
+        judged = scratch.store(judged)
+        funnel = judged.agg(
+            F.count("*").alias("batch_rows"),
+            F.count_if("is_past").alias("past_watermark"),
+            F.count_if("is_new").alias("to_append"),
+        )
+        bronze, _ = concurrently(
+            load.spark,
+            lambda: _append_missing(load, judged.where("is_new")),
+            lambda: load.report("new_order_append", funnel),
+        )
     return bronze.where((F.col("_batch_id") == load.batch_id) & F.isnotnull("change_id"))
 
 
@@ -99,11 +106,12 @@ def replay_batches(load: Load, changes: DataFrame) -> DataFrame:
         changes = changes.join(warehouse.read(BATCH_LOG), "batch_no", "left_anti")
     bronze = warehouse.read(BRONZE_TABLE)
     finished = bronze.where(F.isnotnull("change_id")).join(changes, "change_id", "left_anti")
-    plan = materialize(_plan_batches(bronze.where(F.isnull("change_id")).unionByName(finished), changes))
-    accepted = changes.join(plan.select("batch_no", "watermark"), "batch_no")
-    _append_missing(load, accepted.where(_is_past(F.col("watermark"))))
-    # As one file, the log rows appear all at once or not at all.
-    return warehouse.append(BATCH_LOG, plan.withColumn("_batch_id", F.lit(load.batch_id)).coalesce(1))
+    with Scratch(load.spark) as scratch:
+        plan = scratch.store(_plan_batches(bronze.where(F.isnull("change_id")).unionByName(finished), changes))
+        accepted = changes.join(plan.select("batch_no", "watermark"), "batch_no")
+        _append_missing(load, accepted.where(_is_past(F.col("watermark"))))
+        # As one file, the log rows appear all at once or not at all.
+        return warehouse.append(BATCH_LOG, plan.withColumn("_batch_id", F.lit(load.batch_id)).coalesce(1))
 
 
 def _plan_batches(bronze: DataFrame, changes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.sources import web
 from tillhouse.sources.json_text import elements, is_json
 from tillhouse.sources.responses import good_responses, live_weather_readings
 from tillhouse.sources.tables import read_source
-from tillhouse.storage import materialize
+from tillhouse.storage import Scratch, materialize
 from tillhouse.warehouse import Warehouse
 
 NOT_AVAILABLE = "N/A"
@@ -39,13 +39,14 @@ def land_live_weather(load: Load, calls: DataFrame) -> DataFrame:
 
 def _land_outcomes(load: Load, name: str, outcomes: DataFrame, source: Column) -> DataFrame:
     """Store good bodies in ``bronze.<name>`` and all else in its dead-letter table; return both, bodiless."""
-    outcomes = materialize(outcomes)
     is_ok = F.col("outcome") == "ok"
-    landed, dead = concurrently(
-        load.spark,
-        lambda: load.bronze(name, outcomes.where(is_ok), source),
-        lambda: load.set_aside(f"dead_{name}", outcomes.where(~is_ok)),
-    )
+    with Scratch(load.spark) as scratch:
+        outcomes = scratch.store(outcomes)
+        landed, dead = concurrently(
+            load.spark,
+            lambda: load.bronze(name, outcomes.where(is_ok), source),
+            lambda: load.set_aside(f"dead_{name}", outcomes.where(~is_ok)),
+        )
     return present(landed).unionByName(present(dead)).drop("body")
 
 

@@ -41,17 +41,19 @@ def app_log_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     An entry without fields still gets one row, with null for both name and value.
     """
     entries = logs.parse_app_log(logs.read_service_log(spark, source_dir, "app"))
-    assignments = F.reverse(F.filter("words", lambda word: word.contains("=")))
-    entries = entries.withColumn("pairs", F.transform(assignments, lambda word: F.split(word, "=", 2)))
-    entries = entries.withColumn("names", F.transform("pairs", lambda pair: pair[0]))
-    final_pairs = F.filter("pairs", lambda pair, index: F.array_position("names", pair[0]) == index + 1)
-    return entries.withColumn("pair", F.explode_outer(final_pairs)).select(
-        "line_id",
-        F.col("pair")[0].alias("field_name"),
-        F.col("pair")[1].alias("field_value"),
-        "log_date",
-        "log_time",
-        "log_level",
+
+    def field(word: Column, place: Column) -> Column:
+        halves = F.split(word, "=", 2)
+        return F.struct(halves[0].alias("field_name"), place.alias("place"), halves[1].alias("field_value"))
+
+    def is_last_of_its_name(own: Column, index: Column) -> Column:
+        return ~own["field_name"].eqNullSafe(F.get("fields", index + 1)["field_name"])
+
+    assignments = F.filter("words", lambda word: word.contains("="))
+    return (
+        entries.withColumn("fields", F.sort_array(F.transform(assignments, field)))
+        .withColumn("field", F.explode_outer(F.filter("fields", is_last_of_its_name)))
+        .select("line_id", "field.field_name", "field.field_value", "log_date", "log_time", "log_level")
     )
 
 

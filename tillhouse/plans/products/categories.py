@@ -1,20 +1,22 @@
 """How the categories of the catalogue sell. Lines of uncatalogued products count nowhere."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import present
 from tillhouse.functions.numbers import percent, ratio
 from tillhouse.load import Load
+from tillhouse.operators import ordered
 from tillhouse.operators.dedup import winners
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.shop import Shop, filled, with_category
+from tillhouse.storage import materialize
 from tillhouse.warehouse import Warehouse
 
 
 def summarise_categories(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each category's sales, share and rank. The windows see one row per category."""
-    categories = (
+    """Each category's sales, share and rank."""
+    categories = materialize(
         with_category(items, products)
         .groupBy("category")
         .agg(
@@ -23,12 +25,8 @@ def summarise_categories(items: DataFrame, products: DataFrame) -> DataFrame:
             F.sum("line_total").alias("revenue"),
         )
     )
-    return categories.withColumns(
-        {
-            "share_pct": percent("revenue", F.sum("revenue").over(Window.partitionBy())),
-            "revenue_rank": F.rank().over(Window.orderBy(F.desc_nulls_last("revenue"))).cast("bigint"),
-        }
-    )
+    shares = categories.withColumn("share_pct", percent("revenue", categories.agg(F.sum("revenue")).scalar()))
+    return ordered.highest_first(shares, {"revenue_rank": ordered.rank()}, score="revenue", row_id=["category"])
 
 
 def category_revenue(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -61,7 +59,7 @@ def flagged_categories(
         "revenue": F.sum("line_total"),
         "priced": F.count("line_total"),
     }
-    categories = (
+    categories = materialize(
         shop.sold_lines()
         .groupBy("product_id")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
@@ -70,8 +68,7 @@ def flagged_categories(
         .agg(*[F.sum(name).alias(name) for name in measures])
         .withColumn("avg_amount", ratio("revenue", "priced", 2))
     )
-    all_categories = Window.partitionBy()
-    overall_mean = ratio(F.sum("revenue").over(all_categories), F.sum("priced").over(all_categories), 2)
+    overall_mean = categories.agg(ratio(F.sum("revenue"), F.sum("priced"), 2)).scalar()
     flags = {
         "few orders": F.col("total_orders") < min_sales,
         "high cancels": F.col("cancelled_orders") > max_cancelled,

@@ -7,7 +7,7 @@ from tillhouse.functions import is_true
 from tillhouse.functions.dates import year_month
 from tillhouse.load import Load
 from tillhouse.plans.silver import conform
-from tillhouse.storage import materialize
+from tillhouse.storage import Scratch
 
 TABLE = "silver.orders"
 
@@ -45,12 +45,13 @@ def upsert_orders(load: Load, changes: DataFrame) -> None:
     warehouse.finish_replacement(TABLE, [PARTITION])
     stored = warehouse.read(TABLE)
     changed = _changed_orders(stored, _outer_changes(changes))
-    changed = materialize(changed.withColumn("_silver_loaded_at", F.lit(load.started_at)))
-    # The calendar bounds this list.
-    months = changed.agg(F.collect_set(PARTITION)).first()[0]
-    if months:
-        neighbours = stored.where(F.col(PARTITION).isin(months)).join(changed, "order_id", "left_anti")
-        warehouse.replace_partitions(TABLE, neighbours.unionByName(changed), [PARTITION])
+    with Scratch(load.spark) as scratch:
+        changed = scratch.store(changed.withColumn("_silver_loaded_at", F.lit(load.started_at)))
+        # The calendar bounds this list.
+        months = changed.agg(F.collect_set(PARTITION)).first()[0]
+        if months:
+            neighbours = stored.where(F.col(PARTITION).isin(months)).join(changed, "order_id", "left_anti")
+            warehouse.replace_partitions(TABLE, neighbours.unionByName(changed), [PARTITION])
 
 
 def _outer_changes(changes: DataFrame) -> DataFrame:

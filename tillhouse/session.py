@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,11 +20,6 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Change case with the JVM's own tables; building ICU's takes every executor several seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # Keep a stream's state on disk instead of the heap, and upload only what changed in it.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Further settings for the sessions that this library starts itself.
@@ -56,6 +52,22 @@ def prepare(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

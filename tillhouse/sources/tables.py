@@ -68,3 +68,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
         prepare(spark)
         return FILE_SOURCES[name](spark, path.removesuffix(".parquet"))
     return read_source_at(spark, path, name)
+
+
+def register_sources(spark: SparkSession, source_dir: str) -> None:
+    """Let this session's SQL query each source table in the folder by its name."""
+    found = {entry.removesuffix(".parquet") for entry in SharedPath(spark, source_dir).children()}
+    for name in found & SCHEMAS.keys():
+        read_source(spark, source_dir, name).createOrReplaceTempView(name)

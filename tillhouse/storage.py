@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,13 +29,31 @@ class SharedPath:
     def touch(self) -> None:
         self._files.create(self._path).close()
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri())
+
+class Scratch(SharedPath):
+    """A new, empty folder on shared storage.
+
+    It is removed at the end of its ``with`` block, or without one when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and cut their lineage; unlike a cache, the copy outlives any executor."""
+        path = f"{self.uri()}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -51,16 +70,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark).rstrip('/')}/tillhouse-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_temporary()
-    return folder
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage; unlike a cache, the copy outlives any executor."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Store ``rows`` for as long as the application lasts, for results that are read after their job returns."""
+    return Scratch(rows.sparkSession).store(rows)

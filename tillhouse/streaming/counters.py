@@ -11,12 +11,24 @@ from tillhouse.frames import evaluate_once
 from tillhouse.functions.dates import access_log_time, utc_hour_start
 from tillhouse.functions.numbers import or_zero
 from tillhouse.load import Load
+from tillhouse.session import overridden
 from tillhouse.sources.logs import parse_access_log
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse import Warehouse
 
 DAILY_FIGURES = ("active_users", "buying_users", "event_count")
 
+# A stream keeps the settings that it starts with. One row per hour needs no more than one state store.
+SMALL_STATE = {"spark.sql.shuffle.partitions": 1}
+# State that grows with the data belongs on disk instead of the heap, and only its changes are uploaded.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+
 
 def hourly_traffic(lines: DataFrame) -> DataFrame:
     """Requests, errors and bytes per UTC hour, from a table or a stream of access log lines."""
@@ -36,10 +48,11 @@ def follow_hourly_traffic(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     """Keep ``gold.hourly_traffic`` current as access log lines arrive."""
 
     def store(hours: DataFrame, batch_no: int) -> None:
-        Load(warehouse.spark, warehouse).gold("hourly_traffic", hours.repartition(1))
+        Load(warehouse.spark, warehouse).gold("hourly_traffic", hours)
 
     hours = hourly_traffic(inbox.read(warehouse.spark, "access_log"))
-    return inbox.start(warehouse, "hourly_traffic", hours, "complete", store)
+    with overridden(warehouse.spark, SMALL_STATE):
+        return inbox.start(warehouse, "hourly_traffic", hours, "complete", store)
 
 
 def _sightings(events: DataFrame) -> DataFrame:
@@ -78,4 +91,5 @@ def follow_daily_active_users(warehouse: Warehouse, inbox: Inbox) -> StreamingQu
         summed.write.parquet(after, mode="overwrite")
         Load(spark, warehouse).gold("daily_active_users", reader.parquet(after))
 
-    return inbox.start(warehouse, "daily_active_users", _sightings(inbox.read(spark, "events")), "update", store)
+    with overridden(spark, LARGE_STATE):
+        return inbox.start(warehouse, "daily_active_users", _sightings(inbox.read(spark, "events")), "update", store)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import small_table, union_all
 from tillhouse.session import prepare
-from tillhouse.storage import SharedPath, scratch_folder
+from tillhouse.storage import Scratch, SharedPath
 
 LAYERS = ("bronze", "silver", "gold", "audit")
 
@@ -56,7 +56,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse for a trial run, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, Scratch(spark).uri(), prefix=f"trial_{uuid.uuid4().hex[:12]}_")
 
     def namespace(self, layer: str) -> str:
         """The layer's name in SQL. The namespace is created on first use."""
@@ -112,6 +112,8 @@ class Warehouse:
             # files that a crashed one left there along with their own.
             attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
             rows.to(self.read(table).schema).write.options(**attempt).parquet(folder, mode, partitions)
+            if partitions:
+                self.spark.catalog.recoverPartitions(name)
         else:
             writer = rows.write.options(path=folder, partitionOverwriteMode="static")
             writer.saveAsTable(name, format="parquet", mode=mode, partitionBy=partitions)
