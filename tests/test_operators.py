@@ -79,6 +79,7 @@ def test_value_in_force_among_overlapping_periods(spark):
     priced = with_value_in_force(
         small_table(spark, days, "k string, today date"),
         small_table(spark, periods, "k string, since date, until date, v int"),
+        calendar=small_table(spark, [(day(n),) for n in range(200)], "today date"),
         key="k",
         day="today",
         start="since",

@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
-
 BIN_DAYS = 32
 
 
@@ -13,27 +11,25 @@ def _bin(day_number: Column) -> Column:
 
 
 def with_value_in_force(
-    days: DataFrame, periods: DataFrame, *, key: str, day: str, start: str, end: str, value: str
+    days: DataFrame, periods: DataFrame, calendar: DataFrame, *, key: str, day: str, start: str, end: str, value: str
 ) -> DataFrame:
     """Add the ``value`` of the key's period that covers each ``day``; rows that none covers are left out.
 
     Both ends count, and a null ``end`` is open. Among several periods the latest ``start`` wins, then
-    the highest ``value``. ``days`` has one row per key and day.
+    the highest ``value``. ``days`` has one row per key and day, and ``calendar`` is any table that is
+    cheap to read and holds every ``day`` among them.
 
     Joining on the key alone would pair all its days with all its periods. Instead periods are clipped
-    to the bins of the calendar in which the key has days, and of those that clip to the same stretch
-    only the winner is kept. A bin has a fixed number of stretches, however many periods there are.
+    to the bins of the calendar, and of those that clip to the same stretch only the winner is kept.
+    A bin has a fixed number of stretches, however many periods there are.
     """
-    bins = days.groupBy(key, _bin(F.unix_date(day)).alias("_bin")).agg(
-        F.collect_list(F.struct(*days.columns)).alias("_days")
-    )
-    used_bins = bins.groupBy(key).agg(F.collect_list("_bin").alias("_bins"))
-
+    today = F.unix_date(day)
     first, last = F.unix_date(start), F.coalesce(F.unix_date(end), F.lit(2**31 - 1))
     touched = F.filter("_bins", lambda number: number.between(_bin(first), _bin(last)))
     bin_start = F.col("_bin") * BIN_DAYS
     stretches = (
-        lookup(periods.where(first <= last), used_bins, key)
+        periods.where(first <= last)
+        .withColumn("_bins", calendar.agg(F.collect_set(_bin(today))).scalar())
         .select(key, start, end, value, F.explode(touched).alias("_bin"))
         .groupBy(
             key,
@@ -46,10 +42,10 @@ def with_value_in_force(
         .agg(F.collect_list(F.struct("winner", "first", "last")).alias("_stretches"))
     )
 
-    covering = F.filter("_stretches", lambda span: F.unix_date(day).between(span["first"], span["last"]))
+    covering = F.filter("_stretches", lambda span: today.between(span["first"], span["last"]))
     return (
-        bins.join(stretches, [key, "_bin"])
-        .select(F.inline("_days"), "_stretches")
+        days.withColumn("_bin", _bin(today))
+        .join(stretches, [key, "_bin"])
         .select(*days.columns, F.array_max(covering["winner"])[value].alias(value))
         .where(F.col(value).isNotNull())
     )

@@ -178,6 +178,12 @@ def by_group_size(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFra
     return compute(in_small.repartition(*by), True).unionByName(compute(materialize(in_large), False))
 
 
+def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, which cuts the table along its unique ``order`` into a bounded number of even pieces."""
+    keyed = rows.withColumns({"_key": F.struct(*order), "_draw": F.xxhash64(*order)})
+    return _assign_slices(keyed, [], *_place_cuts(keyed, [])).select(*rows.columns, "_slice")
+
+
 def _rows_per_probe(rows: DataFrame) -> int:
     return max(1, int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -14,16 +14,37 @@ def value_runs(rows: DataFrame, *, order: str, value: str) -> DataFrame:
     """The longest stretches of neighbours with an equal ``value``, in one sequence over all rows.
 
     Rows must be distinct in ``order`` and ``value``, by which they are sorted. Returns ``value``,
-    ``run_start``, ``run_end`` and ``run_length``. Within a run, a row's place in the whole sequence
-    and its place among the rows of its value rise together, so their difference names the run.
+    ``run_start``, ``run_end`` and ``run_length``. Runs are found slice by slice. Only the first and
+    the last of each slice can go on in a neighbour, so only those few meet in one window.
     """
-    placed = ordered.in_sequence(rows, {"_overall": ordered.position()}, order=[order, value])
-    placed = ordered.in_sequence(placed, {"_in_value": ordered.position()}, by=[value], order=[order])
-    return (
-        placed.groupBy(value, (F.col("_overall") - F.col("_in_value")).alias("_run"))
+    inside = Window.partitionBy("_slice").orderBy(order, value)
+    pieces = (
+        ordered.with_slices(rows, [order, value])
+        .withColumn("_piece", _run_numbers(F.lit(False), value, inside))
+        .groupBy("_slice", "_piece", value)
         .agg(F.min(order).alias("run_start"), F.max(order).alias("run_end"), F.count("*").alias("run_length"))
+    )
+    piece, last_piece = F.col("_piece"), F.max("_piece").over(Window.partitionBy("_slice"))
+    pieces = pieces.withColumn("_at_edge", (piece == 1) | (piece == last_piece))
+    joined = (
+        pieces.where("_at_edge")
+        .withColumn("_run", _run_numbers(piece > 1, value, Window.orderBy("_slice", "_piece")))
+        .groupBy("_run", value)
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("run_length").alias("run_length"),
+        )
         .drop("_run")
     )
+    return joined.unionByName(pieces.where("NOT _at_edge").select(*joined.columns))
+
+
+def _run_numbers(breaks: Column, value: str, window: WindowSpec) -> Column:
+    """Numbers from 1 that rise wherever ``value`` changes, and wherever ``breaks`` holds."""
+    # As a struct, a null value differs from the missing row before the first.
+    boxed = F.struct(value)
+    return F.count_if(breaks | ~boxed.eqNullSafe(F.lag(boxed).over(window))).over(window)
 
 
 def date_ranges(days: DataFrame, *, by: Sequence[str], day: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tillhouse.functions.dates import iso_date
 from tillhouse.functions.text import trim_to_null
 from tillhouse.operators.sequences import with_days_until_greater
 from tillhouse.sources.landing import weather_files, weather_readings
-from tillhouse.sources.tables import read_source
+from tillhouse.sources.tables import read_for_parsing
 
 
 def days_until_warmer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def days_until_warmer(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The wait is 0 if no warmer day follows; the comparison is null if the day before has no reading.
     """
-    readings = weather_readings(weather_files(read_source(spark, source_dir, "landing_files"))).select(
+    readings = weather_readings(weather_files(read_for_parsing(spark, source_dir, "landing_files"))).select(
         F.upper(trim_to_null("city")).alias("city"), iso_date("reading_date").alias("reading_date"), "temp_c"
     )
     highs = readings.dropna().groupBy("city", "reading_date").agg(F.max("temp_c").alias("temp_c"))

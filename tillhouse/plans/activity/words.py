@@ -1,24 +1,40 @@
 """Word counts in free text."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.frames import evaluate_once
+from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import tokens
-from tillhouse.sources.tables import read_source
+from tillhouse.sources.tables import read_for_parsing
 
 
 def most_frequent_word(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each text's most frequent word, ignoring case; among equals, the one that appears first."""
-    # Shuffling whole texts once is far cheaper than shuffling their words, and serves both aggregations.
-    texts = read_source(spark, source_dir, "documents").select("doc_id", "text").repartition("doc_id")
-    words = (
-        texts.select("doc_id", F.posexplode_outer(tokens(F.lower("text"))).alias("position", "word"))
-        .groupBy("doc_id", "word")
-        .agg(F.count("word").alias("uses"), F.min("position").alias("first_position"))
-    )
-    return words.groupBy("doc_id").agg(
-        F.sum("uses").alias("word_count"),
-        F.count("word").alias("distinct_words"),
-        F.max_by("word", F.struct("uses", -F.col("first_position"))).alias("top_word"),
-        F.max("uses").alias("top_count"),
+    """Each text's most frequent word, ignoring case; among equals, the one that appears first.
+
+    A text's words are sorted and counted inside its own row, so that no word has to be shuffled.
+    """
+
+    def end_of_run(word: Column, index: Column) -> Column:
+        return F.when(~word.eqNullSafe(F.get("sorted", index + 1)), index + 1)
+
+    steps = {
+        "words": tokens(F.lower(F.coalesce("text", F.lit("")))),
+        "sorted": F.sort_array("words"),
+        # Each distinct word's last position among the sorted ones, and from that its number of uses.
+        "ends": F.array_compact(F.transform("sorted", end_of_run)),
+        "uses": F.transform("ends", lambda end, index: end - or_zero(F.get("ends", index - 1))),
+        "top_count": or_zero(F.array_max("uses")),
+    }
+    texts = read_for_parsing(spark, source_dir, "documents")
+    for name, value in steps.items():
+        texts = evaluate_once(texts, name, value)
+    top_ends = F.filter("ends", lambda end, index: F.get("uses", index) == F.col("top_count"))
+    top_words = F.array_intersect("words", F.transform(top_ends, lambda end: F.element_at("sorted", end)))
+    return texts.select(
+        "doc_id",
+        F.size("words").cast("bigint").alias("word_count"),
+        F.size("ends").cast("bigint").alias("distinct_words"),
+        F.get(top_words, 0).alias("top_word"),
+        F.col("top_count").cast("bigint"),
     )

@@ -12,7 +12,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources.files import write_json_lines, write_partitioned, write_text_lines
 from tillhouse.sources.landing import marketplace_files, unparsed_files
 from tillhouse.sources.logs import read_service_log
-from tillhouse.sources.tables import read_source
+from tillhouse.sources.tables import read_for_parsing, read_source
 from tillhouse.warehouse import Warehouse
 
 
@@ -21,7 +21,7 @@ def completed_orders_export(
 ) -> DataFrame:
     """Export the marketplace's completed orders as JSON Lines, and return what was written."""
     load = Load(spark, warehouse)
-    files = marketplace_files(read_source(spark, source_dir, "landing_files"))
+    files = marketplace_files(read_for_parsing(spark, source_dir, "landing_files"))
     completed = files.select(F.inline("doc")).where(F.col("status") == "completed")
     written, _ = concurrently(
         spark,

@@ -16,7 +16,7 @@ from tillhouse.session import concurrently
 from tillhouse.sources import web
 from tillhouse.sources.json_text import elements, is_json
 from tillhouse.sources.responses import good_responses, live_weather_readings
-from tillhouse.sources.tables import read_source
+from tillhouse.sources.tables import read_for_parsing, read_source
 from tillhouse.storage import Scratch, materialize
 from tillhouse.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ FIRST_CURSOR = "start"
 
 
 def _calls(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_source(spark, source_dir, "api_responses")
+    return read_for_parsing(spark, source_dir, "api_responses")
 
 
 def _or_not_available(value: ColumnOrName) -> Column:
@@ -75,7 +75,8 @@ def api_fetch_outcomes(spark: SparkSession, source_dir: str, warehouse: Warehous
     decides; if there is none, the request is exhausted.
     """
     status, is_transient = F.col("status_code"), F.col("is_transient")
-    counted = first_rows(_calls(spark, source_dir), ["request_id"], ["call_id"], web.MAX_ATTEMPTS, "attempts")
+    calls = read_source(spark, source_dir, "api_responses")
+    counted = first_rows(calls, ["request_id"], ["call_id"], web.MAX_ATTEMPTS, "attempts")
     counted = counted.withColumn(
         "is_transient", status.isNull() | (status == web.TOO_MANY_REQUESTS) | (status >= 500)
     )

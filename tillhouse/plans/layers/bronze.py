@@ -16,7 +16,7 @@ from tillhouse.plans.ingest.logs import land_web_logs
 from tillhouse.plans.shop import filled
 from tillhouse.session import concurrently
 from tillhouse.sources.files import CORRUPT_RECORD, read_csv, read_json_arrays
-from tillhouse.sources.tables import SCHEMAS, read_source, read_source_at, source_path
+from tillhouse.sources.tables import SCHEMAS, read_for_parsing, read_source_at, source_path
 from tillhouse.warehouse import Warehouse
 
 # The tables that the shop's systems export, and the reader for each one's files.
@@ -63,7 +63,7 @@ def land_export_files(load: Load, name: str, path: str) -> None:
 
 
 def _feed_steps(load: Load, source_dir: str) -> list[Callable[[], object]]:
-    return [partial(land, load, read_source(load.spark, source_dir, source)) for source, land in FEEDS.values()]
+    return [partial(land, load, read_for_parsing(load.spark, source_dir, source)) for source, land in FEEDS.values()]
 
 
 def load_bronze(load: Load, source_dir: str, export_dir: str | None = None) -> DataFrame:

@@ -101,8 +101,9 @@ def weighted_average_price(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.sum("quantity").alias("units"))
     )
     priced = with_value_in_force(
-        materialize(sold),
+        sold,
         periods.where(filled("price")),
+        calendar=shop.raw("raw_orders"),
         key="product_id",
         day="order_date",
         start="start_date",

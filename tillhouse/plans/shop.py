@@ -11,7 +11,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import conform
 from tillhouse.plans.silver.conform import AS_OF
 from tillhouse.sources.logs import parse_access_log
-from tillhouse.sources.tables import read_source
+from tillhouse.sources.tables import read_for_parsing, read_source
 
 # The statuses of orders that count as firm business.
 FIRM_STATUSES = ("delivered", "confirmed")
@@ -41,7 +41,7 @@ class Shop:
         return conform.inventory(self.raw("raw_inventory"), self.as_of)
 
     def web_logs(self) -> DataFrame:
-        return conform.web_logs(parse_access_log(self.raw("access_log")))
+        return conform.web_logs(parse_access_log(read_for_parsing(self.spark, self.source_dir, "access_log")))
 
     def order_rows(self, *conditions: Column) -> DataFrame:
         """The orders that meet all conditions, repeats included: saves a shuffle where those do no harm."""

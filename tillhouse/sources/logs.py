@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import evaluate_once
 from tillhouse.functions.numbers import parse_count
 from tillhouse.functions.text import tokens
-from tillhouse.sources.tables import read_source
+from tillhouse.sources.tables import read_for_parsing
 
 TRANSACTION_FIELDS = ("txn_date", "txn_id", "txn_type", "customer_name", "amount", "status")
 CONTACT_KEYS = ("id", "name", "email", "phone", "city")
@@ -20,7 +20,7 @@ _FOUR_QUOTES = r'\A(?:[^"]*+"){4}'
 
 def read_service_log(spark: SparkSession, source_dir: str, log_name: str) -> DataFrame:
     """The ``line_id`` and ``log_line`` of one back-office log: app, txn, contact or event."""
-    lines = read_source(spark, source_dir, "service_log")
+    lines = read_for_parsing(spark, source_dir, "service_log")
     return lines.where(F.col("log_name") == log_name).select("line_id", "log_line")
 
 

@@ -47,6 +47,9 @@ SCHEMAS = {
 # The sources that may also be a folder of the files themselves, and the reader of each.
 FILE_SOURCES = {"access_log": read_log_lines, "service_log": read_named_logs, "landing_files": read_landing_folder}
 
+# The usual size of a Parquet row group, which is the least that one task reads.
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def source_path(source_dir: str, name: str) -> str:
     return f"{str(source_dir).rstrip('/')}/{name}.parquet"
@@ -70,6 +73,17 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_source_at(spark, path, name)
 
 
+def read_for_parsing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Like ``read_source``, for rows whose text costs far more to parse than to move.
+
+    A single file that is too small to hold a row group for every core would leave most of them idle,
+    so its rows are dealt out first. A larger source has enough tasks as it is, and isn't shuffled.
+    """
+    rows, cores = read_source(spark, source_dir, name), spark.sparkContext.defaultParallelism
+    is_small = SharedPath(spark, source_path(source_dir, name)).is_file_under(ROW_GROUP_BYTES * cores)
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+
+
 def register_sources(spark: SparkSession, source_dir: str) -> None:
     """Let this session's SQL query each source table in the folder by its name."""
     found = {entry.removesuffix(".parquet") for entry in SharedPath(spark, source_dir).children()}

@@ -22,6 +22,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file_under(self, size: int) -> bool:
+        """Whether this is a single file of fewer than ``size`` bytes."""
+        return self._files.isFile(self._path) and self._files.getFileStatus(self._path).getLen() < size
+
     def children(self) -> list[str]:
         """The names directly inside this folder."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
