@@ -1,5 +1,6 @@
 """The command line, run inside the tests' session."""
 
+import re
 import shutil
 
 import pytest
@@ -8,6 +9,7 @@ from tests.support import rows
 from tillhouse import cli
 from tillhouse.jobs import find_jobs
 from tillhouse.session import overridden
+from tillhouse.sources.database import SETTINGS_PREFIX, Database
 from tillhouse.warehouse import ROOT_SETTING
 
 
@@ -42,10 +44,24 @@ def test_sql_sees_stored_tables_and_their_views(sources, main, capsys):
     assert "|50.0|" in capsys.readouterr().out
 
 
+def test_a_table_is_counted_and_published(spark, sources, main, capsys):
+    main("run", "period_sales", sources(raw_orders=[("O1", "C1", "2024-01-05", None, None, 100)]))
+    capsys.readouterr()
+    main("tables", "gold")
+    assert re.search(r"gold.period_sales *\|4 ", capsys.readouterr().out)
+
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        main("publish", "gold.period_sales")
+    database = Database.in_process(spark)
+    with overridden(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        main("publish", "gold.period_sales")
+    assert rows(database.query(spark, "SELECT * FROM period_sales")) == rows(spark.table("gold.period_sales"))
+
+
 def test_sql_can_query_the_sources(sources, main, capsys):
     folder = sources(employees=[(1, "Ann"), (2, "bo"), (3, None)])
     main("sql", "SELECT emp_name FROM employees WHERE emp_name ILIKE 'B_'", "--source-dir", folder)
-    assert capsys.readouterr().out.count("|      bo|") == 1
+    assert re.findall(r"\w+", capsys.readouterr().out) == ["emp_name", "bo"]
 
 
 def test_gold_is_rebuilt_from_silver_as_upserted(spark, sources, main):

@@ -1,21 +1,34 @@
 """The physical plans that keep the jobs cheap on large tables."""
 
 import re
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import executed_plan
 from tillhouse.jobs import find_jobs
 from tillhouse.session import overridden
+from tillhouse.sources.tables import SCHEMAS, read_for_parsing
 
 JOBS = find_jobs()
 
 
+@pytest.fixture(scope="module")
+def folders_dir(sample_dir, tmp_path_factory):
+    """The sample tables, each as a folder of files like a large table."""
+    root = tmp_path_factory.mktemp("folders")
+    for name in SCHEMAS:
+        (root / f"{name}.parquet").mkdir()
+        shutil.copyfile(f"{sample_dir}/{name}.parquet", root / f"{name}.parquet" / "part-0.parquet")
+    return str(root)
+
+
 @pytest.fixture
-def plan_of(spark, sample_dir):
+def plan_of(spark, folders_dir):
     """A job's plan as a cluster would run it, where no table is small enough to broadcast."""
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 10_000}):
-        yield lambda name: executed_plan(JOBS[name](spark, sample_dir))
+        yield lambda name: executed_plan(JOBS[name](spark, folders_dir))
 
 
 def shuffle_keys(plan):
@@ -49,7 +62,13 @@ def test_the_largest_orders_are_found_without_a_global_sort(plan_of):
 
 
 @pytest.mark.parametrize(
-    "job", ["app_log_fields", "transaction_log_success", "api_countries_flat", "api_forecast_days"]
+    "job",
+    ["app_log_fields", "transaction_log_success", "api_countries_flat", "api_forecast_days", "most_frequent_word"],
 )
 def test_parsers_need_neither_a_shuffle_nor_python(plan_of, job):
     assert not re.search("Exchange|Python|Arrow", plan_of(job))
+
+
+def test_a_single_small_file_is_parsed_on_all_cores(spark, sample_dir):
+    tasks = read_for_parsing(spark, sample_dir, "access_log").select(F.spark_partition_id()).distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism

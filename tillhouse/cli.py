@@ -18,11 +18,12 @@ from tillhouse.plans.layers.silver import build_silver
 from tillhouse.plans.shop import AS_OF
 from tillhouse.session import build_session
 from tillhouse.sources import web
+from tillhouse.sources.database import Database
 from tillhouse.sources.tables import register_sources
 from tillhouse.streaming.counters import follow_daily_active_users, follow_hourly_traffic
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.streaming.orders import follow_order_changes
-from tillhouse.warehouse import ROOT_SETTING, Warehouse
+from tillhouse.warehouse import LAYERS, ROOT_SETTING, Warehouse, short_name
 
 LAYER_BUILDS = {"silver": build_silver, "gold": build_gold}
 STREAMS = {
@@ -66,6 +67,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.query)
 
 
+def _count_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse.of(spark)
+    tables = [name for name, kind in warehouse.contents(args.layer).items() if kind == "TABLE"]
+    return warehouse.row_counts(tables).orderBy("table_name")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    rows = Warehouse.of(spark).read(args.table)
+    Database.from_settings(spark).write(args.target or short_name(args.table), rows, args.mode)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(job=job)
     parser.add_argument("source_dir", help="the folder of the source tables")
@@ -83,9 +95,10 @@ def _set_command(parser: argparse.ArgumentParser, command: Callable[..., DataFra
     parser.set_defaults(command=command)
     parser.add_argument("--warehouse", dest="root", required=command is not _run, help="the warehouse's root folder")
     parser.add_argument("--master", help="the Spark master, unless the cluster's configuration names it")
-    if command is not _stream:
+    if command not in (_stream, _publish):
         parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         parser.add_argument("--output", help="a new folder for the whole result as Parquet, instead of printing it")
+        parser.add_argument("--explain", action="store_true", help="also print the plan that gives the result")
         parser.add_argument("--strict", action="store_true", help="exit with an error if a row has the status FAIL")
 
 
@@ -124,6 +137,16 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("query")
     query.add_argument("--source-dir", help="a folder of source tables to query as well, under their names")
     _set_command(query, _query)
+
+    tables = commands.add_parser("tables", help="count the rows of every table in a layer")
+    tables.add_argument("layer", choices=LAYERS)
+    _set_command(tables, _count_tables)
+
+    publish = commands.add_parser("publish", help="copy a table to the database that the session's settings name")
+    publish.add_argument("table", help="like gold.daily_sales")
+    publish.add_argument("--target", help="its name in the database; by default the same, without the layer")
+    publish.add_argument("--mode", choices=["error", "append", "ignore", "overwrite"], default="error")
+    _set_command(publish, _publish)
     return parser
 
 
@@ -135,6 +158,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = args.command(spark, args)
     if result is None:
         return
+    if args.explain:
+        result.explain("formatted")
     if args.output:
         result.write.parquet(args.output)
     else:

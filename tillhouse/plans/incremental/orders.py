@@ -75,7 +75,7 @@ def append_new_orders(load: Load, changes: DataFrame) -> DataFrame:
     earlier = _loaded_earlier(load)
     ids = changes.select("order_id").distinct()
     # The semi-join lets a small batch be broadcast, so that bronze isn't shuffled.
-    loaded = earlier.join(ids, "order_id", "left_semi").groupBy("order_id").agg(F.lit(True).alias("is_loaded"))
+    loaded = lookup(earlier, ids, "order_id", "left_semi").groupBy("order_id").agg(F.lit(True).alias("is_loaded"))
     judged = (
         lookup(changes, loaded, "order_id", "left")
         .withColumn("is_past", _is_past(_watermark(earlier)))

@@ -52,9 +52,8 @@ def email_domain_counts(
 ) -> DataFrame:
     """Customers per email domain. Invalid addresses count under null and go to ``audit.invalid_emails``."""
     email = F.lower(strip_white_space("email"))
-    addresses = _customers(spark, source_dir).select(
-        "customer_id", "email", F.when(is_valid_email("email"), email_domain(email)).alias("email_domain")
-    )
+    domain = F.when(is_valid_email("email"), email_domain(email)).alias("email_domain")
+    addresses = materialize(_customers(spark, source_dir).select("customer_id", "email", domain))
     is_invalid = F.isnull("email_domain")
     totals = addresses.agg(
         F.count("*").alias("total"),

@@ -7,6 +7,9 @@ from tillhouse.frames import present
 from tillhouse.functions.dates import in_year
 from tillhouse.plans.shop import FIRM_STATUSES, Shop, filled
 
+# How many raw rows are looked at for each place in a top list, to allow for copies.
+ROWS_PER_PLACE = 10
+
 
 def discount_eligible_orders(
     spark: SparkSession, source_dir: str, year: int = 2024, min_amount: int = 500, max_amount: int = 5000
@@ -22,7 +25,11 @@ def discount_eligible_orders(
 
 def largest_orders(spark: SparkSession, source_dir: str, count: int = 5) -> DataFrame:
     """The largest orders of all; equal amounts share a rank, and ties at the cut go to the lowest id."""
-    orders = Shop(spark, source_dir).orders(filled("total_amount"))
-    largest = orders.orderBy(F.desc("total_amount"), "order_id").limit(count)
+    shop, amount = Shop(spark, source_dir), F.col("total_amount")
+    # If the highest raw rows already hold enough different orders, nothing below them needs to be
+    # shuffled to drop its copies. If they don't, there is no such floor and all orders compete.
+    highest = shop.order_rows(filled("total_amount")).orderBy(amount.desc()).limit(count * ROWS_PER_PLACE)
+    floor = highest.agg(F.when(F.count_distinct("order_id") >= count, F.min(amount))).scalar()
+    largest = shop.orders(amount >= F.coalesce(floor, amount)).orderBy(amount.desc(), "order_id").limit(count)
     ranked = largest.withColumn("global_rank", F.dense_rank().over(Window.orderBy(F.desc("total_amount"))))
     return present(ranked, "order_id", "customer_id", "total_amount", "global_rank")

@@ -1,5 +1,8 @@
 """``silver.orders``: stored whole once, then kept current by upserts."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,50 +47,62 @@ def upsert_orders(load: Load, changes: DataFrame) -> None:
     warehouse = load.warehouse
     warehouse.finish_replacement(TABLE, [PARTITION])
     stored = warehouse.read(TABLE)
-    changed = _changed_orders(stored, _outer_changes(changes))
     with Scratch(load.spark) as scratch:
-        changed = scratch.store(changed.withColumn("_silver_loaded_at", F.lit(load.started_at)))
+        pending = scratch.store(_pending_changes(stored, changes))
         # The calendar bounds this list.
-        months = changed.agg(F.collect_set(PARTITION)).first()[0]
-        if months:
-            neighbours = stored.where(F.col(PARTITION).isin(months)).join(changed, "order_id", "left_anti")
-            warehouse.replace_partitions(TABLE, neighbours.unionByName(changed), [PARTITION])
+        months = pending.agg(F.collect_set(_target_month())).first()[0]
+        if not months:
+            return
+        touched = stored.where(F.col(PARTITION).isin(months)).join(pending.drop(PARTITION), "order_id", "left")
+        rows = touched.unionByName(pending.where(F.isnull(PARTITION)), allowMissingColumns=True)
+        warehouse.replace_partitions(TABLE, _apply(rows, load.started_at).select(*stored.columns), [PARTITION])
 
 
-def _outer_changes(changes: DataFrame) -> DataFrame:
-    """Each order's ``earliest`` and ``latest`` change; those between leave no trace."""
-    return (
-        changes.where(F.col("order_id").isNotNull())
+def _pending_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """What is new about each order: the change ``creating`` it, the one ``updating`` it, or both.
+
+    The changes between an order's earliest and latest leave no trace. An unknown order has no month yet.
+    """
+    outer = (
+        changes.where(F.isnotnull("order_id"))
         .groupBy("order_id")
         .agg(
             F.min(F.struct("change_id", *SET_ONCE)).alias("earliest"),
             F.max(F.struct("change_id", *CHANGING)).alias("latest"),
         )
     )
-
-
-def _changed_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new state of the orders that the changes create or alter."""
-    # The semi-join lets a small batch be broadcast, so that the stored table isn't shuffled.
-    known = stored.join(changes, "order_id", "left_semi")
+    # Only these columns of the whole table are read, and the semi-join lets a small batch be broadcast.
+    known = stored.select("order_id", PARTITION, "first_change_id", "last_change_id").join(outer, "order_id", "semi")
     earliest, latest = F.col("earliest"), F.col("latest")
-    creates = F.col(PARTITION).isNull() | is_true(earliest["change_id"] < F.col("first_change_id"))
+    creates = F.isnull(PARTITION) | is_true(earliest["change_id"] < F.col("first_change_id"))
     updates = ~is_true(latest["change_id"] <= F.col("last_change_id"))
-
-    def taken(condition: Column, new: Column, name: str) -> Column:
-        return F.when(condition, new).otherwise(F.col(name))
-
-    merged = (
-        changes.join(known, "order_id", "left")
+    return (
+        outer.join(known, "order_id", "left")
         .where(creates | updates)
-        .withColumns(
-            {
-                **{name: taken(creates, earliest[name], name) for name in SET_ONCE},
-                **{name: taken(updates, latest[name], name) for name in CHANGING},
-                "first_change_id": taken(creates, earliest["change_id"], "first_change_id"),
-                "last_change_id": taken(updates, latest["change_id"], "last_change_id"),
-                PARTITION: F.coalesce(PARTITION, _month_of(earliest["order_date"])),
-            }
-        )
+        .withColumns({"creating": F.when(creates, earliest), "updating": F.when(updates, latest)})
+        .select("order_id", PARTITION, "creating", "updating")
     )
-    return conform.clean_orders(merged).select(*stored.columns)
+
+
+def _target_month() -> Column:
+    return F.coalesce(PARTITION, _month_of(F.col("creating.order_date")))
+
+
+def _apply(rows: DataFrame, loaded_at: datetime) -> DataFrame:
+    """Bring each row up to date with its pending changes, if it has any."""
+
+    def taken(change: str, columns: Sequence[str], id_column: str) -> dict[str, Column]:
+        fields = {id_column: "change_id", **{name: name for name in columns}}
+        return {
+            name: F.when(F.isnull(change), F.col(name)).otherwise(F.col(change)[field])
+            for name, field in fields.items()
+        }
+
+    is_untouched = F.isnull("creating") & F.isnull("updating")
+    changed = {
+        **taken("creating", SET_ONCE, "first_change_id"),
+        **taken("updating", CHANGING, "last_change_id"),
+        PARTITION: _target_month(),
+        "_silver_loaded_at": F.when(is_untouched, F.col("_silver_loaded_at")).otherwise(F.lit(loaded_at)),
+    }
+    return conform.clean_orders(rows.withColumns(changed))

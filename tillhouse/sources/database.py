@@ -25,13 +25,19 @@ class Database:
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Database":
-        """The database that the session's ``spark.tillhouse.jdbc.*`` settings name, or else one for a trial."""
+        """The database that the session's settings name, or else one for a trial run."""
+        return cls.from_settings(spark) if spark.conf.get(f"{SETTINGS_PREFIX}url", None) else cls.in_process(spark)
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> "Database":
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        return cls(options.pop("url"), options) if "url" in options else cls.in_process(spark)
+        if "url" not in options:
+            raise RuntimeError(f"Set {SETTINGS_PREFIX}url to the database's JDBC address.")
+        return cls(options.pop("url"), options)
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":

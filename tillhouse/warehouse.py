@@ -4,7 +4,7 @@ import re
 import secrets
 import threading
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -157,20 +157,25 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
         return self.read(view)
 
-    def drop_layer(self, layer: str) -> None:
-        """Take all of the layer's views and tables out of the catalog."""
-        namespace = self.namespace(layer)
-        for entry in self.spark.catalog.listTables(namespace):
-            if not entry.isTemporary:
-                kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
-                self.spark.sql(f"DROP {kind} IF EXISTS {namespace}.`{entry.name}`")
-
-    def row_counts(self, tables: Iterable[str]) -> DataFrame:
-        """``table_name`` and ``row_count`` of each table or view; the count is null if it is missing."""
+    def contents(self, layer: str) -> dict[str, str]:
+        """The names of the layer's objects, each with its kind: TABLE or VIEW."""
+        return {
+            f"{layer}.{entry.name}": "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            for entry in self.spark.catalog.listTables(self.namespace(layer))
+            if not entry.isTemporary
+        }
 
-        def count(table: str) -> DataFrame:
-            if not self.exists(table):
-                return small_table(self.spark, [(table, None)], "table_name string, row_count bigint")
-            return self.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+    def drop_layer(self, layer: str) -> None:
+        """Take all of the layer's views and tables out of the catalog. Their files stay until they are replaced."""
+        for name, kind in self.contents(layer).items():
+            self.spark.sql(f"DROP {kind} IF EXISTS {self.sql_name(name)}")
 
-        return union_all(count(table) for table in tables)
+    def row_counts(self, tables: Collection[str]) -> DataFrame:
+        """``table_name`` and ``row_count`` of each table or view; the count is null if it is missing."""
+        missing = [(table, None) for table in tables if not self.exists(table)]
+        counts = [
+            self.read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+            for table in tables
+            if self.exists(table)
+        ]
+        return union_all([small_table(self.spark, missing, "table_name string, row_count bigint"), *counts])
