@@ -8,7 +8,7 @@ copies afterwards, so sound rows are never deduplicated.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import ClassVar
 
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, orphans
+from tillhouse.session import concurrently
 
 COUNTS = ("all_rows", "kept_rows")
 
@@ -122,9 +123,8 @@ class HasParent(KeyRule):
 
     def check(self, tables: Mapping[str, Table]) -> DataFrame:
         table, parent = tables[self.table], tables[self.parent]
-        known = parent.rows.select(*parent.key).distinct().toDF(self.column)
-        orphans = table.tally(lookup(table.rows, known, self.column, "left_anti"))
-        return _report(orphans, self.finding(lambda count: count))
+        known = parent.rows.select(*parent.key).toDF(self.column)
+        return _report(table.tally(orphans(table.rows, known, self.column)), self.finding(lambda count: count))
 
 
 def _report(rows: DataFrame, *findings: Column) -> DataFrame:
@@ -143,8 +143,8 @@ def verdict(violations: Column) -> Column:
 
 def run_checks(tables: Mapping[str, Table], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``check_type``, ``target``, and its violations among ``all_rows`` and ``kept_rows``."""
-    reports = [rule.check(tables) for rule in rules if isinstance(rule, KeyRule)]
+    checks = [partial(rule.check, tables) for rule in rules if isinstance(rule, KeyRule)]
     row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
     for name in dict.fromkeys(rule.table for rule in row_rules):
-        reports.append(_check_rows(tables[name], [rule for rule in row_rules if rule.table == name]))
-    return union_all(reports)
+        checks.append(partial(_check_rows, tables[name], [rule for rule in row_rules if rule.table == name]))
+    return union_all(concurrently(tables[rules[0].table].rows.sparkSession, *checks))

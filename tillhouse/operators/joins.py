@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
+from tillhouse.storage import materialize
 
 GRID_BLOCK_LABELS = 200
 
@@ -27,6 +28,16 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str | Sequence[str], how
     return facts.join(splittable(dimension, *key), key, how)
 
 
+def orphans(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is null or not among those of ``parents``.
+
+    Only distinct keys are shuffled to find the unknown ones. Those are stored, so that Spark knows
+    their size and, if they are as few as usual, picks out their rows without a shuffle.
+    """
+    unknown = materialize(rows.select(key).distinct().join(parents.select(key).distinct(), key, "left_anti"))
+    return rows.join(unknown.toDF("_unknown"), F.col(key).eqNullSafe(F.col("_unknown")), "left_semi")
+
+
 def fill_grid(
     counts: DataFrame, entities: DataFrame, labels: DataFrame, block_labels: int = GRID_BLOCK_LABELS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
@@ -29,8 +29,10 @@ SLICE_ROWS_SETTING = "spark.tillhouse.sliceRows"
 DEFAULT_SLICE_ROWS = 25_000
 # The bound on all cuts together, and so on both broadcast tables. Beyond it slices grow longer.
 MAX_CUTS = 32_768
-# A small group can be probed once or twice by chance.
-MIN_PROBES_TO_CUT = 3
+# Cutting at every few probes, instead of at each, makes the slices about equally long.
+PROBES_PER_SLICE = 8
+# A group is cut only if it seems to fill at least this many slices.
+MIN_SLICES = 2
 
 Direction = Callable[[str], Column]
 
@@ -165,10 +167,11 @@ def by_group_size(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFra
     groups is never longer than the number of partitions.
     """
     spark = rows.sparkSession
+    probe_rows, slice_probes = _probing(spark)
     group = F.struct(*by)
-    probes = rows.select(group.alias("_group")).sample(1 / _rows_per_probe(rows), seed=0).groupBy("_group").count()
+    probes = rows.select(group.alias("_group")).sample(1 / probe_rows, seed=0).groupBy("_group").count()
     fair_share = probes.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
-    large = probes.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_PROBES_TO_CUT))).drop("count")
+    large = probes.where(F.col("count") >= F.greatest(fair_share, F.lit(MIN_SLICES * slice_probes))).drop("count")
     fixed = large.toArrow()
     if not fixed.num_rows:
         return compute(rows.repartition(*by), True)
@@ -184,8 +187,11 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _assign_slices(keyed, [], *_place_cuts(keyed, [])).select(*rows.columns, "_slice")
 
 
-def _rows_per_probe(rows: DataFrame) -> int:
-    return max(1, int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+def _probing(spark: SparkSession) -> tuple[int, int]:
+    """The rows for which one probe stands, and the probes that make one slice."""
+    slice_rows = max(1, int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+    slice_probes = min(slice_rows, PROBES_PER_SLICE)
+    return slice_rows // slice_probes, slice_probes
 
 
 def _over_whole_groups(
@@ -238,16 +244,18 @@ def _place_cuts(keyed: DataFrame, group: Sequence[str]) -> tuple[DataFrame, int]
     The lists are fixed as a local table, so every pass and every retried task sees the same cuts.
     """
     spark = keyed.sparkSession
+    probe_rows, slice_probes = _probing(spark)
     lowest_draw = -(2**63)
-    probe = keyed.where(F.col("_draw") <= lowest_draw + (2**64 - 1) // _rows_per_probe(keyed))
+    spaced = F.filter("probed", lambda key, index: index % slice_probes == slice_probes - 1)
     cuts = (
-        probe.select(*group, "_key", "_draw")
+        keyed.where(F.col("_draw") <= lowest_draw + (2**64 - 1) // probe_rows)
+        .select(*group, "_key", "_draw")
         .orderBy("_draw")
-        .limit(MAX_CUTS)
+        .limit(MAX_CUTS * slice_probes)
         .groupBy(*group)
-        .agg(F.sort_array(F.collect_set("_key")).alias("_cuts"), F.count("*").alias("probes"))
-        .where(F.col("probes") >= MIN_PROBES_TO_CUT)
-        .drop("probes")
+        .agg(F.sort_array(F.collect_list("_key")).alias("probed"))
+        .where(F.size("probed") >= MIN_SLICES * slice_probes)
+        .select(*group, spaced.alias("_cuts"))
     )
     fixed = cuts.toArrow()
     most_cuts = pc.max(pc.list_value_length(fixed["_cuts"])).as_py() or 0

@@ -73,9 +73,9 @@ def append_past_watermark(load: Load, changes: DataFrame) -> DataFrame:
 def append_new_orders(load: Load, changes: DataFrame) -> DataFrame:
     """Append the changes past the watermark whose order is new to bronze; return them as stored."""
     earlier = _loaded_earlier(load)
-    ids = changes.select("order_id").distinct()
+    stored_ids, batch_ids = (rows.select("order_id").distinct() for rows in (earlier, changes))
     # The semi-join lets a small batch be broadcast, so that bronze isn't shuffled.
-    loaded = lookup(earlier, ids, "order_id", "left_semi").groupBy("order_id").agg(F.lit(True).alias("is_loaded"))
+    loaded = stored_ids.join(batch_ids, "order_id", "left_semi").withColumn("is_loaded", F.lit(True))
     judged = (
         lookup(changes, loaded, "order_id", "left")
         .withColumn("is_past", _is_past(_watermark(earlier)))

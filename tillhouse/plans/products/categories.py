@@ -85,7 +85,9 @@ def daily_product_lists(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = lookup(shop.raw("raw_order_items"), shop.orders(filled("order_date")), "order_id")
     # Names are made distinct across all tasks first, so a list is never longer than the text it becomes.
     sold = (
-        lookup(lines, names.where(F.col("name") != ""), "product_id")
+        lines.select("order_date", "product_id")
+        .distinct()
+        .join(names.where(F.col("name") != ""), "product_id")
         .select(F.col("order_date").alias("order_day"), "category", "name")
         .distinct()
     )

@@ -8,7 +8,7 @@ from tillhouse.functions.numbers import or_zero, precise_mean
 from tillhouse.load import Load
 from tillhouse.operators.checks import HasParent, NotNegative, NotNull, Positive, Table, Unique, run_checks, verdict
 from tillhouse.operators.dedup import drop_copies
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import orphans
 from tillhouse.operators.profile import partition_loads, profile_columns
 from tillhouse.plans.shop import Shop, filled, uncancelled
 from tillhouse.plans.silver.conform import full_name, line_total
@@ -108,8 +108,8 @@ def customer_order_mismatches(
     orders = shop.order_rows().select("customer_id", "order_id", "total_amount")
     # Two anti-joins rather than one full join, which Spark can neither broadcast nor split at a hot key.
     idle = customers.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
-    orphans = drop_copies(lookup(orders, customers, "customer_id", "left_anti"), "order_id")
-    mismatches = orphans.withColumn("reason", F.lit("Orphan order")).unionByName(
+    unclaimed = drop_copies(orphans(orders, customers, "customer_id"), "order_id")
+    mismatches = unclaimed.withColumn("reason", F.lit("Orphan order")).unionByName(
         idle.withColumn("reason", F.lit("No orders")), allowMissingColumns=True
     )
 
