@@ -87,6 +87,12 @@ def test_silver_rebuilt_from_bronze_equals_the_upserted_one(spark, shop_dir, war
     assert rows(warehouse.read(order_table.TABLE).drop("_silver_loaded_at")) == upserted
 
 
+def test_a_lost_silver_table_gets_the_earlier_batches_back(spark, sources, shop_dir, warehouse):
+    orders.incremental_order_upsert(spark, shop_dir, warehouse)
+    warehouse.drop_layer("silver")
+    assert rows(orders.incremental_order_upsert(spark, sources(raw_orders=HISTORY), warehouse)) == FINAL_ORDERS
+
+
 def test_new_orders_are_appended_once(spark, shop_dir, warehouse):
     assert rows(orders.incremental_new_order_append(spark, shop_dir, warehouse), "change_id") == [(1,), (5,)]
     assert rows(warehouse.read("audit.new_order_append"), "batch_rows", "past_watermark", "to_append") == [(5, 4, 2)]

@@ -33,14 +33,11 @@ def as_history(orders: DataFrame) -> DataFrame:
     return orders.withColumn("change_id", F.lit(None).cast("bigint"))
 
 
-def _seed_bronze(load: Load, source_dir: str) -> None:
-    if not load.warehouse.exists(BRONZE_TABLE):
-        load.bronze("orders", as_history(read_source(load.spark, source_dir, "raw_orders")), "raw_orders")
-
-
-def _seed_silver(load: Load, source_dir: str) -> None:
-    if not load.warehouse.exists(order_table.TABLE):
-        order_table.store_orders(load, Shop(load.spark, source_dir).orders())
+def _seed_bronze(warehouse: Warehouse, source_dir: str) -> None:
+    """Start a missing bronze table from the order history, under a batch id of its own."""
+    if not warehouse.exists(BRONZE_TABLE):
+        history = as_history(read_source(warehouse.spark, source_dir, "raw_orders"))
+        Load(warehouse.spark, warehouse).bronze("orders", history, "raw_orders")
 
 
 def _is_past(watermark: Column) -> Column:
@@ -152,16 +149,21 @@ def incremental_order_upsert(
     """Append the changes past the watermark to bronze, upsert them into silver, and return silver.
 
     Silver is fed from what bronze holds of the batch, so a stop between the two steps loses nothing.
-    Tables that don't exist yet start from the order history.
+    A missing table starts from the order history, and silver then takes all changes that bronze holds.
     """
-    load = Load(spark, warehouse, batch_id)
+    shop, load = Shop(spark, source_dir), Load(spark, warehouse, batch_id)
 
     def land() -> DataFrame:
-        _seed_bronze(Load(spark, load.warehouse), source_dir)
-        return append_past_watermark(load, Shop(spark, source_dir).order_changes())
-
-    accepted, _ = concurrently(spark, land, lambda: _seed_silver(Load(spark, load.warehouse), source_dir))
-    order_table.upsert_orders(Load(spark, load.warehouse, load.batch_id), accepted)
+        _seed_bronze(load.warehouse, source_dir)
+        return append_past_watermark(load, shop.order_changes())
+
+    if load.warehouse.exists(order_table.TABLE):
+        changes = land()
+    else:
+        concurrently(spark, land, lambda: order_table.store_orders(load, shop.orders()))
+        changes = load.warehouse.read(BRONZE_TABLE).where(F.isnotnull("change_id"))
+    # A load of its own gives the touched rows a later load time than a history stored just now.
+    order_table.upsert_orders(Load(spark, load.warehouse, load.batch_id), changes)
     action = F.when(F.isnotnull("first_change_id"), "inserted").when(F.isnotnull("last_change_id"), "updated")
     silver = load.warehouse.read(order_table.TABLE).withColumn("load_action", action.otherwise("kept"))
     return present(silver, *ORDER_COLUMNS, "is_cancelled", "order_value_tier", "load_action")
@@ -172,7 +174,7 @@ def incremental_new_order_append(
 ) -> DataFrame:
     """Append to bronze the changes past the watermark whose order isn't loaded yet, and return them."""
     load = Load(spark, warehouse, batch_id)
-    _seed_bronze(Load(spark, load.warehouse), source_dir)
+    _seed_bronze(load.warehouse, source_dir)
     appended = append_new_orders(load, Shop(spark, source_dir).order_changes())
     return present(appended, "change_id", *ORDER_COLUMNS, "_source_file")
 
@@ -182,5 +184,5 @@ def watermark_batch_replay(
 ) -> DataFrame:
     """Catch up on a backlog of daily batches under a moving watermark, and show what each one loses."""
     load = Load(spark, warehouse)
-    _seed_bronze(Load(spark, load.warehouse), source_dir)
+    _seed_bronze(load.warehouse, source_dir)
     return present(replay_batches(load, Shop(spark, source_dir).order_changes()))

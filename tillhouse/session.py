@@ -22,13 +22,18 @@ REQUIRED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
-# Further settings for the sessions that this library starts itself.
-DEFAULT_SETTINGS = {
+# Settings that only the start of a session can choose.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Further defaults for the sessions that this library starts itself.
+PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep all cores busy on inputs of a few megabytes; larger ones are split by the usual limits.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -38,16 +43,18 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the cluster's own configuration decides."""
+    """Start or reuse a session. The cluster's configuration wins over the defaults, and ``settings`` over both."""
     builder = SparkSession.builder.appName("tillhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**REQUIRED_SETTINGS, **DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    prepare(spark, REQUIRED_SETTINGS | PREFERRED_SETTINGS)
+    return spark
 
 
-def prepare(spark: SparkSession) -> None:
-    """Give a session started elsewhere the required settings, except those that its owner has set."""
-    for key, value in REQUIRED_SETTINGS.items():
+def prepare(spark: SparkSession, defaults: Mapping[str, str] = REQUIRED_SETTINGS) -> None:
+    """Give a session the required settings, or other ``defaults``, except those that its owner has set."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
