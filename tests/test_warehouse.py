@@ -2,6 +2,7 @@
 
 import uuid
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -83,6 +84,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert rows(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_scratch_block_removes_its_own_folder_and_no_other(spark):
     kept = storage.materialize(spark.range(1))
     with storage.Scratch(spark) as scratch:

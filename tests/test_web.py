@@ -11,9 +11,9 @@ import pytest
 from tests.support import rows
 from tillhouse import Load
 from tillhouse.frames import small_table
-from tillhouse.plans.ingest.api import ingest_from_service
+from tillhouse.plans.ingest.live import ingest_numbered_feeds, ingest_requests
 from tillhouse.sources import web
-from tillhouse.sources.web import Connection, FetchPolicy, HttpGet, Reply
+from tillhouse.sources.web import Connection, FetchPolicy, HttpGet, Reply, Service
 
 URL = "https://api.invalid/feed"
 AT_ONCE = FetchPolicy(connections=2, requests_per_second=math.inf, backoff_seconds=0)
@@ -116,10 +116,25 @@ def test_every_page_is_fetched_once_and_lands_in_one_table(spark, warehouse):
 
     requests = small_table(spark, [("up", f"{URL}/up"), ("down", f"{URL}/down")], "feed string, url string")
     load = Load(spark, warehouse)
-    outcomes = ingest_from_service(
-        load, "feeds", requests, ["feed"], transport=answer, policy=AT_ONCE, paging=web.numbered_pages()
-    )
+    outcomes = ingest_requests(load, "feeds", Service(answer, AT_ONCE), requests, ["feed"], web.numbered_pages())
     assert rows(outcomes, "feed", "page_no", "outcome") == [("down", 1, "exhausted"), ("up", 1, "ok"), ("up", 2, "ok")]
     assert rows(warehouse.read("bronze.feeds"), "page_no", "body") == [(1, "[1]"), (2, "[]")]
     assert rows(warehouse.read("audit.dead_feeds"), "feed", "status_code", "attempts") == [("down", 503, 4)]
     assert sent.value == 6
+
+
+@pytest.mark.parametrize("lanes", [1, 3])
+def test_a_numbered_feed_ends_at_the_same_page_in_any_number_of_lanes(spark, warehouse, lanes):
+    feeds = {"long": ["[1]"] * 7, "stale after its end": ["[1]", "[]", "[1]"], None: ["[1]"] * 3 + ["cut", "[1]"]}
+
+    def answer(request, attempt):
+        pages, number = feeds[request["feed"]], int(request["url"].removeprefix(f"{URL}?size=1&page="))
+        return Reply(200, pages[number - 1] if number <= len(pages) else "[]")
+
+    requests = small_table(spark, [(feed, f"{URL}?size=1") for feed in feeds], "feed string, url string")
+    service = Service(answer, AT_ONCE)
+    outcomes = ingest_numbered_feeds(Load(spark, warehouse), "feeds", service, requests, ["feed"], lanes)
+    last_pages = {None: 4, "long": 8, "stale after its end": 2}
+    expected = [(feed, number) for feed, last in last_pages.items() for number in range(1, last + 1)]
+    assert rows(outcomes, "feed", "page_no") == expected
+    assert rows(warehouse.read("audit.dead_feeds"), "feed", "page_no", "outcome") == [(None, 4, "bad_body")]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import Job, find_jobs, summary
 from tillhouse.load import Load
-from tillhouse.plans.ingest.api import ingest_from_service
+from tillhouse.plans.ingest.live import ingest_numbered_feeds, ingest_requests
 from tillhouse.plans.layers.catalog import open_catalog
 from tillhouse.plans.layers.gold import build_gold
 from tillhouse.plans.layers.silver import build_silver
@@ -31,7 +31,7 @@ STREAMS = {
     "hourly_traffic": follow_hourly_traffic,
     "daily_active_users": follow_daily_active_users,
 }
-PAGINGS = {"numbered": web.numbered_pages(), "cursor": web.cursor_pages(), "linked": web.linked_pages()}
+PAGINGS = {"cursor": web.cursor_pages(), "linked": web.linked_pages()}
 
 # The types of job parameters that become options, and how each is read from text.
 _OPTION_TYPES: dict[type, Callable[[str], object]] = {int: int, float: float, str: str, date: date.fromisoformat}
@@ -53,10 +53,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     requests = spark.read.text(args.urls).selectExpr("trim(value) AS url", "url AS first_url").where("url != ''")
-    policy = web.FetchPolicy(args.connections, args.requests_per_second)
-    pages = ingest_from_service(
-        Load(spark), args.table, requests, ["first_url"], policy=policy, paging=PAGINGS.get(args.paging)
-    )
+    service = web.Service(policy=web.FetchPolicy(args.connections, args.requests_per_second))
+    if args.paging == "numbered":
+        pages = ingest_numbered_feeds(Load(spark), args.table, service, requests, ["first_url"], args.lanes)
+    else:
+        pages = ingest_requests(Load(spark), args.table, service, requests, ["first_url"], PAGINGS.get(args.paging))
     return pages.groupBy("outcome").count()
 
 
@@ -69,7 +70,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _count_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse.of(spark)
-    tables = [name for name, kind in warehouse.contents(args.layer).items() if kind == "TABLE"]
+    layers = [args.layer] if args.layer else LAYERS
+    tables = [name for layer in layers for name, kind in warehouse.contents(layer).items() if kind == "TABLE"]
     return warehouse.row_counts(tables).orderBy("table_name")
 
 
@@ -128,7 +130,8 @@ def build_parser() -> argparse.ArgumentParser:
     fetch = commands.add_parser("fetch", help="fetch JSON into a bronze table and its dead-letter table")
     fetch.add_argument("table")
     fetch.add_argument("urls", help="text files with one URL per line")
-    fetch.add_argument("--paging", choices=PAGINGS)
+    fetch.add_argument("--paging", choices=["numbered", *PAGINGS])
+    fetch.add_argument("--lanes", type=int, default=1, help="how many tasks share the pages of one numbered feed")
     fetch.add_argument("--connections", type=int, default=web.FetchPolicy.connections)
     fetch.add_argument("--requests-per-second", type=float, default=web.FetchPolicy.requests_per_second)
     _set_command(fetch, _fetch)
@@ -138,8 +141,8 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("--source-dir", help="a folder of source tables to query as well, under their names")
     _set_command(query, _query)
 
-    tables = commands.add_parser("tables", help="count the rows of every table in a layer")
-    tables.add_argument("layer", choices=LAYERS)
+    tables = commands.add_parser("tables", help="count the rows of every table, or of those in one layer")
+    tables.add_argument("layer", nargs="?", choices=LAYERS)
     _set_command(tables, _count_tables)
 
     publish = commands.add_parser("publish", help="copy a table to the database that the session's settings name")

@@ -1,18 +1,16 @@
-"""Jobs on HTTP services: fetching from them, and reading the record of earlier calls."""
-
-from collections.abc import Sequence
+"""Jobs on the record of earlier calls to HTTP services."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.frames import evaluate_once, present
+from tillhouse.frames import evaluate_once
 from tillhouse.functions import ColumnOrName
 from tillhouse.functions.numbers import or_zero
 from tillhouse.load import Load
 from tillhouse.operators.dedup import first_row, first_rows, latest_row
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.links import walk_lists
-from tillhouse.session import concurrently
+from tillhouse.plans.ingest.live import land_outcomes
 from tillhouse.sources import web
 from tillhouse.sources.json_text import elements, is_json
 from tillhouse.sources.responses import good_responses, live_weather_readings
@@ -37,37 +35,6 @@ def land_live_weather(load: Load, calls: DataFrame) -> DataFrame:
     return load.bronze("weather_live", live_weather_readings(calls), "api:weather")
 
 
-def _land_outcomes(load: Load, name: str, outcomes: DataFrame, source: Column) -> DataFrame:
-    """Store good bodies in ``bronze.<name>`` and all else in its dead-letter table; return both, bodiless."""
-    is_ok = F.col("outcome") == "ok"
-    with Scratch(load.spark) as scratch:
-        outcomes = scratch.store(outcomes)
-        landed, dead = concurrently(
-            load.spark,
-            lambda: load.bronze(name, outcomes.where(is_ok), source),
-            lambda: load.set_aside(f"dead_{name}", outcomes.where(~is_ok)),
-        )
-    return present(landed).unionByName(present(dead)).drop("body")
-
-
-def ingest_from_service(
-    load: Load,
-    name: str,
-    requests: DataFrame,
-    key: Sequence[str],
-    *,
-    transport: web.Transport = web.HttpGet(),
-    policy: web.FetchPolicy = web.FetchPolicy(),
-    paging: web.Paging | None = None,
-) -> DataFrame:
-    """Fetch each request's ``url`` into ``bronze.<name>``, with failures in ``audit.dead_<name>``.
-
-    Returns the outcome of every page, as stored.
-    """
-    pages = web.fetch(requests, key, transport=transport, policy=policy, paging=paging)
-    return _land_outcomes(load, name, pages, F.col("url"))
-
-
 def api_fetch_outcomes(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Judge every recorded request by the retry rule; good bodies go to bronze, the rest to dead letters.
 
@@ -98,7 +65,9 @@ def api_fetch_outcomes(spark: SparkSession, source_dir: str, warehouse: Warehous
         "error_type",
         "body",
     )
-    return _land_outcomes(Load(spark, warehouse), "api_requests", outcomes, F.concat(F.lit("api:"), "endpoint"))
+    source = F.concat(F.lit("api:"), "endpoint")
+    with Scratch(spark) as scratch:
+        return land_outcomes(Load(spark, warehouse), "api_requests", scratch.store(outcomes), source)
 
 
 def _latest_pages(calls: DataFrame, endpoint: str) -> DataFrame:

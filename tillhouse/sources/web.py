@@ -10,7 +10,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from http.client import HTTPException
 from itertools import islice
 from typing import Any
@@ -77,7 +77,7 @@ Paging = Callable[[str, Any], str | None]
 class HttpGet:
     """The transport for real services. ``headers`` are never passed on to the target of a redirect."""
 
-    headers: Sequence[tuple[str, str]] = ()
+    headers: Sequence[tuple[str, str]] = field(default=(), repr=False)
     timeout_seconds: float = 10.0
 
     def __call__(self, request: Mapping[str, Any], attempt: int) -> Reply:
@@ -109,31 +109,31 @@ def _field(page: Any, name: str) -> Any:
     return page.get(name) if isinstance(page, dict) else None
 
 
-def numbered_pages(parameter: str = "page") -> Paging:
-    """Count the query ``parameter`` up until a page is an empty array."""
+def numbered_pages(parameter: str = "page", step: int = 1) -> Paging:
+    """Count the query ``parameter`` up by ``step`` until a page is an empty array."""
 
     def following(url: str, page: Any) -> str | None:
         number = int(dict(parse_qsl(urlsplit(url).query)).get(parameter, 1))
-        return _with_parameter(url, parameter, number + 1) if isinstance(page, list) and page else None
+        return _with_parameter(url, parameter, number + step) if isinstance(page, list) and page else None
 
     return following
 
 
-def cursor_pages(parameter: str = "cursor", field: str = "next") -> Paging:
-    """Send each page's token in ``field`` back as the query ``parameter``."""
+def cursor_pages(parameter: str = "cursor", next_field: str = "next") -> Paging:
+    """Send each page's token in ``next_field`` back as the query ``parameter``."""
 
     def following(url: str, page: Any) -> str | None:
-        token = _field(page, field)
+        token = _field(page, next_field)
         return None if token is None else _with_parameter(url, parameter, token)
 
     return following
 
 
-def linked_pages(field: str = "next") -> Paging:
-    """Follow the link in each page's ``field``, as long as it stays on the same service."""
+def linked_pages(next_field: str = "next") -> Paging:
+    """Follow the link in each page's ``next_field``, as long as it stays on the same service."""
 
     def following(url: str, page: Any) -> str | None:
-        link = _field(page, field)
+        link = _field(page, next_field)
         target = urljoin(url, link) if isinstance(link, str) else None
         return target if target and urlsplit(target)[:2] == urlsplit(url)[:2] else None
 
@@ -196,27 +196,27 @@ class Connection:
                 return
 
 
-def fetch(
-    requests: DataFrame,
-    key: Sequence[str],
-    *,
-    transport: Transport = HttpGet(),
-    policy: FetchPolicy = FetchPolicy(),
-    paging: Paging | None = None,
-) -> DataFrame:
-    """Fetch each row's ``url`` and, with ``paging``, the pages after it.
-
-    Returns one row per page with the request's ``key`` columns and an ``outcome``: ok, client_error,
-    bad_body or exhausted. A failure is a row like any other. Every action on the result sends the
-    requests again, so store it before using it twice.
-    """
-    schema = StructType([*requests.select(*key).schema, *StructType.fromDDL(_RESULT)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def fetch_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        connection = Connection(transport, policy)
-        pages = (page for batch in batches for row in batch.to_pylist() for page in connection.pages(row, paging))
-        while fetched := list(islice(pages, _PAGES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(fetched, arrow_schema)
-
-    return requests.repartition(policy.connections).mapInArrow(fetch_share, schema)
+@dataclass(frozen=True)
+class Service:
+    """An HTTP service: how it is reached, and how hard it may be pressed."""
+
+    transport: Transport = HttpGet()
+    policy: FetchPolicy = FetchPolicy()
+
+    def fetch(self, requests: DataFrame, key: Sequence[str], paging: Paging | None = None) -> DataFrame:
+        """Fetch each row's ``url`` and, with ``paging``, the pages after it.
+
+        Returns one row per page with the request's ``key`` columns and an ``outcome``: ok, client_error,
+        bad_body or exhausted. A failure is a row like any other. Every action on the result sends the
+        requests again, so store it before using it twice.
+        """
+        schema = StructType([*requests.select(*key).schema, *StructType.fromDDL(_RESULT)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def fetch_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            connection = Connection(self.transport, self.policy)
+            pages = (page for batch in batches for row in batch.to_pylist() for page in connection.pages(row, paging))
+            while fetched := list(islice(pages, _PAGES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(fetched, arrow_schema)
+
+        return requests.repartition(self.policy.connections).mapInArrow(fetch_share, schema)
