@@ -19,8 +19,9 @@ def root(tmp_path_factory):
 
 
 @pytest.fixture
-def main(spark, root):
-    with overridden(spark, {ROOT_SETTING: ""}):
+def main(spark, root, caplog):
+    """Runs a command; the warehouse and the log level that it sets are put back afterwards."""
+    with overridden(spark, {ROOT_SETTING: ""}), caplog.at_level("INFO", "tillhouse"):
         yield lambda *arguments: cli.main([*map(str, arguments), "--warehouse", root])
 
 

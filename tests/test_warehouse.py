@@ -37,6 +37,7 @@ def test_a_namespace_belongs_to_one_root(spark, warehouse, tmp_path):
 
 def test_a_new_session_finds_stored_tables_and_appends_to_them(spark, warehouse):
     warehouse.replace("gold.split", parts(spark, (1, "a"), (2, "b")), ["part"])
+    warehouse.replace("gold.split_but_empty", parts(spark), ["part"])
     warehouse.append("gold.plain", parts(spark, (1, "a")))
     later = reopened(warehouse)
     assert rows(later.append("gold.plain", parts(spark, (2, "b")).select("part", "id"))) == [(1, "a"), (2, "b")]
@@ -67,6 +68,18 @@ def test_a_swap_of_partitions_is_finished_after_a_crash(spark, warehouse):
     assert rows(later.read("silver.t")) == [(1, "a"), (3, "b"), (4, "c")]
 
 
+def test_half_removed_staging_files_are_never_swapped_in(spark, warehouse):
+    warehouse.replace("silver.t", parts(spark, (1, "a")), ["part"])
+    warehouse.replace_partitions("silver.t", parts(spark, (2, "a"), (3, "a")).repartitionByRange(2, "id"), ["part"])
+    # What is left if the next replacement crashes while it clears the staging folder.
+    staging = Path(warehouse.folder("silver", "t").removeprefix("file:"), "_staging/rows")
+    left = {staging / "_SUCCESS", max(staging.glob("part-*"))}
+    for file in set(staging.iterdir()) - left:
+        file.unlink()
+    warehouse.finish_replacement("silver.t", ["part"])
+    assert rows(warehouse.read("silver.t")) == [(2, "a"), (3, "a")]
+
+
 def test_each_layer_has_its_own_lineage(spark, warehouse):
     load = Load(spark, warehouse, "batch-1")
     bronze = load.bronze("t", spark.range(1), "a.csv")

@@ -4,6 +4,7 @@ import io
 import json
 import math
 import urllib.error
+import urllib.response
 from types import SimpleNamespace
 
 import pytest
@@ -96,6 +97,18 @@ def test_http_failures_become_replies(monkeypatch, failure, expected):
     assert HttpGet()({"url": URL}, 1) == expected
 
 
+def test_an_answer_is_decoded_and_headers_stay_with_the_first_host(monkeypatch):
+    def answer(message, timeout):
+        assert (message.full_url, message.headers, timeout) == (URL, {}, 3)
+        assert message.unredirected_hdrs == {"Authorization": "made-up"}
+        return urllib.response.addinfourl(io.BytesIO('"é"'.encode()), {}, URL, 200)
+
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    transport = HttpGet([("Authorization", "made-up")], timeout_seconds=3)
+    assert transport({"url": URL}, 1) == Reply(200, '"é"')
+    assert "made-up" not in repr(transport)
+
+
 @pytest.mark.parametrize("url", [None, "feed", "file:///etc/hostname"])
 def test_only_web_addresses_are_opened(url):
     assert HttpGet()({"url": url}, 1) == Reply(error_type="InvalidUrl")

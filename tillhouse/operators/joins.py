@@ -50,6 +50,7 @@ def fill_grid(
     """
     (entity,), (label,) = entities.columns, labels.columns
     (count,) = set(counts.columns) - {entity, label}
+    labels = materialize(labels)
     blocks = max(1, math.ceil(labels.count() / block_labels))
     block = F.pmod(F.hash(label), F.lit(blocks)).alias("_block")
 

@@ -164,7 +164,8 @@ def by_group_size(rows: DataFrame, by: Sequence[str], compute: Callable[[DataFra
 
     The small groups are shuffled once, which serves every window and deduplication within them. A
     group is large if it would more than fill a shuffle partition, so the broadcast list of large
-    groups is never longer than the number of partitions.
+    groups is never longer than the number of partitions. A thin sample finds them; it only decides
+    which way a group's rows go, and no row is left out.
     """
     spark = rows.sparkSession
     probe_rows, slice_probes = _probing(spark)

@@ -15,7 +15,7 @@ from tillhouse.plans.products.revenue import summarise_product_months, summarise
 from tillhouse.plans.sales.periods import MONTHLY_GROWTH, summarise_days, summarise_months_by_state
 from tillhouse.plans.shop import AS_OF, Shop, uncancelled
 from tillhouse.plans.silver.conform import placed_order_items
-from tillhouse.plans.silver.order_table import store_orders
+from tillhouse.plans.silver.order_table import read_orders, store_orders
 from tillhouse.session import concurrently
 from tillhouse.warehouse import Warehouse
 
@@ -29,7 +29,7 @@ def build_gold(load: Load, as_of: date = AS_OF) -> DataFrame:
     """Rebuild the layer from the stored silver tables, and return each object's rows and revenue."""
     warehouse = load.warehouse
     customers, products = warehouse.read("silver.customers"), warehouse.read("silver.products")
-    orders, items = warehouse.read("silver.orders").where(uncancelled()), warehouse.read("silver.order_items")
+    orders, items = read_orders(warehouse).where(uncancelled()), warehouse.read("silver.order_items")
     sold_lines = items.join(orders.select("order_id", "order_date"), "order_id")
     tables = {
         "daily_sales": lambda: summarise_days(orders),

@@ -11,6 +11,7 @@ from tillhouse.functions.dates import year_month
 from tillhouse.load import Load
 from tillhouse.plans.silver import conform
 from tillhouse.storage import Scratch
+from tillhouse.warehouse import Warehouse
 
 TABLE = "silver.orders"
 
@@ -38,6 +39,12 @@ def store_orders(load: Load, orders: DataFrame) -> DataFrame:
     return load.silver("orders", rows.hint("rebalance", PARTITION), [PARTITION])
 
 
+def read_orders(warehouse: Warehouse) -> DataFrame:
+    """The stored table, after completing an upsert that stopped while it was swapping months."""
+    warehouse.finish_replacement(TABLE, [PARTITION])
+    return warehouse.read(TABLE)
+
+
 def upsert_orders(load: Load, changes: DataFrame) -> None:
     """Apply order changes as if in ``change_id`` order, rewriting only the months that they touch.
 
@@ -45,8 +52,7 @@ def upsert_orders(load: Load, changes: DataFrame) -> None:
     same. A row that already reflects them is left alone, load time included.
     """
     warehouse = load.warehouse
-    warehouse.finish_replacement(TABLE, [PARTITION])
-    stored = warehouse.read(TABLE)
+    stored = read_orders(warehouse)
     with Scratch(load.spark) as scratch:
         pending = scratch.store(_pending_changes(stored, changes))
         # The calendar bounds this list.

@@ -80,8 +80,8 @@ def read_for_parsing(spark: SparkSession, source_dir: str, name: str) -> DataFra
     so its rows are dealt out first. A larger source has enough tasks as it is, and isn't shuffled.
     """
     rows, cores = read_source(spark, source_dir, name), spark.sparkContext.defaultParallelism
-    is_small = SharedPath(spark, source_path(source_dir, name)).is_file_under(ROW_GROUP_BYTES * cores)
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+    size = SharedPath(spark, source_path(source_dir, name)).file_size()
+    return rows.repartition(cores, rows.columns[0]) if size and size < ROW_GROUP_BYTES * cores else rows
 
 
 def register_sources(spark: SparkSession, source_dir: str) -> None:

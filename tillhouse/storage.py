@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +24,18 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def is_file_under(self, size: int) -> bool:
-        """Whether this is a single file of fewer than ``size`` bytes."""
-        return self._files.isFile(self._path) and self._files.getFileStatus(self._path).getLen() < size
+    def file_size(self) -> int | None:
+        """The file's bytes; None for a folder or a missing file."""
+        return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
 
-    def children(self) -> list[str]:
+    def children(self) -> Iterator[str]:
         """The names directly inside this folder."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        entries = self._files.listStatus(self._path)
+        return (entry.getPath().getName() for entry in entries)
 
-    def touch(self) -> None:
-        self._files.create(self._path).close()
+    def write_text(self, text: str) -> None:
+        with closing(self._files.create(self._path)) as file:
+            file.write(text.encode())
 
 
 class Scratch(SharedPath):

@@ -39,13 +39,15 @@ class Warehouse:
     A table has one writer at a time.
     """
 
+    # Jobs that run side by side each have their own instance, but share the catalog.
+    _opening = threading.Lock()
+
     def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
         prepare(spark)
         self.spark = spark
         self.root = SharedPath(spark, root).uri()
         self.prefix = prefix
         self._open_layers: set[str] = set()
-        self._opening = threading.Lock()
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Warehouse":
@@ -79,12 +81,17 @@ class Warehouse:
             return
         self.spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{folder}}", folder=folder)
         for name in SharedPath(self.spark, folder).children():
-            if SharedPath(self.spark, f"{folder}/{name}/_SUCCESS").exists():
+            if self._holds_table(f"{folder}/{name}"):
                 table = f"{namespace}.{name}"
                 catalog.createTable(table, path=f"{folder}/{name}", source="parquet")
                 if any(column.isPartition for column in catalog.listColumns(table)):
                     catalog.recoverPartitions(table)
 
+    def _holds_table(self, folder: str) -> bool:
+        """Whether a write was completed there and left a schema, which an empty partitioned table doesn't."""
+        is_complete = SharedPath(self.spark, f"{folder}/_SUCCESS").exists()
+        return is_complete and any(name[0] not in "_." for name in SharedPath(self.spark, folder).children())
+
     def sql_name(self, table: str) -> str:
         """The name under which SQL finds a table or view."""
         layer, _, name = table.partition(".")
@@ -132,26 +139,31 @@ class Warehouse:
         """Replace the partitions that ``rows`` has rows for; ``rows`` may be read from the table itself.
 
         Parquet can't swap several folders at once, so the rows are first staged whole. If the run
-        stops during the swap, ``finish_replacement`` completes it from the staged copy.
+        stops during the swap, ``finish_replacement`` must complete it before the table is used again.
         """
-        rows.write.mode("overwrite").parquet(self._staging(table))
+        staging, pending = self._staging(table)
+        rows.write.mode("overwrite").parquet(staging)
+        pending.write_text("The staged rows are complete and must be swapped in.")
         self.finish_replacement(table, partition_by)
 
     def finish_replacement(self, table: str, partition_by: Sequence[str]) -> None:
         """Swap in staged partitions, if there are any that are complete and not in the table yet."""
-        staging = self._staging(table)
-        applied = SharedPath(self.spark, f"{staging}/_APPLIED")
-        if applied.exists() or not SharedPath(self.spark, f"{staging}/_SUCCESS").exists():
+        staging, pending = self._staging(table)
+        if not pending.file_size():
             return
         staged = self.spark.read.schema(self.read(table).schema).parquet(staging)
         writer = staged.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._table_folder(table), mode="overwrite", partitionBy=list(partition_by))
         self.spark.catalog.recoverPartitions(self.sql_name(table))
-        applied.touch()
+        pending.write_text("")
 
-    def _staging(self, table: str) -> str:
-        # Inside the table's folder, hidden from readers: replacing the table also discards what was staged.
-        return f"{self._table_folder(table)}/_staging/rows"
+    def _staging(self, table: str) -> tuple[str, SharedPath]:
+        """The folder of the staged rows, and a note beside it that is empty unless a swap is pending.
+
+        Both lie hidden inside the table's folder, so replacing the table also discards what was staged.
+        """
+        folder = f"{self._table_folder(table)}/_staging"
+        return f"{folder}/rows", SharedPath(self.spark, f"{folder}/pending")
 
     def define_view(self, view: str, query: str) -> DataFrame:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
