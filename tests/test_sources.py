@@ -110,6 +110,7 @@ def test_types_are_inferred_from_all_lines(spark, sources):
 
 def test_json_must_be_well_formed_to_its_end(spark):
     sound = ["{}", " [1, 2] ", "null", '"x"', '{"a": 1, "a": 2}']
+    # These texts are corrupted on purpose.
     broken = [None, "", "{} {}", "{},", "1, 2", "1], [2", "1, 0]", "{'a': 1}", "[1,]", "NaN", "<html>", '{"a": 01}']
     texts = small_table(spark, [(text,) for text in sound + broken], "text string")
     verdicts = dict(rows(texts.select("text", is_json("text"))))
@@ -148,6 +149,7 @@ def test_log_files_keep_their_line_numbers_when_split(spark, tmp_path):
 
 
 def test_jobs_read_raw_folders(spark, tmp_path):
+    # These log lines and this store are made up for the test.
     raw = {
         "service_log/app.log.1": "2024-12-01 ERROR disk full\n2024-12-01 INFO up\n",
         "service_log/txn.log": "2024-12-01 ERROR other log\n",

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 from tests.support import crash_in, in_order, read_records, rows
 from tillhouse import Load, Warehouse
 from tillhouse.frames import present
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.layers.bronze import land_export_table
+from tillhouse.plans.layers.silver import rebuild_orders
 from tillhouse.plans.silver import order_table
 from tillhouse.sources.tables import read_source
 from tillhouse.streaming.counters import follow_daily_active_users, follow_hourly_traffic, hourly_traffic
@@ -58,7 +59,9 @@ def test_daily_active_users(odd_dir, warehouse, tmp_path):
 
 
 def test_order_changes(spark, odd_dir, warehouse, tmp_path):
-    order_table.store_orders(Load(spark, warehouse), Shop(spark, odd_dir).orders())
+    load = Load(spark, warehouse)
+    land_export_table(load, "orders", f"{odd_dir}/raw_orders.parquet")
+    rebuild_orders(load)
     changes = f"{odd_dir}/order_batches.parquet"
     follow_with_a_crash(follow_order_changes, warehouse, changes, tmp_path, "replace_partitions")
 
@@ -74,4 +77,7 @@ def test_order_changes(spark, odd_dir, warehouse, tmp_path):
 
     kept = ("order_id", *order_table.SET_ONCE)
     expected = in_order((*[order[name] for name in kept], *cleaned(order)) for order in orders.values())
-    assert rows(warehouse.read(order_table.TABLE), *kept, *order_table.CHANGING, "last_change_id") == expected
+    columns = (*kept, *order_table.CHANGING, "last_change_id")
+    assert rows(warehouse.read(order_table.TABLE), *columns) == expected
+    rebuild_orders(load)
+    assert rows(warehouse.read(order_table.TABLE), *columns) == expected

@@ -53,7 +53,7 @@ def _loaded_earlier(load: Load) -> DataFrame:
     return load.warehouse.read(BRONZE_TABLE).where(F.col("_batch_id") != load.batch_id)
 
 
-def _append_missing(load: Load, changes: DataFrame) -> DataFrame:
+def append_missing(load: Load, changes: DataFrame) -> DataFrame:
     """Append those of the changes that bronze doesn't hold yet, and return bronze."""
     log.info("Appending to %s under the batch id %s", BRONZE_TABLE, load.batch_id)
     bronze = load.warehouse.read(BRONZE_TABLE)
@@ -64,7 +64,7 @@ def _append_missing(load: Load, changes: DataFrame) -> DataFrame:
 def append_past_watermark(load: Load, changes: DataFrame) -> DataFrame:
     """Append the changes that name an order and are past the watermark; return those now in bronze."""
     is_accepted = F.col("order_id").isNotNull() & _is_past(_watermark(_loaded_earlier(load)))
-    return _append_missing(load, changes.where(is_accepted)).join(changes, "change_id", "left_semi")
+    return append_missing(load, changes.where(is_accepted)).join(changes, "change_id", "left_semi")
 
 
 def append_new_orders(load: Load, changes: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def append_new_orders(load: Load, changes: DataFrame) -> DataFrame:
         )
         bronze, _ = concurrently(
             load.spark,
-            lambda: _append_missing(load, judged.where("is_new")),
+            lambda: append_missing(load, judged.where("is_new")),
             lambda: load.report("new_order_append", funnel),
         )
     return bronze.where((F.col("_batch_id") == load.batch_id) & F.isnotnull("change_id"))
@@ -106,7 +106,7 @@ def replay_batches(load: Load, changes: DataFrame) -> DataFrame:
     with Scratch(load.spark) as scratch:
         plan = scratch.store(_plan_batches(bronze.where(F.isnull("change_id")).unionByName(finished), changes))
         accepted = changes.join(plan.select("batch_no", "watermark"), "batch_no")
-        _append_missing(load, accepted.where(_is_past(F.col("watermark"))))
+        append_missing(load, accepted.where(_is_past(F.col("watermark"))))
         # As one file, the log rows appear all at once or not at all.
         return warehouse.append(BATCH_LOG, plan.withColumn("_batch_id", F.lit(load.batch_id)).coalesce(1))
 
