@@ -21,12 +21,12 @@ def completed_orders_export(
 ) -> DataFrame:
     """Export the marketplace's completed orders as JSON Lines, and return what was written."""
     load = Load(spark, warehouse)
-    files = marketplace_files(read_for_parsing(spark, source_dir, "landing_files"))
-    completed = files.select(F.inline("doc")).where(F.col("status") == "completed")
+    files = read_for_parsing(spark, source_dir, "landing_files")
+    completed = marketplace_files(files).select(F.inline("doc")).where(F.col("status") == "completed")
     written, _ = concurrently(
         spark,
         lambda: write_json_lines(completed, load.warehouse.folder("exports", "completed_orders"), "overwrite"),
-        lambda: load.report("rejected_marketplace_files", unparsed_files(files)),
+        lambda: load.report("rejected_marketplace_files", unparsed_files(files, "order_json")),
     )
     load.report("completed_orders_export", written.agg(F.count("*").alias("written")))
     return written

@@ -13,7 +13,7 @@ from tillhouse.operators import ordered
 from tillhouse.session import concurrently
 from tillhouse.sources import logs
 from tillhouse.sources.files import write_json_lines
-from tillhouse.sources.json_text import with_document
+from tillhouse.sources.json_text import unreadable, with_document
 from tillhouse.sources.tables import read_source
 from tillhouse.warehouse import Warehouse
 
@@ -116,9 +116,10 @@ def json_event_fields(spark: SparkSession, source_dir: str, warehouse: Warehouse
     Lines that aren't JSON objects go to ``audit.rejected_shop_events``.
     """
     load = Load(spark, warehouse)
-    lines = with_document(logs.read_service_log(spark, source_dir, "event"), "log_line", SHOP_EVENT)
+    lines = logs.read_service_log(spark, source_dir, "event")
+    events = with_document(lines, "log_line", SHOP_EVENT).where(F.isnotnull("doc"))
     tags = F.col("doc.tags")
-    flat = lines.where(F.col("doc").isNotNull()).select(
+    flat = events.select(
         "line_id",
         "doc.event",
         "doc.amount",
@@ -131,6 +132,6 @@ def json_event_fields(spark: SparkSession, source_dir: str, warehouse: Warehouse
     written, _ = concurrently(
         spark,
         lambda: write_json_lines(flat, load.warehouse.folder("exports", "shop_events"), "overwrite"),
-        lambda: load.set_aside("rejected_shop_events", lines.where(F.col("doc").isNull()).drop("doc")),
+        lambda: load.set_aside("rejected_shop_events", unreadable(lines, "log_line", SHOP_EVENT)),
     )
     return written

@@ -55,6 +55,12 @@ def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
     return evaluate_once(rows, "doc", document).drop("_parsed")
 
 
+def unreadable(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """The rows to which ``with_document`` gives no ``doc``, found without reading any of their fields."""
+    outline = "array<struct<>>" if isinstance(DataType.fromDDL(schema), ArrayType) else "struct<>"
+    return with_document(rows, text, outline).where(F.isnull("doc")).drop("doc")
+
+
 def elements(rows: DataFrame, array: ColumnOrName, position: str, *kept: ColumnOrName) -> DataFrame:
     """One row per ``element`` of an array, with its ``position`` from 1 and the ``kept`` columns."""
     exploded = rows.select(*kept, F.posexplode(array).alias(position, "element"))

@@ -11,7 +11,7 @@ from tillhouse.frames import evaluate_once
 from tillhouse.functions.dates import access_log_time, utc_hour_start
 from tillhouse.functions.numbers import or_zero
 from tillhouse.load import Load
-from tillhouse.session import overridden
+from tillhouse.session import overridden, shuffle_partitions
 from tillhouse.sources.logs import parse_access_log
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse import Warehouse
@@ -74,8 +74,12 @@ def _sightings(events: DataFrame) -> DataFrame:
     )
 
 
-def follow_daily_active_users(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
-    """Keep the exact distinct users, buyers and events per day in ``gold.daily_active_users``."""
+def follow_daily_active_users(warehouse: Warehouse, inbox: Inbox, state_stores: int | None = None) -> StreamingQuery:
+    """Keep the exact distinct users, buyers and events per day in ``gold.daily_active_users``.
+
+    The first start fixes the number of ``state_stores`` for good. By default there is one per shuffle
+    partition; each costs time in every batch, so one per core is usually better.
+    """
     spark, totals = warehouse.spark, warehouse.folder("streams", "daily_active_users_totals")
 
     def store(sightings: DataFrame, batch_no: int) -> None:
@@ -91,5 +95,5 @@ def follow_daily_active_users(warehouse: Warehouse, inbox: Inbox) -> StreamingQu
         summed.write.parquet(after, mode="overwrite")
         Load(spark, warehouse).gold("daily_active_users", reader.parquet(after))
 
-    with overridden(spark, LARGE_STATE):
+    with overridden(spark, LARGE_STATE | {"spark.sql.shuffle.partitions": state_stores or shuffle_partitions(spark)}):
         return inbox.start(warehouse, "daily_active_users", _sightings(inbox.read(spark, "events")), "update", store)
