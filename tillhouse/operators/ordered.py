@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.dedup import first_rows
 from tillhouse.session import shuffle_partitions
 from tillhouse.storage import materialize
 
@@ -33,6 +34,8 @@ MAX_CUTS = 32_768
 PROBES_PER_SLICE = 8
 # A group is cut only if it seems to fill at least this many slices.
 MIN_SLICES = 2
+# Probes are thinned in this many independent lanes, so that no task has to read all of them.
+PROBE_LANES = 1024
 
 Direction = Callable[[str], Column]
 
@@ -132,16 +135,17 @@ def in_sequence(
     by: Sequence[str] = (),
     row_id: Sequence[str] | None = None,
     all_small: bool = False,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Add figures along ascending ``order``, nulls first, which must be unique within each group.
 
     ``row_id`` names columns that tell rows apart, by default the order. The probe filters on them,
     so naming the key of an earlier deduplication lets Spark run the probe at the scan. If the groups
-    are known to be ``all_small``, there is no probe.
+    are known to be ``all_small``, there is no probe. ``slice_rows`` replaces the session's setting.
     """
     if all_small:
         return _over_whole_groups(rows, figures, by, order, F.asc_nulls_first)
-    return _over_slices(rows, figures, by, order, F.asc_nulls_first, row_id or order)
+    return _over_slices(rows, figures, by, order, F.asc_nulls_first, row_id or order, slice_rows)
 
 
 def highest_first(
@@ -188,9 +192,9 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return _assign_slices(keyed, [], *_place_cuts(keyed, [])).select(*rows.columns, "_slice")
 
 
-def _probing(spark: SparkSession) -> tuple[int, int]:
+def _probing(spark: SparkSession, slice_rows: int | None = None) -> tuple[int, int]:
     """The rows for which one probe stands, and the probes that make one slice."""
-    slice_rows = max(1, int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
+    slice_rows = max(1, slice_rows or int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))))
     slice_probes = min(slice_rows, PROBES_PER_SLICE)
     return slice_rows // slice_probes, slice_probes
 
@@ -209,13 +213,14 @@ def _over_slices(
     order: Sequence[str],
     direction: Direction,
     row_id: Sequence[str],
+    slice_rows: int | None = None,
 ) -> DataFrame:
     # As a struct, a group with nulls in its key still equals itself in a join.
     group = ["_group"] if by else []
     keyed = rows.withColumns(
         {"_key": F.struct(*order), "_draw": F.xxhash64(*row_id), **{name: F.struct(*by) for name in group}}
     )
-    cuts, most_cuts = _place_cuts(keyed, group)
+    cuts, most_cuts = _place_cuts(keyed, group, slice_rows)
     if not most_cuts:
         return _over_whole_groups(rows, figures, by, order, direction)
 
@@ -239,20 +244,24 @@ def _over_slices(
     return sliced.join(F.broadcast(carries), [*group, "_slice"], "left").select(*rows.columns, *merged)
 
 
-def _place_cuts(keyed: DataFrame, group: Sequence[str]) -> tuple[DataFrame, int]:
+def bounded_probes(keyed: DataFrame, one_in: int, most: int) -> DataFrame:
+    """The rows with the lowest ``_draw``: about ``one_in`` so many, and never more than ``most`` in all."""
+    lanes, lowest_draw = min(PROBE_LANES, most), -(2**63)
+    probes = keyed.where(F.col("_draw") <= lowest_draw + (2**64 - 1) // one_in)
+    in_lanes = probes.withColumn("_lane", F.pmod("_draw", F.lit(lanes)))
+    return first_rows(in_lanes, ["_lane"], ["_draw"], most // lanes, "_place").drop("_lane", "_place")
+
+
+def _place_cuts(keyed: DataFrame, group: Sequence[str], slice_rows: int | None = None) -> tuple[DataFrame, int]:
     """The sorted ``_cuts`` of each large group, and the length of the longest list.
 
     The lists are fixed as a local table, so every pass and every retried task sees the same cuts.
     """
     spark = keyed.sparkSession
-    probe_rows, slice_probes = _probing(spark)
-    lowest_draw = -(2**63)
+    probe_rows, slice_probes = _probing(spark, slice_rows)
     spaced = F.filter("probed", lambda key, index: index % slice_probes == slice_probes - 1)
     cuts = (
-        keyed.where(F.col("_draw") <= lowest_draw + (2**64 - 1) // probe_rows)
-        .select(*group, "_key", "_draw")
-        .orderBy("_draw")
-        .limit(MAX_CUTS * slice_probes)
+        bounded_probes(keyed.select(*group, "_key", "_draw"), probe_rows, MAX_CUTS * slice_probes)
         .groupBy(*group)
         .agg(F.sort_array(F.collect_list("_key")).alias("probed"))
         .where(F.size("probed") >= MIN_SLICES * slice_probes)

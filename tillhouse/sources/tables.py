@@ -74,13 +74,18 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Like ``read_source``, for rows whose text costs far more to parse than to move.
+    """Like ``read_source``, for rows whose text costs far more to parse than to move."""
+    return over_all_cores(read_source(spark, source_dir, name), source_path(source_dir, name))
+
+
+def over_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """The ``rows`` read from ``path``, in enough partitions to keep every core busy.
 
     A single file that is too small to hold a row group for every core would leave most of them idle,
     so its rows are dealt out first. A larger source has enough tasks as it is, and isn't shuffled.
     """
-    rows, cores = read_source(spark, source_dir, name), spark.sparkContext.defaultParallelism
-    size = SharedPath(spark, source_path(source_dir, name)).file_size()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = SharedPath(rows.sparkSession, path).file_size()
     return rows.repartition(cores, rows.columns[0]) if size and size < ROW_GROUP_BYTES * cores else rows
 
 

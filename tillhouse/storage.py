@@ -15,7 +15,8 @@ class SharedPath:
     """A path on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -33,6 +34,13 @@ class SharedPath:
         entries = self._files.listStatus(self._path)
         return (entry.getPath().getName() for entry in entries)
 
+    def move_to(self, path: str) -> None:
+        """Give a file that this run has written its final name, which must be free."""
+        target = self._make_path(path)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._path, target):
+            raise OSError(f"Could not move {self.uri()} to {path}")
+
     def write_text(self, text: str) -> None:
         with closing(self._files.create(self._path)) as file:
             file.write(text.encode())
