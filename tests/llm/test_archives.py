@@ -40,7 +40,7 @@ def test_header_lines_are_read_by_the_version_before_them():
     _, first, _, second = arc_records(content)
     assert (first.offset, first.block) == (len(version_block(1)), disguised)
     assert (first.fields["url"], first.fields["type"]) == ("http://a.test/a%20b", "text/html; charset=x")
-    assert (second.fields["date"], second.fields["type"], second.fields["status"]) == ("2001-02-03T04:05:00Z", "text/html", "200")
+    assert [second.fields[name] for name in ("date", "type", "status")] == ["2001-02-03T04:05:00Z", "text/html", "200"]
 
 
 @pytest.mark.parametrize(
@@ -71,7 +71,8 @@ def test_captures_keep_their_content_and_repeats_become_revisits(spark, tmp_path
     large = Random(1).randbytes(2**16) * 270
     first = [version_block(1), record("http://a.test/", HTTP + b"abc", date="19990101000000"), b"junk\n"]
     first += [record("http://big.test/", HTTP + large), record("dns:a.test", b"abc", content_type="text/dns")]
-    second = [version_block(2), *(record(f"http://{host}.test/", HTTP + body, 2) for host, body in zip("bcd", [b"abc", b"", b""]))]
+    bodies = {"b": b"abc", "c": b"", "d": b""}
+    second = [version_block(2), *(record(f"http://{host}.test/", HTTP + body, 2) for host, body in bodies.items())]
     files = {"1.arc": b"".join(first), "2.arc.gz": b"".join(map(gzip.compress, second)), "empty.arc": b""}
     index, records = converted(spark, tmp_path, files)
 
@@ -80,7 +81,10 @@ def test_captures_keep_their_content_and_repeats_become_revisits(spark, tmp_path
     by_url = {row.url: row for row in records.collect()}
     urls = {row.record_id: url for url, row in by_url.items()}
     assert by_url.pop(None).record_type == "warcinfo" and by_url.pop("http://big.test/").payload == large
-    assert {url: (row.record_type, row.payload, row.payload_digest, urls.get(row.refers_to)) for url, row in by_url.items()} == {
+    described = {
+        url: (row.record_type, row.payload, row.payload_digest, urls.get(row.refers_to)) for url, row in by_url.items()
+    }
+    assert described == {
         "http://a.test/": ("revisit", b"", ABC_DIGEST, "http://b.test/"),
         "http://b.test/": ("response", b"abc", ABC_DIGEST, None),
         "http://c.test/": ("response", b"", EMPTY_DIGEST, None),

@@ -63,7 +63,7 @@ def corpus():
     texts += [long[start : start + 60] for start in range(0, 300, 7)] + [long[-end:] for end in range(5, 90, 4)]
     texts += [made_up_words(draw, draw.randrange(12)) + footer for _ in range(40)]
     ids = draw.sample(range(1000), len(texts))
-    return [(doc_id, " ".join(words).upper() if doc_id % 5 == 0 else "\t".join(words)) for doc_id, words in zip(ids, texts)]
+    return [(no, " ".join(words).upper() if no % 5 == 0 else "\t".join(words)) for no, words in zip(ids, texts)]
 
 
 @pytest.mark.parametrize("settings", SETTINGS.values(), ids=SETTINGS)
@@ -85,8 +85,8 @@ def test_pairs_and_copies_stand_for_all_links(spark, corpus, settings):
 
 
 def test_exactly_three_quarters_link_and_the_smallest_id_stays(spark):
-    records = [(4, "a b c d e f g"), (2, "a b c d e f g h"), (6, "p q r s t u"), (8, "p q r s t u v"), (1, None), (3, "")]
-    docs = with_clashing_columns(documents(spark, records))
+    records = [(4, "a b c d e f g"), (2, "a b c d e f g h"), (6, "p q r s t u"), (8, "p q r s t u v")]
+    docs = with_clashing_columns(documents(spark, [*records, (1, None), (3, "")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id") == [(1,), (2,), (3,), (6,), (8,)]
@@ -132,7 +132,8 @@ def test_signatures_bound_the_overlap_and_rule_out_unrelated_sets():
 def test_components_of_long_chains_and_stars(spark):
     draw = Random(2)
     chain = draw.sample(range(500), 500)
-    links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(600, 800)), (1000, 1000), (1001, 1002), (1002, 1001)]
+    links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(600, 800))]
+    links += [(1000, 1000), (1001, 1002), (1002, 1001)]
     with Scratch(spark) as scratch:
         found = connected_components(small_table(spark, [*links, (None, 5)], "a bigint, b bigint"), scratch)
         assert rows(found) == sorted((node, root) for node, root in roots_of(links).items() if node != root)

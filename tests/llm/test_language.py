@@ -30,7 +30,10 @@ def plain_phrases(text, reference):
 
 
 @settings(database=None, deadline=None, derandomize=True)
-@given(st.text("abc", max_size=80), st.lists(st.tuples(st.text("abcd"), st.sampled_from([1, 1, 150])), min_size=1, max_size=4))
+@given(
+    st.text("abc", max_size=80),
+    st.lists(st.tuples(st.text("abcd"), st.sampled_from([1, 1, 150])), min_size=1, max_size=4),
+)
 def test_phrases_are_the_longest_matches(reference, parts):
     texts = [text.encode() * times for text, times in parts]
     counted = CrossParser(reference.encode()).count_phrases(Lanes(texts))
@@ -42,7 +45,8 @@ def references(spark):
     """One language has far more text than the others, and most of its rows are copies."""
     draw = Random(1)
     records = [(no, text_in(draw, lang, 80), lang) for no, lang in enumerate(["aa"] * 200 + ["bb", "cc"] * 8)]
-    records += [(no, "zzz " * 50, "aa") for no in range(1000, 3000)] + [(1, "qqq", None), (2, None, "dd"), (3, "12", "dd")]
+    records += [(no, "zzz " * 50, "aa") for no in range(1000, 3000)]
+    records += [(1, "qqq", None), (2, None, "dd"), (3, "12", "dd")]
     return reference_texts(small_table(spark, records, LABELLED), reference_bytes=20_000)
 
 

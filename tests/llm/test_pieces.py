@@ -19,6 +19,8 @@ from tillhouse.llm.prefix_table import PrefixTable
 from tillhouse.llm.queries import piece_model_path
 
 EXAMPLES = settings(database=None, deadline=None, derandomize=True, max_examples=300)
+# The unknown and control ids, a lone space, and the bytes of "é" and of the space mark.
+AWKWARD_IDS = [0, 1, 2, 28705, 198, 172, 229, 153, 132]
 
 
 @pytest.fixture(scope="module")
@@ -41,11 +43,12 @@ def test_every_piece_and_runs_of_pieces_are_encoded_like_the_library(codec, libr
     draw, pieces = Random(1), [library.id_to_piece(no) for no in range(len(library))]
     texts = pieces + ["".join(draw.choices(pieces, k=6)) for _ in range(20_000)]
     texts += [char * count + tail for char in " =-*.a_" for count in range(70) for tail in ("", "the")]
-    assert [ids.tolist() for ids in codec.encode(texts, True, True)] == library.encode(texts, add_bos=True, add_eos=True)
+    ends = {"add_bos": True, "add_eos": True}
+    assert [ids.tolist() for ids in codec.encode(texts, **ends)] == library.encode(texts, **ends)
 
 
 @EXAMPLES
-@given(st.lists(st.integers(0, 300) | st.sampled_from([0, 1, 2, 28705, 198, 172, 229, 153, 132]) | st.integers(0, 31999)))
+@given(st.lists(st.integers(0, 300) | st.sampled_from(AWKWARD_IDS) | st.integers(0, 31999)))
 def test_any_ids_are_decoded_like_the_library(codec, library, ids):
     assert codec.decode(np.array(ids, np.int32)) == library.decode(ids)
 

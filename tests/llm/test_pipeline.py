@@ -26,7 +26,8 @@ def corpus_dir(spark, folder, texts, items):
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     draw = Random(9)
     clean, own, one_line, item = prose(draw, 5), prose(draw, 2), prose(draw, 1, 200), prose(draw, 1)
-    texts = [clean, None, clean.replace(" ", " ## "), clean, f"{own}\n{clean}", one_line, f"Also {one_line}", f"{own} {item}"]
+    texts = [clean, None, clean.replace(" ", " ## "), clean, f"{own}\n{clean}"]
+    texts += [one_line, f"Also {one_line}", f"{own} {item}"]
     folder = corpus_dir(spark, tmp_path, texts, [item])
 
     docs, kept = read_corpus(spark, folder, "documents"), []

@@ -22,7 +22,7 @@ from tillhouse.llm.quality_rules import (
     plan_cascade,
 )
 
-PARTS = ["a", "a ", "A ", "b ", "\n", "\r", "\x0b", "é", "\u00a0", "#", "\x00", "a b a b a ", "a-long-word-of-many-bytes "]
+PARTS = ["a", "a ", "A ", "b ", "\n", "\r", "\x0b", "é", "\u00a0", "#", "\x00", "a b a b a ", "long-" * 5]
 
 
 @settings(database=None, deadline=None, derandomize=True)
@@ -32,11 +32,12 @@ def test_measures_equal_plain_counts(texts):
         words = [word.decode() for word in text.encode().split()]
         windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
         counts = Counter(windows)
+        repeated = {at + step for at, run in enumerate(windows) if counts[run] > 1 for step in range(5)}
         expected = {
             "n_words": len(words),
             "word_chars": sum(map(len, words)),
             "n_symbols": text.count("#"),
-            "n_repeat_words": len({at + step for at, run in enumerate(windows) if counts[run] > 1 for step in range(5)}),
+            "n_repeat_words": len(repeated),
             "n_doubled_words": sum(left == right for left, right in zip(words, words[1:])),
         }
         assert {name: MEASURES[name]([each.encode() for each in texts])[no] for name in expected} == expected

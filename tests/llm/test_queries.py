@@ -15,7 +15,8 @@ from tillhouse.sources.tables import SCHEMAS
 
 
 @pytest.mark.parametrize(
-    "query", [queries.near_duplicate_groups, queries.deduplicated_lines, queries.quality_verdicts, queries.benchmark_overlap]
+    "query",
+    [queries.near_duplicate_groups, queries.deduplicated_lines, queries.quality_verdicts, queries.benchmark_overlap],
 )
 def test_queries_match_their_sql(spark, sample_dir, query):
     with duckdb.connect() as connection:

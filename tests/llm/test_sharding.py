@@ -19,10 +19,8 @@ from tillhouse.session import overridden
 def facts(spark):
     """A third of the rows are equal in all dimensions; ids repeat, and any value may be null."""
     draw = Random(6)
-    records = [
-        (no, "hot", 1.5, 10) if no % 3 == 0 else (no // 2, draw.choice([None, *"abcdef"]), draw.random(), draw.randint(1, 99))
-        for no in range(3001)
-    ]
+    records = [(no // 2, draw.choice([None, *"abcdef"]), draw.random(), draw.randint(1, 99)) for no in range(2000)]
+    records += [(3 * no, "hot", 1.5, 10) for no in range(1001)]
     records += [(None, None, None, None), (None, "a", float("nan"), 5)] * 2
     return small_table(spark, records, "doc_id bigint, source string, score double, size int")
 
@@ -56,14 +54,15 @@ def test_weights_are_even_to_within_one_row(facts):
 
 
 def test_a_hot_cell_is_spread_over_tasks(spark, facts):
-    with overridden(spark, {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    spread = {"spark.sql.shuffle.partitions": 12, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with overridden(spark, spread):
         sharded = assign_shards(facts, ["source"], 2)
         tasks = Counter(task for _, task in rows(sharded.select("slot", F.spark_partition_id())))
     assert max(tasks.values()) < 600
 
 
 def test_a_filter_on_either_dimension_needs_few_files(spark, tmp_path):
-    grid = spark.range(4096).select(F.col("id").alias("doc_id"), (F.col("id") % 64).alias("x"), F.expr("id div 64 AS y"))
+    grid = spark.range(4096).selectExpr("id AS doc_id", "id % 64 AS x", "id div 64 AS y")
     manifest = write_shards(assign_shards(grid, ["x", "y"], 4), str(tmp_path / "shards"), ["x", "y"], rows_per_file=256)
     assert rows(manifest, "n_rows") == [(256,)] * 16
     assert len(list(tmp_path.glob("shards/shard=*/run=*/*.parquet"))) == 16

@@ -66,7 +66,9 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
 
 def test_scores_equal_those_of_matrix_powers(spark, as_if_large):
     draw, hosts = Random(4), ["good.test", "bad.test", *(f"h{no}.test" for no in range(40))]
-    graph = {host: draw.sample(hosts, draw.randrange(5)) + ["h0.test", "bad.test"] * (no % 3 == 0) for no, host in enumerate(hosts)}
+    graph = {host: draw.sample(hosts, draw.randrange(5)) for host in hosts}
+    for host in hosts[::3]:
+        graph[host] += ["h0.test", "bad.test"]
     links = np.array([[target in graph[host] and target != host for target in hosts] for host in hosts], float)
 
     def pagerank(matrix, seed):

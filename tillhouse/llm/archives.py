@@ -26,6 +26,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 GZIP_LEVEL = 1
 BATCH_BYTES = 4 * 2**20
 
+_RECORD_SCHEMA = """archive string, offset bigint, problem string, record_id string, record_type string, url string,
+    date string, payload_digest string, http_headers string"""
+
 
 def convert_arc(
     spark: SparkSession, source: str, target: str, precedence: Column | None = None, min_revisit_bytes: int = 0
@@ -45,7 +48,8 @@ def convert_arc(
     index = materialize(index_arc(files))
     with Scratch(spark) as scratch:
         revisits = scratch.store(_revisits(index, F.lit(0) if precedence is None else precedence, min_revisit_bytes))
-        write_members(map_rows(files.join(revisits, "archive", "left"), _converted, "member binary"), target, ".warc.gz")
+        members = map_rows(files.join(revisits, "archive", "left"), _converted, "member binary")
+        write_members(members, target, ".warc.gz")
     return index
 
 
@@ -78,10 +82,6 @@ def read_warc(spark: SparkSession, source: str) -> DataFrame:
     return map_rows(_files(spark, source), entries, f"{_RECORD_SCHEMA}, refers_to string, payload binary")
 
 
-_RECORD_SCHEMA = """archive string, offset bigint, problem string, record_id string, record_type string, url string,
-    date string, payload_digest string, http_headers string"""
-
-
 def _described(fields: Mapping[str, str | None], block: bytes) -> dict:
     is_http = (fields.get("content-type") or "").startswith("application/http")
     headers, payload = split_response(block) if is_http else (b"", block)
@@ -118,7 +118,7 @@ def _warc_fields(archive: str, record: Record) -> dict[str, str | None]:
 def _revisits(index: DataFrame, precedence: Column, min_bytes: int) -> DataFrame:
     """For each ``archive`` that has any, its ``revisits``: their offsets and the records that they repeat."""
     responses = index.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= min_bytes))
-    place = F.struct(precedence.isNull(), precedence.alias("precedence"), "date", "archive", "offset", "record_id", "url")
+    place = F.struct(precedence.isNull(), precedence.alias("rank"), "date", "archive", "offset", "record_id", "url")
     firsts = responses.groupBy("payload_digest").agg(F.when(F.count("*") > 1, F.min(place)).alias("first"))
     repeats = lookup(responses, firsts.where(F.col("first").isNotNull()), "payload_digest")
     later = repeats.where(F.col("record_id") != F.col("first.record_id"))
@@ -167,7 +167,8 @@ def write_members(members: DataFrame, target: str, suffix: str) -> None:
     members.select(all_but_last).write.text(target, compression="none", lineSep="\0")
     for name in SharedPath(members.sparkSession, target).children():
         if name.startswith("part-"):
-            SharedPath(members.sparkSession, f"{target}/{name}").move_to(f"{target}/{name.removesuffix('.txt')}{suffix}")
+            path = f"{target}/{name}"
+            SharedPath(members.sparkSession, path).move_to(path.removesuffix(".txt") + suffix)
 
 
 def map_rows(rows: DataFrame, expand: Callable[[Mapping[str, Any]], Iterator[dict]], schema: str) -> DataFrame:

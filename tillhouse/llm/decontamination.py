@@ -75,20 +75,21 @@ def _contamination(docs: DataFrame, benchmark: DataFrame, window_words: int, min
             _covered(spans).alias("n_hit"), F.sort_array(F.collect_set("item_id")).alias("items")
         )
         rows = lookup(probes.where(F.col("shingle").isNull()).select("key", "n_words"), hits, "key", "left")
-        return materialize(rows.withColumns({"n_hit": or_zero(F.col("n_hit")), "items": F.coalesce("items", F.array())}))
+        return materialize(rows.withColumns({"n_hit": or_zero("n_hit"), "items": F.coalesce("items", F.array())}))
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct pairs of ``item_id`` and ``window``, whose words are joined by single spaces."""
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    items = evaluate_once(benchmark.select("item_id", "text"), "words", F.regexp_extract_all(lower, F.lit(WORD_PATTERN), 0))
+    words = F.regexp_extract_all(lower, F.lit(WORD_PATTERN), 0)
+    items = evaluate_once(benchmark.select("item_id", "text"), "words", words)
     starts = F.sequence(F.lit(1), F.greatest(F.array_size("words") - (window_words - 1), F.lit(1)))
     windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
     return items.select("item_id", F.explode(windows).alias("window")).where(F.col("window") != "").distinct()
 
 
 def _window_shingles(windows: DataFrame) -> DataFrame:
-    """Each distinct ``window`` with its ``length`` in words, and every ``shingle`` with its ``offset`` and ``width``."""
+    """Each ``window`` with its ``length`` in words, and every ``shingle`` with its ``offset`` and ``width``."""
 
     def shingle(texts: list[bytes]) -> dict:
         words = Words(texts, LOWER_ALPHANUMERIC)
@@ -106,8 +107,9 @@ def _sieve(wanted: DataFrame, widths: list[int]) -> Sieve:
     size = min(1 << ((wanted.count() + 1) * FILTER_BITS_PER_SHINGLE).bit_length(), MAX_FILTER_BITS)
     shifts = (0, 32)
     bits = wanted.select(F.explode(F.array(*[F.shiftright("shingle", shift) % size for shift in shifts])).alias("bit"))
-    cells = bits.groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS mask"))
-    filled, bitmap = cells.toArrow(), np.zeros(size // 64, np.int64)
+    mask = F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS mask")
+    filled = bits.groupBy(F.shiftright("bit", 6).alias("cell")).agg(mask).toArrow()
+    bitmap = np.zeros(size // 64, np.int64)
     bitmap[np.asarray(filled["cell"])] = np.asarray(filled["mask"])
     shared = once_per_worker(wanted.sparkSession, np.asarray, bitmap)
 
@@ -183,7 +185,8 @@ def _verified(candidates: DataFrame, min_percent: int) -> DataFrame:
     start = F.col("position") - F.col("offset")
     end = start + F.col("length")
     fitting = candidates.where((F.col("n_words") >= F.col("length")) & (start >= 0) & (end <= F.col("n_words")))
-    stretch = F.slice(F.split(F.col("context").cast("string"), " +"), start - F.col("context_start") + 1, F.col("length"))
+    context = F.split(F.col("context").cast("string"), " +")
+    stretch = F.slice(context, start - F.col("context_start") + 1, F.col("length"))
     compared = evaluate_once(fitting, "equal", F.zip_with(stretch, F.split("window", " "), lambda own, its: own == its))
     contained = F.filter(
         F.sequence(F.lit(1), _shingle_count()), lambda first: F.array_min(F.slice("equal", first, F.col("width")))
@@ -200,4 +203,5 @@ def _covered(spans: Column) -> Column:
         added = reach - F.greatest(so_far["reach"], span["start"])
         return F.struct((so_far["count"] + added).alias("count"), reach.alias("reach"))
 
-    return F.aggregate(spans, F.struct(F.lit(0).cast("bigint").alias("count"), F.lit(0).alias("reach")), extend)["count"]
+    nothing = F.struct(F.lit(0).cast("bigint").alias("count"), F.lit(0).alias("reach"))
+    return F.aggregate(spans, nothing, extend)["count"]

@@ -17,7 +17,7 @@ WITH text_lines AS (
     SELECT DISTINCT doc_id, unnest(generate_series(first_line, last_line)) AS line_no, true AS is_cut FROM later
 )
 SELECT doc_id, count(line_no) AS n_lines, count(is_cut) AS n_removed,
-    CASE WHEN count(line_no) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (is_cut IS NULL), '') END
-        AS text
+    CASE WHEN count(line_no) > 0
+        THEN coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (is_cut IS NULL), '') END AS text
 FROM documents LEFT JOIN text_lines USING (doc_id) LEFT JOIN covered USING (doc_id, line_no)
 GROUP BY doc_id

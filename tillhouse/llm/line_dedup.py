@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.frames import evaluate_once
+from tillhouse.functions import is_true
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import strip_white_space
 from tillhouse.llm.rows import row_key, unwrapped, whole_row
@@ -58,7 +59,9 @@ def repeated_spans(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFra
 def _windows(docs: DataFrame, width: int) -> DataFrame:
     """Each window's 128-bit ``hash``, its ``start`` and ``end`` line, and the ``key`` of its row."""
     lines = F.transform(F.split("text", "\n"), lambda line: strip_white_space(line))
-    marks = F.transform(lines, lambda line, no: F.when(line != "", F.struct(no.alias("no"), F.xxhash64(line).alias("hash"))))
+    marks = F.transform(
+        lines, lambda line, no: F.when(line != "", F.struct(no.alias("no"), F.xxhash64(line).alias("hash")))
+    )
     marked = evaluate_once(docs.select(row_key(docs).alias("key"), "text"), "marks", F.array_compact(marks))
 
     def window(first: Column, index: Column) -> Column:
@@ -73,6 +76,6 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
 
 def _merged(spans: Column) -> Column:
     """Unite the spans that touch or overlap. Both their starts and their ends must be in rising order."""
-    opening = F.filter(spans, lambda span, no: (no == 0) | (span["start"] > F.get(spans, no - 1)["end"]))
-    closing = F.filter(spans, lambda span, no: (no == F.size(spans) - 1) | (span["end"] < F.get(spans, no + 1)["start"]))
+    opening = F.filter(spans, lambda span, no: ~is_true(span["start"] <= F.get(spans, no - 1)["end"]))
+    closing = F.filter(spans, lambda span, no: ~is_true(span["end"] >= F.get(spans, no + 1)["start"]))
     return F.zip_with(opening, closing, lambda first, last: first.withField("end", last["end"]))

@@ -7,8 +7,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), shingled AS (
     SELECT doc_id,
-        list_distinct([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0])
-            AS shingles
+        list_distinct([array_to_string(words[i:i + 4], ' ')
+            FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS shingles
     FROM worded
 ), postings AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled

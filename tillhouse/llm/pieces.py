@@ -74,7 +74,8 @@ class PieceCodec:
         is_border[text_offsets] = True
         borders = np.flatnonzero(is_border)
         ids, offsets = self._encode_words(codes, borders)
-        before, after = (np.array(end, np.int32) for end in ([self._model.bos_id] * add_bos, [self._model.eos_id] * add_eos))
+        before = np.array([self._model.bos_id] if add_bos else [], np.int32)
+        after = np.array([self._model.eos_id] if add_eos else [], np.int32)
         parts = np.split(ids, offsets[np.searchsorted(borders, text_offsets[1:])])[:-1]
         return [np.concatenate([before, part, after]) for part in parts]
 

@@ -33,7 +33,8 @@ class PairTest:
             for cut in range(1, len(piece))
             if piece[:cut] in ids and piece[cut:] in ids
         )
-        self._pairs, self._pair_scores = np.array([pair for pair, _ in merges]), np.array([score for _, score in merges])
+        self._pairs = np.array([pair for pair, _ in merges])
+        self._pair_scores = np.array([score for _, score in merges])
         self._verdicts = np.full(VERDICT_SLOTS, -1)
 
     def _record(self, piece: str, ids: dict[str, int], scores: list[float]) -> bool:

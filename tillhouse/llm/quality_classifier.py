@@ -46,8 +46,9 @@ def train_quality_model(
     with Scratch(docs.sparkSession) as scratch:
         chosen = texts.join(F.broadcast(bounded_sample(scratch.store(usable), max_docs, "doc_id")), "doc_id")
         described = map_texts(chosen, excerpts, "features array<double>", keep=["doc_id", "quality"])
-        sample = first_row(described, ["doc_id"], ["features"]).withColumn("turn", draw("doc_id")).toArrow().sort_by("turn")
+        sample = first_row(described, ["doc_id"], ["features"]).withColumn("turn", draw("doc_id")).toArrow()
 
+    sample = sample.sort_by("turn")
     features, offsets = from_lists(sample["features"])
     sizes = np.diff(offsets) // FEATURE_COUNT
     in_twos = Chains(np.bincount(np.arange(len(sizes)) // 2, sizes).astype(int))

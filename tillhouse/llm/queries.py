@@ -92,8 +92,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's quality score, learned from two thirds of the labels."""
     docs, held_out = read_corpus(spark, source_dir, "documents"), _in_fold(1, of=3)
     model = train_quality_model(docs, read_corpus(spark, source_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def document_shards(spark: SparkSession, source_dir: str, shards: int = SHARDS) -> DataFrame:

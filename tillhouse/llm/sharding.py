@@ -52,7 +52,9 @@ def assign_shards(
     return unwrapped(slotted, "curve_index", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def write_shards(
+    sharded: DataFrame, path: str, dimensions: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Write the result of ``assign_shards`` to a new folder, as ``shard=<n>/run=<m>`` with one file in slot order each.
 
     Returns the manifest: for each file its ``shard``, ``run``, ``n_rows`` and the least and greatest value of
@@ -67,7 +69,7 @@ def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str], rows_
 
 
 def quantised(rows: DataFrame, name: str, bits: int, count: int) -> Column:
-    """The column as one of ``2 ** bits`` cells, which keep its order and hold about equal parts of the ``count`` rows."""
+    """The column as one of ``2 ** bits`` cells, which keep its order and share the ``count`` rows about evenly."""
     tally = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n_rows"))
     ranked = ordered.in_sequence(tally, {"so_far": ordered.total("n_rows")}, order=["value"])
     cell = F.floor((F.col("so_far") - F.col("n_rows") / 2) / max(count, 1) * 2**bits).alias("cell")

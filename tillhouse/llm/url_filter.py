@@ -56,7 +56,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, propagation: Propagation = P
                 "path",
                 "rule",
                 F.coalesce("rule_verdict", "verdict", F.lit(ALLOW)).alias("verdict"),
-                *[or_zero(F.col(name)).alias(name) for name in ("trust", "distrust")],
+                *[or_zero(name).alias(name) for name in ("trust", "distrust")],
             )
         )
 
@@ -96,7 +96,8 @@ def host_reputation(seeds: DataFrame, edges: DataFrame, propagation: Propagation
         return F.round((1 - propagation.damping) * mass, 12)
 
     scores = union_all(arrivals).groupBy("host").agg(score(ALLOW).alias("trust"), score(BLOCK).alias("distrust"))
-    bar = F.greatest(F.lit(propagation.min_distrust), propagation.min_distrust_share * (F.col("trust") + F.col("distrust")))
+    both = F.col("trust") + F.col("distrust")
+    bar = F.greatest(F.lit(propagation.min_distrust), propagation.min_distrust_share * both)
     return scores.withColumn("verdict", F.when(F.col("distrust") >= bar, BLOCK).otherwise(ALLOW))
 
 
@@ -106,12 +107,12 @@ def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     entry = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
     rules = rules.select("host", "path", "verdict").dropna().select(F.col("host").alias("domain"), entry.alias("entry"))
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -count) for count in range(1, most_labels + 1)]))
+    domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -1 - no) for no in range(most_labels)]))
     hosts = urls.where(F.col("host") != "").select("host").distinct().withColumn("domain", F.explode(domains))
     by_host = hosts.join(rules, "domain").groupBy("host").agg(F.collect_set("entry").alias("entries"))
     winner = F.array_max(F.filter("entries", lambda rule: F.col("path").startswith(rule["path"])))
     judged = lookup(urls, by_host, "host", "left").withColumn("winner", winner)
-    return judged.select(*urls.columns, F.col("winner.name").alias("rule"), F.col("winner.verdict").alias("rule_verdict"))
+    return judged.select(*urls.columns, "winner.name", "winner.verdict").toDF(*urls.columns, "rule", "rule_verdict")
 
 
 def _seeds(ruled: DataFrame) -> DataFrame:
