@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.frames import evaluate_once
 from tillhouse.functions.numbers import or_zero
 from tillhouse.llm.batches import TEXT_NO, map_texts, once_per_worker
-from tillhouse.llm.rows import row_key
+from tillhouse.llm.rows import join_findings, row_key, unwrapped
 from tillhouse.llm.words import LOWER_ALPHANUMERIC, Words, run_hashes
 from tillhouse.operators.joins import lookup
 from tillhouse.session import prepare
@@ -55,7 +55,7 @@ def drop_contaminated(
     """The rows, unchanged, in which ``find_contamination`` hits no word."""
     found = _contamination(docs, benchmark, window_words, min_percent)
     tainted = materialize(found.where(F.col("n_hit") > 0).select("key"))
-    return docs.join(tainted, row_key(docs) == tainted["key"], "left_anti")
+    return unwrapped(join_findings(docs, row_key(docs), tainted, "left_anti"))
 
 
 def _contamination(docs: DataFrame, benchmark: DataFrame, window_words: int, min_percent: int) -> DataFrame:

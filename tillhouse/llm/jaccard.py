@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.llm import tiles
 from tillhouse.llm.components import connected_components
+from tillhouse.llm.rows import join_findings, unwrapped
 from tillhouse.llm.shingles import shared_shingles
 from tillhouse.operators.dedup import first_row
 from tillhouse.operators.joins import lookup
@@ -85,8 +86,8 @@ def similar_pairs(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> t
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Keep of each group of ``similar_groups`` the rows with its smallest id, and all rows without an id."""
     groups = similar_groups(docs, settings)
-    surplus = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
+    surplus = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key")))
+    return unwrapped(join_findings(docs, docs["doc_id"].cast("bigint"), surplus, "left_anti"))
 
 
 class _TiledJoin:

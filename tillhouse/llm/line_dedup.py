@@ -7,7 +7,7 @@ from tillhouse.frames import evaluate_once
 from tillhouse.functions import is_true
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import strip_white_space
-from tillhouse.llm.rows import row_key, unwrapped, whole_row
+from tillhouse.llm.rows import join_findings, row_key, unwrapped
 from tillhouse.operators.joins import lookup
 from tillhouse.session import prepare
 from tillhouse.storage import Scratch, materialize
@@ -26,8 +26,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     Every row is returned, with ``n_lines`` before the cut, ``n_removed``, and the ``removed`` spans
     of line numbers, from 0 and without their ``end``. A null text has no lines and stays null.
     """
-    spans = repeated_spans(docs, window_lines)
-    joined = docs.join(spans, row_key(docs) == spans["key"], "left").select(whole_row(docs), spans["removed"])
+    joined = join_findings(docs, row_key(docs), repeated_spans(docs, window_lines), "left")
     rows = evaluate_once(joined, "lines", F.split("row.text", "\n"))
     stretches = F.zip_with(
         F.array_prepend(F.col("removed.end"), 0),

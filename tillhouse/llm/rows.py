@@ -1,8 +1,16 @@
-"""Identifying, wrapping and sampling rows of documents, whatever further columns they have."""
+"""Identifying, wrapping, joining and sampling rows of documents, whatever further columns they have."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import is_true
+
+# The bound on the broadcast filter of ``join_findings``, in 64-bit cells. It lets through one row in ten
+# thousand with as many findings as cells, and one in seven with sixteen times as many.
+MAX_FILTER_CELLS = 2**21
+
 
 def row_key(docs: DataFrame) -> Column:
     """Tells rows apart even if their id is null or repeated. Rows equal in id and text share a key."""
@@ -20,6 +28,26 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(columns | {name: F.col(name) for name in results}).values())
 
 
+def join_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
+    """The ``left`` or ``left_anti`` join of each whole ``row`` with the stored ``findings`` on their column ``key``.
+
+    Most documents have no finding, and their texts shouldn't be shuffled to learn that. So a Bloom filter
+    picks the rows that may have one, and only those take part in the join.
+    """
+    hashed = F.xxhash64("key")
+    cell = F.pmod(F.shiftright(hashed, 18), F.lit(min(findings.count() + 1, MAX_FILTER_CELLS))).alias("cell")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    bits = reduce(
+        lambda left, right: left.bitwiseOR(right),
+        [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places],
+    )
+    masks = findings.groupBy(cell).agg(F.bit_or(bits).alias("mask"))
+    rows = docs.select(whole_row(docs), key.alias("key")).select("*", cell).join(F.broadcast(masks), "cell", "left")
+    may_match = is_true(F.col("mask").bitwiseAND(bits) == bits)
+    joined = rows.where(may_match).select("row", "key").join(findings, "key", how)
+    return joined.unionByName(rows.where(~may_match).select("row"), allowMissingColumns=True).drop("key")
+
+
 def draw(*columns: Column | str) -> Column:
     """A number from 0 to 1 that looks random, but is the same in every run and every retried task."""
     return F.xxhash64(*columns) / 2.0**64 + 0.5
