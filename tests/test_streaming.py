@@ -1,11 +1,13 @@
 """Streams end at the result of one pass over all rows, whatever the order of arrival, and across a crash."""
 
 from collections import defaultdict
+from datetime import date, datetime
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 
-from tests.support import crash_in, in_order, read_records, rows
+from tests.support import crash_in, in_order, read_records, rows, source_table
 from tillhouse import Load, Warehouse
 from tillhouse.frames import present
 from tillhouse.plans.layers.bronze import land_export_table
@@ -40,6 +42,41 @@ def test_hourly_traffic(spark, odd_dir, warehouse, tmp_path):
     assert rows(present(warehouse.read("gold.hourly_traffic"))) == rows(in_one_pass) != []
 
 
+def test_hourly_traffic_by_hand(spark, warehouse, tmp_path):
+    requests = [
+        ("01/Dec/2024:10:59:59 +0000", "399 100"),
+        ("01/Dec/2024:16:00:00 +0530", "400 20"),
+        ("01/Dec/2024:16:00:00 +0530", "400 20"),
+        ("30/Nov/2024:23:00:00 -0800", "- -"),
+        ("31/Nov/2024:10:00:00 +0000", "500 1"),
+    ]
+    # Made-up log lines.
+    lines = [f'192.0.2.1 - - [{time}] "GET /" {answer} "-" "-"' for time, answer in requests] + [None, "cut"]
+    log = source_table("access_log", [(no, "a", line) for no, line in enumerate(lines)])
+    pq.write_table(log, tmp_path / "0.parquet")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    follow_hourly_traffic(warehouse, Inbox(str(tmp_path))).awaitTermination()
+    expected = [(datetime(2024, 12, 1, 7), 1, 0, 0), (datetime(2024, 12, 1, 10), 3, 2, 140)]
+    assert rows(present(warehouse.read("gold.hourly_traffic"))) == expected
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
+def test_a_batch_of_events_opens_only_the_keys_of_its_own_days(warehouse, tmp_path):
+    def deliver(number, *events):
+        pq.write_table(source_table("events", events), tmp_path / f"{number}.parquet")
+        stream = follow_daily_active_users(warehouse, Inbox(str(tmp_path)))
+        stream.awaitTermination()
+        assert not stream.lastProgress["stateOperators"]
+
+    deliver(0, (1, "1970-01-01 10:00:00", 7), (2, "1970-01-02 10:00:00", 7))
+    seen = Path(warehouse.folder("streams", "daily_active_users_seen").removeprefix("file:"))
+    (first_day,) = (seen / "day_no=0").rglob("*.parquet")
+    first_day.write_text("corrupted on purpose, so that reading it would fail")
+    deliver(1, (2, "1970-01-02 10:00:00", 7), (3, "1970-01-02 11:00:00", 7, "purchase"))
+    expected = [(date(1970, 1, 1), 1, 0, 1), (date(1970, 1, 2), 1, 1, 2)]
+    assert rows(present(warehouse.read("gold.daily_active_users"))) == expected
+
+
 def test_daily_active_users(odd_dir, warehouse, tmp_path):
     follow_with_a_crash(follow_daily_active_users, warehouse, f"{odd_dir}/events.parquet", tmp_path, "replace")
     days = defaultdict(list)

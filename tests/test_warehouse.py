@@ -51,6 +51,14 @@ def test_replacing_a_table_keeps_none_of_its_partitions(spark, warehouse):
         assert rows(warehouse.replace("gold.t", parts(spark, (2, "b")), ["part"])) == [(2, "b")]
 
 
+def test_a_dropped_table_stays_gone_and_its_rows_never_come_back(spark, warehouse):
+    warehouse.replace("silver.stray", parts(spark, (1, "a")))
+    warehouse.drop_layer("silver")
+    assert reopened(warehouse).contents("silver") == {}
+    warehouse.append("silver.stray", parts(spark, (2, "b")))
+    assert rows(reopened(warehouse).read("silver.stray")) == [(2, "b")]
+
+
 def test_an_append_ignores_what_a_crashed_one_left(spark, warehouse):
     warehouse.append("bronze.t", parts(spark, (1, "a")))
     left = Path(warehouse.folder("bronze", "t").removeprefix("file:"), "_temporary/0/task_1_0000_m_000000")
@@ -68,14 +76,12 @@ def test_a_swap_of_partitions_is_finished_after_a_crash(spark, warehouse):
     assert rows(later.read("silver.t")) == [(1, "a"), (3, "b"), (4, "c")]
 
 
-def test_half_removed_staging_files_are_never_swapped_in(spark, warehouse):
+def test_rows_are_never_swapped_in_unless_their_staging_was_completed(spark, warehouse):
     warehouse.replace("silver.t", parts(spark, (1, "a")), ["part"])
-    warehouse.replace_partitions("silver.t", parts(spark, (2, "a"), (3, "a")).repartitionByRange(2, "id"), ["part"])
-    # What is left if the next replacement crashes while it clears the staging folder.
-    staging = Path(warehouse.folder("silver", "t").removeprefix("file:"), "_staging/rows")
-    left = {staging / "_SUCCESS", max(staging.glob("part-*"))}
-    for file in set(staging.iterdir()) - left:
-        file.unlink()
+    warehouse.replace_partitions("silver.t", parts(spark, (2, "a"), (3, "a")), ["part"])
+    assert not list(Path(warehouse.folder("silver", "t").removeprefix("file:"), "_staging").rglob("*.parquet"))
+    with crash_in(storage.SharedPath, "write_text"):
+        warehouse.replace_partitions("silver.t", parts(spark, (4, "a")), ["part"])
     warehouse.finish_replacement("silver.t", ["part"])
     assert rows(warehouse.read("silver.t")) == [(2, "a"), (3, "a")]
 
@@ -111,6 +117,14 @@ def test_a_scratch_block_removes_its_own_folder_and_no_other(spark):
     assert rows(kept) == [(0,)]
 
 
+def test_short_lived_results_go_with_their_block_even_from_other_threads(spark):
+    kept = storage.materialize(spark.range(1))
+    with storage.short_lived_results():
+        (passing,) = concurrently(spark, lambda: storage.materialize(spark.range(1)))
+    assert not storage.SharedPath(spark, passing.inputFiles()[0]).exists()
+    assert rows(kept) == [(0,)]
+
+
 def test_the_owners_settings_are_left_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.fileCompressionFactor", "3")

@@ -2,13 +2,15 @@
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.frames import without_lineage
+from tillhouse.storage import SharedPath
 from tillhouse.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +30,7 @@ class Load:
     ) -> None:
         self.spark = spark
         self.warehouse = warehouse or Warehouse.of(spark)
+        self.is_resumed = bool(batch_id)
         self.batch_id = batch_id or str(uuid.uuid4())
         self.started_at = datetime.now(UTC)
 
@@ -61,3 +64,16 @@ class Load:
             for row in without_lineage(stored).head(LOGGED_REPORT_ROWS):
                 log.info("audit.%s: %s", name, row.asDict())
         return stored
+
+
+@contextmanager
+def resumable_load(
+    spark: SparkSession, warehouse: Warehouse | None, name: str, batch_id: str | None = None
+) -> Iterator[Load]:
+    """A load that takes over the batch id of the last one of this ``name``, if that didn't reach its end."""
+    warehouse = warehouse or Warehouse.of(spark)
+    open_batch = SharedPath(spark, warehouse.folder("open_batches", name))
+    load = Load(spark, warehouse, batch_id or open_batch.read_text())
+    open_batch.write_text(load.batch_id)
+    yield load
+    open_batch.write_text("")

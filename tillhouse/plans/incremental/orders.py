@@ -1,7 +1,7 @@
 """Loading order changes past a watermark, which is the latest order date in ``bronze.orders``.
 
 Changes keep their ``change_id`` in bronze, where the history has none. An interrupted load is
-resumed by running it again under the same batch id.
+resumed by running it again: it keeps its batch id until it has reached its end.
 """
 
 import logging
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import present
 from tillhouse.functions.numbers import or_zero
-from tillhouse.load import Load
+from tillhouse.load import Load, resumable_load
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.shop import Shop
 from tillhouse.plans.silver import order_table
@@ -68,15 +68,19 @@ def append_past_watermark(load: Load, changes: DataFrame) -> DataFrame:
 
 
 def append_new_orders(load: Load, changes: DataFrame) -> DataFrame:
-    """Append the changes past the watermark whose order is new to bronze; return them as stored."""
+    """Append the changes past the watermark whose order is new to bronze; return what this run appended."""
     earlier = _loaded_earlier(load)
+    own_rows = load.warehouse.read(BRONZE_TABLE).where(F.col("_batch_id") == load.batch_id)
+    appended = own_rows.select("change_id", F.lit(True).alias("is_appended"))
     stored_ids, batch_ids = (rows.select("order_id").distinct() for rows in (earlier, changes))
     # The semi-join lets a small batch be broadcast, so that bronze isn't shuffled.
     loaded = stored_ids.join(batch_ids, "order_id", "left_semi").withColumn("is_loaded", F.lit(True))
+    is_unknown = F.isnull("is_loaded") & F.isnull("is_appended")
     judged = (
         lookup(changes, loaded, "order_id", "left")
+        .join(appended, "change_id", "left")
         .withColumn("is_past", _is_past(_watermark(earlier)))
-        .withColumn("is_new", F.col("is_past") & F.isnotnull("order_id") & F.isnull("is_loaded"))
+        .withColumn("is_new", F.col("is_past") & F.isnotnull("order_id") & is_unknown)
     )
     with Scratch(load.spark) as scratch:
         judged = scratch.store(judged)
@@ -90,7 +94,7 @@ def append_new_orders(load: Load, changes: DataFrame) -> DataFrame:
             lambda: append_missing(load, judged.where("is_new")),
             lambda: load.report("new_order_append", funnel),
         )
-    return bronze.where((F.col("_batch_id") == load.batch_id) & F.isnotnull("change_id"))
+    return bronze.where((F.col("_batch_id") == load.batch_id) & (F.col("_ingested_at") == load.started_at))
 
 
 def replay_batches(load: Load, changes: DataFrame) -> DataFrame:
@@ -151,19 +155,20 @@ def incremental_order_upsert(
     Silver is fed from what bronze holds of the batch, so a stop between the two steps loses nothing.
     A missing table starts from the order history, and silver then takes all changes that bronze holds.
     """
-    shop, load = Shop(spark, source_dir), Load(spark, warehouse, batch_id)
+    shop = Shop(spark, source_dir)
 
     def land() -> DataFrame:
         _seed_bronze(load.warehouse, source_dir)
         return append_past_watermark(load, shop.order_changes())
 
-    if load.warehouse.exists(order_table.TABLE):
-        changes = land()
-    else:
-        concurrently(spark, land, lambda: order_table.store_orders(load, shop.orders()))
-        changes = load.warehouse.read(BRONZE_TABLE).where(F.isnotnull("change_id"))
-    # A load of its own gives the touched rows a later load time than a history stored just now.
-    order_table.upsert_orders(Load(spark, load.warehouse, load.batch_id), changes)
+    with resumable_load(spark, warehouse, "orders", batch_id) as load:
+        if load.warehouse.exists(order_table.TABLE):
+            changes = land()
+        else:
+            concurrently(spark, land, lambda: order_table.store_orders(load, shop.orders()))
+            changes = load.warehouse.read(BRONZE_TABLE).where(F.isnotnull("change_id"))
+        # A load of its own gives the touched rows a later load time than a history stored just now.
+        order_table.upsert_orders(Load(spark, load.warehouse, load.batch_id), changes)
     action = F.when(F.isnotnull("first_change_id"), "inserted").when(F.isnotnull("last_change_id"), "updated")
     silver = load.warehouse.read(order_table.TABLE).withColumn("load_action", action.otherwise("kept"))
     return present(silver, *ORDER_COLUMNS, "is_cancelled", "order_value_tier", "load_action")
@@ -173,9 +178,9 @@ def incremental_new_order_append(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, batch_id: str | None = None
 ) -> DataFrame:
     """Append to bronze the changes past the watermark whose order isn't loaded yet, and return them."""
-    load = Load(spark, warehouse, batch_id)
-    _seed_bronze(load.warehouse, source_dir)
-    appended = append_new_orders(load, Shop(spark, source_dir).order_changes())
+    with resumable_load(spark, warehouse, "orders", batch_id) as load:
+        _seed_bronze(load.warehouse, source_dir)
+        appended = append_new_orders(load, Shop(spark, source_dir).order_changes())
     return present(appended, "change_id", *ORDER_COLUMNS, "_source_file")
 
 

@@ -17,6 +17,7 @@ from tillhouse.plans.shop import AS_OF, Shop, uncancelled
 from tillhouse.plans.silver.conform import placed_order_items
 from tillhouse.plans.silver.order_table import read_orders, store_orders
 from tillhouse.session import concurrently
+from tillhouse.storage import short_lived_results
 from tillhouse.warehouse import Warehouse
 
 VIEWS = (MONTHLY_GROWTH, ACQUISITION)
@@ -42,7 +43,8 @@ def build_gold(load: Load, as_of: date = AS_OF) -> DataFrame:
     }
 
     def rebuild(name: str) -> None:
-        load.gold(name, tables[name]())
+        with short_lived_results():
+            load.gold(name, tables[name]())
 
     concurrently(load.spark, *[partial(rebuild, name) for name in tables])
     for view in VIEWS:

@@ -13,6 +13,7 @@ from tillhouse.plans.silver import conform
 from tillhouse.plans.silver.order_table import store_orders, upsert_orders
 from tillhouse.plans.silver.views import VIEWS
 from tillhouse.session import concurrently
+from tillhouse.storage import short_lived_results
 from tillhouse.warehouse import Warehouse
 
 
@@ -42,7 +43,8 @@ def build_silver(load: Load, as_of: date = conform.AS_OF) -> DataFrame:
     bronze = {name: warehouse.read(f"bronze.{name}") for name in ("orders", *rules)}
 
     def rebuild(name: str) -> None:
-        load.silver(name, rules[name](bronze[name]))
+        with short_lived_results():
+            load.silver(name, rules[name](bronze[name]))
 
     warehouse.drop_layer("silver")
     concurrently(load.spark, partial(rebuild_orders, load), *[partial(rebuild, name) for name in rules])

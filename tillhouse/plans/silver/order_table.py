@@ -1,12 +1,12 @@
 """``silver.orders``: stored whole once, then kept current by upserts."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import is_true
 from tillhouse.functions.dates import year_month
 from tillhouse.load import Load
 from tillhouse.plans.silver import conform
@@ -15,15 +15,23 @@ from tillhouse.warehouse import Warehouse
 
 TABLE = "silver.orders"
 
-# The month under which an order was first stored. It never changes, so no row moves between folders.
-PARTITION = "stored_month"
+# An order's folder: the month under which it was first stored, and the part of that month, which is
+# about one file. Neither ever changes, so no row moves between folders.
+MONTH, PART = "stored_month", "stored_part"
+PARTITIONS = (MONTH, PART)
 # What an order keeps from its first record, and what every later change replaces.
 SET_ONCE = ("customer_id", "order_date", "payment_method", "shipping_city")
 CHANGING = ("status", "total_amount")
+# The place of a change among all changes, and the columns that hold those of an order's first and last.
+PLACE = ("batch_no", "change_id")
+FIRST, LAST = ([f"{end}_{name}" for name in PLACE] for end in ("first", "last"))
 
 
-def _month_of(order_date: Column) -> Column:
-    return F.coalesce(year_month(order_date), F.lit("unknown"))
+def _in_new_parts(rows: DataFrame, order_date: str) -> DataFrame:
+    """Give rows their month, and deal each month into new parts of the size that Spark aims at for a task."""
+    by_month = rows.withColumn(MONTH, F.coalesce(year_month(order_date), F.lit("unknown"))).hint("rebalance", MONTH)
+    write_id = F.lit(f"w{uuid.uuid4().hex[:12]}")
+    return by_month.withColumn(PART, F.concat_ws("_", write_id, MONTH, F.spark_partition_id()))
 
 
 def store_orders(load: Load, orders: DataFrame) -> DataFrame:
@@ -32,83 +40,75 @@ def store_orders(load: Load, orders: DataFrame) -> DataFrame:
     ``first_change_id`` will name the change that created an order, and ``last_change_id`` the one
     that it reflects; both are null for an order from the history that never changed.
     """
-    no_change = F.lit(None).cast("bigint")
-    rows = orders.withColumns(
-        {"first_change_id": no_change, "last_change_id": no_change, PARTITION: _month_of(F.col("order_date"))}
-    )
-    return load.silver("orders", rows.hint("rebalance", PARTITION), [PARTITION])
+    unchanged = orders.withColumns(dict.fromkeys(FIRST + LAST, F.lit(None).cast("bigint")))
+    return load.silver("orders", _in_new_parts(unchanged, "order_date"), PARTITIONS)
 
 
 def read_orders(warehouse: Warehouse) -> DataFrame:
-    """The stored table, after completing an upsert that stopped while it was swapping months."""
-    warehouse.finish_replacement(TABLE, [PARTITION])
+    """The stored table, after completing an upsert that stopped while it was swapping parts."""
+    warehouse.finish_replacement(TABLE, PARTITIONS)
     return warehouse.read(TABLE)
 
 
-def upsert_orders(load: Load, changes: DataFrame) -> None:
-    """Apply order changes as if in ``change_id`` order, rewriting only the months that they touch.
+def upsert_orders(load: Load, changes: DataFrame, by_batch: bool = False) -> None:
+    """Apply order changes as if in ``change_id`` order, or ``by_batch`` and only then by id.
 
+    New orders go into new parts, and of the others only those that hold a changed order are rewritten.
     Changes may come in any order, in any number of calls and more than once: the table ends up the
     same. A row that already reflects them is left alone, load time included.
     """
     warehouse = load.warehouse
     stored = read_orders(warehouse)
+    changes = changes.withColumn("batch_no", (F.col("batch_no") if by_batch else F.lit(None)).cast("bigint"))
     with Scratch(load.spark) as scratch:
         pending = scratch.store(_pending_changes(stored, changes))
-        # The calendar bounds this list.
-        months = pending.agg(F.collect_set(_target_month())).first()[0]
-        if not months:
+        # This list is no longer than that of the table's folders, which Spark holds here anyway.
+        count, parts = pending.agg(F.count("*"), F.collect_set(PART)).first()
+        if not count:
             return
-        touched = stored.where(F.col(PARTITION).isin(months)).join(pending.drop(PARTITION), "order_id", "left")
-        rows = touched.unionByName(pending.where(F.isnull(PARTITION)), allowMissingColumns=True)
-        warehouse.replace_partitions(TABLE, _apply(rows, load.started_at).select(*stored.columns), [PARTITION])
+        new = _in_new_parts(pending.where(F.isnull(PART)), "creating.order_date")
+        is_touched = F.expr(f"{PART} IN ({', '.join(map(repr, parts)) or 'NULL'})")
+        touched = stored.where(is_touched).join(pending.drop(*PARTITIONS), "order_id", "left").hint("rebalance", PART)
+        rows = touched.unionByName(new, allowMissingColumns=True)
+        warehouse.replace_partitions(TABLE, _apply(rows, load.started_at).select(*stored.columns), PARTITIONS)
 
 
 def _pending_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """What is new about each order: the change ``creating`` it, the one ``updating`` it, or both.
 
-    The changes between an order's earliest and latest leave no trace. An unknown order has no month yet.
+    The changes between an order's earliest and latest leave no trace. An unknown order has no folder yet.
     """
     outer = (
         changes.where(F.isnotnull("order_id"))
         .groupBy("order_id")
-        .agg(
-            F.min(F.struct("change_id", *SET_ONCE)).alias("earliest"),
-            F.max(F.struct("change_id", *CHANGING)).alias("latest"),
-        )
+        .agg(F.min(F.struct(*PLACE, *SET_ONCE)).alias("earliest"), F.max(F.struct(*PLACE, *CHANGING)).alias("latest"))
     )
     # Only these columns of the whole table are read, and the semi-join lets a small batch be broadcast.
-    known = stored.select("order_id", PARTITION, "first_change_id", "last_change_id").join(outer, "order_id", "semi")
-    earliest, latest = F.col("earliest"), F.col("latest")
-    creates = F.isnull(PARTITION) | is_true(earliest["change_id"] < F.col("first_change_id"))
-    updates = ~is_true(latest["change_id"] <= F.col("last_change_id"))
+    known = stored.select("order_id", *PARTITIONS, *FIRST, *LAST).join(outer, "order_id", "semi")
+    earliest, latest = (F.array(*[F.col(change)[name] for name in PLACE]) for change in ("earliest", "latest"))
+    # In an array, null sorts first: an order from the history comes before every change.
+    creates, updates = F.isnull(PART) | (earliest < F.array(*FIRST)), latest > F.array(*LAST)
     return (
         outer.join(known, "order_id", "left")
         .where(creates | updates)
-        .withColumns({"creating": F.when(creates, earliest), "updating": F.when(updates, latest)})
-        .select("order_id", PARTITION, "creating", "updating")
+        .withColumns({"creating": F.when(creates, F.col("earliest")), "updating": F.when(updates, F.col("latest"))})
+        .select("order_id", *PARTITIONS, "creating", "updating")
     )
 
 
-def _target_month() -> Column:
-    return F.coalesce(PARTITION, _month_of(F.col("creating.order_date")))
-
-
 def _apply(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     """Bring each row up to date with its pending changes, if it has any."""
 
-    def taken(change: str, columns: Sequence[str], id_column: str) -> dict[str, Column]:
-        fields = {id_column: "change_id", **{name: name for name in columns}}
+    def taken(change: str, columns: Sequence[str], place_columns: Sequence[str]) -> dict[str, Column]:
         return {
             name: F.when(F.isnull(change), F.col(name)).otherwise(F.col(change)[field])
-            for name, field in fields.items()
+            for name, field in zip([*place_columns, *columns], [*PLACE, *columns], strict=True)
         }
 
     is_untouched = F.isnull("creating") & F.isnull("updating")
     changed = {
-        **taken("creating", SET_ONCE, "first_change_id"),
-        **taken("updating", CHANGING, "last_change_id"),
-        PARTITION: _target_month(),
+        **taken("creating", SET_ONCE, FIRST),
+        **taken("updating", CHANGING, LAST),
         "_silver_loaded_at": F.when(is_untouched, F.col("_silver_loaded_at")).otherwise(F.lit(loaded_at)),
     }
     return conform.clean_orders(rows.withColumns(changed))

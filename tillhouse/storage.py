@@ -1,15 +1,21 @@
 """Paths on the cluster's shared file system, and scratch space on it."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
 
+# What the innermost ``short_lived_results`` block will clear away.
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 class SharedPath:
     """A path on any file system that the session can reach."""
@@ -34,6 +40,29 @@ class SharedPath:
         entries = self._files.listStatus(self._path)
         return (entry.getPath().getName() for entry in entries)
 
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        """Every file below this folder, by its relative path, with its bytes."""
+        folders = [("", self._path)]
+        while folders:
+            prefix, folder = folders.pop()
+            for entry in self._files.listStatus(folder):
+                path = entry.getPath()
+                if entry.isDirectory():
+                    folders.append((f"{prefix}{path.getName()}/", path))
+                else:
+                    yield prefix + path.getName(), entry.getLen()
+
+    def modified_at(self) -> datetime:
+        return datetime.fromtimestamp(self._files.getFileStatus(self._path).getModificationTime() / 1000, UTC)
+
+    def read_bytes(self) -> bytes:
+        with closing(self._files.open(self._path)) as file:
+            return bytes(file.readAllBytes())
+
+    def read_text(self) -> str:
+        """A short note; empty if there is none."""
+        return self.read_bytes().decode() if self.file_size() else ""
+
     def move_to(self, path: str) -> None:
         """Give a file that this run has written its final name, which must be free."""
         target = self._make_path(path)
@@ -50,12 +79,15 @@ class Scratch(SharedPath):
     """A new, empty folder on shared storage.
 
     It is removed at the end of its ``with`` block, or without one when the application ends.
+    One that is made inside ``lasting_parent`` outlives the application unless it is removed.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, lasting_parent: str | None = None) -> None:
+        self.name = f"tillhouse-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{lasting_parent or shared_folder(spark)}/{self.name}")
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        if not lasting_parent:
+            self._files.deleteOnExit(self._path)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and cut their lineage; unlike a cache, the copy outlives any executor."""
@@ -63,12 +95,15 @@ class Scratch(SharedPath):
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._files.delete(self._path, True)
-        self._files.cancelDeleteOnExit(self._path)
+        self.remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,10 +117,26 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` for as long as the application lasts, for results that are read after their job returns."""
-    return Scratch(rows.sparkSession).store(rows)
+    """Store ``rows`` that are read after their job returns.
+
+    They last until the end of the enclosing ``short_lived_results`` block, or else of the application.
+    """
+    scratch = Scratch(rows.sparkSession)
+    if cleanup := _cleanup.get():
+        cleanup.push(scratch)
+    return scratch.store(rows)
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Free all that ``materialize`` stores in this block, which must write whatever is to outlast it."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

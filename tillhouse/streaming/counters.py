@@ -11,23 +11,17 @@ from tillhouse.frames import evaluate_once
 from tillhouse.functions.dates import access_log_time, utc_hour_start
 from tillhouse.functions.numbers import or_zero
 from tillhouse.load import Load
-from tillhouse.session import overridden, shuffle_partitions
+from tillhouse.session import own_session
 from tillhouse.sources.logs import parse_access_log
+from tillhouse.storage import Scratch, SharedPath
 from tillhouse.streaming.inbox import Inbox
 from tillhouse.warehouse import Warehouse
 
 DAILY_FIGURES = ("active_users", "buying_users", "event_count")
+SEEN_SCHEMA = "activity_date date, figure string, id bigint, day_no int, batch_no bigint"
 
 # A stream keeps the settings that it starts with. One row per hour needs no more than one state store.
 SMALL_STATE = {"spark.sql.shuffle.partitions": 1}
-# State that grows with the data belongs on disk instead of the heap, and only its changes are uploaded.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
-}
 
 
 def hourly_traffic(lines: DataFrame) -> DataFrame:
@@ -50,50 +44,63 @@ def follow_hourly_traffic(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
     def store(hours: DataFrame, batch_no: int) -> None:
         Load(warehouse.spark, warehouse).gold("hourly_traffic", hours)
 
-    hours = hourly_traffic(inbox.read(warehouse.spark, "access_log"))
-    with overridden(warehouse.spark, SMALL_STATE):
-        return inbox.start(warehouse, "hourly_traffic", hours, "complete", store)
+    hours = hourly_traffic(inbox.read(own_session(warehouse.spark, SMALL_STATE), "access_log"))
+    return inbox.start(warehouse, "hourly_traffic", hours, "complete", store)
 
 
 def _sightings(events: DataFrame) -> DataFrame:
-    """The ids that each batch holds for each day and figure, and whether the id ``is_new`` there.
-
-    The state is keyed by id and so spreads evenly, even if one day has most of the events. Unlike
-    ``dropDuplicates``, an aggregation also merges a busy user's events before they are shuffled.
-    """
+    """The distinct ids that the events hold for each day and figure."""
     user = F.col("user_id")
     ids = (user, F.when(F.col("event_type") == "purchase", user), F.col("event_id"))
     return (
         events.withColumns({"activity_date": F.to_date("ts"), **dict(zip(DAILY_FIGURES, ids, strict=True))})
         .unpivot("activity_date", list(DAILY_FIGURES), "figure", "id")
         .dropna()
-        # In a stream this is the batch's own time, and stays the same if the batch is repeated.
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("activity_date", "figure", "id")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .distinct()
     )
 
 
-def follow_daily_active_users(warehouse: Warehouse, inbox: Inbox, state_stores: int | None = None) -> StreamingQuery:
-    """Keep the exact distinct users, buyers and events per day in ``gold.daily_active_users``.
+def _remember(sightings: DataFrame, folder: str, batch_no: int, scratch: Scratch) -> DataFrame:
+    """Return the sightings that no earlier batch had, after adding them to ``folder``.
 
-    The first start fixes the number of ``state_stores`` for good. By default there is one per shuffle
-    partition; each costs time in every batch, so one per core is usually better.
+    That has a subfolder for each day and batch. Only the days of this batch are opened, and a repeated
+    batch passes over and replaces what it wrote before.
     """
-    spark, totals = warehouse.spark, warehouse.folder("streams", "daily_active_users_totals")
+    spark, day_no = sightings.sparkSession, F.unix_date("activity_date")
+    new = scratch.store(sightings)
+    days = [f"{folder}/day_no={day}" for day in new.agg(F.collect_set(day_no)).first()[0]]
+    if known_days := [day for day in days if SharedPath(spark, day).exists()]:
+        seen = spark.read.schema(SEEN_SCHEMA).option("basePath", folder).parquet(*known_days)
+        # The semi-join lets a small batch be broadcast, so that the day's keys aren't shuffled.
+        repeats = seen.where(F.col("batch_no") < batch_no).join(new, new.columns, "left_semi")
+        new = scratch.store(new.join(repeats, new.columns, "left_anti"))
+    filed = new.withColumns({"day_no": day_no, "batch_no": F.lit(batch_no)}).hint("rebalance", "day_no")
+    filed.write.option("partitionOverwriteMode", "dynamic").parquet(folder, "overwrite", ["day_no", "batch_no"])
+    return new
+
+
+def follow_daily_active_users(warehouse: Warehouse, inbox: Inbox) -> StreamingQuery:
+    """Keep the exact distinct users, buyers and events per day in ``gold.daily_active_users``.
 
-    def store(sightings: DataFrame, batch_no: int) -> None:
-        counts = sightings.groupBy("activity_date").agg(
-            *[F.count_if(F.col("is_new") & (F.col("figure") == name)).alias(name) for name in DAILY_FIGURES]
-        )
-        # Totals go to two folders in turn, so a repeated batch still finds those that it started from.
-        before, after = f"{totals}/{(batch_no - 1) % 2}", f"{totals}/{batch_no % 2}"
-        reader = counts.sparkSession.read.schema(counts.schema)
-        if batch_no:
-            counts = counts.unionByName(reader.parquet(before))
-        summed = counts.groupBy("activity_date").agg(*[F.sum(name).alias(name) for name in DAILY_FIGURES])
-        summed.write.parquet(after, mode="overwrite")
+    The stream has no state. The ids seen so far lie in a table by day, so an event is never too late.
+    """
+    spark = warehouse.spark
+    totals, seen = (warehouse.folder("streams", f"daily_active_users_{name}") for name in ("totals", "seen"))
+
+    def store(events: DataFrame, batch_no: int) -> None:
+        with Scratch(spark) as scratch:
+            counts = (
+                _remember(_sightings(events), seen, batch_no, scratch)
+                .groupBy("activity_date")
+                .agg(*[F.count_if(F.col("figure") == name).alias(name) for name in DAILY_FIGURES])
+            )
+            # Totals go to two folders in turn, so a repeated batch still finds those that it started from.
+            before, after = f"{totals}/{(batch_no - 1) % 2}", f"{totals}/{batch_no % 2}"
+            reader = counts.sparkSession.read.schema(counts.schema)
+            if batch_no:
+                counts = counts.unionByName(reader.parquet(before))
+            summed = counts.groupBy("activity_date").agg(*[F.sum(name).alias(name) for name in DAILY_FIGURES])
+            summed.write.parquet(after, mode="overwrite")
         Load(spark, warehouse).gold("daily_active_users", reader.parquet(after))
 
-    with overridden(spark, LARGE_STATE | {"spark.sql.shuffle.partitions": state_stores or shuffle_partitions(spark)}):
-        return inbox.start(warehouse, "daily_active_users", _sightings(inbox.read(spark, "events")), "update", store)
+    return inbox.start(warehouse, "daily_active_users", inbox.read(spark, "events"), "append", store)

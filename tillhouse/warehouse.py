@@ -19,6 +19,9 @@ LAYERS = ("bronze", "silver", "gold", "audit")
 # Session setting for the root folder of the warehouse that jobs use unless they are given one.
 ROOT_SETTING = "spark.tillhouse.warehouse"
 
+# A note of this name in a table's folder says that the files beside it are no longer a table.
+DROPPED = "_DROPPED"
+
 
 def short_name(table: str) -> str:
     """A table's or view's name without its layer."""
@@ -89,9 +92,12 @@ class Warehouse:
 
     def _holds_table(self, folder: str) -> bool:
         """Whether a write was completed there and left a schema, which an empty partitioned table doesn't."""
-        is_complete = SharedPath(self.spark, f"{folder}/_SUCCESS").exists()
+        is_complete = SharedPath(self.spark, f"{folder}/_SUCCESS").exists() and not self._is_dropped(folder)
         return is_complete and any(name[0] not in "_." for name in SharedPath(self.spark, folder).children())
 
+    def _is_dropped(self, folder: str) -> bool:
+        return SharedPath(self.spark, f"{folder}/{DROPPED}").exists()
+
     def sql_name(self, table: str) -> str:
         """The name under which SQL finds a table or view."""
         layer, _, name = table.partition(".")
@@ -122,6 +128,7 @@ class Warehouse:
             if partitions:
                 self.spark.catalog.recoverPartitions(name)
         else:
+            mode = "overwrite" if self._is_dropped(folder) else mode
             writer = rows.write.options(path=folder, partitionOverwriteMode="static")
             writer.saveAsTable(name, format="parquet", mode=mode, partitionBy=partitions)
         # Neither an append nor a stream, which has a session of its own, updates this session's file list.
@@ -140,30 +147,33 @@ class Warehouse:
 
         Parquet can't swap several folders at once, so the rows are first staged whole. If the run
         stops during the swap, ``finish_replacement`` must complete it before the table is used again.
+        Only then does the staged copy stay behind, until the whole table is replaced.
         """
-        staging, pending = self._staging(table)
-        rows.write.mode("overwrite").parquet(staging)
-        pending.write_text("The staged rows are complete and must be swapped in.")
+        folder, pending = self._staging(table)
+        staging = Scratch(self.spark, lasting_parent=folder)
+        rows.write.parquet(f"{staging.uri()}/rows")
+        pending.write_text(staging.name)
         self.finish_replacement(table, partition_by)
+        staging.remove()
 
     def finish_replacement(self, table: str, partition_by: Sequence[str]) -> None:
         """Swap in staged partitions, if there are any that are complete and not in the table yet."""
-        staging, pending = self._staging(table)
-        if not pending.file_size():
+        folder, pending = self._staging(table)
+        if not (name := pending.read_text()):
             return
-        staged = self.spark.read.schema(self.read(table).schema).parquet(staging)
-        writer = staged.hint("rebalance", *partition_by).write.option("partitionOverwriteMode", "dynamic")
+        staged = self.spark.read.schema(self.read(table).schema).parquet(f"{folder}/{name}/rows")
+        writer = staged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._table_folder(table), mode="overwrite", partitionBy=list(partition_by))
         self.spark.catalog.recoverPartitions(self.sql_name(table))
         pending.write_text("")
 
     def _staging(self, table: str) -> tuple[str, SharedPath]:
-        """The folder of the staged rows, and a note beside it that is empty unless a swap is pending.
+        """The folder for staged rows, and a note in it that names them while their swap is pending.
 
         Both lie hidden inside the table's folder, so replacing the table also discards what was staged.
         """
         folder = f"{self._table_folder(table)}/_staging"
-        return f"{folder}/rows", SharedPath(self.spark, f"{folder}/pending")
+        return folder, SharedPath(self.spark, f"{folder}/pending")
 
     def define_view(self, view: str, query: str) -> DataFrame:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
@@ -178,8 +188,13 @@ class Warehouse:
         }
 
     def drop_layer(self, layer: str) -> None:
-        """Take all of the layer's views and tables out of the catalog. Their files stay until they are replaced."""
+        """Drop all of the layer's views and tables, for later sessions too.
+
+        A table's files are marked as dropped and never read again, but stay until its name is written anew.
+        """
         for name, kind in self.contents(layer).items():
+            if kind == "TABLE":
+                SharedPath(self.spark, f"{self._table_folder(name)}/{DROPPED}").write_text("This table was dropped.")
             self.spark.sql(f"DROP {kind} IF EXISTS {self.sql_name(name)}")
 
     def row_counts(self, tables: Collection[str]) -> DataFrame:
