@@ -9,11 +9,14 @@ from xml.etree import ElementTree
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.support import in_order, read_records, rows
+from tillhouse import Load
 from tillhouse.frames import small_table
 from tillhouse.plans.activity.services import log_message_frequency
-from tillhouse.plans.ingest.files import csv_schema_inference, order_csv_ingest
+from tillhouse.plans.ingest.database import ingest_table
+from tillhouse.plans.ingest.files import csv_schema_inference, landing_file_manifest, order_csv_ingest
 from tillhouse.plans.ingest.logs import access_log_ingest
 from tillhouse.plans.silver.tables import silver_store_locations
 from tillhouse.session import overridden
@@ -28,8 +31,10 @@ AWKWARD_ROWS = [
     (2, "", None, None),
     (3, None, Decimal("9999999999.99"), date(1969, 12, 31)),
     (4, "two\nlines \\ é🙂", Decimal("0.00"), None),
+    (5, "\uffff", None, None),
 ]
 AWKWARD_SCHEMA = "id int, note string, amount decimal(12,2), day date"
+LANDED_AT = "2025-01-01 00:00:00Z"
 
 
 def landed(source_dir, folder, extension):
@@ -49,7 +54,9 @@ def to_number(text):
 
 
 def csv_fields(line):
-    return [field.strip(" ") or None for field in next(csv.reader([line], skipinitialspace=True))]
+    """The line's fields; none if an open quote makes Python's reader go on to the next line."""
+    fields, *others = csv.reader([line, "next"], skipinitialspace=True)
+    return [field.strip(" ") or None for field in fields] if others else []
 
 
 def test_kiosk_files_are_read_like_pythons_csv(spark, source_dir, warehouse):
@@ -61,7 +68,7 @@ def test_kiosk_files_are_read_like_pythons_csv(spark, source_dir, warehouse):
             rejected.append((file["file_path"], 1))
             continue
         for number, line in enumerate(lines, 2):
-            if line.count('"') % 2 == 0 and len(csv_fields(line)) == len(header):
+            if len(csv_fields(line)) == len(header):
                 order = dict(zip(header, csv_fields(line), strict=True))
                 order |= {"order_date": to_date(order["order_date"]), "total_amount": to_number(order["total_amount"])}
                 accepted.append((file["file_path"], number, *[order[name] for name in ORDER_COLUMNS]))
@@ -73,6 +80,32 @@ def test_kiosk_files_are_read_like_pythons_csv(spark, source_dir, warehouse):
     assert rows(rejects, "file_path", "line_num") == in_order(rejected)
 
 
+def test_only_a_field_that_begins_with_a_quote_must_close_it(spark, sources, warehouse):
+    # The first three lines are corrupted on purpose.
+    lines = [
+        'O1,"C1,2024-01-05,x,cash,1,"Oslo',
+        'O2,C2,2024-01-05,6" box,cash,1,"Oslo',
+        'O3,C3,2024-01-05,x,cash,1,"Oslo""',
+        'O4,C4,2024-01-05,x,cash,1,Pier 5" dock',
+        'O5, "C,5" ,2024-01-05,"",cash,1,"the ""Old"" town"',
+        'O6,C6,2024-01-05,x,cash,1,"Old" town',
+    ]
+    folder = sources(landing_files=[("orders/a.csv", LANDED_AT, "\n".join([",".join(ORDER_COLUMNS), *lines]))])
+    assert rows(order_csv_ingest(spark, folder, warehouse), "order_id", "customer_id", "shipping_city") == [
+        ("O4", "C4", 'Pier 5" dock'),
+        ("O5", "C,5", 'the "Old" town'),
+        ("O6", "C6", '"Old" town'),
+    ]
+    rejects = rows(warehouse.read("audit.rejected_kiosk_orders"), "line_num", "problem")
+    assert rejects == [(line_num, "unclosed quote") for line_num in (2, 3, 4)]
+
+
+def test_a_file_with_its_own_entities_is_refused_for_that_reason(spark, sources, warehouse):
+    text = '<!DOCTYPE stores [<!ENTITY own "S1">]><stores><store><store_id>&own;</store_id></store></stores>'
+    silver_store_locations(spark, sources(landing_files=[("stores/a.xml", LANDED_AT, text)]), warehouse)
+    assert rows(warehouse.read("audit.rejected_store_locations"), "problem") == [("declares entities",)]
+
+
 def test_store_files_are_read_like_pythons_xml(spark, source_dir, warehouse):
     stores, unparsed = {}, []
     for file in sorted(landed(source_dir, "stores", "xml"), key=lambda file: (file["landed_at"], file["file_path"])):
@@ -94,9 +127,8 @@ def test_store_files_are_read_like_pythons_xml(spark, source_dir, warehouse):
 def test_types_are_inferred_from_all_lines(spark, sources):
     lines = [f"{n},{n}.5,2024-01-{n:02},0{n},TRUE,,{n}" for n in range(1, 20)] + [f"{2**40},n/a,2024-01-20,7,false,,0"]
     text = "\n".join(["id,amount,day,zip,paid,blank,qty", *lines, "short,line"])
-    landed_at = "2025-01-01 00:00:00Z"
-    folder = sources(landing_files=[("a/b.CSV", landed_at, text), ("a/c.csv", landed_at, "x")])
-    assert rows(csv_schema_inference(spark, folder)) == [
+    folder = sources(landing_files=[("a/b.CSV", LANDED_AT, text), ("a/c.csv", LANDED_AT, "x")])
+    assert rows(csv_schema_inference(spark, folder).drop("broken_lines")) == [
         ("a/b.CSV", 1, "id", "bigint", "int", 20, 0, 1, ["1", "2", "3"]),
         ("a/b.CSV", 2, "amount", "string", "double", 20, 0, 1, ["1.5", "2.5", "3.5"]),
         ("a/b.CSV", 3, "day", "date", "date", 20, 0, 0, ["2024-01-01", "2024-01-02", "2024-01-03"]),
@@ -108,10 +140,45 @@ def test_types_are_inferred_from_all_lines(spark, sources):
     ]
 
 
+def test_samples_are_the_first_good_rows_and_nothing_is_passed_over(spark, sources):
+    folder = sources(landing_files=[("a.csv", LANDED_AT, "n\n\n \n0,0\n1\n2\n3\n4"), ("b.csv", LANDED_AT, "")])
+    columns = ("file_path", "column_name", "row_count", "broken_lines", "sample_values")
+    expected = [("a.csv", "n", 4, 1, ["1", "2", "3"]), ("b.csv", None, 0, 0, [])]
+    assert rows(csv_schema_inference(spark, folder), *columns) == expected
+
+
+def made_file(spark, start, repeated, times, end):
+    text = F.concat(F.lit(start), F.repeat(F.lit(repeated), F.col("id").cast("int")), F.lit(end))
+    return spark.range(times, times + 1, 1, 1).select(F.lit("large.json").alias("file_path"), text.alias("text"))
+
+
+def test_an_array_beyond_the_limit_on_one_value_loads_whole(spark):
+    element = json.dumps({"n": 1, "note": "x" * 14_000})
+    file = made_file(spark, "[", f"{element},", 10_000, '{"n": 5}]')
+    parsed = with_document(file, "text", "array<struct<n: bigint>>")
+    assert rows(parsed.select(F.inline("doc")).agg(F.sum("n"))) == [(10_005,)]
+
+
+def test_a_string_beyond_the_parsers_limit_fails_loudly_unless_it_is_skipped(spark):
+    file = made_file(spark, '{"source": "s", "data": [{"note": "', "x", 21_000_000, '"}]}')
+    assert rows(with_document(file, "text", "source string").select("doc.source")) == [("s",)]
+    with pytest.raises(Exception, match="file_path large.json is too large"):
+        rows(with_document(file, "text", "data array<struct<note: string>>").select("doc"))
+
+
+def test_an_envelope_keeps_its_other_fields_beside_one_of_the_wrong_kind(spark):
+    kinds = ['{"data": {"n": 1}, "source": "s"}', '{"data": "", "source": 7}', '[{"source": "s"}]', '"{}"']
+    texts = small_table(spark, enumerate(kinds), "id int, text string")
+    parsed = with_document(texts, "text", "data array<int>, source string")
+    documents = [{"data": None, "source": "s"}, {"data": None, "source": "7"}, None, None]
+    assert rows(parsed, "id", "doc") == list(enumerate(documents))
+
+
 def test_json_must_be_well_formed_to_its_end(spark):
     sound = ["{}", " [1, 2] ", "null", '"x"', '{"a": 1, "a": 2}']
     # These texts are corrupted on purpose.
     broken = [None, "", "{} {}", "{},", "1, 2", "1], [2", "1, 0]", "{'a': 1}", "[1,]", "NaN", "<html>", '{"a": 01}']
+    broken += ['1, "a": 2', '1, "seal": 0}', "{}}", '["a\tb"]', '["\\x"]', '{"a": [1, 2}']
     texts = small_table(spark, [(text,) for text in sound + broken], "text string")
     verdicts = dict(rows(texts.select("text", is_json("text"))))
     assert verdicts == dict.fromkeys(sound, True) | dict.fromkeys(broken, False)
@@ -132,6 +199,17 @@ def test_csv_and_json_lines_round_trip(spark, tmp_path):
     assert rows(files.write_json_lines(table, f"{tmp_path}/json")) == rows(table)
 
 
+def test_one_csv_export_is_read_by_several_tasks_unless_a_value_holds_a_line_break(spark, tmp_path):
+    schema = small_table(spark, [], "id int, note string").schema
+    for name, last_note, is_shared in [("plain.csv", "z", True), ("broken.csv", "y\nz", False)]:
+        notes = ["a, b"] * 500 + [last_note]
+        (tmp_path / name).write_text("id,note\n" + "".join(f'{no},"{note}"\n' for no, note in enumerate(notes)))
+        with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+            read = files.read_csv(spark, str(tmp_path / name), schema)
+            assert (read.rdd.getNumPartitions() > 1) == is_shared
+            assert rows(read, "id", "note") == list(enumerate(notes))
+
+
 def test_writers_refuse_an_existing_folder(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         files.write_csv(spark.range(1), str(tmp_path))
@@ -163,10 +241,33 @@ def test_jobs_read_raw_folders(spark, tmp_path):
     assert rows(silver_store_locations(spark, str(tmp_path)), "store_id") == [("S1",)]
 
 
+def test_a_raw_folder_hides_no_file(spark, tmp_path, monkeypatch):
+    raw = {"orders/a.json": "[]", "orders/empty.json": "", "orders/_b.json": "[]", "_old/c d.csv": "x", ".marker": ""}
+    for name, text in raw.items():
+        (tmp_path / "landing_files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "landing_files" / name).write_text(text)
+    expected = sorted((name, text == "[]") for name, text in raw.items())
+    assert rows(landing_file_manifest(spark, str(tmp_path)), "file_path", "to_load") == expected
+    monkeypatch.setattr(files, "MAX_HIDDEN_BYTES", 2)
+    with pytest.raises(ValueError, match="orders/_b.json"):
+        landing_file_manifest(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("records", [AWKWARD_ROWS + [(None, "no id", None, None)], []], ids=["awkward", "empty"])
+def test_a_database_table_reaches_bronze_unchanged(spark, warehouse, records):
+    database, table = Database.in_process(spark), small_table(spark, records, AWKWARD_SCHEMA)
+    database.write("notes", table)
+    with overridden(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+        for split_by in (None, "day", "id"):
+            stored = ingest_table(Load(spark, warehouse), database, "notes", "notes", split_by)
+            assert rows(stored, *table.columns, "_source_file") == [(*row, "notes") for row in rows(table)]
+    assert rows(warehouse.read("audit.notes_ingest"), "row_count") == [(len(records),)]
+
+
 def test_database_round_trip_in_ranges(spark):
     database, table = Database.in_process(spark), small_table(spark, AWKWARD_ROWS, AWKWARD_SCHEMA)
     database.write("notes", table)
-    read = database.read(spark, "notes", "id", 1, 3)
+    read = database.read(spark, "notes", "id")
     assert rows(read) == rows(table)
     assert read.rdd.getNumPartitions() > 1
 

@@ -41,6 +41,7 @@ def fetch_one(replies, policy=AT_ONCE):
         ([Reply(500), Reply(404)], ("client_error", 2)),
         ([Reply(200, '{"cut": ')], ("bad_body", 1)),
         ([Reply(200, "NaN")], ("bad_body", 1)),
+        ([Reply(503, may_retry=False)], ("exhausted", 1)),
         ([Reply(204)], ("bad_body", 1)),
         ([*[Reply(500)] * 4, Reply(200, "{}")], ("exhausted", 4)),
     ],
@@ -51,11 +52,25 @@ def test_only_transient_failures_are_retried(replies, expected):
 
 def test_pauses_double_unless_the_service_names_one(pauses):
     replies = [Reply(500), Reply(500), Reply(429, retry_after=9999), Reply(200, "1")]
-    fetch_one(replies, FetchPolicy(requests_per_second=math.inf, longest_wait_seconds=60))
+    fetch_one(replies, FetchPolicy(requests_per_second=math.inf, longest_backoff_seconds=60))
     first, second, third = pauses
     assert 1 <= first <= 1.5
     assert 2 <= second <= 3
-    assert third == pytest.approx(60)
+    assert third == pytest.approx(9999)
+
+
+def test_only_the_own_backoff_is_cut_short(pauses):
+    fetch_one([Reply(500)] * 4, FetchPolicy(requests_per_second=math.inf, longest_backoff_seconds=2))
+    assert pauses[1:] == pytest.approx([2, 2])
+
+
+def test_a_link_to_another_host_is_a_failed_page_that_is_never_requested():
+    def answer(request, attempt):
+        assert request["url"] == URL
+        return Reply(200, '{"next": "https://other.invalid/"}')
+
+    _, refused = Connection(answer, AT_ONCE).pages({"url": URL}, web.linked_pages())
+    assert (refused["outcome"], refused["attempts"], refused["error_type"]) == ("client_error", 0, web.OTHER_HOST)
 
 
 def test_each_connection_keeps_to_its_share_of_the_rate(pauses):
@@ -68,7 +83,7 @@ def test_each_connection_keeps_to_its_share_of_the_rate(pauses):
 FEEDS = {
     "numbered": (web.numbered_pages(), {"": [1], "?page=2": [2], "?page=3": []}),
     "cursor that loops": (web.cursor_pages(), {"": {"next": "a b"}, "?cursor=a+b": {"next": "a b"}}),
-    "link to another host": (web.linked_pages(), {"": {"next": "feed/2"}, "/2": {"next": "https://other.invalid/"}}),
+    "relative link": (web.linked_pages(), {"": {"next": "feed/2"}, "/2": {"next": None}}),
 }
 
 

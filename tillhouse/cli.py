@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import Job, find_jobs, summary
 from tillhouse.load import Load
+from tillhouse.plans.ingest.database import ingest_table
 from tillhouse.plans.ingest.live import ingest_numbered_feeds, ingest_requests
 from tillhouse.plans.layers.catalog import open_catalog
 from tillhouse.plans.layers.gold import build_gold
@@ -75,6 +76,11 @@ def _count_tables(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.row_counts(tables).orderBy("table_name")
 
 
+def _pull(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    name = args.target or args.table.rpartition(".")[2].lower()
+    return ingest_table(Load(spark), Database.from_settings(spark), args.table, name, args.split_by).groupBy().count()
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = Warehouse.of(spark).read(args.table)
     Database.from_settings(spark).write(args.target or short_name(args.table), rows, args.mode)
@@ -145,6 +151,12 @@ def build_parser() -> argparse.ArgumentParser:
     tables.add_argument("layer", nargs="?", choices=LAYERS)
     _set_command(tables, _count_tables)
 
+    pull = commands.add_parser("pull", help="copy a table of the database that the session's settings name to bronze")
+    pull.add_argument("table", help="its name in the database")
+    pull.add_argument("--target", help="its name in bronze; by default the same, without the schema")
+    pull.add_argument("--split-by", help="a number or date column by which several connections share the table")
+    _set_command(pull, _pull)
+
     publish = commands.add_parser("publish", help="copy a table to the database that the session's settings name")
     publish.add_argument("table", help="like gold.daily_sales")
     publish.add_argument("--target", help="its name in the database; by default the same, without the layer")

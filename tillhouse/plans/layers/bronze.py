@@ -48,14 +48,15 @@ def land_export_table(load: Load, name: str, path: str) -> None:
     _land(load, name, rows, F.col("_metadata.file_path"))
 
 
-def land_export_files(load: Load, name: str, path: str) -> None:
+def land_export_files(load: Load, name: str, path: str, single_line_csv: bool = False) -> None:
     """Replace an exported table's bronze copy from CSV or JSON files, which carry no list columns.
 
     Records and files that don't fit the schema go to ``audit.rejected_<name>``. Only if there are
     any are the files parsed a second time.
     """
     fields = [field for field in StructType.fromDDL(SCHEMAS[f"raw_{name}"]) if isinstance(field.dataType, AtomicType)]
-    records = EXPORTS[name](load.spark, path, StructType(fields))
+    options = {"line_breaks": False} if single_line_csv and EXPORTS[name] is read_csv else {}
+    records = EXPORTS[name](load.spark, path, StructType(fields), **options)
     is_sound, parsing = F.isnull(CORRUPT_RECORD), Observation()
     watched = records.observe(parsing, F.count_if(~is_sound).alias("rejects"))
     _land(load, name, watched.where(is_sound).drop(CORRUPT_RECORD), F.col("_source_file"))
@@ -66,14 +67,14 @@ def _feed_steps(load: Load, source_dir: str) -> list[Callable[[], object]]:
     return [partial(land, load, read_for_parsing(load.spark, source_dir, source)) for source, land in FEEDS.values()]
 
 
-def load_bronze(load: Load, source_dir: str, export_dir: str | None = None) -> DataFrame:
+def load_bronze(load: Load, source_dir: str, export_dir: str | None = None, single_line_csv: bool = False) -> DataFrame:
     """Replace all nine bronze tables under one batch id, and return their counts as stored.
 
     With ``export_dir``, the exported tables come from the files in its folders of their names instead
     of from Parquet. ``lineage_rows`` counts the rows whose lineage is complete.
     """
     if export_dir:
-        exports = [partial(land_export_files, load, name, f"{export_dir}/{name}") for name in EXPORTS]
+        exports = [partial(land_export_files, load, name, f"{export_dir}/{name}", single_line_csv) for name in EXPORTS]
     else:
         exports = [partial(land_export_table, load, name, source_path(source_dir, f"raw_{name}")) for name in EXPORTS]
     concurrently(load.spark, *exports, *_feed_steps(load, source_dir))
@@ -88,10 +89,15 @@ def load_bronze(load: Load, source_dir: str, export_dir: str | None = None) -> D
 
 
 def bronze_build(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, export_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    export_dir: str | None = None,
+    single_line_csv: bool = False,
 ) -> DataFrame:
     """Land all nine sources unchanged in bronze with their lineage, and count the stored rows.
 
     The five exported tables come as CSV and JSON files from ``export_dir``, or else as Parquet.
+    ``single_line_csv`` promises that no value holds a line break, which saves looking for one.
     """
-    return load_bronze(Load(spark, warehouse), source_dir, export_dir)
+    return load_bronze(Load(spark, warehouse), source_dir, export_dir, single_line_csv)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import evaluate_once
 from tillhouse.functions.dates import iso_date
-from tillhouse.functions.numbers import parse_number
-from tillhouse.functions.text import occurrences, trim_to_null
+from tillhouse.functions.numbers import or_zero, parse_number
+from tillhouse.functions.text import trim_to_null
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"\G( *+{_QUOTED} *+|[^,]*+),"
+# A field that begins with a quote must close it; a quote anywhere else is an ordinary character.
+_SOUND_FIELD = rf' *+(?:{_QUOTED} *+(?=,|\z)|"(?:[^",]++|"")*+"[^,]*+|(?!")[^,]*+)'
 
 SAMPLE_LINES = 3
 # The share of a column's values that must fit a type for it to be suggested.
@@ -29,10 +31,15 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether one of the line's fields begins with a quote that it doesn't close."""
+    return line.contains('"') & ~line.rlike(rf"\A(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}\z")
+
+
 def split_fields(line: Column) -> Column:
     """The line's fields without their quotes; null if a quote is never closed."""
     fields = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), _unquote)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(occurrences(line, F.lit('"')) % 2 == 0, fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(~has_open_quote(line), fields)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
@@ -103,22 +110,21 @@ def infer_columns(files: DataFrame) -> DataFrame:
     """One row per file and header column, judged on all of the file's well-formed lines.
 
     ``inferred_type`` is the narrowest type that fits every value. ``suggested_type`` is the narrowest
-    that fits nearly all, at the price of ``misfit_count`` values. ``sample_values`` are those in the
-    lines just below the header.
+    that fits nearly all, at the price of ``misfit_count`` values. ``sample_values`` are those of the
+    first well-formed lines, and ``broken_lines`` counts the others. A file without a header has one
+    row without a column.
     """
     files = _with_header(files)
     cells = (
         _data_lines(files)
         .where(F.col("problem").isNull())
-        .select("file_path", "line_num", F.posexplode("fields").alias("index", "value"))
+        .select("file_path", F.posexplode("fields").alias("index", "value"))
         .withColumn("value", trim_to_null("value"))
     )
     tests = _type_tests(F.col("value"))
-    sample = F.when(F.col("line_num") <= 1 + SAMPLE_LINES, F.struct("line_num", "value"))
     counts = cells.groupBy("file_path", "index").agg(
         F.count("*").alias("rows"),
         F.struct(*[F.count_if(test).alias(name) for name, test in tests.items()]).alias("fits"),
-        F.sort_array(F.collect_list(sample))["value"].alias("samples"),
     )
     fits = F.col("fits")
 
@@ -131,10 +137,7 @@ def infer_columns(files: DataFrame) -> DataFrame:
         return F.coalesce(*choices)
 
     suggestion = narrowest(SUGGESTION_SHARE)
-    names = files.where(F.trim(F.col("lines")[0]) != "").select(
-        "file_path", F.posexplode("header").alias("index", "column_name")
-    )
-    described = names.join(counts, ["file_path", "index"], "left").select(
+    described = _header_columns(files).join(counts, ["file_path", "index"], "left").select(
         "file_path",
         (F.col("index") + 1).alias("column_no"),
         "column_name",
@@ -144,5 +147,23 @@ def infer_columns(files: DataFrame) -> DataFrame:
         (F.col("rows") - fits["string"]).alias("null_count"),
         (fits["string"] - suggestion["fitting"]).alias("misfit_count"),
         F.coalesce("samples", F.array()).alias("sample_values"),
+        (F.col("data_lines") - or_zero("rows")).cast("bigint").alias("broken_lines"),
     )
-    return described.fillna("string", ["inferred_type", "suggested_type"]).fillna(0)
+    untyped = F.when(F.isnotnull("column_no"), "string")
+    typed = described.withColumns({name: F.coalesce(name, untyped) for name in ("inferred_type", "suggested_type")})
+    return typed.fillna(0, ["row_count", "null_count", "misfit_count"])
+
+
+def _header_columns(files: DataFrame) -> DataFrame:
+    """Each column's ``index``, ``column_name`` and ``samples``, and the number of its file's ``data_lines``."""
+    data_lines = F.filter("lines", lambda line, index: (index > 0) & (F.trim(line) != ""))
+    sound_rows = F.filter(F.transform(data_lines, split_fields), lambda row: F.array_size(row) == F.size("header"))
+    sampled = evaluate_once(files, "first_rows", F.slice(sound_rows, 1, SAMPLE_LINES))
+
+    def column(name: Column, index: Column) -> Column:
+        samples = F.transform("first_rows", lambda row: trim_to_null(row[index]))
+        return F.struct(index.alias("index"), name.alias("column_name"), samples.alias("samples"))
+
+    columns = F.when(F.trim(F.col("lines")[0]) != "", F.transform("header", column))
+    counted = sampled.withColumn("data_lines", F.size(data_lines))
+    return counted.select("file_path", "data_lines", F.inline_outer(columns))

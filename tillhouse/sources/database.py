@@ -55,11 +55,19 @@ class Database:
         """The result of a query that the database itself runs."""
         return self._reader(spark).load(query=sql)
 
-    def read(self, spark: SparkSession, table: str, split_by: str, lowest: object, highest: object) -> DataFrame:
-        """A whole table, read in parallel by ranges of a number or date column.
+    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
+        """A whole table, read in parallel by ranges of the number or date column ``split_by``.
 
-        ``lowest`` and ``highest`` only place the ranges; rows beyond them are read as well.
+        The database is asked for the column's ends. They only place the ranges: rows beyond them, and
+        rows where the column is null, are read as well.
         """
+        lowest = highest = None
+        if split_by:
+            column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(split_by)
+            ends = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+            lowest, highest = self.query(spark, ends).first()
+        if lowest == highest:
+            return self._reader(spark).load(dbtable=table)
         return self._reader(spark).load(
             dbtable=table,
             partitionColumn=split_by,

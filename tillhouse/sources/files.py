@@ -1,10 +1,15 @@
 """Reading and writing plain files. Writers refuse an existing folder unless ``mode`` says otherwise."""
 
+import uuid
+from fnmatch import fnmatchcase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.frames import small_table
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.csv_text import has_open_quote
 from tillhouse.storage import SharedPath
 
 CORRUPT_RECORD = "_corrupt_record"
@@ -17,6 +22,10 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark's readers pass over files that are empty or hidden by their name. Those are markers as a rule,
+# and are read without Spark up to this many bytes in all.
+MAX_HIDDEN_BYTES = 64 * 2**20
+
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -31,15 +40,17 @@ def _or_corrupt(schema: StructType) -> StructType:
     return StructType(list(schema)).add(CORRUPT_RECORD, "string")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, *, line_breaks: bool | None = None) -> DataFrame:
     """CSV files with a header, uncleaned: an empty field is null, and a quoted one is empty text.
 
     Each row names its ``_source_file`` and that file's ``_source_bytes``. A record that doesn't fit the
-    schema keeps its text in ``_corrupt_record``. If no value holds ``line_breaks``, say so: only then
-    can several tasks share one large file.
+    schema keeps its text in ``_corrupt_record``. Several tasks share one large file unless a value holds
+    ``line_breaks``. By default, a quick pass over the lines finds out whether one does.
     """
+    if line_breaks is None:
+        line_breaks = not spark.read.text(path).where(has_open_quote(F.col("value"))).isEmpty()
     # Spark would also read "" as null unless the null marker is something that no export contains.
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, nullValue="\uffff")
+    reader = spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, nullValue=uuid.uuid4().hex)
     return _with_file(reader.schema(_or_corrupt(schema)).csv(path))
 
 
@@ -73,16 +84,34 @@ def read_named_logs(spark: SparkSession, path: str, name_pattern: str = "*") ->
 
 
 def read_landing_folder(spark: SparkSession, path: str, name_pattern: str = "*") -> DataFrame:
-    """One row per non-empty file: its ``file_path`` below ``path``, ``landed_at`` and ``file_text``."""
+    """One row per file, even an empty or hidden one: its ``file_path`` below ``path``, ``landed_at``, ``file_text``."""
     root = f"{SharedPath(spark, path).uri()}/"
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    visible = files.select(F.substr("path", F.lit(len(root) + 1)), "modificationTime", "content")
+    return (
+        _passed_over_files(spark, root, name_pattern)
+        .union(visible)
+        .select("file_path", "landed_at", F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"))
     )
 
 
+def _passed_over_files(spark: SparkSession, root: str, name_pattern: str) -> DataFrame:
+    def is_hidden(name: str) -> bool:
+        is_marked = name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_")
+        return is_marked and not name.startswith(("_metadata", "_common_metadata"))
+
+    found = {
+        name: size
+        for name, size in SharedPath(spark, root).file_sizes()
+        if fnmatchcase(name.rpartition("/")[2], name_pattern) and (not size or any(map(is_hidden, name.split("/"))))
+    }
+    if sum(found.values()) > MAX_HIDDEN_BYTES:
+        raise ValueError(f"Spark can't read hidden files; rename the large ones, like {max(found, key=found.get)}.")
+    files = {name: SharedPath(spark, root + name) for name in found}
+    rows = [(name, file.modified_at(), file.read_bytes()) for name, file in files.items()]
+    return small_table(spark, rows, "file_path string, landed_at timestamp, content binary")
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     rows.write.options(**_CSV_DIALECT).csv(path, mode=mode)
 

@@ -2,7 +2,8 @@
 
 ``from_json`` accepts text that goes on after the document, and loses a whole array to one element
 of the wrong kind. Here a document must be well-formed to its end, and a value of the wrong kind
-makes only itself null.
+makes only itself null. The outer array, or each array of the outer object, is split into elements
+before these are typed, so the parser's limits apply to one element and not to the document.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,20 +13,26 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, Str
 from tillhouse.frames import evaluate_once
 from tillhouse.functions import ColumnOrName, is_true
 
+# The longest string that Spark's JSON parser reads. Its limit on one element, 128 MB, is higher.
+LONGEST_STRING = 20_000_000
 
-def _parse_sealed(text: ColumnOrName) -> Column:
-    """Parse ``[text, seal]``. The seal is the text's own hash, so the text can't supply it itself."""
-    seal = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
-def _seal_follows(parsed: Column, text: ColumnOrName) -> Column:
-    return F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+def _sealed(text: ColumnOrName) -> Column:
+    """``{"doc": text, "seal": n}``. The seal is the text's own hash, so the text can't supply it itself."""
+    return F.concat(F.lit('{"doc":'), text, F.lit(',"seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one well-formed JSON value; false for null."""
-    return is_true(_seal_follows(_parse_sealed(text), text))
+    """Whether the text is exactly one well-formed JSON value; false for null. No value is built to find out."""
+    reaches_seal = F.from_json(_sealed(text), "seal bigint", _STRICT)["seal"] == F.xxhash64(text)
+    return is_true(reaches_seal & (F.size(F.json_object_keys(_sealed(text))) == 2))
+
+
+def _is_readable(text: str, wanted: DataType) -> Column:
+    opening = r"\[" if isinstance(wanted, ArrayType) else r"\{"
+    return is_json(text) & F.col(text).rlike(rf"\A\s*+{opening}")
 
 
 def _typed(document: Column, path: str, wanted: DataType) -> Column:
@@ -47,18 +54,40 @@ def _typed(document: Column, path: str, wanted: DataType) -> Column:
     raise TypeError(f"JSON can't be read strictly as {wanted.simpleString()}")
 
 
+def _part_type(wanted: DataType) -> str:
+    return "array<variant>" if isinstance(wanted, ArrayType) else "variant"
+
+
+def _typed_part(part: Column, wanted: DataType) -> Column:
+    if isinstance(wanted, ArrayType):
+        return F.transform(part, lambda element: _typed(element, "$", wanted.elementType))
+    return _typed(part, "$", wanted)
+
+
 def with_document(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """Add ``doc``: the column ``text`` read as ``schema``, or null if it is malformed or of another kind."""
-    parsed = F.col("_parsed")
-    document = F.when(_seal_follows(parsed, text), _typed(parsed, "$[0]", DataType.fromDDL(schema)))
-    rows = evaluate_once(rows, "_parsed", _parse_sealed(text))
-    return evaluate_once(rows, "doc", document).drop("_parsed")
+    """Add ``doc``: the column ``text`` read as ``schema``, or null if it is malformed or of another kind.
+
+    A well-formed document with a value beyond the parser's limits is not dropped. It ends the job
+    with an error that names the row by its first column.
+    """
+    wanted, parts = DataType.fromDDL(schema), F.col("_parts.doc")
+    if isinstance(wanted, StructType):
+        outline = "struct<" + ", ".join(f"`{field.name}`: {_part_type(field.dataType)}" for field in wanted) + ">"
+        document = F.struct(*[_typed_part(parts[field.name], field.dataType).alias(field.name) for field in wanted])
+    else:
+        outline, document = _part_type(wanted), _typed_part(parts, wanted)
+    split = F.when(_is_readable(text, wanted), F.from_json(_sealed(text), f"doc {outline}, fault string", _STRICT))
+    # In a shorter text, a fault can only be a field that should be an array and isn't.
+    is_too_large = F.col("_parts.fault").isNotNull() & (F.length(text) > LONGEST_STRING)
+    name = rows.columns[0]
+    refusal = F.raise_error(F.format_string(f"A JSON value in {name} %s is too large to be read.", name))
+    checked = F.when(is_too_large, refusal).when(F.isnotnull("_parts"), document)
+    return evaluate_once(evaluate_once(rows, "_parts", split), "doc", checked).drop("_parts")
 
 
 def unreadable(rows: DataFrame, text: str, schema: str) -> DataFrame:
     """The rows to which ``with_document`` gives no ``doc``, found without reading any of their fields."""
-    outline = "array<struct<>>" if isinstance(DataType.fromDDL(schema), ArrayType) else "struct<>"
-    return with_document(rows, text, outline).where(F.isnull("doc")).drop("doc")
+    return rows.where(~_is_readable(text, DataType.fromDDL(schema)))
 
 
 def elements(rows: DataFrame, array: ColumnOrName, position: str, *kept: ColumnOrName) -> DataFrame:

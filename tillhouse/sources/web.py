@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_ATTEMPTS = 4
 TOO_MANY_REQUESTS = 429
 INVALID_URL = "InvalidUrl"
+OTHER_HOST = "OtherHost"
 
 _RESULT = """url string, page_no int, outcome string, attempts int, status_code int, error_type string,
     body string"""
@@ -42,11 +43,13 @@ class Reply:
     body: str | None = None
     error_type: str | None = None
     retry_after: float | None = None
+    may_retry: bool = True
+    """False if the transport knows that another attempt can't be made."""
 
     @property
     def is_transient(self) -> bool:
         if self.status_code is None:
-            return self.error_type != INVALID_URL
+            return self.error_type not in (INVALID_URL, OTHER_HOST)
         return self.status_code == TOO_MANY_REQUESTS or self.status_code >= 500
 
 
@@ -58,12 +61,12 @@ class FetchPolicy:
     requests_per_second: float = 10.0
     attempts: int = MAX_ATTEMPTS
     backoff_seconds: float = 1.0
-    longest_wait_seconds: float = 300.0
+    longest_backoff_seconds: float = 300.0
 
     def wait_after(self, reply: Reply, attempt: int) -> float:
-        """What the service asks for, or else a pause that doubles, with jitter to keep tasks out of step."""
+        """All that the service asks for, or else a pause that doubles, with jitter to keep tasks out of step."""
         backoff = self.backoff_seconds * 2 ** (attempt - 1) * random.uniform(1, 1.5)
-        return min(backoff if reply.retry_after is None else reply.retry_after, self.longest_wait_seconds)
+        return min(backoff, self.longest_backoff_seconds) if reply.retry_after is None else reply.retry_after
 
 
 Transport = Callable[[Mapping[str, Any], int], Reply]
@@ -130,12 +133,11 @@ def cursor_pages(parameter: str = "cursor", next_field: str = "next") -> Paging:
 
 
 def linked_pages(next_field: str = "next") -> Paging:
-    """Follow the link in each page's ``next_field``, as long as it stays on the same service."""
+    """Follow the link in each page's ``next_field``."""
 
     def following(url: str, page: Any) -> str | None:
         link = _field(page, next_field)
-        target = urljoin(url, link) if isinstance(link, str) else None
-        return target if target and urlsplit(target)[:2] == urlsplit(url)[:2] else None
+        return urljoin(url, link) if isinstance(link, str) else None
 
     return following
 
@@ -171,17 +173,21 @@ class Connection:
                 time.sleep(pause)
             self._free_at = time.monotonic() + policy.connections / policy.requests_per_second
             reply = self._transport(request, attempt)
-            if not reply.is_transient:
+            if not (reply.is_transient and reply.may_retry):
                 break
             self._free_at = max(self._free_at, time.monotonic() + policy.wait_after(reply, attempt))
         return reply, attempt
 
     def pages(self, request: Mapping[str, Any], paging: Paging | None = None) -> Iterator[dict[str, Any]]:
-        """The request's pages, up to the last one, a failed one, or a link back to an earlier one."""
+        """The request's pages, up to the last one, a failed one, or a link back to an earlier one.
+
+        A link to another service is not followed, lest credentials go there, and counts as a failed page.
+        """
         url, seen = request["url"], set()
         while True:
             seen.add(url)
-            reply, attempts = self._send({**request, "url": url})
+            is_foreign = len(seen) > 1 and urlsplit(url)[:2] != urlsplit(request["url"])[:2]
+            reply, attempts = (Reply(error_type=OTHER_HOST), 0) if is_foreign else self._send({**request, "url": url})
             outcome, page = _judge(reply)
             yield {
                 **request,
