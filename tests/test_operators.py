@@ -150,16 +150,15 @@ def test_date_ranges(spark):
     assert rows(date_ranges(days, by=["k"], day="d")) == expected
 
 
-def test_days_until_greater_across_batches(spark):
+def test_days_until_greater_across_blocks(spark):
     draw = Random(9)
-    readings = [(key, day(n), draw.randint(0, 9)) for key in ("a", "b", None) for n in draw.sample(range(90), 40)]
+    readings = [(key, day(n), draw.randint(0, 9)) for key in ("a", "b", None) for n in draw.sample(range(300), 40)]
 
     def wait(key, today, level):
         return min(((d - today).days for k, d, v in readings if k == key and d > today and v > level), default=0)
 
     table = small_table(spark, readings, "k string, d date, v int")
-    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        waits = rows(with_days_until_greater(table, "wait", by="k", day="d", value="v"))
+    waits = rows(with_days_until_greater(table, "wait", by="k", day="d", value="v"))
     assert waits == in_order((*reading, wait(*reading)) for reading in readings)
 
 

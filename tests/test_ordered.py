@@ -82,6 +82,13 @@ def test_a_tie_of_half_the_rows_is_spread_over_tasks(spark):
     assert max(tasks.values()) < 3000
 
 
+@pytest.mark.parametrize("size", [100_000, 1_000_000])
+def test_the_probes_that_meet_in_one_task_dont_grow_with_the_table(spark, size):
+    probes = ordered.bounded_probes(spark.range(size).select(F.xxhash64("id").alias("_draw")), one_in=2, most=2048)
+    assert "SinglePartition" not in executed_plan(probes)
+    assert probes.count() == 2048
+
+
 def test_small_groups_are_shuffled_once(readings):
     def compute(part, all_small):
         placed = ordered.in_sequence(part, sequence_figures(), by=["grp"], order=["id"], all_small=all_small)

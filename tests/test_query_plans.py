@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.support import executed_plan
 from tillhouse.jobs import find_jobs
+from tillhouse.operators.ordered import SLICE_ROWS_SETTING
 from tillhouse.session import overridden
 from tillhouse.sources.tables import SCHEMAS, read_for_parsing
+from tillhouse.storage import Scratch
 
 JOBS = find_jobs()
 
@@ -31,6 +33,19 @@ def plan_of(spark, folders_dir):
         yield lambda name: executed_plan(JOBS[name](spark, folders_dir))
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all intermediate results that get stored."""
+    plans, store = [], Scratch.store
+
+    def recording(scratch, rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    return plans
+
+
 def shuffle_keys(plan):
     """The columns of each hash shuffle, from the last one to the first."""
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan)]
@@ -55,6 +70,31 @@ def test_running_spend_needs_one_shuffle(plan_of):
     assert shuffle_keys(plan_of("customer_running_spend")) == [["customer_id"]]
 
 
+def test_the_rollup_drops_copies_of_orders_in_their_join_with_customers(plan_of):
+    keys = shuffle_keys(plan_of("sales_rollup"))
+    assert keys.count(["order_id"]) == 2 and ["customer_id", "order_id"] not in keys
+
+
+@pytest.mark.parametrize("job", ["customer_running_spend", "silver_order_items"])
+def test_the_first_window_over_a_hot_key_is_computed_once(spark, sources, stored_plans, job):
+    orders = [(f"O{no}", "C1", "2024-01-01", "", "", 1) for no in range(500)]
+    lines = [(f"I{no}", "O1", "P1", no, 1) for no in range(500)]
+    with overridden(spark, {SLICE_ROWS_SETTING: 16}):
+        plan = executed_plan(JOBS[job](spark, sources(raw_orders=orders, raw_order_items=lines)))
+    assert sum("_carry_running" in stored for stored in stored_plans) == 1
+    assert "_carry_running" not in plan
+
+
+def test_the_quality_report_reads_each_source_once(plan_of, stored_plans):
+    plan_of("quality_report")
+    scanned = re.findall(r"Location: .*?/(raw_\w+)\.parquet", "\n".join(stored_plans))
+    assert len(scanned) == len(set(scanned)) == 5
+
+
+def test_the_wait_for_a_warmer_day_needs_no_python(plan_of):
+    assert not re.search("Python|Arrow", plan_of("days_until_warmer"))
+
+
 def test_the_largest_orders_are_found_without_a_global_sort(plan_of):
     plan = plan_of("largest_orders")
     assert "TakeOrderedAndProject" in plan

@@ -1,24 +1,23 @@
 """Data-quality rules that count their violations, so that one failing rule never hides another.
 
 Each rule counts twice in one pass: among ``all_rows`` of a table, and among the ``kept_rows`` that
-remain of it without copies and outdated versions. Violations are found first and told from their
-copies afterwards, so sound rows are never deduplicated.
+remain of it without copies and outdated versions. Each table is read once, into a tally of its distinct
+rows that keeps only keys and verdicts, and all rules are answered from that.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
-from operator import or_
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import union_all
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import lookup, orphans
 from tillhouse.session import concurrently
+from tillhouse.storage import materialize
 
 COUNTS = ("all_rows", "kept_rows")
 
@@ -31,15 +30,17 @@ class Table:
     key: Sequence[str]
     version: str | None = None
 
-    def tally(self, some_rows: DataFrame, *columns: str) -> DataFrame:
-        """Merge the copies among some of the rows, and count each among ``all_rows`` and ``kept_rows``."""
+    def tally(self, rules: Sequence["Rule"]) -> "Table":
+        """The stored distinct rows with what the rules need, each counted among ``all_rows`` and ``kept_rows``."""
         identity = [*self.key, self.version] if self.version else self.key
-        merged = some_rows.groupBy(*dict.fromkeys([*identity, *columns])).agg(F.count("*").alias("all_rows"))
-        if not self.version:
-            return merged.withColumn("kept_rows", F.lit(1))
-        latest = self.rows.groupBy(*self.key).agg(F.max(self.version).alias("_latest"))
-        is_latest = F.col(self.version).eqNullSafe(F.col("_latest"))
-        return lookup(merged, latest, self.key, "left").withColumn("kept_rows", is_latest.cast("int"))
+        compared = [rule.column for rule in rules if isinstance(rule, KeyRule)]
+        flags = {rule.flag: rule.is_broken() for rule in rules if isinstance(rule, RowRule)}
+        distinct = self.rows.withColumns(flags).groupBy(*dict.fromkeys([*identity, *compared, *flags]))
+        is_kept = F.lit(True)
+        if self.version:
+            is_kept = F.col(self.version).eqNullSafe(F.max(self.version).over(Window.partitionBy(*self.key)))
+        counted = distinct.agg(F.count("*").alias("all_rows")).withColumn("kept_rows", is_kept.cast("int"))
+        return replace(self, rows=materialize(counted))
 
 
 @dataclass(frozen=True)
@@ -58,20 +59,25 @@ class Rule(ABC):
 
 
 class RowRule(Rule):
-    """A rule that each row meets or breaks by itself. All such rules of a table share one scan."""
+    """A rule that each row meets or breaks by itself."""
 
     @abstractmethod
     def is_broken(self) -> Column: ...
 
+    @property
+    def flag(self) -> str:
+        """The column of a tally that says whether a row breaks the rule."""
+        return f"_{type(self).__name__}_{self.column}"
+
     def violations(self, count: Column) -> Column:
-        return F.when(self.is_broken(), count)
+        return F.when(F.col(self.flag), count)
 
 
 class KeyRule(Rule):
     """A rule that compares a row with others."""
 
     @abstractmethod
-    def check(self, tables: Mapping[str, Table]) -> DataFrame: ...
+    def check(self, tallies: Mapping[str, Table]) -> DataFrame: ...
 
 
 class NotNull(RowRule):
@@ -106,10 +112,8 @@ class Unique(KeyRule):
 
     check_type = "unique"
 
-    def check(self, tables: Mapping[str, Table]) -> DataFrame:
-        table = tables[self.table]
-        per_value = table.tally(table.rows, self.column).groupBy(self.column)
-        counts = per_value.agg(*[F.sum(count).alias(count) for count in COUNTS])
+    def check(self, tallies: Mapping[str, Table]) -> DataFrame:
+        counts = _counts_by(tallies[self.table], self.column)
         allowed = F.col(self.column).isNotNull().cast("int")
         return _report(counts, self.finding(lambda count: F.greatest(count - allowed, F.lit(0))))
 
@@ -121,20 +125,22 @@ class HasParent(KeyRule):
     parent: str
     check_type = "reference"
 
-    def check(self, tables: Mapping[str, Table]) -> DataFrame:
-        table, parent = tables[self.table], tables[self.parent]
+    def check(self, tallies: Mapping[str, Table]) -> DataFrame:
+        parent = tallies[self.parent]
         known = parent.rows.select(*parent.key).toDF(self.column)
-        return _report(table.tally(orphans(table.rows, known, self.column)), self.finding(lambda count: count))
+        unknown = _counts_by(tallies[self.table], self.column).join(known, self.column, "left_anti")
+        return _report(unknown, self.finding(lambda count: count))
 
 
-def _report(rows: DataFrame, *findings: Column) -> DataFrame:
-    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+def _counts_by(tally: Table, column: str) -> DataFrame:
+    """Both counts for each value of a column. By its whole key, a tally is that already."""
+    if [column] == list(tally.key) and not tally.version:
+        return tally.rows
+    return tally.rows.groupBy(column).agg(*[F.sum(count).alias(count) for count in COUNTS])
 
 
-def _check_rows(table: Table, rules: Sequence[RowRule]) -> DataFrame:
-    broken = table.rows.where(reduce(or_, [rule.is_broken() for rule in rules]))
-    counted = table.tally(broken, *[rule.column for rule in rules])
-    return _report(counted, *[rule.finding(rule.violations) for rule in rules])
+def _report(rows: DataFrame, *findings: Column) -> DataFrame:
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
 def verdict(violations: Column) -> Column:
@@ -143,8 +149,11 @@ def verdict(violations: Column) -> Column:
 
 def run_checks(tables: Mapping[str, Table], rules: Sequence[Rule]) -> DataFrame:
     """One row per rule: ``check_type``, ``target``, and its violations among ``all_rows`` and ``kept_rows``."""
-    checks = [partial(rule.check, tables) for rule in rules if isinstance(rule, KeyRule)]
-    row_rules = [rule for rule in rules if isinstance(rule, RowRule)]
-    for name in dict.fromkeys(rule.table for rule in row_rules):
-        checks.append(partial(_check_rows, tables[name], [rule for rule in row_rules if rule.table == name]))
-    return union_all(concurrently(tables[rules[0].table].rows.sparkSession, *checks))
+    own_rules = {name: [rule for rule in rules if rule.table == name] for name in tables}
+    steps = [partial(table.tally, own_rules[name]) for name, table in tables.items()]
+    tallies = dict(zip(tables, concurrently(tables[rules[0].table].rows.sparkSession, *steps), strict=True))
+    reports = [rule.check(tallies) for rule in rules if isinstance(rule, KeyRule)]
+    for name, tally in tallies.items():
+        if findings := [rule.finding(rule.violations) for rule in own_rules[name] if isinstance(rule, RowRule)]:
+            reports.append(_report(tally.rows, *findings))
+    return union_all(reports)

@@ -1,6 +1,6 @@
 """Choosing rows within a key.
 
-These are rank filters, which Spark also applies inside every map task. A key with a billion
+Most are rank filters, which Spark also applies inside every map task. A key with a billion
 rows therefore sends only each task's own best rows through the shuffle.
 """
 
@@ -36,6 +36,10 @@ def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def winners(rows: DataFrame, key: Sequence[str], score: str) -> DataFrame:
-    """The rows of each key with its highest ``score``, all of them if they tie."""
-    place = F.rank().over(Window.partitionBy(*key).orderBy(F.desc_nulls_last(score)))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    """The rows of each key with its highest ``score``, all of them if they tie.
+
+    Any number may tie, so they are found by a join, which Spark can split, instead of by a window.
+    """
+    entry = F.struct(*key, score).alias("_entry")
+    best = rows.groupBy(*key).agg(F.max(score).alias(score)).select(entry)
+    return rows.select("*", entry).join(best, "_entry", "left_semi").drop("_entry")

@@ -1,14 +1,15 @@
 """Patterns in ordered rows: runs of equal values, unbroken date ranges, and the next greater value."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import ordered
 
+BLOCK_DAYS = 32
+
 
 def value_runs(rows: DataFrame, *, order: str, value: str) -> DataFrame:
     """The longest stretches of neighbours with an equal ``value``, in one sequence over all rows.
@@ -68,22 +69,30 @@ def date_ranges(days: DataFrame, *, by: Sequence[str], day: str) -> DataFrame:
 def with_days_until_greater(days: DataFrame, name: str, *, by: str, day: str, value: str) -> DataFrame:
     """Add the days until the group's nearest later row with a strictly greater ``value``; 0 if none.
 
-    ``days`` has one row per group and day, and neither ``day`` nor ``value`` is null. Each task
-    streams its rows backwards in time and keeps only the later days that nothing nearer exceeds.
+    ``days`` has one row per group and day, and neither ``day`` nor ``value`` is null. The calendar
+    thus bounds a group's list. That is cut into blocks of days, and a search that fails in the day's own
+    block goes straight to the first later block with a greater peak.
     """
+    entry = F.struct(F.col(day).alias("day"), F.col(value).alias("value"), F.struct(*days.columns).alias("row"))
+    block = F.struct("_block", F.max(value).alias("peak"), F.sort_array(F.collect_list(entry)).alias("days"))
+    groups = (
+        days.withColumn("_block", F.floor(F.unix_date(day) / BLOCK_DAYS))
+        .groupBy(by, "_block")
+        .agg(block.alias("block"))
+        .groupBy(by)
+        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+    )
+
+    def first(values: Column, condition: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter(values, condition), 0)
+
+    def with_wait(today: Column, own: Column) -> Column:
+        def exceeds(other: Column) -> Column:
+            return (other["day"] > today["day"]) & (other["value"] > today["value"])
+
+        higher = first(F.col("blocks"), lambda it: (it["_block"] > own["_block"]) & (it["peak"] > today["value"]))
+        greater = F.coalesce(first(own["days"], exceeds), first(higher["days"], exceeds))
+        return F.struct(today["row"].alias("row"), or_zero(F.datediff(greater["day"], today["day"])).alias(name))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_group, peaks = None, []
-        for batch in batches:
-            waits = []
-            for group, today, level in zip(*(batch[column].to_pylist() for column in (by, day, value))):
-                if group != current_group:
-                    current_group, peaks = group, []
-                while peaks and peaks[-1][0] <= level:
-                    peaks.pop()
-                waits.append((peaks[-1][1] - today).days if peaks else 0)
-                peaks.append((level, today))
-            yield batch.append_column(name, pa.array(waits, pa.int32()))
-
-    schema = StructType([*days.schema, StructField(name, IntegerType())])
-    return days.repartition(by).sortWithinPartitions(by, F.desc(day)).mapInArrow(scan, schema)
+    waits = F.transform("blocks", lambda own: F.transform(own["days"], lambda today: with_wait(today, own)))
+    return groups.select(F.inline(F.flatten(waits))).select("row.*", name)

@@ -1,9 +1,8 @@
 """What each customer is worth, and how that came about."""
 
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import present
@@ -85,12 +84,21 @@ def customer_running_spend(spark: SparkSession, source_dir: str, limit: int = 10
     }
 
     def follow(orders: DataFrame, all_small: bool) -> DataFrame:
-        in_turn = partial(
-            ordered.in_sequence, by=["customer_id"], order=["order_date", "order_id"], all_small=all_small
+        distinct = drop_copies(orders, "customer_id", "order_date", "order_id")
+        running = ordered.in_sequence(
+            distinct if all_small else materialize(distinct),
+            figures,
+            by=["customer_id"],
+            order=["order_date", "order_id"],
+            all_small=all_small,
         )
-        running = in_turn(drop_copies(orders, "customer_id", "order_date", "order_id"), figures)
-        marked = running.withColumn("above", (total > limit).cast("int"))
-        return in_turn(marked, {"times_above": ordered.total("above")})
+        first_above = F.min(F.when(total > limit, order_no))
+        if all_small:
+            return running.withColumn("first_above", first_above.over(Window.partitionBy("customer_id")))
+        running = materialize(running)
+        # There are no more large groups than shuffle partitions.
+        firsts = F.broadcast(running.groupBy("customer_id").agg(first_above.alias("first_above")))
+        return running.join(firsts, "customer_id")
 
     needed = ("customer_id", "order_date", "total_amount")
     orders = Shop(spark, source_dir).order_rows(filled(*needed)).select("order_id", *needed)
@@ -99,6 +107,6 @@ def customer_running_spend(spark: SparkSession, source_dir: str, limit: int = 10
         "customer_id",
         *figures,
         (total.cast("double") / order_no).alias("running_avg"),
-        ((total > limit) & (F.col("times_above") == 1)).alias("crossed_limit"),
+        order_no.eqNullSafe(F.col("first_above")).alias("crossed_limit"),
     )
     return present(spend)

@@ -11,8 +11,9 @@ from tillhouse.operators.dedup import drop_copies
 from tillhouse.operators.joins import orphans
 from tillhouse.operators.profile import partition_loads, profile_columns
 from tillhouse.plans.shop import Shop, filled, uncancelled
-from tillhouse.plans.silver.conform import full_name, line_total
+from tillhouse.plans.silver.conform import full_name, line_total, order_items
 from tillhouse.sources.tables import read_source
+from tillhouse.storage import short_lived_results
 from tillhouse.warehouse import Warehouse
 
 EXPORTED_SOURCES = ("raw_customers", "raw_orders", "raw_order_items", "raw_products", "raw_inventory")
@@ -66,14 +67,15 @@ def quality_report(spark: SparkSession, source_dir: str, warehouse: Warehouse |
         "products": Table(raw("raw_products"), ["product_id"]),
         "inventory": Table(raw("raw_inventory"), ["product_id", "warehouse_id"], "last_updated"),
     }
-    results = (
-        run_checks(tables, RULES)
-        .withColumnsRenamed({"all_rows": "bronze", "kept_rows": "silver"})
-        .unpivot(["check_type", "target"], ["bronze", "silver"], "layer", "violations")
-        .select("layer", "check_type", "target", "violations", verdict(F.col("violations")).alias("status"))
-        .withColumns({"_batch_id": F.lit(load.batch_id), "_checked_at": F.lit(load.started_at)})
-    )
-    history = load.warehouse.append(RESULTS_TABLE, results.repartition(1))
+    with short_lived_results():
+        results = (
+            run_checks(tables, RULES)
+            .withColumnsRenamed({"all_rows": "bronze", "kept_rows": "silver"})
+            .unpivot(["check_type", "target"], ["bronze", "silver"], "layer", "violations")
+            .select("layer", "check_type", "target", "violations", verdict(F.col("violations")).alias("status"))
+            .withColumns({"_batch_id": F.lit(load.batch_id), "_checked_at": F.lit(load.started_at)})
+        )
+        history = load.warehouse.append(RESULTS_TABLE, results.repartition(1))
     recorded = history.where(F.col("_batch_id") == load.batch_id)
     passed = F.col("status") == "PASS"
     load.report("dq_summary", recorded.agg(F.count_if(passed).alias("passed"), F.count_if(~passed).alias("failed")))
@@ -125,26 +127,20 @@ def customer_order_mismatches(
 
 
 def order_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The orders whose total differs from the sum of their lines, and those that lack their lines or header."""
+    """The orders that have no lines or whose total differs from their sum, and every line without an order."""
     shop = Shop(spark, source_dir)
-    headers = shop.orders().select("order_id", "total_amount", F.lit(True).alias("has_header"))
-    lines = (
+    sums = (
         shop.order_items()
         .groupBy("order_id")
         .agg(F.count("*").alias("line_count"), F.sum("line_total").alias("lines_total"))
     )
-    reason = (
-        F.when(F.isnull("has_header"), "No order")
-        .when(F.isnull("line_count"), "No lines")
-        .when(~F.col("total_amount").eqNullSafe(F.col("lines_total")), "Totals differ")
-    )
-    # Both sides have one row per order, so this full join has no hot key.
-    compared = headers.join(lines, "order_id", "full").select(
-        "order_id",
-        "total_amount",
-        or_zero("line_count").alias("line_count"),
-        "lines_total",
-        (F.col("total_amount") - F.col("lines_total")).alias("difference"),
-        reason.alias("reason"),
+    differ = ~F.col("total_amount").eqNullSafe(F.col("lines_total"))
+    reason = F.when(F.isnull("line_count"), "No lines").when(differ, "Totals differ")
+    orders = shop.orders().select("order_id", "total_amount").join(sums, "order_id", "left")
+    strays = order_items(orphans(shop.raw("raw_order_items"), shop.raw("raw_orders"), "order_id")).selectExpr(
+        "order_id", "item_id", "1 AS line_count", "line_total AS lines_total", "'No order' AS reason"
     )
-    return present(compared.where(filled("reason")))
+    found = orders.withColumn("reason", reason).where(filled("reason")).unionByName(strays, allowMissingColumns=True)
+    figures = {"line_count": or_zero("line_count"), "difference": F.col("total_amount") - F.col("lines_total")}
+    columns = ("order_id", "item_id", "total_amount", "line_count", "lines_total", "difference", "reason")
+    return present(found.withColumns(figures), *columns)

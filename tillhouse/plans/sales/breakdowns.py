@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.frames import present
 from tillhouse.functions.dates import MONTHS
+from tillhouse.operators.dedup import drop_copies
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.subtotals import subtotals
 from tillhouse.plans.shop import FIRM_STATUSES, Shop, filled, uncancelled, with_category
@@ -13,7 +14,9 @@ from tillhouse.plans.shop import FIRM_STATUSES, Shop, filled, uncancelled, with_
 def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and lines by customer state and category, with state subtotals and a grand total."""
     shop = Shop(spark, source_dir)
-    located = lookup(shop.orders(), shop.customers().select("customer_id", "state"), "customer_id", "left")
+    located = lookup(shop.order_rows(), shop.customers().select("customer_id", "state"), "customer_id", "left")
+    # Copies of an order meet in the join with its customer, so they are dropped without a shuffle of their own.
+    located = drop_copies(located, "customer_id", "order_id")
     cells = (
         shop.category_lines(located)
         .groupBy("state", "category")

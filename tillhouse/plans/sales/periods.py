@@ -49,16 +49,15 @@ def summarise_days(orders: DataFrame) -> DataFrame:
     days = orders.groupBy(F.col("order_date").alias("order_day")).agg(
         *_revenue_and_orders(), F.count_distinct("customer_id").alias("unique_customers")
     )
+    return with_moving_week(days.withColumn("avg_order_value", ratio("total_revenue", "order_count", 2)))
+
+
+def with_moving_week(days: DataFrame) -> DataFrame:
     last_week = Window.orderBy(F.unix_date("order_day")).rangeBetween(-6, Window.currentRow)
     dated_revenue = F.when(filled("order_day"), F.col("total_revenue"))
     week_sum = F.sum(dated_revenue).over(last_week)
-    return days.withColumns(
-        {
-            "avg_order_value": ratio("total_revenue", "order_count", 2),
-            "revenue_7day_sum": week_sum,
-            "revenue_7day_rolling_avg": ratio(week_sum, F.count(dated_revenue).over(last_week), 2),
-        }
-    )
+    week_mean = ratio(week_sum, F.count(dated_revenue).over(last_week), 2)
+    return days.withColumns({"revenue_7day_sum": week_sum, "revenue_7day_rolling_avg": week_mean})
 
 
 def summarise_months_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from tillhouse.functions.text import clean_list, is_one_of, trim_lower, trim_tit
 from tillhouse.operators import ordered
 from tillhouse.operators.dedup import drop_copies, latest_row
 from tillhouse.sources.landing import STORE_FIELDS
+from tillhouse.storage import materialize
 
 # The day from which ages and recency are counted, unless a job is given another.
 AS_OF = date(2025, 1, 1)
@@ -51,8 +52,13 @@ def full_name() -> Column:
 
 
 def customers(raw: DataFrame) -> DataFrame:
-    return latest_customers(raw).select(
+    return clean_customers(latest_customers(raw))
+
+
+def clean_customers(raw: DataFrame, *kept: str) -> DataFrame:
+    return raw.select(
         "customer_id",
+        *kept,
         F.trim("first_name").alias("first_name"),
         F.trim("last_name").alias("last_name"),
         full_name().alias("full_name"),
@@ -118,6 +124,8 @@ def _place_in_order(raw: DataFrame, all_small: bool) -> DataFrame:
     per_order = {"by": ["order_id"], "row_id": ["item_id"], "all_small": all_small}
     items = with_line_totals(drop_copies(raw, "order_id", "item_id"))
     placed = ordered.in_sequence(items, sequence, order=["item_id"], **per_order)
+    # A sliced window reads its input three times.
+    placed = placed if all_small else materialize(placed)
     return ordered.highest_first(placed, ranks, score="line_total", **per_order).select(
         *items.columns,
         *[F.col(name).cast("int") for name in ranks],
