@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_holds_result, crash_in, read_records, rows
 from tillhouse import Load, Warehouse
-from tillhouse.plans.incremental import orders
+from tillhouse.plans.incremental import gold, orders
 from tillhouse.plans.incremental.batches import gated_batch_load
+from tillhouse.plans.incremental.files import LEDGER, REJECTS, landed_file_load
 from tillhouse.plans.layers.silver import rebuild_orders
+from tillhouse.plans.shop import Shop
 from tillhouse.plans.silver import order_table
+from tillhouse.session import overridden
+from tillhouse.sources.tables import ORDER_COLUMNS, read_source
 
 ARRIVED = "2025-01-05 00:00:00Z"
 HISTORY = [
@@ -66,6 +70,22 @@ def test_an_upsert_touches_only_the_changed_rows_and_months(spark, sources, shop
     assert after["N1"][0] == after["O2"][0] > before["O2"][0]
 
 
+def test_one_changed_order_rewrites_one_file_of_its_month(spark, sources, warehouse):
+    def files():
+        return set(warehouse.read(order_table.TABLE).inputFiles())
+
+    history = [(f"O{no}", "C1", "2024-12-01", "pending", "cash", no) for no in range(2000)]
+    changes = [(no, 1, ARRIVED, order, "C1", "2024-12-02", "shipped") for no, order in enumerate(["O7", "N1"])]
+    folder = sources(raw_orders=history, order_batches=changes)
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        order_table.store_orders(Load(spark, warehouse), Shop(spark, folder).orders().repartition(8))
+    before = files()
+    order_table.upsert_orders(Load(spark, warehouse), read_source(spark, folder, "order_batches"))
+    assert len(before) >= 4
+    assert (len(before - files()), len(files() - before)) == (1, 2)
+    assert rows(warehouse.read(order_table.TABLE).groupBy("status").count()) == [("pending", 1999), ("shipped", 2)]
+
+
 @pytest.mark.parametrize("call_no", [1, 2], ids=["between append and upsert", "between staging and swap"])
 def test_an_upsert_is_completed_after_a_crash(spark, shop_dir, warehouse, call_no):
     with crash_in(Warehouse, "finish_replacement", call_no=call_no):
@@ -80,11 +100,18 @@ def test_a_half_appended_batch_is_resumed_under_its_id(spark, sources, shop_dir,
     assert appended_changes(warehouse) == [1, 4, 5]
 
 
+def test_a_half_appended_batch_is_resumed_without_naming_it(spark, sources, shop_dir, warehouse):
+    with crash_in(Warehouse, "append", after=True):
+        orders.incremental_order_upsert(spark, sources(raw_orders=HISTORY, order_batches=CHANGES[-1:]), warehouse)
+    assert rows(orders.incremental_order_upsert(spark, shop_dir, warehouse)) == FINAL_ORDERS
+    assert appended_changes(warehouse) == [1, 4, 5]
+
+
 def test_silver_rebuilt_from_bronze_equals_the_upserted_one(spark, shop_dir, warehouse):
     orders.incremental_order_upsert(spark, shop_dir, warehouse)
-    upserted = rows(warehouse.read(order_table.TABLE).drop("_silver_loaded_at"))
+    upserted = rows(warehouse.read(order_table.TABLE).drop("_silver_loaded_at", order_table.PART))
     rebuild_orders(Load(spark, warehouse))
-    assert rows(warehouse.read(order_table.TABLE).drop("_silver_loaded_at")) == upserted
+    assert rows(warehouse.read(order_table.TABLE).drop("_silver_loaded_at", order_table.PART)) == upserted
 
 
 def test_a_lost_silver_table_gets_the_earlier_batches_back(spark, sources, shop_dir, warehouse):
@@ -100,6 +127,60 @@ def test_new_orders_are_appended_once(spark, shop_dir, warehouse):
     assert warehouse.read(orders.BRONZE_TABLE).count() == 2 * len(HISTORY) + 2
 
 
+def test_a_repeat_under_the_same_batch_id_reports_nothing_to_append(spark, shop_dir, warehouse):
+    orders.incremental_new_order_append(spark, shop_dir, warehouse, "b1")
+    assert rows(orders.incremental_new_order_append(spark, shop_dir, warehouse, "b1")) == []
+    assert rows(warehouse.read("audit.new_order_append"), "to_append") == [(0,)]
+
+
+def test_gold_is_corrected_on_touched_days_only_and_after_a_crash(spark, sources, warehouse):
+    history = [(f"O{day}", "C1", f"2024-12-{day:02}", "pending", "cash", 10) for day in (1, 3, 9, 10, 20)]
+    # The later batch wins, although its change has the lower id.
+    changes = [(9, 1, ARRIVED, "O20", None, None, "cancelled"), (5, 2, ARRIVED, "O20", None, None, "shipped", None, 7)]
+    folder = sources(raw_orders=history, order_batches=[*changes, (1, 1, ARRIVED, "O3", None, None, "cancelled")])
+    gold.incremental_gold_refresh(spark, sources(raw_orders=history), warehouse)
+    before = set(rows(warehouse.read(gold.TABLE), "order_day", gold.LOADED_AT))
+    with crash_in(gold, "refresh_days"):
+        gold.incremental_gold_refresh(spark, folder, warehouse)
+    days = gold.incremental_gold_refresh(spark, folder, warehouse, runs=1)
+    figures = rows(days.select(F.day("order_day"), "total_revenue", "revenue_7day_sum", "last_batch_no"))
+    assert figures == [(1, 10, 10, None), (9, 10, 10, None), (10, 10, 20, None), (20, 7, 7, 2)]
+    after = set(rows(warehouse.read(gold.TABLE), "order_day", gold.LOADED_AT))
+    assert sorted(day.day for day, _ in after - before) == [9, 20]
+    gold.incremental_gold_refresh(spark, folder, warehouse)
+    assert set(rows(warehouse.read(gold.TABLE), "order_day", gold.LOADED_AT)) == after
+
+
+def test_each_landed_file_is_loaded_once_across_a_crash(spark, sources, warehouse):
+    # Made-up files, two of them corrupted on purpose.
+    early = {"orders/a.json": "[1, {}]", "orders/cut.json": "[{", "stores/none.xml": "", "note.txt": "x" * 1536}
+    late = {
+        "orders/b.csv": ",".join(ORDER_COLUMNS) + "\nO1,,,,,,\nO1,,,,,,\nshort",
+        "orders/c.csv": "order_id\nO1",
+        "stores/d.xml": "<stores><store><city>Oslo</city></store></stores>",
+        "weather/e.json": '{"data": []}',
+    }
+    files = [(name, ARRIVED, text) for name, text in (early | late).items()]
+    first, both = sources(landing_files=files[: len(early)]), sources(landing_files=files)
+    landed_file_load(spark, first, warehouse)
+    with crash_in(Warehouse, "append", call_no=6):
+        landed_file_load(spark, both, warehouse)
+    assert len(rows(warehouse.read(LEDGER))) == len(early)
+    for _ in range(2):
+        assert rows(landed_file_load(spark, both, warehouse)) == [
+            ("note.txt", 1, None, 1.5, "ignored", 0),
+            ("orders/a.json", 1, "order_json", 0.01, "loaded", 2),
+            ("orders/b.csv", 2, "order_csv", 0.1, "loaded", 2),
+            ("orders/c.csv", 2, "order_csv", 0.01, "rejected", 0),
+            ("orders/cut.json", 1, "order_json", 0, "rejected", 0),
+            ("stores/d.xml", 2, "store_xml", 0.05, "loaded", 1),
+            ("stores/none.xml", 1, "store_xml", 0, "empty", 0),
+            ("weather/e.json", 2, "weather_json", 0.01, "loaded", 0),
+        ]
+    assert rows(warehouse.read("bronze.landed_order_csv"), "line_num", "_file_size_kb") == [(2, 0.1), (3, 0.1)]
+    assert rows(warehouse.read(REJECTS).where("line_num IS NOT NULL"), "line") == [("short",)]
+
+
 def test_a_replay_resumes_after_any_batch_and_after_a_crash(spark, sources, sample_dir, warehouse):
     early = [change for change in read_records(sample_dir, "order_batches") if change["batch_no"] <= 7]
     early_dir = sources(raw_orders=read_records(sample_dir, "raw_orders"), order_batches=early)

@@ -73,3 +73,12 @@ def category_tag_counts(
         F.map_from_arrays("shared.tag", "shared.count").alias("tag_counts"),
         F.slice("shared.tag", 1, leading_tags).alias("top_tags"),
     )
+
+
+def product_name_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The id to which each lower-cased product name resolves, which is the greatest, and the ids that it hides."""
+    names = Shop(spark, source_dir).raw("raw_products").withColumn("name_key", text.trim_lower("product_name"))
+    ids = F.sort_array(F.collect_set("product_id")).alias("ids")
+    inverted = names.where(F.col("name_key") != "").groupBy("name_key").agg(ids)
+    hidden = F.slice("ids", 1, F.size("ids") - 1)
+    return inverted.select("name_key", F.element_at("ids", -1).alias("product_id"), hidden.alias("hidden_ids"))

@@ -1,19 +1,24 @@
 """Checks on how customers can be reached. All judge each customer's newest export."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.contacts import contact_status, email_domain, is_valid_email, is_valid_phone
-from tillhouse.functions.text import digits_only, is_one_of, strip_white_space
+from tillhouse.functions.text import digits_only, is_one_of, strip_white_space, trim_lower, trim_to_null
 from tillhouse.load import Load
 from tillhouse.operators import ordered
 from tillhouse.plans.shop import Shop
-from tillhouse.plans.silver.conform import ACTIVE_WORDS, latest_customers
+from tillhouse.plans.silver.conform import ACTIVE_WORDS, full_name, latest_customers
 from tillhouse.session import concurrently
 from tillhouse.sources.tables import read_source
 from tillhouse.storage import materialize
 from tillhouse.warehouse import Warehouse
 
+# LIKE patterns for the addresses that a mailing leaves out.
+SUPPRESSED_ADDRESSES = ("%@test.%", "%.test")
+
 
 def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_customers(read_source(spark, source_dir, "raw_customers"))
@@ -81,3 +86,23 @@ def distinct_contact_emails(spark: SparkSession, source_dir: str, page_size: int
     )
     numbered = ordered.in_sequence(addresses, {"list_no": ordered.position()}, order=["kept_customer_id"])
     return numbered.withColumn("page_no", F.ceil(F.col("list_no") / page_size))
+
+
+def customer_mail_labels(
+    spark: SparkSession, source_dir: str, suppressed: Sequence[str] = SUPPRESSED_ADDRESSES
+) -> DataFrame:
+    """A ``Name <email>`` label for every customer whose address isn't suppressed, marking misshapen addresses.
+
+    In the ``suppressed`` patterns, % stands for any text and _ for one character; nothing escapes them.
+    """
+    email, name = trim_lower("email"), F.initcap(trim_to_null(full_name()))
+    recipients = _customers(spark, source_dir).where(email.isNotNull())
+    for pattern in suppressed:
+        recipients = recipients.where(~email.like(pattern.replace("\\", "\\\\")))
+    return recipients.select(
+        "customer_id",
+        email.alias("email"),
+        F.concat(name, F.lit(" <"), email, F.lit(">")).alias("display_label"),
+        F.instr(email, "@").alias("at_pos"),
+        email.like("_%@_%._%").alias("has_address_form"),
+    )
