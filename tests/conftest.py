@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
-from tests.support import AS_IF_LARGE, write_sources
+from tests.support import AS_IF_LARGE, rows, write_sources
 from tillhouse import Warehouse, build_session
+from tillhouse.jobs import find_jobs
 from tillhouse.session import overridden
 
 # Tests run many small queries, which repay neither the optimising compiler nor a large heap.
@@ -42,6 +43,13 @@ def sources(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Ca
     return lambda **tables: write_sources(tmp_path_factory.mktemp("sources"), **tables)
 
 
+@pytest.fixture(scope="session")
+def run(spark: SparkSession, sources: Callable[..., str]) -> Callable[..., list[tuple]]:
+    """Runs the named job on the rows given per table, and returns all or the named columns of its result."""
+    jobs = find_jobs()
+    return lambda name, *columns, **tables: rows(jobs[name](spark, sources(**tables)), *columns)
+
+
 @pytest.fixture(scope="session")
 def odd_dir(sources: Callable[..., str]) -> str:
     return sources(**odd_tables())

@@ -4,21 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import rows
-from tillhouse.jobs import find_jobs
-
-JOBS = find_jobs()
-
-
-@pytest.fixture
-def run(spark, sources):
-    return lambda name, *columns, **tables: rows(JOBS[name](spark, sources(**tables)), *columns)
-
-
-def orders(*specs):
-    """Orders O0, O1 and so on, each from its customer, date, amount and optional status."""
-    names = ("customer_id", "order_date", "total_amount", "status")
-    return [{"order_id": f"O{n}", **dict(zip(names, spec))} for n, spec in enumerate(specs)]
+from tests.examples import orders
 
 
 def test_the_moving_week_counts_calendar_days_and_skips_cancelled_orders(run):
