@@ -12,11 +12,12 @@ from tillhouse.frames import small_table
 from tillhouse.llm import jaccard, tiles
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.jaccard import JoinSettings, drop_near_duplicates, similar_groups, similar_pairs
+from tillhouse.llm.shingles import shared_shingles
 from tillhouse.storage import Scratch
 
 SETTINGS = {
     "default": JoinSettings(),
-    "tiny blocks": JoinSettings(chunk_bytes=5_000, block_sets=3),
+    "tiny blocks": JoinSettings(chunk_bytes=5_000, fan_out_bits=2, block_sets=3),
     "loose single words": JoinSettings(shingle_words=1, min_percent=40, block_sets=8),
 }
 
@@ -84,6 +85,12 @@ def test_pairs_and_copies_stand_for_all_links(spark, corpus, settings):
     assert rows(found_links) == [link for link in links if not copies.keys() & link[:2]]
 
 
+def test_relays_change_no_count(spark, corpus):
+    docs = documents(spark, corpus)
+    direct, relayed = (rows(shared_shingles(docs, 5, 75, 3_000, fan_out_bits)) for fan_out_bits in (14, 3))
+    assert direct == relayed and any(prefix for *_, prefix in direct)
+
+
 def test_exactly_three_quarters_link_and_the_smallest_id_stays(spark):
     records = [(4, "a b c d e f g"), (2, "a b c d e f g h"), (6, "p q r s t u"), (8, "p q r s t u v")]
     docs = with_clashing_columns(documents(spark, [*records, (1, None), (3, "")]))

@@ -43,6 +43,8 @@ class JoinSettings:
     """Two sets link if their intersection is at least this part of their union."""
     chunk_bytes: int = 4 * 2**20
     """The text that is shingled and counted at once."""
+    fan_out_bits: int = 14
+    """A chunk sends its counts to at most two to this power of buckets."""
     block_sets: int = 256
     block_shingles: int = 2**20
     """A block is full with about this many shingles, or with ``block_sets`` sets."""
@@ -50,6 +52,8 @@ class JoinSettings:
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("A shingle needs a word, and the similarity must be above 0 and at most 100 percent.")
+        if min(self.chunk_bytes, self.fan_out_bits) < 1 or not 2 <= self.block_sets <= self.block_shingles:
+            raise ValueError("The units of work must not be empty, and a block must hold at least two sets.")
 
 
 def similar_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -96,7 +100,9 @@ class _TiledJoin:
     def __init__(self, docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> None:
         self.settings, self.scratch = settings, scratch
         self.documents = scratch.store(
-            shared_shingles(docs, settings.shingle_words, settings.min_percent, settings.chunk_bytes)
+            shared_shingles(
+                docs, settings.shingle_words, settings.min_percent, settings.chunk_bytes, settings.fan_out_bits
+            )
         )
         self.hopeful = self.documents.where(F.col("digest").isNotNull())
         self.sets = scratch.store(first_row(self.hopeful, ["digest"], ["doc_id"]).withColumnRenamed("doc_id", "set_id"))

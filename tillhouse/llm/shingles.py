@@ -3,6 +3,9 @@
 Documents are dealt into chunks of bounded size. Each chunk counts its own shingles and sends the
 counts, packed by hash bucket, to be summed. A bucket answers only for the shingles that it met
 more than once. However common a shingle is, it thus costs one entry per chunk.
+
+There are about as many buckets as chunks. A chunk addresses only a bounded number of them, which keeps its
+packets full. If there are more, relays merge the packets of many chunks and split them by finer buckets.
 """
 
 import hashlib
@@ -42,7 +45,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return sets
 
 
-def shared_shingles(docs: DataFrame, width: int, min_percent: int, chunk_bytes: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, width: int, min_percent: int, chunk_bytes: int, fan_out_bits: int) -> DataFrame:
     """``doc_id`` and ``n_shingles`` of every row, and more on those that share ``min_percent`` of their shingles.
 
     Only these can be that similar to another. They get the ``digest`` of their set, the sorted
@@ -53,7 +56,8 @@ def shared_shingles(docs: DataFrame, width: int, min_percent: int, chunk_bytes:
     total_bytes = texts.agg(or_zero(F.sum(or_zero(F.length("text")) + ROW_BYTES))).first()[0]
     count = max(math.ceil(total_bytes / chunk_bytes), shuffle_partitions(docs.sparkSession))
     # The leading bits of a hash are its slot: one of about as many buckets as there are chunks, and the key.
-    unused_bits = 63 - KEY_BITS - (count - 1).bit_length()
+    bucket_bits = (count - 1).bit_length()
+    unused_bits, key_bits = 63 - KEY_BITS - bucket_bits, KEY_BITS + max(bucket_bits - fan_out_bits, 0)
     schema = StructType.fromDDL(
         "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>, prefix array<bigint>"
     )
@@ -63,10 +67,11 @@ def shared_shingles(docs: DataFrame, width: int, min_percent: int, chunk_bytes:
         return [found for part in in_slices(chunk) for found in shingle_sets(texts_of(part), width)]
 
     def ask(chunk: pa.Table) -> pa.Table:
-        return _counts_by_bucket(np.concatenate(sets_of(chunk)) >> unused_bits, chunk["chunk"][0].as_py())
+        slots, counts = np.unique(np.concatenate(sets_of(chunk)) >> unused_bits, return_counts=True)
+        return _packets(slots, counts, chunk["chunk"][0].as_py(), key_bits)
 
     def describe(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        slots, levels = _levels_by_slot(answers)
+        slots, levels = _levels_by_slot(answers, key_bits)
         records = [
             _described(doc_id, found, look_up(slots, levels, found >> unused_bits, 0), min_percent)
             for doc_id, found in zip(chunk["doc_id"].to_pylist(), sets_of(chunk))
@@ -74,46 +79,71 @@ def shared_shingles(docs: DataFrame, width: int, min_percent: int, chunk_bytes:
         return pa.Table.from_pylist(records, fields)
 
     chunks = texts.withColumn("chunk", F.pmod(F.hash("doc_id", "text"), F.lit(count))).groupBy("chunk")
-    counts = chunks.applyInArrow(ask, "bucket bigint, asker int, keys array<int>, counts array<int>")
-    answers = counts.groupBy("bucket").applyInArrow(
-        _answer, "bucket bigint, asker int, keys array<int>, levels array<tinyint>"
-    )
+    answers = _answers(chunks.applyInArrow(ask, _packet_schema(key_bits, "counts array<int>")), key_bits, fan_out_bits)
     return chunks.cogroup(answers.groupBy("asker")).applyInArrow(describe, schema)
 
 
-def _counts_by_bucket(slots: np.ndarray, chunk_no: int) -> pa.Table:
-    slots, counts = np.unique(slots, return_counts=True)
-    buckets, sizes = np.unique(slots >> KEY_BITS, return_counts=True)
+def _answers(packets: DataFrame, key_bits: int, fan_out_bits: int) -> DataFrame:
+    """Tell each asker which of its keys are shared, and as ``levels`` how widely, on a logarithmic scale."""
+    schema = _packet_schema(key_bits, "levels array<tinyint>")
+    step = min(key_bits - KEY_BITS, fan_out_bits)
+    finer_bits = key_bits - step
+
+    def answer(asked: pa.Table) -> pa.Table:
+        key_no = np.unique(from_lists(asked["keys"])[0], return_inverse=True)[1]
+        totals = np.bincount(key_no, from_lists(asked["counts"])[0])
+        return _replies(asked, (3 * np.log2(totals)).astype(np.int8)[key_no])
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        slots, slot_no = np.unique(_slots(asked, key_bits), return_inverse=True)
+        totals = np.minimum(np.bincount(slot_no, from_lists(asked["counts"])[0]), 2**31 - 1)
+        return _packets(slots, totals, asked["relay"][0].as_py(), finer_bits)
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        return _replies(asked, look_up(*_levels_by_slot(answers, finer_bits), _slots(asked, key_bits), 0))
+
+    if not step:
+        return packets.groupBy("bucket").applyInArrow(answer, schema)
+    relays = packets.withColumn("relay", F.shiftright("asker", step)).groupBy("bucket", "relay")
+    passed_on = relays.applyInArrow(pass_on, _packet_schema(finer_bits, "counts array<int>"))
+    returning = _answers(passed_on, finer_bits, fan_out_bits).withColumn("coarse", F.shiftright("bucket", step))
+    return relays.cogroup(returning.groupBy("coarse", "asker")).applyInArrow(pass_back, schema)
+
+
+def _packet_schema(key_bits: int, values: str) -> str:
+    return f"bucket bigint, asker int, keys array<{'int' if key_bits < 32 else 'bigint'}>, {values}"
+
+
+def _packets(slots: np.ndarray, counts: np.ndarray, asker: int, key_bits: int) -> pa.Table:
+    """One row per bucket of the sorted ``slots``, with what is left of them as its keys."""
+    buckets, sizes = np.unique(slots >> key_bits, return_counts=True)
+    keys = (slots % 2**key_bits).astype(np.int32 if key_bits < 32 else np.int64)
     return pa.table(
         {
             "bucket": buckets,
-            "asker": np.full(len(buckets), chunk_no, np.int32),
-            "keys": as_lists((slots % 2**KEY_BITS).astype(np.int32), offsets_of(sizes)),
+            "asker": np.full(len(buckets), asker, np.int32),
+            "keys": as_lists(keys, offsets_of(sizes)),
             "counts": as_lists(counts.astype(np.int32), offsets_of(sizes)),
         }
     )
 
 
-def _answer(bucket: pa.Table) -> pa.Table:
-    """Tell each chunk which of its keys are shared, and how widely on a logarithmic scale."""
-    (keys, offsets), (counts, _) = from_lists(bucket["keys"]), from_lists(bucket["counts"])
-    key_no = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(key_no, counts)[key_no]
-    is_shared = totals > 1
+def _slots(packets: pa.Table, key_bits: int) -> np.ndarray:
+    keys, offsets = from_lists(packets["keys"])
+    return np.repeat(np.asarray(packets["bucket"]) << key_bits, np.diff(offsets)) + keys
+
+
+def _replies(asked: pa.Table, levels: np.ndarray) -> pa.Table:
+    """The packets with only those keys whose level is above 0."""
+    (keys, offsets), is_shared = from_lists(asked["keys"]), levels > 0
     offsets = offsets_of(is_shared)[offsets]
-    answers = {
-        "bucket": bucket["bucket"],
-        "asker": bucket["asker"],
-        "keys": as_lists(keys[is_shared], offsets),
-        "levels": as_lists((3 * np.log2(totals[is_shared])).astype(np.int8), offsets),
-    }
-    return pa.table(answers).filter(np.diff(offsets) > 0)
+    lists = {"keys": as_lists(keys[is_shared], offsets), "levels": as_lists(levels[is_shared], offsets)}
+    return pa.table({"bucket": asked["bucket"], "asker": asked["asker"], **lists}).filter(np.diff(offsets) > 0)
 
 
-def _levels_by_slot(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _levels_by_slot(answers: pa.Table, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
     answers = answers.sort_by("bucket")
-    (keys, offsets), (levels, _) = from_lists(answers["keys"]), from_lists(answers["levels"])
-    return np.repeat(np.asarray(answers["bucket"]) << KEY_BITS, np.diff(offsets)) + keys, levels
+    return _slots(answers, key_bits), from_lists(answers["levels"])[0]
 
 
 def _described(doc_id: int | None, shingles: np.ndarray, levels: np.ndarray, min_percent: int) -> dict:
