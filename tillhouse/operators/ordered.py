@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.frames import evaluate_once
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.dedup import first_rows
 from tillhouse.session import shuffle_partitions
@@ -289,10 +290,12 @@ def _assign_slices(keyed: DataFrame, group: Sequence[str], cuts: DataFrame, most
         beyond = F.get("_cuts", passed + (step - 1)) < key
         rows = rows.withColumn("_passed", passed + F.when(beyond, step).otherwise(0))
     on_cut = F.get("_cuts", passed) == key
-    return rows.withColumns(
+    placed = rows.withColumns(
         {
             "_is_cut": F.col("_cuts").isNotNull(),
             "_slice": passed * 2 + F.when(on_cut, 1).otherwise(0),
             "_salt": F.when(on_cut, F.pmod("_draw", F.lit(MAX_CUTS))).otherwise(0),
         }
-    ).drop("_cuts", "_passed")
+    )
+    # The optimiser traces a join key back to its sources, which would double in size with every step of the search.
+    return evaluate_once(placed.drop("_cuts", "_passed"), "_slice", F.col("_slice"))
