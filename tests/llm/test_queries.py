@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tests.support import read_records, rows
 from tillhouse.jobs import expected_sql
 from tillhouse.llm import queries, tables
+from tillhouse.llm.__main__ import main
 from tillhouse.sources.tables import SCHEMAS
 
 
@@ -52,8 +53,9 @@ def test_models_are_right_on_held_out_documents(spark, sample_dir, query, column
     assert sum(is_right) >= 0.9 * len(is_right) > 0
 
 
-def test_every_page_gets_a_verdict(spark, sample_dir):
-    found = rows(queries.url_verdicts(spark, sample_dir), "page_id", "rule", "verdict")
+def test_every_page_gets_a_verdict_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["url_verdicts", sample_dir, "--output", f"{tmp_path}/verdicts"])
+    found = rows(spark.read.parquet(f"{tmp_path}/verdicts"), "page_id", "rule", "verdict")
     verdicts = {host + path: verdict for host, path, verdict in queries.URL_RULES}
     assert [no for no, _, _ in found] == sorted(page["page_id"] for page in read_records(sample_dir, "pages"))
     assert all(verdict == verdicts[rule] if rule else verdict in ("allow", "block") for _, rule, verdict in found)

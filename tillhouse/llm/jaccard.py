@@ -154,8 +154,8 @@ class _TiledJoin:
         """
         blocks = F.col("blocks")
         two = F.array_distinct(F.array(*[F.pmod(F.xxhash64("set_id", F.lit(seed)), blocks) for seed in (0, 1)]))
-        chosen = F.when(F.col("set_id") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(two)
-        placed = self.members.select("leader", "set_id", "blocks", F.explode(chosen).alias("block"))
+        placed = self.members.select("leader", "set_id", "blocks", F.explode(two).alias("block"))
+        placed = placed.union(placed.where(blocks > 1).withColumn("set_id", F.col("leader")).distinct())
         return placed.withColumns({"label": F.col("set_id"), "tile_row": F.col("block"), "tile_column": F.col("block")})
 
     def grid_tiles(self, roots: DataFrame | None = None) -> DataFrame:

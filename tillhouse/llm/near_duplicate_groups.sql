@@ -5,13 +5,19 @@ WITH RECURSIVE worded AS (
             '[^\x20\x09-\x0D]+'
         ) AS words
     FROM documents
-), shingled AS (
-    SELECT doc_id,
-        list_distinct([array_to_string(words[i:i + 4], ' ')
-            FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS shingles
-    FROM worded
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w, lead(word, 4) OVER w)
+            AS shingle
+    FROM placed
+    WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled
+    SELECT * FROM shingles JOIN sizes USING (doc_id)
 ), links AS (
     SELECT a.doc_id AS source, b.doc_id AS target
     FROM postings a JOIN postings b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
@@ -22,5 +28,5 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT target, other FROM reached JOIN links ON source = doc_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
-FROM shingled LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, size AS n_shingles, component_id
+FROM sizes LEFT JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
