@@ -1,9 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. Rows equal in id and text are one
+document and share its fate, a row without an id is no one's near duplicate, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tillhouse.llm.quality_rules import drop_low_quality
 from tillhouse.llm.queries import piece_model_path
 from tillhouse.llm.rows import unwrapped, whole_row
 from tillhouse.llm.tables import read_corpus
-from tillhouse.storage import Scratch, materialize
+from tillhouse.session import build_session
+from tillhouse.storage import Scratch, materialize, short_lived_results
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     *cleaning, (_, last_stage) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+            with short_lived_results():
+                docs = scratch.store(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source_dir", help="the folder of the tables documents and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.source_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
