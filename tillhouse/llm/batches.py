@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.session import prepare
+
 T = TypeVar("T")
 
 # Working arrays take some tens of times the bytes of their texts, and at this size they stay in the CPU's caches.
 SLICE_BYTES = 2**20
+# The JVM and the worker each hold several copies of a batch while it is passed on.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 # The key under which a computation with any number of rows per text says which text each row belongs to.
 TEXT_NO = "text_no"
@@ -32,6 +36,7 @@ def map_texts(
 
     Texts arrive whole and in UTF-8, and null as empty.
     """
+    prepare(docs.sparkSession, SMALL_BATCHES)
     source, computed = docs.select(F.col("text").cast("binary"), *keep), StructType.fromDDL(schema)
     fields, names = to_arrow_schema(computed), source.columns[1:] + computed.names
 

@@ -14,9 +14,6 @@ from tillhouse.llm.batches import map_texts, once_per_worker
 from tillhouse.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE, UNKNOWN, PieceModel, read_piece_model
 from tillhouse.llm.prefix_table import PrefixTable
 
-# Each distinct word of a slice is encoded once, so slices are longer than elsewhere.
-SLICE_BYTES = 2 * 2**20
-
 
 def encode_texts(
     docs: DataFrame, model_path: str, add_bos: bool = False, add_eos: bool = True, decode: bool = False
@@ -33,7 +30,7 @@ def encode_texts(
         return {"ids": ids, "decoded": map(codec().decode, ids)}
 
     schema = "ids array<int>, decoded string" if decode else "ids array<int>"
-    return map_texts(docs, encode, schema, slice_bytes=SLICE_BYTES)
+    return map_texts(docs, encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
