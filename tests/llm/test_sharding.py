@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, documents, with_clashing_columns
 from tests.support import executed_plan, rows
 from tillhouse.frames import small_table
-from tillhouse.llm.sharding import assign_shards, hilbert_index, write_shards
+from tillhouse.llm.sharding import assign_shards, with_hilbert_index, write_shards
 from tillhouse.session import overridden
 
 
@@ -27,19 +27,21 @@ def facts(spark):
 
 @pytest.mark.parametrize("dimensions, bits", [(1, 4), (2, 4), (3, 3), (4, 2), (5, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(spark, dimensions, bits):
-    cells = [(F.shiftright("id", bits * axis) % 2**bits).cast("int") for axis in range(dimensions)]
-    walk = rows(spark.range(2 ** (bits * dimensions)).select(hilbert_index(cells, bits), *cells))
+    cells = {f"axis_{no}": (F.shiftright("id", bits * no) % 2**bits).cast("int") for no in range(dimensions)}
+    points = spark.range(2 ** (bits * dimensions)).withColumns(cells)
+    walk = rows(with_hilbert_index(points, list(cells), bits), "curve_index", *cells)
     assert [index for index, *_ in walk] == list(range(len(walk)))
     assert all(sum(abs(a - b) for a, b in zip(here[1:], there[1:])) == 1 for here, there in pairwise(walk))
     first_part = walk[: len(walk) >> dimensions]
     assert max(max(point[1:]) for point in first_part) < 2 ** (bits - 1)
 
 
-def test_shards_are_even_runs_with_gapless_slots(facts, as_if_large):
-    sharded = assign_shards(facts, ["source", "score", "size"], 7)
+@pytest.mark.parametrize("shards", [7, 10])
+def test_shards_are_even_runs_with_gapless_slots(facts, shards, as_if_large):
+    sharded = assign_shards(facts, ["source", "score", "size"], shards)
     placed = rows(sharded, "shard", "slot", "curve_index")
     counts = Counter(shard for shard, _, _ in placed)
-    assert list(counts) == list(range(7)) and max(counts.values()) - min(counts.values()) <= 1
+    assert list(counts) == list(range(shards)) and max(counts.values()) - min(counts.values()) <= 1
     assert [slot for _, slot, _ in placed] == [slot for count in counts.values() for slot in range(count)]
     assert all(here[2] <= there[2] for here, there in pairwise(placed))
     assert rows(sharded, "doc_id", "source", "size") == rows(facts, "doc_id", "source", "size")

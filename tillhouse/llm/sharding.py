@@ -4,6 +4,7 @@ Everything here is made of Spark's own functions; no Python runs on the executor
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillhouse.frames import evaluate_once
 from tillhouse.functions.numbers import or_zero
 from tillhouse.llm.rows import unwrapped, whole_row
 from tillhouse.operators import ordered
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import concurrently, shuffle_partitions
 
 BITS_PER_DIMENSION = 8
 ROWS_PER_FILE = 250_000
@@ -37,18 +38,24 @@ def assign_shards(
     count, total = rows.agg(F.count("*"), F.sum(load)).first()
     slice_rows = count // (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + ordered.PROBES_PER_SLICE
 
-    cells = F.array(*[quantised(rows, name, bits, count) for name in dimensions])
-    points = rows.select(whole_row(rows), "doc_id", load.alias("load"), F.explode(F.array(cells)).alias("cells"))
-    index = hilbert_index([F.col("cells")[no] for no in range(len(dimensions))], bits)
-    curve = evaluate_once(points, "curve_index", index).drop("cells")
+    axes = [f"axis_{no}" for no in range(len(dimensions))]
+    points = rows.select(whole_row(rows), "doc_id", load, *dimensions).toDF("row", "doc_id", "load", *axes)
+    cuts = concurrently(rows.sparkSession, *[partial(_even_cuts, points, axis, bits, count) for axis in axes])
+    for axis, own_cuts in zip(axes, cuts):
+        points = _quantised(points, axis, own_cuts, bits)
+    curve = with_hilbert_index(points, axes, bits).drop(*axes)
     figures = {"place": ordered.position(), "load_so_far": ordered.total("load")}
     placed = ordered.in_sequence(curve, figures, order=["curve_index", "doc_id"], slice_rows=slice_rows)
 
     # A row belongs to the shard in which its middle lies.
     middle = (2 * F.col("load_so_far") - F.col("load")).cast("decimal(20,0)")
     placed = placed.withColumn("shard", F.call_function("div", middle * shards, F.lit(2 * (total or 1))).cast("int"))
-    starts = placed.groupBy("shard").agg(F.min("place").alias("start"))
-    slotted = placed.join(F.broadcast(starts), "shard").withColumn("slot", F.col("place") - F.col("start"))
+    if weight:
+        placed = placed.join(F.broadcast(placed.groupBy("shard").agg(F.min("place").alias("start"))), "shard")
+    else:
+        rows_before = F.col("shard").cast("decimal(10,0)") * (2 * count) + (shards - 1)
+        placed = placed.withColumn("start", F.call_function("div", rows_before, F.lit(2 * shards)) + 1)
+    slotted = placed.withColumn("slot", F.col("place") - F.col("start"))
     return unwrapped(slotted, "curve_index", "shard", "slot")
 
 
@@ -68,52 +75,53 @@ def write_shards(
     return written.groupBy("shard", "run").agg(F.count("*").alias("n_rows"), *bounds)
 
 
-def quantised(rows: DataFrame, name: str, bits: int, count: int) -> Column:
-    """The column as one of ``2 ** bits`` cells, which keep its order and share the ``count`` rows about evenly."""
-    tally = rows.groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n_rows"))
+def _even_cuts(points: DataFrame, axis: str, bits: int, count: int) -> Column:
+    """The lowest ``value`` of each ``cell`` in use, where ``2 ** bits`` cells share the ``count`` rows about evenly."""
+    tally = points.groupBy(F.col(axis).alias("value")).agg(F.count("*").alias("n_rows"))
     ranked = ordered.in_sequence(tally, {"so_far": ordered.total("n_rows")}, order=["value"])
-    cell = F.floor((F.col("so_far") - F.col("n_rows") / 2) / max(count, 1) * 2**bits).alias("cell")
+    cell = F.floor((F.col("so_far") - F.col("n_rows") / 2) / max(count, 1) * 2**bits).cast("int").alias("cell")
     lowest = ranked.where(F.col("value").isNotNull()).groupBy(cell).agg(F.min("value").alias("value"))
     listed = lowest.agg(F.sort_array(F.collect_list(F.struct("cell", "value"))).alias("cuts"))
     # By way of JSON, the short list becomes a constant of the column's own type.
-    cuts = F.from_json(F.lit(listed.select(F.to_json("cuts")).first()[0]), listed.schema["cuts"].dataType)
+    return F.from_json(F.lit(listed.select(F.to_json("cuts")).first()[0]), listed.schema["cuts"].dataType)
 
-    def search(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1)["value"] <= F.col(name), passed + step).otherwise(passed)
 
-    passed = F.aggregate(F.lit([2**bit for bit in reversed(range(bits + 1))]), F.lit(0), search)
-    return or_zero(F.get(cuts, passed - 1)["cell"]).cast("int")
+def _quantised(points: DataFrame, axis: str, cuts: Column, bits: int) -> DataFrame:
+    """Replace the column's values by their cells, found by binary search."""
+    passed, points = F.col("passed"), points.withColumn("passed", F.lit(0))
+    for step in (2**bit for bit in reversed(range(bits + 1))):
+        is_reached = F.get(cuts, passed + (step - 1))["value"] <= F.col(axis)
+        points = points.withColumn("passed", passed + F.when(is_reached, step).otherwise(0))
+    return evaluate_once(points, axis, or_zero(F.get(cuts, passed - 1)["cell"])).drop("passed")
 
 
-def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
-    """The place of a point on the Hilbert curve through a cube with ``2 ** bits`` cells a side (Hamilton, 2006).
+def with_hilbert_index(points: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
+    """Add ``curve_index``: the place on the Hilbert curve through ``2 ** bits`` cells a side (Hamilton, 2006).
 
     From the highest bit down, the point's corner of the current cube is turned into the curve's standard
     position. There, corners are visited in Gray code order, which gives the next digit of the index.
     """
-    size = len(cells)
+    size = len(axes)
     digits = sorted(range(2**size), key=_gray)
     entries = F.lit([_gray((digit - 1) & ~1) if digit else 0 for digit in digits])
     turns = F.lit([_trailing_ones((digit - 1) | 1) + 1 if digit else 1 for digit in digits])
+    index, entry, rotation, standard = map(F.col, ("curve_index", "entry", "rotation", "standard"))
 
     def rotated_left(corner: Column, steps: Column) -> Column:
         moved = F.call_function("shiftleft", corner, steps)
         return moved.bitwiseOR(F.shiftright(moved, size)).bitwiseAND(2**size - 1)
 
-    def state(index: Column, entry: Column, rotation: Column) -> Column:
-        return F.struct(index.alias("index"), entry.alias("entry"), rotation.alias("rotation"))
-
-    def descend(cube: Column, level: Column) -> Column:
-        corner = sum(F.getbit(cell, level) * 2**axis for axis, cell in enumerate(cells))
-        standard = rotated_left(corner.bitwiseXOR(cube["entry"]), size - cube["rotation"])
-        return state(
-            cube["index"] * 2**size + F.lit(digits)[standard],
-            cube["entry"].bitwiseXOR(rotated_left(entries[standard], cube["rotation"])),
-            (cube["rotation"] + turns[standard]) % size,
+    points = points.withColumns({"curve_index": F.lit(0).cast("bigint"), "entry": F.lit(0), "rotation": F.lit(0)})
+    for level in reversed(range(bits)):
+        corner = sum(F.getbit(axis, F.lit(level)) * 2**no for no, axis in enumerate(axes))
+        points = points.withColumn("standard", rotated_left(corner.bitwiseXOR(entry), size - rotation)).withColumns(
+            {
+                "curve_index": index * 2**size + F.lit(digits)[standard],
+                "entry": entry.bitwiseXOR(rotated_left(entries[standard], rotation)),
+                "rotation": (rotation + turns[standard]) % size,
+            }
         )
-
-    whole = state(F.lit(0).cast("bigint"), F.lit(0), F.lit(0))
-    return F.aggregate(F.lit(list(reversed(range(bits)))), whole, descend)["index"]
+    return evaluate_once(points.drop("entry", "rotation", "standard"), "curve_index", index)
 
 
 def _gray(number: int) -> int:
