@@ -53,8 +53,9 @@ def test_any_ids_are_decoded_like_the_library(codec, library, ids):
     assert codec.decode(np.array(ids, np.int32)) == library.decode(ids)
 
 
+@pytest.mark.parametrize("copies", [1, 20], ids=["alone", "in step"])
 @pytest.mark.parametrize("seed", range(10))
-def test_the_table_equals_merging_under_tied_and_unordered_scores(seed):
+def test_the_table_equals_merging_under_tied_and_unordered_scores(seed, copies):
     draw = Random(seed)
     longer = ["".join(chars) for size in (2, 3, 4) for chars in product("ab", repeat=size)]
     ids = {piece: no for no, piece in enumerate(["a", "b", *draw.sample(longer, 18)])}
@@ -64,8 +65,9 @@ def test_the_table_equals_merging_under_tied_and_unordered_scores(seed):
     while offers := [(-scores[ids[a + b]], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ids]:
         at = min(offers)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    tokens, _ = PrefixTable(ids, scores).encode(np.array([ord(char) for char in text]), np.array([0, len(text)]))
-    assert tokens.tolist() == [ids[part] for part in parts]
+    codes = np.array([ord(char) for char in text * copies])
+    tokens, _ = PrefixTable(ids, scores).encode(codes, len(text) * np.arange(copies + 1))
+    assert tokens.tolist() == [ids[part] for part in parts] * copies
 
 
 def test_odd_and_long_rows_make_the_round_trip(spark, library):

@@ -7,6 +7,7 @@ token for every prefix, and the encoding is read from it backwards.
 """
 
 from collections import defaultdict
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,9 @@ from tillhouse.llm.arrays import look_up, offsets_of, places_in
 NEVER = -np.inf
 # The number of verdicts on pairs that are remembered; a prime spreads them evenly.
 VERDICT_SLOTS = 2_097_143
+# A step on arrays costs as much as some tens of single characters, so the last few long strings go on alone.
+FEW_STRINGS = 16
+LONG_STRING = 64
 
 
 class PairTest:
@@ -120,7 +124,7 @@ class PrefixTable:
     def encode(self, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the non-empty strings between ``offsets``, and the position of each token's last character.
 
-        A character that the vocabulary lacks is the token -1.
+        A character that the vocabulary lacks must be a string of its own, and is the token -1.
         """
         last = self._last_tokens(codes, offsets)
         ends_token, starts, at = np.zeros(len(codes), bool), offsets[:-1], offsets[1:] - 1
@@ -132,8 +136,13 @@ class PrefixTable:
 
     def _last_tokens(self, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         last, symbols, sizes = self._single.take(codes).astype(int), self._symbol.take(codes), np.diff(offsets)
-        starts, states = offsets[np.argsort(-sizes, kind="stable")], np.zeros(len(sizes), int)
+        order = np.argsort(-sizes, kind="stable")
+        starts, states = offsets[order], np.zeros(len(sizes), int)
         for done, unfinished in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1]):
+            if unfinished <= FEW_STRINGS and done >= max(LONG_STRING, self._length.max()):
+                for start, end, state in zip(starts[:unfinished], offsets[order + 1], states):
+                    self._finish_alone(last[start:end], symbols[start + done : end], state)
+                break
             at = starts[:unfinished] + done
             states = self._goto[states[:unfinished], symbols[at]]
             counts = self._match_counts[states]
@@ -144,3 +153,21 @@ class PrefixTable:
             fits[inner] = self._test.compatible(last[at[inner] - lengths[inner]], tokens[inner])
             last[at[fits]] = tokens[fits]
         return last
+
+    def _finish_alone(self, last: np.ndarray, symbols: np.ndarray, state: int) -> None:
+        """Fill in the end of one string's table, from its remaining ``symbols``. No token reaches back to its start."""
+
+        @cache
+        def matches(state: int) -> list[tuple[int, int]]:
+            tokens = self._matches[self._match_starts[state] : self._match_starts[state + 1]]
+            return list(zip(tokens.tolist(), self._length[tokens].tolist()))
+
+        @cache
+        def compatible(left: int, right: int) -> bool:
+            return self._test.compatible(np.array([left]), np.array([right])).item()
+
+        table = last[: -len(symbols)].tolist()
+        for symbol, single in zip(symbols.tolist(), last[-len(symbols) :].tolist()):
+            state = self._goto.item(state, symbol)
+            table.append(next((token for token, length in matches(state) if compatible(table[-length], token)), single))
+        last[:] = table
