@@ -22,10 +22,9 @@ def text_in(draw, lang, words):
 
 def plain_phrases(text, reference):
     phrases = 0
-    for lane in (text[at : at + LANE_BYTES] for at in range(0, len(text), LANE_BYTES)):
-        while lane:
-            length = next((end for end in range(len(lane)) if lane[: end + 1] not in reference), len(lane))
-            lane, phrases = lane[max(length, 1) :], phrases + 1
+    while text:
+        length = next((end for end in range(len(text)) if text[: end + 1] not in reference), len(text))
+        text, phrases = text[max(length, 1) :], phrases + 1
     return phrases
 
 
@@ -40,6 +39,13 @@ def test_phrases_are_the_longest_matches(reference, parts):
     assert counted.tolist() == [plain_phrases(text, reference.encode()) for text in texts]
 
 
+def test_phrases_run_on_across_lanes():
+    reference = text_in(Random(4), "aa", 1_000).encode() + b"zzzzzzz"
+    # A run of one letter never falls into step, so each of its lanes depends on all before it.
+    texts = [reference[100 : 100 + 5 * LANE_BYTES], b"", b"z" * 7 * 30_000, reference[:LANE_BYTES] + b"?"]
+    assert CrossParser(reference).count_phrases(Lanes(texts)).tolist() == [1, 0, 30_000, 2]
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     """One language has far more text than the others, and most of its rows are copies."""

@@ -24,8 +24,10 @@ REFERENCE_BYTES = 32_000
 PASSAGE_CHARS = 200
 # Bounds the broadcast references, and the automata that each worker builds from them at some 5 MB apiece.
 MAX_LANGUAGES = 200
-# Texts are parsed in lanes of this length, all in step. A new lane begins a new phrase in every language alike.
+# Texts are parsed in lanes of this length, all in step. The state in which a lane starts is guessed from a run-up
+# over the end of the lane before, and checked afterwards. Neither length changes a result.
 LANE_BYTES = 512
+RUN_UP_BYTES = 64
 
 _NOT_LETTERS = bytes(range(128)).translate(None, string.ascii_letters.encode())
 _LETTERS_ONLY = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS)).lower()
@@ -109,7 +111,10 @@ def normalised(text: bytes) -> bytes:
 
 
 class Lanes:
-    """Texts cut into lanes, longest first. ``columns[i]`` holds byte ``i`` of every lane that has one."""
+    """Texts cut into lanes, longest first. ``columns[i]`` holds byte ``i`` of every lane that has one.
+
+    ``following`` has for each lane the later one in which its text goes on, or else 0.
+    """
 
     def __init__(self, texts: list[bytes]) -> None:
         self.text_sizes = np.array([len(text) for text in texts])
@@ -117,9 +122,13 @@ class Lanes:
         sizes = np.minimum(np.repeat(self.text_sizes, counts) - LANE_BYTES * places_in(counts), LANE_BYTES)
         order = np.argsort(-sizes, kind="stable")
         padded = b"".join(text.ljust(count * LANE_BYTES) for text, count in zip(texts, counts))
-        grid = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES)[order].T.copy()
-        self.columns = [row[:count] for row, count in zip(grid, len(sizes) - np.cumsum(np.bincount(sizes))[:-1])]
+        self._grid, self._sizes = np.frombuffer(padded, np.uint8).reshape(-1, LANE_BYTES)[order].T.copy(), sizes[order]
+        self.columns = [row[:count] for row, count in zip(self._grid, len(sizes) - np.cumsum(np.bincount(sizes))[:-1])]
         self.owners = owners_of(counts)[order]
+        self.following = np.roll(np.where(places_in(counts) > 0, np.argsort(order), 0), -1)[order]
+
+    def content(self, lane: int) -> np.ndarray:
+        return self._grid[: self._sizes[lane], lane]
 
 
 class CrossParser:
@@ -142,13 +151,36 @@ class CrossParser:
         self._table[1 : self._width] = self._table[self._table[self._width, 1:]]
 
     def count_phrases(self, lanes: Lanes) -> np.ndarray:
-        """The number of phrases in each text."""
-        states, phrases = np.zeros(len(lanes.owners), self._table.dtype), np.zeros(len(lanes.owners), np.uint16)
-        for column in lanes.columns:
-            states = self._table.take(states[: len(column)] * np.intp(self._width) + self._symbol.take(column))
-            phrases[: len(column)] += states < self._width
+        """The number of phrases in each text, exactly as one parse from its start to its end finds them.
+
+        Parses that begin at different places soon fall into step, so few lanes start wrong and are parsed again.
+        """
+        starts, continued = np.zeros(len(lanes.owners), self._table.dtype), np.flatnonzero(lanes.following)
+        guesses, _ = self._parse_in_step(lanes.columns[LANE_BYTES - RUN_UP_BYTES :], starts)
+        starts[lanes.following[continued]] = guesses[continued]
+        ends, phrases = self._parse_in_step(lanes.columns, starts)
+        for lane in continued[ends[continued] != guesses[continued]]:
+            while (later := lanes.following[lane]) and starts[later] != ends[lane]:
+                starts[later], lane = ends[lane], later
+                ends[lane], phrases[lane] = self._parse_alone(lanes.content(lane), starts[lane])
         return np.bincount(lanes.owners, phrases, len(lanes.text_sizes))
 
+    def _parse_in_step(self, columns: list[np.ndarray], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state in which each lane ends, and the number of phrases that begin in it."""
+        states, phrases = starts.copy(), np.zeros(len(starts), np.uint16)
+        for column in columns:
+            running = states[: len(column)]
+            running[:] = self._table.take(running * np.intp(self._width) + self._symbol.take(column))
+            phrases[: len(column)] += running < self._width
+        return states, phrases
+
+    def _parse_alone(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        phrases = 0
+        for symbol in self._symbol.take(lane).tolist():
+            state = self._table.item(state, symbol)
+            phrases += state < self._width
+        return state, phrases
+
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     """The edges out of each state of the smallest automaton whose paths from state 0 spell the text's substrings."""
