@@ -9,7 +9,7 @@ import pytest
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import rows
 from tillhouse.frames import small_table
-from tillhouse.llm.line_crf import Chains
+from tillhouse.llm.line_crf import FEW_CHAINS, Chains
 from tillhouse.llm.quality_classifier import score_quality, train_quality_model
 
 
@@ -71,3 +71,33 @@ def test_empty_tables(spark, model):
     docs = documents(spark, [(1, "Some text.")])
     assert rows(score_quality(docs, train_quality_model(docs, labels(spark, []))), "score") == [(0.5,)]
     assert score_quality(documents(spark, []), model).isEmpty()
+
+
+def plain_marginals(emissions, coupling):
+    """Forward-backward on one chain, with a pair of probabilities for each line."""
+    moves, odds = np.exp(coupling * np.eye(2)), np.exp(np.outer(emissions, [0, 1]))
+
+    def messages(lines):
+        heard = [np.ones(2)]
+        for own in lines[:-1]:
+            sent = (heard[-1] * own) @ moves
+            heard.append(sent / sent.sum())
+        return np.array(heard)
+
+    joint = messages(odds) * odds * messages(odds[::-1])[::-1]
+    return joint[:, 1] / joint.sum(axis=1)
+
+
+@pytest.mark.parametrize("coupling", [-2.0, 0.0, 3.0, 50.0])
+def test_long_chains_among_many_short_ones_get_their_own_marginals(coupling):
+    draw = np.random.default_rng(7)
+    sizes = draw.permutation([*draw.integers(0, 30, 5 * FEW_CHAINS), 0, 1, 400, 3_000])
+    emissions = [draw.normal(0, 4, size) for size in sizes]
+    good, _ = Chains(sizes).marginals(np.concatenate(emissions), coupling)
+    assert good == pytest.approx(np.concatenate([plain_marginals(own, coupling) for own in emissions]), abs=1e-9)
+
+
+def test_scoring_weighs_neighbours_as_training_does():
+    draw, chains = np.random.default_rng(8), Chains([3, 0, 1, 2])
+    features, weights = draw.normal(size=(6, 4)), draw.normal(size=15)
+    assert chains.emissions(features, weights) == pytest.approx(chains.with_neighbours(features) @ weights)

@@ -4,7 +4,10 @@ A labelling scores the sum of the ``emissions`` of its good lines, plus the ``co
 neighbours with the same label. All messages are log-odds of good against bad.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import accumulate
+from types import ModuleType
 
 import numpy as np
 
@@ -12,6 +15,8 @@ from tillhouse.llm.arrays import offsets_of, places_in
 
 # Standardised features are cut off here, so that one freak line can't outweigh all others.
 MAX_DEVIATIONS = 6
+# A step on arrays costs as much as some tens of single lines, so the last few long chains go on alone.
+FEW_CHAINS = 16
 
 
 class Chains:
@@ -20,7 +25,12 @@ class Chains:
     def __init__(self, sizes: np.ndarray | list[int]) -> None:
         places = places_in(sizes)
         self.is_first, self.is_last = places == 0, places == np.repeat(sizes, sizes) - 1
-        self._steps = np.split(np.argsort(places, kind="stable"), offsets_of(np.bincount(places))[1:-1])[1:]
+        crowds = np.bincount(places, minlength=1)
+        in_step = max(np.count_nonzero(crowds > FEW_CHAINS), 1)
+        self._steps = np.split(np.argsort(places, kind="stable"), offsets_of(crowds[:in_step])[1:])[1:-1]
+        ends = np.flatnonzero(self.is_last & (places >= in_step))
+        # Each tail begins with the last of its chain's lines that is reached in step.
+        self._tails = [slice(end - places[end] + in_step - 1, end + 1) for end in ends]
 
     def with_neighbours(self, features: np.ndarray) -> np.ndarray:
         """Each line's features, those of the lines before and after, flags for where these are missing, and a 1."""
@@ -28,17 +38,23 @@ class Chains:
         after = np.roll(features, -1, axis=0) * ~self.is_last[:, None]
         return np.column_stack([features, before, after, self.is_first, self.is_last, np.ones(len(features))])
 
+    def emissions(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """``with_neighbours(features) @ weights``, without the memory for that wide table."""
+        own, before, after = weights[:-3].reshape(3, -1) @ features.T
+        first, last, bias = weights[-3:]
+        from_before = np.where(self.is_first, first, np.roll(before, 1))
+        return own + from_before + np.where(self.is_last, last, np.roll(after, -1)) + bias
+
     def marginals(self, emissions: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
         """By forward-backward, the probability that each line is good, and that each two neighbours agree."""
-
-        def passed_on(belief: np.ndarray) -> np.ndarray:
-            return np.logaddexp(belief + coupling, 0) - np.logaddexp(belief, coupling)
-
         forward, backward = emissions.copy(), emissions.copy()
         for lines in self._steps:
-            forward[lines] += passed_on(forward[lines - 1])
+            forward[lines] += _passed_on(forward[lines - 1], coupling)
+        for tail in self._tails:
+            forward[tail] = _passed_along(forward[tail], coupling)
+            backward[tail] = _passed_along(backward[tail][::-1], coupling)[::-1]
         for lines in reversed(self._steps):
-            backward[lines - 1] += passed_on(backward[lines])
+            backward[lines - 1] += _passed_on(backward[lines], coupling)
         left, right = forward[~self.is_last], backward[~self.is_first]
         agreement = coupling + np.logaddexp(left + right, 0) - np.logaddexp(left, right)
         return _probability(forward + backward - emissions), _probability(agreement)
@@ -54,8 +70,8 @@ class LineCrf:
     coupling: float
 
     def good_probabilities(self, features: np.ndarray, chains: Chains) -> np.ndarray:
-        inputs = chains.with_neighbours(_standardised(features, self.centre, self.spread))
-        return chains.marginals(inputs @ self.weights, self.coupling)[0]
+        emissions = chains.emissions(_standardised(features, self.centre, self.spread), self.weights)
+        return chains.marginals(emissions, self.coupling)[0]
 
 
 def fit_crf(features: np.ndarray, is_good: np.ndarray, chains: Chains, steps: int = 200, penalty: float = 1) -> LineCrf:
@@ -76,8 +92,21 @@ def fit_crf(features: np.ndarray, is_good: np.ndarray, chains: Chains, steps: in
     return LineCrf(centre, spread, parameters[:-1], parameters[-1])
 
 
+def _passed_on(belief: np.ndarray | float, coupling: float, maths: ModuleType = np) -> np.ndarray | float:
+    """The message that a line with this ``belief`` sends to its neighbour."""
+    total, gap = abs(belief + coupling), abs(belief - coupling)
+    return (total - gap) / 2 + maths.log((1 + maths.exp(-total)) / (1 + maths.exp(-gap)))
+
+
+def _passed_along(beliefs: np.ndarray, coupling: float) -> np.ndarray:
+    """The beliefs of consecutive lines once each has heard from all before it."""
+    return np.fromiter(accumulate(beliefs.tolist(), lambda last, own: own + _passed_on(last, coupling, math)), float)
+
+
 def _standardised(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
-    return np.clip((features - centre) / spread, -MAX_DEVIATIONS, MAX_DEVIATIONS)
+    deviations = features - centre
+    deviations /= spread
+    return deviations.clip(-MAX_DEVIATIONS, MAX_DEVIATIONS, out=deviations)
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
