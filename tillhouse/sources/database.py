@@ -55,6 +55,16 @@ class Database:
         """The result of a query that the database itself runs."""
         return self._reader(spark).load(query=sql)
 
+    def query_in_parts(self, spark: SparkSession, sql: str, part: str, parts: int, count: int) -> DataFrame:
+        """The ``count`` rows of a query whose column ``part`` is spread evenly from 0 to below ``parts``.
+
+        Each connection runs the query for one range of parts, and no more are opened than the rows need trips.
+        """
+        connections = min(count // ROWS_PER_TRIP + 1, self.connections)
+        return self._reader(spark).load(
+            dbtable=f"({sql}) answer", partitionColumn=part, lowerBound=0, upperBound=parts, numPartitions=connections
+        )
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A whole table, read in parallel by ranges of the number or date column ``split_by``.
 
