@@ -2,6 +2,7 @@
 
 import gzip
 import zlib
+from itertools import accumulate
 from random import Random
 
 import pytest
@@ -58,6 +59,17 @@ def test_reading_goes_on_after_a_broken_record(broken, problem, pack):
     assert [each.problem for each in found] == [None, problem, None] and found[2].block == b"fine"
 
 
+def test_a_file_full_of_wrong_lengths_is_inflated_once(monkeypatch):
+    # The declared lengths are corrupted on purpose, and the longer one reaches over the next two records.
+    sound = record("http://a.test/", b"x" * 50_000)
+    short, long = (sound.replace(b" 50000\n", length) for length in (b" 40000\n", b" 120000\n"))
+    parts = [version_block(1), *[long, short, sound] * 20]
+    monkeypatch.setattr(gzip.GzipFile, "seek", lambda *_: pytest.fail("The file was wound back."))
+    found = list(arc_records(gzip.compress(b"".join(parts))))
+    assert [each.problem for each in found] == [None, *["wrong length", "wrong length", None] * 20]
+    assert [each.offset for each in found] == list(accumulate(map(len, parts[:-1]), initial=0))
+
+
 def test_damage_to_a_whole_file_is_reported():
     assert [each.problem for each in arc_records(record("http://a.test/", b"x"))] == ["unknown version"]
     cut = gzip.compress(version_block(1)) + gzip.compress(record("http://a.test/", b"x" * 99))[:-20]

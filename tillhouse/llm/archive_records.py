@@ -36,6 +36,29 @@ class Record(NamedTuple):
     problem: str | None = None
 
 
+class _Rereadable:
+    """A stream that takes back what was read from it, since a gzipped one can only go back by starting over."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._stream, self._returned, self.position = stream, BytesIO(), 0
+
+    def read(self, size: int) -> bytes:
+        data = self._returned.read(size) or self._stream.read(size)
+        self.position += len(data)
+        return data
+
+    def readline(self, limit: int) -> bytes:
+        line = self._returned.readline(limit)
+        if not line.endswith(b"\n"):
+            line += self._stream.readline(limit - len(line))
+        self.position += len(line)
+        return line
+
+    def take_back(self, data: bytes) -> None:
+        self._returned = BytesIO(data + self._returned.read())
+        self.position -= len(data)
+
+
 def arc_records(content: bytes) -> Iterator[Record]:
     """The records of an ARC file, plain or gzipped, with the fields of their header lines.
 
@@ -45,16 +68,17 @@ def arc_records(content: bytes) -> Iterator[Record]:
     return _read(content, _arc_records)
 
 
-def _arc_records(stream: BinaryIO) -> Iterator[Record]:
-    version, is_lost = None, False
+def _arc_records(source: BinaryIO) -> Iterator[Record]:
+    stream, version, is_lost = _Rereadable(source), None, False
     while line := stream.readline(MAX_LINE_BYTES):
-        offset, is_version_block = stream.tell() - len(line), line.startswith(VERSION_BLOCK)
+        offset, is_version_block = stream.position - len(line), line.startswith(VERSION_BLOCK)
         if not line.strip():
             continue
         # In both versions the length comes last, so the looser pattern finds it before the version is known.
         header = _arc_header(line, b"1" if is_version_block else version)
         if header:
             block = _read_block(stream, int(header["length"]))
+            ending = b"" if is_version_block else stream.read(1)
             if is_version_block:
                 version = block.partition(b" ")[0]
                 header = _arc_header(line, version)
@@ -62,7 +86,7 @@ def _arc_records(stream: BinaryIO) -> Iterator[Record]:
             problem = "bad header" if version in ARC_HEADERS else "unknown version"
         elif len(block) < int(header["length"]):
             problem = "cut record"
-        elif not is_version_block and stream.read(1) not in b"\r\n":
+        elif ending not in b"\r\n":
             problem = "wrong length"
         else:
             is_lost = False
@@ -71,7 +95,7 @@ def _arc_records(stream: BinaryIO) -> Iterator[Record]:
         if header or not is_lost:
             yield Record(offset, problem=problem)
         if header:
-            stream.seek(offset + len(line))
+            stream.take_back(block + ending)
         is_lost = True
 
 
@@ -140,7 +164,7 @@ def _read(content: bytes, parse: Callable[[BinaryIO], Iterator[Record]]) -> Iter
         yield Record(stream.tell(), problem="broken compression")
 
 
-def _read_block(stream: BinaryIO, length: int) -> bytes:
+def _read_block(stream: BinaryIO | _Rereadable, length: int) -> bytes:
     """Up to ``length`` bytes, read in parts so that an absurd length reserves no memory."""
     parts = []
     while length and (part := stream.read(min(length, 2**24))):
