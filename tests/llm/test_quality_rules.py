@@ -99,3 +99,9 @@ def test_odd_rows_are_rejected_and_good_ones_keep_their_columns(spark):
     kept = drop_low_quality(with_clashing_columns(documents(spark, ODD_ROWS + good)))
     assert rows(kept) == rows(with_clashing_columns(documents(spark, in_order(good))))
     assert drop_low_quality(documents(spark, [])).isEmpty()
+
+
+def test_a_column_that_arrow_cannot_carry_is_kept(spark):
+    docs = documents(spark, [*ODD_ROWS, *[(None, prose(Random(6), 3))] * 2, (1, prose(Random(7), 3))])
+    kept = drop_low_quality(docs.selectExpr("*", "INTERVAL 14 MONTHS AS age"))
+    assert rows(kept.selectExpr("doc_id", "CAST(age AS int)")) == [(None, 14), (None, 14), (1, 14)]

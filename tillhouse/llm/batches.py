@@ -7,6 +7,7 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,6 +51,15 @@ def map_texts(
     return source.mapInArrow(run, StructType(source.schema.fields[1:] + computed.fields))
 
 
+def fits_arrow(schema: StructType) -> bool:
+    """Whether ``map_texts`` can keep columns of all these types."""
+    try:
+        to_arrow_schema(schema)
+    except PySparkTypeError:
+        return False
+    return True
+
+
 def in_slices(rows: pa.RecordBatch | pa.Table, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch | pa.Table]:
     """Runs of rows whose ``text`` fills ``slice_bytes``, or exceeds it by less than the last text."""
     sizes = np.asarray(pc.binary_length(rows["text"]).fill_null(0), np.int64)

@@ -14,9 +14,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from tillhouse.llm.arrays import sums_of
-from tillhouse.llm.batches import map_texts
-from tillhouse.llm.rows import bounded_sample, unwrapped, whole_row
+from tillhouse.llm.batches import fits_arrow, map_texts
+from tillhouse.llm.rows import bounded_sample, join_findings, row_key, unwrapped, whole_row
 from tillhouse.llm.words import WHITE_SPACE, Words
+from tillhouse.storage import materialize
 
 SAMPLE_ROWS = 2_000
 REPEAT_WORDS = 5
@@ -176,6 +177,12 @@ def apply_cascade(
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows, unchanged, that pass all ``rules``."""
-    judged = apply_cascade(docs, plan_cascade(docs, rules, sample_rows), keep=[whole_row(docs)])
-    return unwrapped(judged.where("kept"))
+    """The rows, unchanged, that pass all ``rules``.
+
+    Rows travel with their texts, without a shuffle. If a column's type can't, the verdicts are joined back instead.
+    """
+    cascade = plan_cascade(docs, rules, sample_rows)
+    if fits_arrow(docs.schema):
+        return unwrapped(apply_cascade(docs, cascade, keep=[whole_row(docs)]).where("kept"))
+    rejected = apply_cascade(docs, cascade, keep=[row_key(docs).alias("key")]).where("NOT kept")
+    return unwrapped(join_findings(docs, row_key(docs), materialize(rejected.select("key").distinct()), "left_anti"))
