@@ -75,3 +75,11 @@ def test_odd_rows_more_shards_than_rows_and_empty_tables(spark):
     sharded = assign_shards(with_clashing_columns(documents(spark, ODD_ROWS)), ["text"], 20)
     assert rows(sharded, "slot", "place", "_key") == [(0, "extra", "extra")] * len(ODD_ROWS)
     assert assign_shards(documents(spark, []), ["text"], 3).isEmpty()
+
+
+def test_a_column_called_run_is_not_lost_in_writing(spark, tmp_path):
+    docs = spark.range(4).selectExpr("id AS doc_id", "id + 10 AS run", "'own' AS _run")
+    manifest = write_shards(assign_shards(docs, ["run"], 2), str(tmp_path / "shards"), ["run"])
+    assert rows(manifest) == [(0, 0, 2, 10, 11), (1, 0, 2, 12, 13)]
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows(written, "doc_id", "__run", "_run") == [(no, no + 10, "own") for no in range(4)]

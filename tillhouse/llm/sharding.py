@@ -66,8 +66,13 @@ def write_shards(
 
     Returns the manifest: for each file its ``shard``, ``run``, ``n_rows`` and the least and greatest value of
     every dimension. Parquet keeps the same bounds, so Spark skips the files that a filter rules out.
+    A column that is itself called ``run`` is written with leading underscores, as many as make its name free.
     """
-    runs = sharded.withColumn("run", F.floor(F.col("slot") / rows_per_file))
+    taken, free = {name.lower() for name in sharded.columns}, "_run"
+    while free in taken:
+        free = f"_{free}"
+    dimensions = [free if name.lower() == "run" else name for name in dimensions]
+    runs = sharded.withColumnRenamed("run", free).withColumn("run", F.floor(F.col("slot") / rows_per_file))
     by_file = runs.repartition("shard", "run").sortWithinPartitions("shard", "run", "slot")
     by_file.write.partitionBy("shard", "run").parquet(path)
     bounds = [bound(name).alias(f"{bound.__name__}_{name}") for name in dimensions for bound in (F.min, F.max)]
