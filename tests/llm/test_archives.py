@@ -4,6 +4,7 @@ import gzip
 import zlib
 from itertools import accumulate
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,12 +65,42 @@ def test_a_file_full_of_wrong_lengths_is_inflated_once(monkeypatch):
     sound = record("http://a.test/", b"x" * 50_000)
     short, long = (sound.replace(b" 50000\n", length) for length in (b" 40000\n", b" 120000\n"))
     parts = [version_block(1), *[long, short, sound] * 20]
-    monkeypatch.setattr(gzip.GzipFile, "seek", lambda *_: pytest.fail("The file was wound back."))
+    monkeypatch.setattr(zlib, "decompressobj", mock.Mock(wraps=zlib.decompressobj))
     found = list(arc_records(gzip.compress(b"".join(parts))))
+    assert zlib.decompressobj.call_count == 1
     assert [each.problem for each in found] == [None, *["wrong length", "wrong length", None] * 20]
     assert [each.offset for each in found] == list(accumulate(map(len, parts[:-1]), initial=0))
 
 
+# Ways to corrupt a gzip member on purpose. The first leaves it readable, so only its checksum tells.
+DAMAGE = {
+    "changed byte": lambda member: member.replace(b"payload", b"pAyload", 1),
+    "lost end": lambda member: member[:-30],
+    "lost start": lambda member: member[5:],
+}
+
+
+@pytest.mark.parametrize("damage", DAMAGE.values(), ids=DAMAGE)
+@pytest.mark.parametrize("payload", [b"payload", b"payload" * 50_000], ids=["short", "long"])
+def test_a_damaged_gzip_member_costs_only_its_own_record(damage, payload):
+    member = gzip.compress(record("http://a.test/", payload), compresslevel=0)
+    _, *found = arc_records(gzip.compress(version_block(1)) + member + damage(member) + member * 2)
+    assert [each.problem for each in found] == [None, "broken compression", None, None]
+    assert [each.block == payload for each in found] == [True, False, True, True]
+
+    member = gzip.compress(warc_record({"WARC-Type": "resource"}, payload), compresslevel=0)
+    found = warc_records(member + damage(member) + member + damage(member))
+    assert [each.problem for each in found] == [None, "broken compression"] * 2
+
+
+def test_padding_is_no_damage_and_a_cut_file_is_read_up_to_the_cut():
+    parts = [version_block(1), *[record("http://a.test/", b"x" * 99)] * 3]
+    padded = b"".join(gzip.compress(part) + bytes(7) for part in parts)
+    assert [each.problem for each in arc_records(padded)] == [None] * 4
+    cut = gzip.compress(b"".join(parts), compresslevel=0)[:-50]
+    assert [each.problem for each in arc_records(cut)] == [None, None, None, "broken compression"]
+
+
 def test_damage_to_a_whole_file_is_reported():
     assert [each.problem for each in arc_records(record("http://a.test/", b"x"))] == ["unknown version"]
     cut = gzip.compress(version_block(1)) + gzip.compress(record("http://a.test/", b"x" * 99))[:-20]

@@ -1,17 +1,18 @@
 """The record formats of web archives: reading ARC versions 1 and 2, and writing and reading WARC 1.1."""
 
 import base64
-import gzip
 import hashlib
 import re
 import string
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
-from io import BytesIO
+from io import BufferedReader, BytesIO
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
+from tillhouse.llm.gzip_members import MEMBER_START, SoundMembers
+
 # The header line of an ARC record in each version of the format. Old crawlers left spaces in URLs and types.
 _ARC_START = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{14}|\d{12}) (?P<type>\S.*?) "
 ARC_HEADERS = {
@@ -37,7 +38,7 @@ class Record(NamedTuple):
 
 
 class _Rereadable:
-    """A stream that takes back what was read from it, since a gzipped one can only go back by starting over."""
+    """A stream that takes back what was read from it, since a gzipped one cannot go back."""
 
     def __init__(self, stream: BinaryIO) -> None:
         self._stream, self._returned, self.position = stream, BytesIO(), 0
@@ -64,6 +65,7 @@ def arc_records(content: bytes) -> Iterator[Record]:
 
     Each version block decides how the header lines after it are read. A record's end is found by its
     declared length alone. After a fault, reading goes on at the next line that is a valid header.
+    A damaged gzip member gives none of its records, and reading goes on at the next sound one.
     """
     return _read(content, _arc_records)
 
@@ -157,11 +159,18 @@ def digest(data: bytes) -> str:
 
 
 def _read(content: bytes, parse: Callable[[BinaryIO], Iterator[Record]]) -> Iterator[Record]:
-    stream = gzip.GzipFile(fileobj=BytesIO(content)) if content.startswith(b"\x1f\x8b") else BytesIO(content)
+    if not content.startswith(MEMBER_START):
+        yield from parse(BytesIO(content))
+        return
+    members = SoundMembers(content)
     try:
-        yield from parse(stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield Record(stream.tell(), problem="broken compression")
+        for record in parse(BufferedReader(members)):
+            while members.gaps and members.gaps[0] <= record.offset:
+                yield Record(members.gaps.popleft(), problem="broken compression")
+            yield record
+    except (EOFError, zlib.error):
+        members.gaps.append(members.tell())
+    yield from (Record(offset, problem="broken compression") for offset in members.gaps)
 
 
 def _read_block(stream: BinaryIO | _Rereadable, length: int) -> bytes:
