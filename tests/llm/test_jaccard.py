@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, documents, made_up_words, with_clashing_columns
 from tests.support import in_order, rows
@@ -12,7 +13,7 @@ from tillhouse.frames import small_table
 from tillhouse.llm import jaccard, tiles
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.jaccard import JoinSettings, drop_near_duplicates, similar_groups, similar_pairs
-from tillhouse.llm.shingles import shared_shingles
+from tillhouse.llm.shingles import deal_into_chunks, shared_shingles
 from tillhouse.storage import Scratch
 
 SETTINGS = {
@@ -87,10 +88,28 @@ def test_pairs_and_copies_stand_for_all_links(spark, corpus, settings):
 
 def test_relays_change_no_count(spark, corpus):
     docs = documents(spark, corpus)
-    direct, relayed = (rows(shared_shingles(docs, 5, 75, 3_000, fan_out_bits)) for fan_out_bits in (14, 3))
+    with Scratch(spark) as scratch:
+        chunks = deal_into_chunks(docs, 3_000, scratch)
+        direct, relayed = (rows(shared_shingles(chunks, 5, 75, fan_out_bits)) for fan_out_bits in (14, 3))
     assert direct == relayed and any(prefix for *_, prefix in direct)
 
 
+@pytest.mark.parametrize("doc_id", [5000, None])
+def test_a_row_repeated_very_often_is_spread_over_chunks(spark, corpus, doc_id):
+    docs = documents(spark, [*corpus, *[(doc_id, corpus[100][1])] * 500])
+    with Scratch(spark) as scratch:
+        loads = deal_into_chunks(docs, 20_000, scratch).texts.groupBy("chunk").agg(F.sum(F.length("text")))
+        assert max(load for _, load in rows(loads)) < 2 * 20_000
+
+
+def test_every_copy_of_a_spread_row_gets_its_group(spark, corpus):
+    settings, hot = JoinSettings(chunk_bytes=20_000), (5000, corpus[100][1] + " end")
+    roots, records = roots_of(all_links([*corpus, hot], settings)), [*corpus, *[hot] * 500]
+    expected = [(no, len(shingle_set(text)), roots.get(no, no)) for no, text in records]
+    assert roots[5000] != 5000
+    assert rows(similar_groups(documents(spark, records), settings)) == in_order(expected)
+
+
 def test_exactly_three_quarters_link_and_the_smallest_id_stays(spark):
     records = [(4, "a b c d e f g"), (2, "a b c d e f g h"), (6, "p q r s t u"), (8, "p q r s t u v")]
     docs = with_clashing_columns(documents(spark, [*records, (1, None), (3, "")]))

@@ -24,7 +24,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.llm import tiles
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.rows import join_findings, unwrapped
-from tillhouse.llm.shingles import shared_shingles
+from tillhouse.llm.shingles import deal_into_chunks, shared_shingles
 from tillhouse.operators.dedup import first_row
 from tillhouse.operators.joins import lookup
 from tillhouse.session import overridden, prepare
@@ -99,10 +99,9 @@ class _TiledJoin:
 
     def __init__(self, docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> None:
         self.settings, self.scratch = settings, scratch
+        chunks = deal_into_chunks(docs, settings.chunk_bytes, scratch)
         self.documents = scratch.store(
-            shared_shingles(
-                docs, settings.shingle_words, settings.min_percent, settings.chunk_bytes, settings.fan_out_bits
-            )
+            shared_shingles(chunks, settings.shingle_words, settings.min_percent, settings.fan_out_bits)
         )
         self.hopeful = self.documents.where(F.col("digest").isNotNull())
         self.sets = scratch.store(first_row(self.hopeful, ["digest"], ["doc_id"]).withColumnRenamed("doc_id", "set_id"))

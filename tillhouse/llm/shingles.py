@@ -11,6 +11,7 @@ packets full. If there are more, relays merge the packets of many chunks and spl
 import hashlib
 import math
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tillhouse.llm.arrays import as_lists, from_lists, look_up, offsets_of, run_
 from tillhouse.llm.batches import in_slices, texts_of
 from tillhouse.llm.words import LOWER_CASE, Words, run_hashes
 from tillhouse.session import shuffle_partitions
+from tillhouse.storage import Scratch
 
 # Within its bucket a shingle is known by so many bits of its hash. A rare clash makes two shingles look more
 # common than they are, which costs a comparison but changes no result.
@@ -32,6 +34,30 @@ KEY_BITS = 31
 ROW_BYTES = 64
 
 
+class Chunks(NamedTuple):
+    """The ``texts`` with their ``doc_id`` and their ``chunk``, one of ``n_chunks``."""
+
+    texts: DataFrame
+    n_chunks: int
+
+
+def deal_into_chunks(docs: DataFrame, chunk_bytes: int, scratch: Scratch) -> Chunks:
+    """Deal all rows into chunks of about ``chunk_bytes``, the same way however often the result is read.
+
+    Rows go by their hash. If the repeats of one would fill a chunk, rows go by their position instead,
+    and are stored, since positions may differ from one reading to the next.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
+    row_hash, weight = F.hash("doc_id", "text"), or_zero(F.length("text")) + ROW_BYTES
+    alike = texts.groupBy(row_hash).agg(F.sum(weight).alias("total"), (F.sum(weight) - F.max(weight)).alias("repeats"))
+    total_bytes, repeat_bytes = alike.agg(or_zero(F.sum("total")), or_zero(F.max("repeats"))).first()
+    count = max(math.ceil(total_bytes / chunk_bytes), shuffle_partitions(docs.sparkSession))
+    if repeat_bytes < chunk_bytes:
+        return Chunks(texts.withColumn("chunk", F.pmod(row_hash, F.lit(count))), count)
+    position_hash = F.hash(F.monotonically_increasing_id())
+    return Chunks(scratch.store(texts.withColumn("chunk", F.pmod(position_hash, F.lit(count)))), count)
+
+
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text. A text of fewer than ``width`` words is one shingle."""
     words, sets = Words(texts, LOWER_CASE), []
@@ -45,18 +71,15 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return sets
 
 
-def shared_shingles(docs: DataFrame, width: int, min_percent: int, chunk_bytes: int, fan_out_bits: int) -> DataFrame:
+def shared_shingles(chunks: Chunks, width: int, min_percent: int, fan_out_bits: int) -> DataFrame:
     """``doc_id`` and ``n_shingles`` of every row, and more on those that share ``min_percent`` of their shingles.
 
     Only these can be that similar to another. They get the ``digest`` of their set, the sorted
     ``shingles`` that also occur elsewhere, and as ``prefix`` the rarest of those in rising
     frequency: just enough that any set with the required overlap holds one of them.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
-    total_bytes = texts.agg(or_zero(F.sum(or_zero(F.length("text")) + ROW_BYTES))).first()[0]
-    count = max(math.ceil(total_bytes / chunk_bytes), shuffle_partitions(docs.sparkSession))
     # The leading bits of a hash are its slot: one of about as many buckets as there are chunks, and the key.
-    bucket_bits = (count - 1).bit_length()
+    bucket_bits = (chunks.n_chunks - 1).bit_length()
     unused_bits, key_bits = 63 - KEY_BITS - bucket_bits, KEY_BITS + max(bucket_bits - fan_out_bits, 0)
     schema = StructType.fromDDL(
         "doc_id bigint, n_shingles bigint, digest binary, shingles array<bigint>, prefix array<bigint>"
@@ -78,9 +101,9 @@ def shared_shingles(docs: DataFrame, width: int, min_percent: int, chunk_bytes:
         ]
         return pa.Table.from_pylist(records, fields)
 
-    chunks = texts.withColumn("chunk", F.pmod(F.hash("doc_id", "text"), F.lit(count))).groupBy("chunk")
-    answers = _answers(chunks.applyInArrow(ask, _packet_schema(key_bits, "counts array<int>")), key_bits, fan_out_bits)
-    return chunks.cogroup(answers.groupBy("asker")).applyInArrow(describe, schema)
+    groups = chunks.texts.groupBy("chunk")
+    answers = _answers(groups.applyInArrow(ask, _packet_schema(key_bits, "counts array<int>")), key_bits, fan_out_bits)
+    return groups.cogroup(answers.groupBy("asker")).applyInArrow(describe, schema)
 
 
 def _answers(packets: DataFrame, key_bits: int, fan_out_bits: int) -> DataFrame:
