@@ -112,3 +112,13 @@ def test_parsers_need_neither_a_shuffle_nor_python(plan_of, job):
 def test_a_single_small_file_is_parsed_on_all_cores(spark, sample_dir):
     tasks = read_for_parsing(spark, sample_dir, "access_log").select(F.spark_partition_id()).distinct()
     assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
+def aggregates(plan):
+    """The key columns and the functions of each aggregation."""
+    found = re.findall(r"Aggregate\(keys?=\[(.*?)\], functions=\[(.*?)\]", plan)
+    return [(re.findall(r"(\w+)#", keys), functions) for keys, functions in found]
+
+
+def test_repeat_purchases_keep_no_hash_table_of_all_lines(plan_of):
+    assert {tuple(keys) for keys, _ in aggregates(plan_of("repeat_purchase_pairs"))} == {("customer_id", "product_id")}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_before
+from tillhouse.operators.dedup import drop_copies
 from tillhouse.operators.joins import fill_grid, lookup
 from tillhouse.operators.sets import set_sizes
 from tillhouse.plans.shop import AS_OF, Shop, filled, uncancelled, with_category
@@ -36,10 +37,12 @@ def repeat_purchase_pairs(spark: SparkSession, source_dir: str, min_orders: int
     """The pairs of a customer and a product that meet in at least ``min_orders`` uncancelled orders."""
     shop = Shop(spark, source_dir)
     lines = shop.raw("raw_order_items").where(filled("product_id"))
+    bought = lookup(lines, shop.orders(uncancelled(), filled("customer_id")), "order_id")
+    # Nearly every line is a group of its own, so a distinct count would hold each in two more hash tables.
     return (
-        lookup(lines, shop.orders(uncancelled(), filled("customer_id")), "order_id")
+        drop_copies(bought.select("order_id", "product_id", "customer_id"), "order_id", "product_id")
         .groupBy("customer_id", "product_id")
-        .agg(F.count_distinct("order_id").alias("order_count"))
+        .agg(F.count("*").alias("order_count"))
         .where(F.col("order_count") >= min_orders)
     )
 
