@@ -2,6 +2,7 @@
 
 import re
 import shutil
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,25 @@ def aggregates(plan):
 
 def test_repeat_purchases_keep_no_hash_table_of_all_lines(plan_of):
     assert {tuple(keys) for keys, _ in aggregates(plan_of("repeat_purchase_pairs"))} == {("customer_id", "product_id")}
+
+
+def test_forty_megabytes_of_lines_and_orders_are_joined_in_several_tasks(spark, sources, monkeypatch):
+    # Made-up ids, long and random so that few rows fill a shuffle.
+    ids = [Random(no).randbytes(650).hex() for no in range(10_000)]
+    folder = sources(
+        raw_orders=[(key, "C1", "2024-01-01") for key in ids],
+        raw_order_items=[(key[::-1], key, "P1", 1) for key in ids],
+    )
+    session, files, store = spark.newSession(), [], Scratch.store
+
+    def recording(scratch, rows):
+        stored = store(scratch, rows)
+        files.extend(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    (day,) = JOBS["daily_capacity_cutoff"](session, folder).collect()
+    assert day[1:] == (sorted(ids)[999], 1000, 1000, 9000)
+    assert len(files) >= 3
