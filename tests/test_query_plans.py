@@ -145,3 +145,8 @@ def test_forty_megabytes_of_lines_and_orders_are_joined_in_several_tasks(spark,
     (day,) = JOBS["daily_capacity_cutoff"](session, folder).collect()
     assert day[1:] == (sorted(ids)[999], 1000, 1000, 9000)
     assert len(files) >= 3
+
+
+def test_the_report_keeps_no_amounts_per_order_and_category(plan_of, stored_plans):
+    plan_of("business_report")
+    assert {functions for keys, functions in aggregates(stored_plans[0]) if "order_id" in keys} == {""}

@@ -51,7 +51,7 @@ def business_report(
 ) -> DataFrame:
     """Write the report's sections to ``gold.report_<section>``, and return its headline figures."""
     shop, load = Shop(spark, source_dir, as_of), Load(spark, warehouse)
-    categories = summarise_categories(shop.order_items(), shop.products())
+    categories = summarise_categories(shop.order_items(), shop.products(), shop.raw("raw_order_items"))
     endpoints = endpoint_stats(spark, source_dir)
     sections = {
         "headline": headline_figures(shop.orders(), shop.inventory()),

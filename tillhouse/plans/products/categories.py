@@ -14,15 +14,23 @@ from tillhouse.storage import materialize
 from tillhouse.warehouse import Warehouse
 
 
-def summarise_categories(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Each category's sales, share and rank."""
+def summarise_categories(items: DataFrame, products: DataFrame, raw_items: DataFrame | None = None) -> DataFrame:
+    """Each category's sales, share and rank.
+
+    Amounts are summed per product first, so that only ids travel line by line, for the count of orders.
+    Copies don't change that count: given the ``raw_items`` behind ``items``, it is spared dropping them.
+    """
+    sales = items.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"), F.sum("line_total").alias("revenue"))
+    ids = (items if raw_items is None else raw_items).select("order_id", "product_id")
+    orders = with_category(ids, products).groupBy("category").agg(F.count_distinct("order_id").alias("order_count"))
     categories = materialize(
-        with_category(items, products)
+        with_category(sales, products)
+        .unionByName(orders, allowMissingColumns=True)
         .groupBy("category")
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("quantity").alias("units_sold"),
-            F.sum("line_total").alias("revenue"),
+            F.sum("order_count").alias("order_count"),
+            F.sum("units_sold").alias("units_sold"),
+            F.sum("revenue").cast(sales.schema["revenue"].dataType).alias("revenue"),
         )
     )
     shares = categories.withColumn("share_pct", percent("revenue", categories.agg(F.sum("revenue")).scalar()))
