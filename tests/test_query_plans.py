@@ -150,3 +150,19 @@ def test_forty_megabytes_of_lines_and_orders_are_joined_in_several_tasks(spark,
 def test_the_report_keeps_no_amounts_per_order_and_category(plan_of, stored_plans):
     plan_of("business_report")
     assert {functions for keys, functions in aggregates(stored_plans[0]) if "order_id" in keys} == {""}
+
+
+def test_the_orders_of_a_category_are_counted_from_ids_alone(plan_of, stored_plans):
+    plan_of("category_revenue")
+    read = re.findall(r"ReadSchema: struct<(.*order_id.*)>", stored_plans[0])
+    assert read == ["order_id:string,product_id:string"]
+
+
+def test_a_category_keeps_its_row_without_orders_amounts_or_a_name(run):
+    products = [("P1", "a", "toys"), ("P2", "b", " Toys"), ("P3", "c", None), ("P4", "d", "food")]
+    lines = [("I1", "O1", "P1", 1, 10), ("I2", "O1", "P2", 2, 10), ("I3", None, "P3", 1, 10), ("I4", "O1", "P4")]
+    assert run("category_revenue", raw_products=products * 2, raw_order_items=lines * 2) == [
+        (None, 0, 1, 10, 25, 2),
+        ("FOOD", 1, None, None, None, 3),
+        ("TOYS", 1, 3, 30, 75, 1),
+    ]
