@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan
+from tillhouse import Warehouse
 from tillhouse.jobs import find_jobs
 from tillhouse.operators.ordered import SLICE_ROWS_SETTING
 from tillhouse.session import overridden
@@ -166,3 +167,33 @@ def test_a_category_keeps_its_row_without_orders_amounts_or_a_name(run):
         ("FOOD", 1, None, None, None, 3),
         ("TOYS", 1, 3, 30, 75, 1),
     ]
+
+
+def recorded_writes(monkeypatch, method):
+    """The plans of the rows that a method of the warehouse is given, with their tables."""
+    plans, write = [], getattr(Warehouse, method)
+
+    def recording(warehouse, table, rows, *options):
+        plans.append((table, rows._jdf.queryExecution().executedPlan().toString()))
+        return write(warehouse, table, rows, *options)
+
+    monkeypatch.setattr(Warehouse, method, recording)
+    return plans
+
+
+def test_gold_joins_lines_with_orders_once_and_shuffles_no_derived_order_column(plan_of, stored_plans, monkeypatch):
+    written = recorded_writes(monkeypatch, "replace")
+    plan_of("gold_build")
+    plans = [*stored_plans, *dict(written).values()]
+    assert sum("silver.order_items" in plan and "silver.orders" in plan for plan in plans) == 1
+    after_shuffles, _, up_to_shuffles = dict(written)["silver.orders"].partition("Exchange")
+    assert "order_value_tier" in after_shuffles and "order_value_tier" not in up_to_shuffles
+
+
+@pytest.mark.parametrize("settings, codec", [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, "gz")])
+def test_tables_are_packed_with_zstd_unless_the_session_names_a_codec(spark, settings, codec):
+    with overridden(spark, settings):
+        warehouse = Warehouse.scratch(spark)
+        warehouse.replace("silver.t", spark.range(3))
+        files = warehouse.append("silver.t", spark.range(3)).inputFiles()
+    assert {file.split(".")[-2] for file in files} == {codec}

@@ -11,13 +11,13 @@ from tillhouse.plans.customers.rfm import measure_buyers, segment_buyers
 from tillhouse.plans.customers.value import rank_customers
 from tillhouse.plans.layers.audit import audit_layer
 from tillhouse.plans.products.categories import summarise_categories
-from tillhouse.plans.products.revenue import summarise_product_months, summarise_products
+from tillhouse.plans.products.revenue import summarise_product_months, summarise_products, tally_product_months
 from tillhouse.plans.sales.periods import MONTHLY_GROWTH, summarise_days, summarise_months_by_state
 from tillhouse.plans.shop import AS_OF, Shop, uncancelled
 from tillhouse.plans.silver.conform import placed_order_items
 from tillhouse.plans.silver.order_table import read_orders, store_orders
 from tillhouse.session import concurrently
-from tillhouse.storage import short_lived_results
+from tillhouse.storage import Scratch, short_lived_results
 from tillhouse.warehouse import Warehouse
 
 VIEWS = (MONTHLY_GROWTH, ACQUISITION)
@@ -36,20 +36,26 @@ def build_gold(load: Load, as_of: date = AS_OF) -> DataFrame:
         "daily_sales": lambda: summarise_days(orders),
         "monthly_sales_by_state": lambda: summarise_months_by_state(orders, customers),
         "customer_rfm_segments": lambda: segment_buyers(measure_buyers(orders, as_of), customers),
-        "product_revenue": lambda: summarise_products(sold_lines),
-        "product_revenue_monthly": lambda: summarise_product_months(sold_lines),
         "top_customers": lambda: rank_customers(orders, customers),
         "category_revenue": lambda: summarise_categories(items, products),
     }
+    product_tables = {"product_revenue": summarise_products, "product_revenue_monthly": summarise_product_months}
 
     def rebuild(name: str) -> None:
         with short_lived_results():
             load.gold(name, tables[name]())
 
-    concurrently(load.spark, *[partial(rebuild, name) for name in tables])
+    def rebuild_products() -> None:
+        """Both tables come from one join of the lines with their orders."""
+        with Scratch(load.spark) as scratch:
+            tallies = scratch.store(tally_product_months(sold_lines))
+            for name, summarise in product_tables.items():
+                load.gold(name, summarise(tallies))
+
+    concurrently(load.spark, rebuild_products, *[partial(rebuild, name) for name in tables])
     for view in VIEWS:
         view.store(warehouse)
-    return audit_layer(warehouse, [f"gold.{name}" for name in tables], VIEWS, REVENUE_COLUMNS)
+    return audit_layer(warehouse, [f"gold.{name}" for name in tables | product_tables], VIEWS, REVENUE_COLUMNS)
 
 
 def gold_build(

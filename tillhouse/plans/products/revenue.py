@@ -1,11 +1,11 @@
 """What each product earns."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.frames import present
 from tillhouse.functions.dates import month_start, year_month
-from tillhouse.functions.numbers import or_zero, ratio, rounded_mean
+from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.load import Load
 from tillhouse.operators import ordered
 from tillhouse.operators.dedup import first_row
@@ -16,22 +16,35 @@ from tillhouse.storage import materialize
 from tillhouse.warehouse import Warehouse
 
 
-def summarise_products(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("product_id").agg(
-        F.sum("line_total").alias("total_revenue"),
+def tally_products(lines: DataFrame, *by: Column) -> DataFrame:
+    """Each product's sales, split ``by`` properties of the order, over which all of these figures add up."""
+    return lines.groupBy("product_id", *by).agg(
+        F.sum("line_total").alias("revenue"),
         F.sum("quantity").alias("units_sold"),
         F.count_distinct("order_id").alias("order_count"),
-        rounded_mean("line_total", 2).alias("avg_line_total"),
+        F.count("line_total").alias("priced_lines"),
     )
 
 
-def summarise_product_months(lines: DataFrame) -> DataFrame:
-    """Revenue per product and month, with the product's total so far and its dense rank in the month."""
-    months = materialize(
-        lines.groupBy("product_id", month_start("order_date").alias("order_month")).agg(
-            F.sum("line_total").alias("monthly_revenue"), F.sum("quantity").alias("units_sold")
-        )
+def tally_product_months(lines: DataFrame) -> DataFrame:
+    return tally_products(lines, month_start("order_date").alias("order_month"))
+
+
+def summarise_products(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("product_id").agg(
+        F.sum("revenue").cast(tallies.schema["revenue"].dataType).alias("total_revenue"),
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("order_count").alias("order_count"),
+        ratio(F.sum("revenue"), F.sum("priced_lines"), 2).alias("avg_line_total"),
     )
+
+
+def summarise_product_months(tallies: DataFrame) -> DataFrame:
+    """Revenue per product and month, with the product's total so far and its dense rank in the month.
+
+    The monthly ``tallies`` are read several times, so they should be stored.
+    """
+    months = tallies.select("product_id", "order_month", F.col("revenue").alias("monthly_revenue"), "units_sold")
     so_far = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("order_month"))
     ranked = ordered.highest_first(
         months.withColumn("cumulative_revenue", F.sum("monthly_revenue").over(so_far)),
@@ -45,7 +58,7 @@ def summarise_product_months(lines: DataFrame) -> DataFrame:
 
 def product_revenue(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Revenue, units and orders of every product on uncancelled orders, catalogued or not."""
-    products = summarise_products(Shop(spark, source_dir).sold_lines(uncancelled()))
+    products = summarise_products(tally_products(Shop(spark, source_dir).sold_lines(uncancelled())))
     return present(Load(spark, warehouse).gold("product_revenue", products))
 
 
@@ -53,7 +66,8 @@ def product_revenue_monthly(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Each product's monthly and cumulative revenue from uncancelled orders, and its rank in the month."""
-    months = summarise_product_months(Shop(spark, source_dir).sold_lines(uncancelled()))
+    tallies = tally_product_months(Shop(spark, source_dir).sold_lines(uncancelled()))
+    months = summarise_product_months(materialize(tallies.drop("order_count", "priced_lines")))
     return present(Load(spark, warehouse).gold("product_revenue_monthly", months))
 
 

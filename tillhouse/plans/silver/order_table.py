@@ -40,8 +40,10 @@ def store_orders(load: Load, orders: DataFrame) -> DataFrame:
     ``first_change_id`` will name the change that created an order, and ``last_change_id`` the one
     that it reflects; both are null for an order from the history that never changed.
     """
-    unchanged = orders.withColumns(dict.fromkeys(FIRST + LAST, F.lit(None).cast("bigint")))
-    return load.silver("orders", _in_new_parts(unchanged, "order_date"), PARTITIONS)
+    # Derived again at the end, the columns that follow from others stay out of every shuffle before it.
+    placed = conform.clean_orders(_in_new_parts(orders, "order_date"))
+    unchanged = placed.withColumns(dict.fromkeys(FIRST + LAST, F.lit(None).cast("bigint")))
+    return load.silver("orders", unchanged, PARTITIONS)
 
 
 def read_orders(warehouse: Warehouse) -> DataFrame:
