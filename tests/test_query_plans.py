@@ -197,3 +197,22 @@ def test_tables_are_packed_with_zstd_unless_the_session_names_a_codec(spark, set
         warehouse.replace("silver.t", spark.range(3))
         files = warehouse.append("silver.t", spark.range(3)).inputFiles()
     assert {file.split(".")[-2] for file in files} == {codec}
+
+
+@pytest.fixture
+def changed_shop_dir(sources):
+    """One order that stays as it is, two of different months that change, and one that is new."""
+    days = {"O1": "2024-11-01", "O2": "2024-11-01", "O3": "2024-12-01"}
+    history = [(order, "C1", day, "pending", "cash", 1) for order, day in days.items()]
+    changes = [
+        (no, 1, "2025-01-05 00:00:00Z", order, "C1", "2024-12-01", "shipped", "cash", 10)
+        for no, order in enumerate(["O2", "O3", "O4"])
+    ]
+    return sources(raw_orders=history, order_batches=changes)
+
+
+def test_a_refresh_shuffles_the_stored_orders_once(spark, changed_shop_dir, as_if_large, monkeypatch):
+    written = recorded_writes(monkeypatch, "replace_partitions")
+    days = JOBS["incremental_gold_refresh"](spark, changed_shop_dir).orderBy("order_day").collect()
+    assert [(day.total_revenue, day.order_count) for day in days] == [(11, 2), (20, 2)]
+    assert [shuffle_keys(plan) for _, plan in written] == [[["stored_part"], ["stored_month"]]]

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_month
@@ -69,9 +69,7 @@ def upsert_orders(load: Load, changes: DataFrame, by_batch: bool = False) -> Non
         if not count:
             return
         new = _in_new_parts(pending.where(F.isnull(PART)), "creating.order_date")
-        is_touched = F.expr(f"{PART} IN ({', '.join(map(repr, parts)) or 'NULL'})")
-        touched = stored.where(is_touched).join(pending.drop(*PARTITIONS), "order_id", "left").hint("rebalance", PART)
-        rows = touched.unionByName(new, allowMissingColumns=True)
+        rows = _parts_with_changes(stored, pending, parts).unionByName(new, allowMissingColumns=True)
         warehouse.replace_partitions(TABLE, _apply(rows, load.started_at).select(*stored.columns), PARTITIONS)
 
 
@@ -98,6 +96,20 @@ def _pending_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _parts_with_changes(stored: DataFrame, pending: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """The stored rows of these ``parts``, each with its pending changes, and each part whole in one task.
+
+    Changes are sent to their order's part. A join would scatter the rows by order, and a second
+    shuffle would have to gather them again.
+    """
+    is_touched = F.expr(f"{PART} IN ({', '.join(map(repr, parts)) or 'NULL'})")
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(pending, allowMissingColumns=True)
+    same_order = Window.partitionBy(PART, "order_id")
+    changes = {name: F.first(name, ignorenulls=True).over(same_order) for name in ("creating", "updating")}
+    by_part = both.where(is_touched).repartition(max(len(parts), 1), PART)
+    return by_part.withColumns(changes).where("is_stored").drop("is_stored")
+
+
 def _apply(rows: DataFrame, loaded_at: datetime) -> DataFrame:
     """Bring each row up to date with its pending changes, if it has any."""
 
