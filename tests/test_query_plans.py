@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan
-from tillhouse import Warehouse
+from tillhouse import Load, Warehouse
 from tillhouse.jobs import find_jobs
 from tillhouse.operators.ordered import SLICE_ROWS_SETTING
+from tillhouse.plans.shop import Shop
+from tillhouse.plans.silver.order_table import read_orders, store_orders
 from tillhouse.session import overridden
 from tillhouse.sources.tables import SCHEMAS, read_for_parsing
 from tillhouse.storage import Scratch
+from tillhouse.streaming.inbox import Inbox
+from tillhouse.streaming.orders import follow_order_changes
 
 JOBS = find_jobs()
 
@@ -216,3 +220,13 @@ def test_a_refresh_shuffles_the_stored_orders_once(spark, changed_shop_dir, as_i
     days = JOBS["incremental_gold_refresh"](spark, changed_shop_dir).orderBy("order_day").collect()
     assert [(day.total_revenue, day.order_count) for day in days] == [(11, 2), (20, 2)]
     assert [shuffle_keys(plan) for _, plan in written] == [[["stored_part"], ["stored_month"]]]
+
+
+def test_a_delivery_shuffles_the_stored_orders_once(spark, changed_shop_dir, as_if_large, monkeypatch, tmp_path):
+    load, written = Load(spark), recorded_writes(monkeypatch, "replace_partitions")
+    store_orders(load, Shop(spark, changed_shop_dir).orders())
+    shutil.copyfile(f"{changed_shop_dir}/order_batches.parquet", tmp_path / "0.parquet")
+    follow_order_changes(load.warehouse, Inbox(str(tmp_path))).awaitTermination()
+    statuses = dict(read_orders(load.warehouse).select("order_id", "status").collect())
+    assert statuses == {"O1": "pending", "O2": "shipped", "O3": "shipped", "O4": "shipped"}
+    assert [shuffle_keys(plan) for _, plan in written] == [[["stored_part"], ["stored_month"]]]
