@@ -13,7 +13,7 @@ from tillhouse.jobs import find_jobs
 from tillhouse.operators.ordered import SLICE_ROWS_SETTING
 from tillhouse.plans.shop import Shop
 from tillhouse.plans.silver.order_table import read_orders, store_orders
-from tillhouse.session import overridden
+from tillhouse.session import TASK_BYTES_SETTING, overridden
 from tillhouse.sources.tables import SCHEMAS, read_for_parsing
 from tillhouse.storage import Scratch
 from tillhouse.streaming.inbox import Inbox
@@ -152,6 +152,27 @@ def test_forty_megabytes_of_lines_and_orders_are_joined_in_several_tasks(spark,
     assert len(files) >= 3
 
 
+def test_order_sizes_are_summed_without_a_hash_table_of_orders(plan_of, stored_plans):
+    plan_of("daily_capacity_cutoff")
+    assert "SortAggregate" in stored_plans[0] and "HashAggregate" not in stored_plans[0]
+
+
+def test_order_sizes_get_more_tasks_for_more_rows_whatever_the_sessions_task_size(spark, sources, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism + 4
+    ids = [f"O{no:06}" for no in range(100 * tasks)]
+    folder = sources(
+        raw_orders=[(key, "C1", "2024-01-01") for key in ids],
+        raw_order_items=[(f"I{key}", key, "P1", 4) for key in ids] * 2,
+    )
+    monkeypatch.setattr("tillhouse.session.TASK_ROWS", 300)
+    with overridden(spark, {TASK_BYTES_SETTING: "1g"}):
+        settings = spark.conf.getAll
+        days = JOBS["daily_capacity_cutoff"](spark, folder)
+        assert spark.conf.getAll == settings
+    assert [day[1:] for day in days.collect()] == [(ids[249], 250, 1000, len(ids) - 250)]
+    assert len(days.inputFiles()) == tasks
+
+
 def test_the_report_keeps_no_amounts_per_order_and_category(plan_of, stored_plans):
     plan_of("business_report")
     assert {functions for keys, functions in aggregates(stored_plans[0]) if "order_id" in keys} == {""}

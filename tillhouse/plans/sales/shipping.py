@@ -9,6 +9,7 @@ from tillhouse.functions.numbers import percent
 from tillhouse.operators import ordered
 from tillhouse.operators.dedup import first_row
 from tillhouse.plans.shop import Shop, filled, uncancelled
+from tillhouse.session import tasks_sized_by_rows
 from tillhouse.storage import materialize
 
 
@@ -48,13 +49,14 @@ def daily_capacity_cutoff(spark: SparkSession, source_dir: str, capacity_units:
 
     A day's uncancelled orders are packed by ``order_id``, and only lines with a positive quantity count.
     """
-    sizes = materialize(
-        Shop(spark, source_dir)
-        .sold_lines(uncancelled(), filled("order_date"))
-        .where(F.col("quantity") > 0)
-        .groupBy("order_id", "order_date")
-        .agg(F.sum("quantity").alias("units"))
-    )
+    shop = Shop(spark, source_dir)
+    lines = shop.sold_lines(uncancelled(), filled("order_date")).where(F.col("quantity") > 0)
+    # The lines come sorted by order. With a struct among the aggregates, Spark sums them as they pass
+    # instead of keeping two hash tables of all of a task's orders.
+    order_date = F.max(F.struct("order_date"))["order_date"]
+    per_order = lines.groupBy("order_id").agg(order_date.alias("order_date"), F.sum("quantity").alias("units"))
+    with tasks_sized_by_rows(spark, shop.raw("raw_order_items").count() + shop.raw("raw_orders").count()):
+        sizes = materialize(per_order)
     queue = ordered.in_sequence(sizes, {"packed": ordered.total("units")}, by=["order_date"], order=["order_id"])
     fits = F.col("packed") <= capacity_units
     return queue.groupBy(F.col("order_date").alias("order_day")).agg(
