@@ -3,9 +3,10 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import assert_holds_result, crash_in, read_records, rows
+from tests.support import assert_holds_result, crash_in, executed_plan, read_records, rows
 from tillhouse import Load, Warehouse
 from tillhouse.plans.incremental import gold, orders
 from tillhouse.plans.incremental.batches import gated_batch_load
@@ -86,6 +87,50 @@ def test_one_changed_order_rewrites_one_file_of_its_month(spark, sources, wareho
     assert rows(warehouse.read(order_table.TABLE).groupBy("status").count()) == [("pending", 1999), ("shipped", 2)]
 
 
+@pytest.fixture
+def scattered_changes(spark, sources, warehouse, monkeypatch):
+    """Five stored months of 50 orders, and changes to 1, 1, 2, 3 and 50 of them, of which two fit a broadcast."""
+    changed = {1: 1, 2: 1, 3: 2, 4: 3, 5: 50}
+    history = [(f"O{month}-{no}", "C1", f"2024-0{month}-01", "pending") for month in changed for no in range(50)]
+    ids = ["N1", *[f"O{month}-{no}" for month, count in changed.items() for no in range(count)]]
+    changes = [(no, 1, ARRIVED, order, "C2", "2024-06-01", "shipped") for no, order in enumerate(ids)]
+    folder = sources(raw_orders=history, order_batches=changes * 2)
+    order_table.store_orders(Load(spark, warehouse), Shop(spark, folder).orders())
+    monkeypatch.setattr(order_table, "MAX_BROADCAST_CHANGES", 2)
+    return read_source(spark, folder, "order_batches")
+
+
+def shipped_per_month(warehouse):
+    months = order_table.read_orders(warehouse).groupBy(F.month("order_date"))
+    return rows(months.agg(F.count("*"), F.count_if(F.col("status") == "shipped")))
+
+
+SHIPPED_PER_MONTH = [(1, 50, 1), (2, 50, 1), (3, 50, 2), (4, 50, 3), (5, 50, 50), (6, 1, 1)]
+
+
+def test_files_with_few_changes_are_not_shuffled(spark, warehouse, scattered_changes, as_if_large, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, *args, **options):
+        if "_staging" in path:
+            plans.append((writer._df.count(), "Exchange hashpartitioning" in executed_plan(writer._df)))
+        write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    order_table.upsert_orders(Load(spark, warehouse), scattered_changes)
+    assert plans == [(101, True), (100, False), (50, False)]
+    assert shipped_per_month(warehouse) == SHIPPED_PER_MONTH
+    assert len(warehouse.read(order_table.TABLE).inputFiles()) == 6
+
+
+def test_a_crash_between_two_broadcasts_leaves_the_table_as_it_was(spark, warehouse, scattered_changes):
+    with crash_in(order_table, "_parts_with_few_changes", call_no=2):
+        order_table.upsert_orders(Load(spark, warehouse), scattered_changes)
+    assert shipped_per_month(warehouse) == [(month, 50, 0) for month in range(1, 6)]
+    order_table.upsert_orders(Load(spark, warehouse), scattered_changes)
+    assert shipped_per_month(warehouse) == SHIPPED_PER_MONTH
+
+
 @pytest.mark.parametrize("call_no", [1, 2], ids=["between append and upsert", "between staging and swap"])
 def test_an_upsert_is_completed_after_a_crash(spark, shop_dir, warehouse, call_no):
     with crash_in(Warehouse, "finish_replacement", call_no=call_no):

@@ -1,7 +1,7 @@
 """``silver.orders``: stored whole once, then kept current by upserts."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,11 @@ CHANGING = ("status", "total_amount")
 PLACE = ("batch_no", "change_id")
 FIRST, LAST = ([f"{end}_{name}" for name in PLACE] for end in ("first", "last"))
 
+# A part is shuffled if it holds at most this many orders per changed one. The others get their changes by broadcast.
+SHUFFLED_ROWS_PER_CHANGE = 10
+# The bound on one such broadcast. More changes are applied in several turns, each to parts of its own.
+MAX_BROADCAST_CHANGES = 250_000
+
 
 def _in_new_parts(rows: DataFrame, order_date: str) -> DataFrame:
     """Give rows their month, and deal each month into new parts of the size that Spark aims at for a task."""
@@ -62,15 +67,22 @@ def upsert_orders(load: Load, changes: DataFrame, by_batch: bool = False) -> Non
     warehouse = load.warehouse
     stored = read_orders(warehouse)
     changes = changes.withColumn("batch_no", (F.col("batch_no") if by_batch else F.lit(None)).cast("bigint"))
+
+    def updated(rows: DataFrame) -> DataFrame:
+        return _apply(rows, load.started_at).select(*stored.columns)
+
     with Scratch(load.spark) as scratch:
         pending = scratch.store(_pending_changes(stored, changes))
         # This list is no longer than that of the table's folders, which Spark holds here anyway.
-        count, parts = pending.agg(F.count("*"), F.collect_set(PART)).first()
-        if not count:
+        change_counts = dict(pending.groupBy(PART).count().collect())
+        if not change_counts:
             return
+        change_counts.pop(None, None)
+        shuffled, turns = _divide_parts(stored, change_counts)
         new = _in_new_parts(pending.where(F.isnull(PART)), "creating.order_date")
-        rows = _parts_with_changes(stored, pending, parts).unionByName(new, allowMissingColumns=True)
-        warehouse.replace_partitions(TABLE, _apply(rows, load.started_at).select(*stored.columns), PARTITIONS)
+        rows = _parts_with_changes(stored, pending, shuffled).unionByName(new, allowMissingColumns=True)
+        more_rows = (updated(_parts_with_few_changes(stored, pending, parts)) for parts in turns)
+        warehouse.replace_partitions(TABLE, updated(rows), PARTITIONS, more_rows)
 
 
 def _pending_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -96,17 +108,42 @@ def _pending_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _is_in(parts: Sequence[str]) -> Column:
+    return F.expr(f"{PART} IN ({', '.join(map(repr, parts)) or 'NULL'})")
+
+
+def _divide_parts(stored: DataFrame, change_counts: Mapping[str, int]) -> tuple[list[str], list[list[str]]]:
+    """The changed parts that are worth a shuffle, and the others in groups whose changes fit one broadcast."""
+    sizes = dict(stored.where(_is_in(list(change_counts))).groupBy(PART).count().collect())
+    shuffled, turns, room = [], [], 0
+    for part, count in sorted(change_counts.items()):
+        if count > MAX_BROADCAST_CHANGES or sizes[part] <= count * SHUFFLED_ROWS_PER_CHANGE:
+            shuffled.append(part)
+            continue
+        if count > room:
+            turns.append([])
+            room = MAX_BROADCAST_CHANGES
+        turns[-1].append(part)
+        room -= count
+    return shuffled, turns
+
+
+def _parts_with_few_changes(stored: DataFrame, pending: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """The stored rows of these ``parts``, each with its pending changes, in the task that reads their file."""
+    changes = pending.where(_is_in(parts)).select("order_id", "creating", "updating")
+    return stored.where(_is_in(parts)).join(F.broadcast(changes), "order_id", "left")
+
+
 def _parts_with_changes(stored: DataFrame, pending: DataFrame, parts: Sequence[str]) -> DataFrame:
     """The stored rows of these ``parts``, each with its pending changes, and each part whole in one task.
 
     Changes are sent to their order's part. A join would scatter the rows by order, and a second
     shuffle would have to gather them again.
     """
-    is_touched = F.expr(f"{PART} IN ({', '.join(map(repr, parts)) or 'NULL'})")
     both = stored.withColumn("is_stored", F.lit(True)).unionByName(pending, allowMissingColumns=True)
     same_order = Window.partitionBy(PART, "order_id")
     changes = {name: F.first(name, ignorenulls=True).over(same_order) for name in ("creating", "updating")}
-    by_part = both.where(is_touched).repartition(max(len(parts), 1), PART)
+    by_part = both.where(_is_in(parts)).repartition(max(len(parts), 1), PART)
     return by_part.withColumns(changes).where("is_stored").drop("is_stored")
 
 
